@@ -1,0 +1,89 @@
+"""What the features of labelled examples say about the cluster, before any model is trained."""
+
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skytally.operators.ordering import with_row_index
+from skytally.sources.workspace import materialize, small_table
+
+# A duration or gap is put into a category by how many of these it reaches.
+MAGNITUDE_EDGES = (1, 10, 100, 1000, 10000)
+
+
+def _magnitude(name: str) -> Column:
+    return sum((F.col(name) >= edge).cast("int") for edge in MAGNITUDE_EDGES).cast("string")
+
+
+def feature_signal(examples: DataFrame) -> DataFrame:
+    """Per feature: mutual information with the label in nats, the chi-square statistic, and the accuracy of
+    guessing each category's commonest label.
+
+    Both statistics are rearranged into sums over the cells that occur, so the empty ones are never listed.
+    """
+    categories = F.create_map(
+        F.lit("shape"), F.col("shape"),
+        F.lit("duration"), _magnitude("duration"),
+        F.lit("gap_minutes"), _magnitude("gap_minutes"),
+    )
+    category = Window.partitionBy("feature", "category")
+    n, share, leads = F.col("n"), F.col("share"), F.col("leads")
+    per_label = (
+        examples.select("label", F.explode(categories).alias("feature", "category"))
+        .groupBy("feature", "category", "label")
+        .agg(F.count("*").cast("double").alias("n"))
+        .withColumns(
+            {"share": n / F.sum(n).over(category), "leads": F.row_number().over(category.orderBy(n.desc(), "label")) == 1}
+        )
+        .groupBy("feature", "label")
+        .agg(
+            F.count_if(leads).alias("n_categories"),
+            F.sum(F.when(leads, n)).alias("guessed"),
+            F.sum(n * F.log(share)).alias("log_shares"),
+            (F.sum(n * share) / F.sum(n)).alias("mean_share"),
+            F.sum(n).alias("n"),
+        )
+        .withColumn("prior", n / F.sum(n).over(Window.partitionBy("feature")))
+    )
+    information = F.sum(F.col("log_shares") - n * F.log("prior")) / F.sum(n)
+    chi_square = F.sum(n) * F.sum(F.col("mean_share") - F.col("prior"))
+    return per_label.groupBy("feature").agg(
+        F.sum("n_categories").alias("n_categories"),
+        F.greatest(information, F.lit(0.0)).alias("mutual_information"),
+        F.greatest(chi_square, F.lit(0.0)).alias("chi_square"),
+        (F.sum("guessed") / F.sum(n)).alias("rule_accuracy"),
+    )
+
+
+def shape_mix(examples: DataFrame) -> DataFrame:
+    """Per label and shape: rows, share of the label, lift over the shape's overall share, and rank in the label.
+
+    Shapes are free text, so they are ranked by a distributed row index rather than by one window per label.
+    """
+    cells = materialize(
+        examples.groupBy("label", "shape")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns({"shape_rows": F.sum("n_rows").over(Window.partitionBy("shape")), "rarity": -F.col("n_rows")})
+    )
+    labels = sorted(cells.groupBy("label").agg(F.sum("n_rows"), F.count("*")).collect())
+    shapes_before = accumulate((n_shapes for _, _, n_shapes in labels), initial=0)
+    all_rows = sum(label_rows for _, label_rows, _ in labels)
+    totals = small_table(
+        examples.sparkSession,
+        [(label, label_rows, all_rows, next(shapes_before)) for label, label_rows, _ in labels],
+        "label int, label_rows bigint, all_rows bigint, shapes_before bigint",
+    )
+    share = F.col("n_rows") / F.col("label_rows")
+    return (
+        with_row_index(cells, ["label", "rarity", "shape"])
+        .join(F.broadcast(totals), "label")
+        .select(
+            "label",
+            "shape",
+            "n_rows",
+            share.alias("share"),
+            (share / (F.col("shape_rows") / F.col("all_rows"))).alias("lift"),
+            (F.col("row_index") - F.col("shapes_before") + 1).cast("int").alias("shape_rank"),
+        )
+    )
