@@ -39,11 +39,10 @@ def to_time(text: Column, formats: Sequence[str] = (REPORT_FORMAT,)) -> Column:
 
 def to_time_with_rollover(text: Column) -> Column:
     """Like :func:`to_time` for the report format, but fields overflow: 2/30/2001 24:00 is 3 March."""
-    fields = F.split(text, "[/ :]")
+    fields = F.split(F.when(matches(text, _outline(REPORT_FORMAT)), text), "[/ :]")
     month, day, year, hour, minute = (fields[position].cast("int") for position in range(5))
     date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    seconds = seconds_at_midnight(date) + hour * 3600 + minute * 60
-    return F.when(matches(text, _outline(REPORT_FORMAT)), F.timestamp_seconds(seconds))
+    return F.timestamp_seconds(seconds_at_midnight(date) + hour * 3600 + minute * 60)
 
 
 def seconds_at_midnight(date: Column) -> Column:

@@ -51,8 +51,10 @@ class FeatureEncoder:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the :data:`FEATURES` columns."""
-        return self.shapes.encode(df, "shape", "shape_index").withColumns(
-            {"scaled_duration": scaled("duration", self.duration_std), "scaled_gap": scaled("gap_minutes", self.gap_std)}
+        return (
+            self.shapes.encode(df, "shape", "shape_index")
+            .withColumn("scaled_duration", scaled("duration", self.duration_std))
+            .withColumn("scaled_gap", scaled("gap_minutes", self.gap_std))
         )
 
     def knows_shape(self) -> Column:

@@ -1,14 +1,17 @@
 """How well a clustering fits a table: costs, residuals, outliers, drift and agreement."""
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.geometry import AXES, has_position, squared_length
 from skytally.functions.times import utc_date
 from skytally.models.clustering import Clustering
 from skytally.operators.columns import computed_once
+from skytally.sources.workspace import small_table
 
 
 def costs(df: DataFrame, models: Mapping[str, Clustering]) -> DataFrame:
@@ -44,11 +47,13 @@ def with_residuals(labeled: DataFrame, model: Clustering) -> DataFrame:
 
 def coordinates_in_long_form(labeled: DataFrame, model: Clustering) -> DataFrame:
     """Two rows per row, ``pos`` 0 for longitude and 1 for latitude, with the point's and its centre's value."""
-    axes = [
-        F.struct(F.lit(pos).alias("pos"), F.col(axis).alias("point_value"), F.col(f"centre_{axis}").alias("centre_value"))
-        for pos, axis in enumerate(AXES)
-    ]
-    return model.join_centres(labeled.where(has_position())).select("id", "label", F.inline(F.array(*axes)))
+    point, centre = F.array(*AXES), F.array(*(f"centre_{axis}" for axis in AXES))
+    return (
+        model.join_centres(labeled.where(has_position()))
+        .select("id", "label", centre.alias("centre"), F.posexplode(point).alias("pos", "point_value"))
+        .withColumn("centre_value", F.col("centre")[F.col("pos")])
+        .drop("centre")
+    )
 
 
 def label_problems(labeled: DataFrame, model: Clustering) -> DataFrame:
@@ -60,8 +65,12 @@ def label_problems(labeled: DataFrame, model: Clustering) -> DataFrame:
         .when(nearest.isNull(), "no_position")
         .when(stored != nearest, "not_nearest")
     )
-    labels = labeled.select("id", F.col("label").alias("stored_label"), computed_once([model.nearest_label().alias("nearest_label")]))
-    return labels.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return (
+        labeled.withColumnRenamed("label", "stored_label")
+        .select("id", stored, computed_once([model.nearest_label().alias("nearest_label")]))
+        .withColumn("problem", problem)
+        .where(F.col("problem").isNotNull())
+    )
 
 
 def farthest_positions(df: DataFrame, model: Clustering, per_cluster: int = 20) -> DataFrame:
@@ -69,11 +78,12 @@ def farthest_positions(df: DataFrame, model: Clustering, per_cluster: int = 20)
 
     Spark applies the rank limit inside each task before the shuffle, so a large cluster is never gathered.
     """
-    positions = df.where(has_position()).groupBy(*AXES).agg(F.count("*").alias("n_points"), F.min("id").alias("first_id"))
+    counts = F.count("*").alias("n_points"), F.min("id").alias("first_id")
+    positions = df.where(has_position()).groupBy(*AXES).agg(*counts)
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("distance"), *AXES))
     return (
-        model.assign(positions)
-        .withColumn("distance", F.sqrt(model.nearest_squared_distance()))
+        with_residuals(model.assign_points(positions), model)
+        .withColumn("distance", F.sqrt("squared_distance"))
         .select("label", rank.alias("outlier_rank"), *AXES, "distance", "n_points", "first_id")
         .where(F.col("outlier_rank") <= per_cluster)
     )
@@ -97,30 +107,27 @@ def drift_by_year(df: DataFrame, model: Clustering) -> DataFrame:
     )
 
 
-def _pairs_sharing(*labels: str) -> Column:
-    """A cell's part in the number of point pairs that agree in ``labels``; a double, as pairs outgrow 64 bits."""
-    return F.col("n_points") / 2 * (F.sum("n_points").over(Window.partitionBy(*labels)) - 1)
+def _pairs(group_sizes: Iterable[int]) -> int:
+    return sum(math.comb(size, 2) for size in group_sizes)
 
 
 def agreement(df: DataFrame, old: Clustering, new: Clustering) -> DataFrame:
     """How points move from the clusters of one model to those of another, with the adjusted Rand index.
 
-    The windows run over the table of counts, which has at most one row per pair of labels.
+    The index is worked out from the table of counts, which has at most one row per pair of labels, in
+    Python's integers: numbers of point pairs outgrow 64 bits.
     """
-    cells = (
-        df.where(has_position())
-        .select(old.nearest_label().alias("old_label"), new.nearest_label().alias("new_label"))
-        .groupBy("old_label", "new_label")
-        .agg(F.count("*").alias("n_points"))
-        .repartition(1)
-    )
-    sharing = {"both": ("old_label", "new_label"), "old": ("old_label",), "new": ("new_label",), "none": ()}
-    in_both, in_old, in_new, in_all = (F.sum(name).over(Window.partitionBy()) for name in sharing)
-    rand = F.try_divide(
-        2 * (in_both * in_all - in_old * in_new), in_old * (in_all - in_new) + in_new * (in_all - in_old)
-    )
-    return cells.withColumns({name: _pairs_sharing(*labels) for name, labels in sharing.items()}).select(
-        *cells.columns,
-        (F.col("n_points") / F.sum("n_points").over(Window.partitionBy("old_label"))).alias("share_of_old"),
-        F.coalesce(rand, F.lit(1.0)).alias("adjusted_rand"),
-    )
+    labels = df.where(has_position()).select(old.nearest_label().alias("old"), new.nearest_label().alias("new"))
+    cells = labels.groupBy("old", "new").count().collect()
+    old_sizes, new_sizes = Counter(), Counter()
+    for old_label, new_label, size in cells:
+        old_sizes[old_label] += size
+        new_sizes[new_label] += size
+
+    in_both, in_all = _pairs(size for _, _, size in cells), _pairs([old_sizes.total()])
+    in_old, in_new = _pairs(old_sizes.values()), _pairs(new_sizes.values())
+    room = (in_old + in_new) * in_all - 2 * in_old * in_new
+    rand = 2 * (in_both * in_all - in_old * in_new) / room if room else 1.0
+    rows = [(*cell, cell["count"] / old_sizes[cell["old"]], rand) for cell in cells]
+    schema = "old_label int, new_label int, n_points bigint, share_of_old double, adjusted_rand double"
+    return small_table(df.sparkSession, rows, schema)

@@ -1,5 +1,6 @@
 """Choosing the number of clusters: raise k until one more cluster hardly helps."""
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -11,6 +12,8 @@ from skytally.operators.kmeans import MAX_ITERATIONS, Fit, Starts, refine
 from skytally.operators.points import PointSet, point_set
 from skytally.sources.workspace import small_table
 
+log = logging.getLogger(__name__)
+
 MIN_GAIN = 0.01
 
 Measure = Literal["sse", "rms"]
@@ -41,6 +44,16 @@ class Search:
     def chosen(self) -> Step:
         return self.steps[-1]
 
+    def report(self) -> dict:
+        """The chosen k, whether the stopping rule fired, and the cost of every k that was tried."""
+        return {
+            "k": self.chosen.k,
+            "n_points": self.chosen.fit.n_points,
+            self.measure: self.chosen.cost,
+            "converged": self.converged,
+            "tried": [{"k": step.k, self.measure: step.cost, "gain": step.gain} for step in self.steps],
+        }
+
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per tried k and centre."""
         rows = [
@@ -89,4 +102,6 @@ def search_k(
         raise ValueError(f"Unknown measure {measure!r}; choose 'sse' or 'rms'")
     with point_set(df) as points:
         fits = _fits(points, ks, tries, max_iterations, seed)
-        return stop_at_small_gain(zip(ks, fits, strict=True), measure, min_gain)
+        search = stop_at_small_gain(zip(ks, fits, strict=True), measure, min_gain)
+    log.info("Search for k: %s", search.report())
+    return search

@@ -7,14 +7,16 @@ of other blocks that can reach into it stream past that index, and their partial
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from skytally.functions.geometry import AXES, has_position
+from skytally.functions.literals import array_literal
 from skytally.functions.times import MICROS_PER_MINUTE
 from skytally.kernels.range_tree import RangeTree
 from skytally.operators.joins import lookup
@@ -51,30 +53,47 @@ def _count_in_block(micros: int, radius: float, batches: Iterable[pa.RecordBatch
         yield batch.select(_SITE).append_column("found", pa.array(found)).filter(found > 0)
 
 
-def _blocks_in_reach(cuts: Cuts, radius: float) -> Column:
-    def block_at(slot: Column, side: int) -> Column:
-        # A little more than the radius, so that rounding cannot hide a block.
-        corner = [*map(F.col, _SCOPE), slot, F.col("longitude") + side * radius * 1.001, F.lit(side * np.inf), F.col("micros")]
-        return cuts.block_of(F.struct(*(value.alias(name) for value, name in zip(corner, _ORDER, strict=True))))
+def _longitude_spans(cuts: Cuts) -> Column:
+    """Per block, its western and eastern end if it is a strip within one slot, and otherwise null."""
+    spans = [
+        [start["longitude"], end["longitude"]] if all(start[name] == end[name] for name in (*_SCOPE, "slot")) else None
+        for start, end in pairwise(cuts.keys)
+    ]
+    return array_literal([None, *spans, None], ArrayType(DoubleType()))
 
-    slots = F.sequence(F.col("slot") - 1, F.col("slot") + 1)
-    return F.flatten(F.transform(slots, lambda slot: F.sequence(block_at(slot, -1), block_at(slot, 1))))
 
+def _routed(sites: DataFrame, cuts: Cuts, radius: float) -> DataFrame:
+    """One row per site and ``block`` that may hold a neighbour of it; it is ``at_home`` in exactly one."""
+    # A little more than the radius, so that floating-point error cannot hide a block.
+    reach, longitude = radius * 1.001, F.col("longitude")
 
-def _weight_in_reach(sites: DataFrame, micros: int, radius: float) -> DataFrame:
-    """Add ``found`` to distinct sites: the weight within reach in the same scope, the site's own included."""
-    sites = materialize(sites).withColumn("slot", F.expr(f"(micros - pmod(micros, {micros})) div {micros}"))
-    cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK)
+    def corner(side: int) -> Column:
+        moved = {"slot": F.col("slot") + side, "longitude": longitude + side * reach, "latitude": F.lit(side * np.inf)}
+        return F.struct(*(moved[name].alias(name) if name in moved else name for name in _ORDER))
+
+    span = F.col("span")
     return (
-        sites.withColumn("home", cuts.block_of(F.struct(*_ORDER)))
-        .withColumn("block", F.explode(F.array_union(F.array("home"), _blocks_in_reach(cuts, radius))))
+        cuts.with_blocks(sites, {"first": corner(-1), "home": F.struct(*_ORDER), "last": corner(1)})
+        .withColumn("block", F.explode(F.sequence("first", "last")))
+        .withColumn("span", _longitude_spans(cuts)[F.col("block")])
+        .where(span.isNull() | longitude.between(span[0] - reach, span[1] + reach))
         .select(*_SITE, "block", (F.col("block") == F.col("home")).alias("at_home"))
+    )
+
+
+def _weight_in_reach(sites: DataFrame, micros: int, radius: float) -> tuple[DataFrame, int]:
+    """Distinct sites with ``found``, the weight within reach in the same scope (their own too), and their number."""
+    sites = materialize(sites).withColumn("slot", F.expr(f"(micros - pmod(micros, {micros})) div {micros}"))
+    cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK)
+    counts = (
+        _routed(sites, cuts, radius)
         .repartitionById(cuts.n_blocks, "block")
         .sortWithinPartitions(F.desc("at_home"))
         .mapInArrow(partial(_count_in_block, micros, radius), sites.select(*_SITE).schema.add("found", "long"))
         .groupBy(*_SITE)
         .agg(F.sum("found").alias("found"))
     )
+    return materialize(counts), cuts.n_rows
 
 
 def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) -> DataFrame:
@@ -87,13 +106,14 @@ def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) ->
     points = df.where(F.col("ts").isNotNull() & has_position()).withColumn("micros", F.unix_micros("ts"))
     spot, weight = ["micros", *AXES], F.count("*").alias("weight")
 
-    repeated_ids = points.groupBy("id").agg(weight).where(F.col("weight") > 1).withColumn("per_id", F.lit(1))
+    ids = points.where(F.col("id").isNotNull()).groupBy("id").agg(weight)
+    repeated_ids = ids.where(F.col("weight") > 1).withColumn("per_id", F.lit(1))
     of_repeated_ids = lookup(points.select("id", *spot), repeated_ids, ["id"], "weight").where(F.col("per_id") == 1)
     of_all = points.select(F.lit(0).alias("per_id"), F.lit(0).alias("id"), *spot)
     sites = of_all.unionByName(of_repeated_ids).groupBy(*_MARKS, *AXES).agg(weight)
-    counts = materialize(_weight_in_reach(sites, minutes * MICROS_PER_MINUTE, radius))
+    counts, n_sites = _weight_in_reach(sites, minutes * MICROS_PER_MINUTE, radius)
 
     everyone = counts.where(F.col("per_id") == 0).select(*spot, "weight", F.col("found").alias("_all"))
     same_id = counts.where(F.col("per_id") == 1).select("id", *spot, "weight", F.col("found").alias("_own"))
-    counted = lookup(lookup(points, everyone, spot, "weight"), same_id, ["id", *spot], "weight")
+    counted = lookup(lookup(points, everyone, spot, "weight", n_sites), same_id, ["id", *spot], "weight", n_sites)
     return counted.select(*df.columns, (F.col("_all") - F.coalesce("_own", F.lit(1))).alias("n_nearby"))

@@ -9,14 +9,16 @@ anything that involves parsing or a shuffle first.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
+from skytally.functions.literals import EXACT_JSON, array_literal
+from skytally.operators.columns import computed_once
 from skytally.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -25,13 +27,7 @@ MAX_BLOCKS = 2**15
 _TARGET_BLOCK_ROWS = 1_000_000
 _SMALLEST_BLOCK_ROWS = 1_000
 _SAMPLES_PER_BLOCK = 16
-
-# Cut points and carried values travel as JSON, which keeps every column type exact with these options.
-_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
-
-def _array_literal(values: list, element_type: DataType) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type), _JSON)
+_MIN_SAMPLES = 2048
 
 
 @dataclass(frozen=True)
@@ -40,21 +36,22 @@ class Cuts:
 
     keys: list[dict]
     key_type: StructType
+    n_rows: int
 
     @classmethod
     def sample(cls, df: DataFrame, order: Sequence[str], block_rows: int = _TARGET_BLOCK_ROWS) -> "Cuts":
         """Cut into a power of two of blocks: enough to keep them small and to give every core a few."""
         keys = df.select(*order)
         n_rows = keys.count()
-        for_cores = min(4 * df.sparkSession.sparkContext.defaultParallelism, n_rows // _SMALLEST_BLOCK_ROWS)
+        for_cores = min(2 * df.sparkSession.sparkContext.defaultParallelism, n_rows // _SMALLEST_BLOCK_ROWS)
         n_blocks = min(MAX_BLOCKS, 2 ** math.ceil(math.log2(max(1, for_cores, n_rows / block_rows))))
         if n_blocks == 1:
-            return cls([], keys.schema)
+            return cls([], keys.schema, n_rows)
         # The size of the sample follows from the number of blocks, not from the number of rows.
-        sample = keys.sample(min(1.0, n_blocks * _SAMPLES_PER_BLOCK / n_rows), seed=0)
+        sample = keys.sample(min(1.0, max(_MIN_SAMPLES, n_blocks * _SAMPLES_PER_BLOCK) / n_rows), seed=0)
         ascending = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
         spaced = F.expr(f"transform(sequence(1, {n_blocks - 1}), i -> get(keys, int(i / {n_blocks} * size(keys))))")
-        return cls(json.loads(ascending.select(F.to_json(spaced, _JSON)).first()[0]), keys.schema)
+        return cls(json.loads(ascending.select(F.to_json(spaced, EXACT_JSON)).first()[0]), keys.schema, n_rows)
 
     @property
     def n_blocks(self) -> int:
@@ -65,32 +62,32 @@ class Cuts:
         """Whether one key has more rows than a block should hold."""
         return any(left == right for left, right in pairwise(self.keys))
 
-    def block_of(self, key: Column) -> Column:
-        """The block of a struct of the order columns, by binary search."""
-        if not self.keys:
-            return F.lit(0)
-        # Level i holds the 2**i cuts that a key can meet at step i.
-        strides = [self.n_blocks >> step for step in range(1, self.n_blocks.bit_length())]
-        levels = [self.keys[stride - 1 :: 2 * stride] for stride in strides]
-        return F.aggregate(
-            _array_literal(levels, ArrayType(self.key_type)),
-            F.lit(0),
-            lambda node, level: 2 * node + F.when(key >= level[node], 1).otherwise(0),
-        )
+    def with_blocks(self, df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+        """Add, under each given name, the block of a struct of order values.
+
+        This is a binary search with one projection per step, so that it runs as generated code.
+        """
+        searching = df.withColumns({f"_key_{name}": key for name, key in keys.items()} | dict.fromkeys(keys, F.lit(0)))
+        steps = {name: F.expr(f"2 * {name} + if(_key_{name} >= _cuts[{name}], 1, 0)") for name in keys}
+        for stride in (self.n_blocks >> step for step in range(1, self.n_blocks.bit_length())):
+            cuts = array_literal(self.keys[stride - 1 :: 2 * stride], self.key_type)
+            searching = searching.withColumn("_cuts", cuts).withColumns(steps)
+        # Each step names the one before twice, so a filter pushed through all steps would grow exponentially.
+        return searching.select(*df.columns, computed_once([F.col(name) for name in keys]))
 
 
 def cut_into_blocks(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     """Add a block number that never falls along the ascending order, and return it with the block count.
 
-    A crowd of rows that tie in every order column is divided too, by the input partition they lie in.
+    A crowd of rows that tie in every order column is divided too, by numbering the rows as they lie.
     """
     cuts = Cuts.sample(df, order)
     if cuts.has_crowded_key:
         # Written down, so that every later pass finds a row in the same block.
-        df = materialize(df.withColumn("_origin", F.spark_partition_id()))
+        df = materialize(df.withColumn("_origin", F.monotonically_increasing_id()))
         order = [*order, "_origin"]
         cuts = Cuts.sample(df, order)
-    return df.withColumn(BLOCK, cuts.block_of(F.struct(*order))).drop("_origin"), cuts.n_blocks
+    return cuts.with_blocks(df, {BLOCK: F.struct(*order)}).drop("_origin"), cuts.n_blocks
 
 
 def _per_block(blocks: DataFrame, n_blocks: int, summary: Column) -> list:
@@ -103,9 +100,9 @@ def with_row_index(df: DataFrame, order: Sequence[str], out: str = "row_index")
     """Add each row's position, 0 to n-1, in ascending order with nulls first."""
     blocks, n_blocks = cut_into_blocks(df, order)
     sizes = (size or 0 for size in _per_block(blocks, n_blocks, F.count("*")))
-    rows_before = _array_literal(list(accumulate(sizes, initial=0)), LongType())[F.col(BLOCK)]
+    rows_before = array_literal(list(accumulate(sizes, initial=0)), LongType())[F.col(BLOCK)]
     place = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order))
-    return blocks.withColumn(out, rows_before + place - 1).drop(BLOCK)
+    return blocks.repartitionById(n_blocks, BLOCK).withColumn(out, rows_before + place - 1).drop(BLOCK)
 
 
 def with_previous(
@@ -114,13 +111,18 @@ def with_previous(
     """Add a struct with the ``order`` columns of the row before; it is null for the very first row."""
     blocks, n_blocks = cut_into_blocks(df, [*order, *tie_break])
     key = F.struct(*order)
-    last_keys = _per_block(blocks, n_blocks, F.to_json(F.max(key), _JSON))
+    last_keys = _per_block(blocks, n_blocks, F.to_json(F.max(key), EXACT_JSON))
     carried = accumulate(last_keys, lambda earlier, last: last or earlier, initial="null")
-    before_block = _array_literal([json.loads(text) for text in carried], df.select(*order).schema)
+    before_block = array_literal([json.loads(text) for text in carried], df.select(*order).schema)
     inside_block = F.lag(key).over(Window.partitionBy(BLOCK).orderBy(*order, *tie_break))
-    return blocks.withColumn(out, F.coalesce(inside_block, before_block[F.col(BLOCK)])).drop(BLOCK)
+    previous = F.coalesce(inside_block, before_block[F.col(BLOCK)])
+    return blocks.repartitionById(n_blocks, BLOCK).withColumn(out, previous).drop(BLOCK)
 
 
 def sort_by_time(df: DataFrame, ts: str = "ts") -> DataFrame:
-    """Sort by time. The other columns break ties, which also lets one crowded minute span several tasks."""
-    return df.orderBy(ts, *(name for name in df.columns if name != ts))
+    """Sort by time, then by the other columns.
+
+    Copies of a row are told apart by the partition they come from, so even a crowd of them spans tasks.
+    """
+    others = [name for name in df.columns if name != ts]
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(ts, *others, "_origin").drop("_origin")

@@ -22,20 +22,16 @@ def feature_signal(examples: DataFrame) -> DataFrame:
 
     Both statistics are rearranged into sums over the cells that occur, so the empty ones are never listed.
     """
-    categories = F.create_map(
-        F.lit("shape"), F.col("shape"),
-        F.lit("duration"), _magnitude("duration"),
-        F.lit("gap_minutes"), _magnitude("gap_minutes"),
-    )
+    categories = {"shape": F.col("shape"), "duration": _magnitude("duration"), "gap_minutes": _magnitude("gap_minutes")}
     category = Window.partitionBy("feature", "category")
     n, share, leads = F.col("n"), F.col("share"), F.col("leads")
     per_label = (
-        examples.select("label", F.explode(categories).alias("feature", "category"))
+        examples.withColumns(categories)
+        .unpivot("label", list(categories), "feature", "category")
         .groupBy("feature", "category", "label")
         .agg(F.count("*").cast("double").alias("n"))
-        .withColumns(
-            {"share": n / F.sum(n).over(category), "leads": F.row_number().over(category.orderBy(n.desc(), "label")) == 1}
-        )
+        .withColumn("share", n / F.sum(n).over(category))
+        .withColumn("leads", F.row_number().over(category.orderBy(n.desc(), "label")) == 1)
         .groupBy("feature", "label")
         .agg(
             F.count_if(leads).alias("n_categories"),

@@ -41,7 +41,8 @@ def quantiles_by_label(
         .agg(F.count("*").alias("n_rows"), F.array(*features).alias("features"))
         .select("label", "n_rows", F.inline("features"))
         .select("*", F.posexplode("estimates").alias("position", "estimate"))
-        .select("label", "feature", F.lit(list(percentiles))[F.col("position")].alias("percentile"), "n_rows", "estimate")
+        .withColumn("percentile", F.lit(list(percentiles))[F.col("position")])
+        .select("label", "feature", "percentile", "n_rows", "estimate")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.text import matches
-from skytally.functions.times import seconds_at_midnight, utc_date
+from skytally.functions.times import seconds_at_midnight, to_time, utc_date
 from skytally.operators.columns import computed_once
 
 # English month and weekday names. Their first three letters count as well.
@@ -108,14 +108,21 @@ def with_guessed_time(df: DataFrame, text: str, latest: Column) -> DataFrame:
     epoch seconds or milliseconds. A time without a zone is UTC. A two-digit year is the last such year up
     to that of ``latest``, typically the report's arrival.
     """
-    digits = F.trim(F.col(text))
-    from_epoch = F.when(matches(digits, r"\d{10}|\d{13}"), F.rpad(digits, 16, "0").try_cast("long"))
-    from_calendar = seconds_at_midnight(_date(latest)) * 1_000_000 + _micros_into_utc_day()
-    notation = F.when(F.col("ts").isNotNull(), F.coalesce(F.get("_fields", 0), F.lit("epoch")))
-    return (
-        df.select("*", computed_once([_parts(F.col(text)).alias("_parts")]))
-        .select("*", computed_once([_date_fields().alias("_fields")]))
-        .withColumn("ts", F.timestamp_micros(F.coalesce(from_calendar, from_epoch)))
-        .withColumn("notation", notation)
-        .drop("_parts", "_fields")
+    unusual = F.when(F.col("_usual").isNull(), F.trim(F.col(text)))
+    from_epoch = F.when(matches(unusual, r"\d{10}|\d{13}"), F.rpad(unusual, 16, "0").try_cast("long"))
+    from_calendar = seconds_at_midnight(F.col("_date")) * 1_000_000 + F.col("_micros")
+    notation = F.when(F.col("_usual").isNotNull(), "month_first").when(
+        F.col("ts").isNotNull(), F.coalesce(F.get("_fields", 0), F.lit("epoch"))
     )
+    # Rows in the usual format are null in every later step, which makes those steps nearly free for them.
+    steps = {
+        "_usual": to_time(F.col(text)),
+        "_parts": _parts(unusual),
+        "_fields": F.when(F.col("_parts").isNotNull(), _date_fields()),
+        "_date": F.when(F.col("_fields").isNotNull(), _date(latest)),
+        "_micros": F.when(F.col("_date").isNotNull(), _micros_into_utc_day()),
+    }
+    for name, step in steps.items():
+        df = df.select("*", computed_once([step.alias(name)]))
+    ts = F.coalesce("_usual", F.timestamp_micros(F.coalesce(from_calendar, from_epoch)))
+    return df.withColumn("ts", ts).withColumn("notation", notation).drop(*steps)

@@ -1,8 +1,9 @@
 """The whole analysis as one restartable job: raw CSV to clusters, then clusters to a tested classifier."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import total
@@ -20,7 +21,11 @@ _COUNTS = ("n_rows", "n_usable", "n_test", "n_correct", "n_predicted")
 
 
 def analyse(
-    spark: SparkSession, input_path: str, output_path: str, k: int = DEFAULT_CLUSTERS, spec: NetworkSpec | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    ks: Sequence[int] = (DEFAULT_CLUSTERS,),
+    spec: NetworkSpec | None = None,
 ) -> DataFrame:
     """Write ``clusters`` and ``classification`` under ``output_path``, and sum both up per cluster.
 
@@ -28,10 +33,10 @@ def analyse(
     complete, so running the job again after a stop picks up behind the last finished stage.
     """
     spec, output = spec or NetworkSpec(), Location(spark, output_path)
-    _claim(output, {"input": Location(spark, input_path).path, "k": k, **asdict(spec)})
+    _claim(output, {"input": Location(spark, input_path).path, "ks": list(ks), **asdict(spec)})
     clusters, classification = output / "clusters", output / "classification"
     if not clusters.exists():
-        cluster_csv(spark, input_path, clusters.path, [k], spec.seed)
+        cluster_csv(spark, input_path, clusters.path, ks, spec.seed)
     if not classification.exists():
         classify_csv(spark, (clusters / "model").path, (clusters / "labeled").path, classification.path, spec)
     return _summary(spark, clusters, classification)
@@ -61,12 +66,12 @@ def _summary(spark: SparkSession, clusters: Location, classification: Location)
     as_guess = pairs.select(F.col("predicted").alias("label"), F.col("count").alias("n_predicted"))
     counts = sizes.unionByName(as_truth, allowMissingColumns=True).unionByName(as_guess, allowMissingColumns=True)
 
-    all_clusters = Window.partitionBy()
+    accuracy = (classification / "report.json").read_json()["accuracy"]
     return (
         Clustering.load(spark, (clusters / "model").path)
         .coordinates(spark)
         .join(counts, "label", "left")
         .groupBy("label", *AXES)
         .agg(*(total(name).alias(name) for name in _COUNTS))
-        .withColumn("accuracy", F.try_divide(F.sum("n_correct").over(all_clusters), F.sum("n_test").over(all_clusters)))
+        .withColumn("accuracy", F.lit(accuracy).cast("double"))
     )

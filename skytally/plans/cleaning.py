@@ -6,7 +6,7 @@ from skytally.operators.cleaning import LOOSE_TYPES, RAW_COLUMNS, clean, clean_l
 from skytally.operators.gaps import with_gaps
 from skytally.operators.ordering import sort_by_time
 from skytally.sources.csv_files import finish_replacing_csv, read_text_csv, replace_csv
-from skytally.sources.locations import Location
+from skytally.sources.locations import Location, new_output
 from skytally.sources.workspace import materialize
 
 
@@ -29,6 +29,15 @@ def quarantine(raw: DataFrame, output_path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(output_path)
 
 
+def clean_to_folder(spark: SparkSession, input_path: str, output_path: str) -> dict:
+    """Write a raw CSV's ``clean`` rows and its ``quarantine`` as Parquet tables in a new folder, and count them."""
+    with new_output(spark, output_path) as output:
+        observations = clean_csv(spark, input_path)
+        observations.write.parquet((output / "clean").path)
+        dropped = quarantine(read_text_csv(spark, input_path, RAW_COLUMNS), (output / "quarantine").path)
+        return {"clean": observations.count(), "quarantined": dropped.count()}
+
+
 def clean_in_place(spark: SparkSession, path: str) -> dict:
     """Replace a CSV by its loosely cleaned rows. Safe to stop and to repeat; the old data is kept beside it."""
     finish_replacing_csv(spark, path)

@@ -1,6 +1,5 @@
 """Jobs that cluster observations and write out the result."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, clean, re
 from skytally.operators.gaps import with_gaps
 from skytally.operators.k_search import Search, search_k
 from skytally.sources.csv_files import (
+    UnusableCsvError,
     finish_replacing_csv,
     read_inferred_csv,
     read_text_csv,
@@ -24,8 +24,6 @@ from skytally.sources.csv_files import (
 from skytally.sources.locations import new_output
 from skytally.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 FINE_KS = range(70, 101)
 
 LABELED_SCHEMA = (
@@ -34,19 +32,6 @@ LABELED_SCHEMA = (
 )
 
 
-def search_report(search: Search) -> dict:
-    """The cost of every k that was tried, the k that was chosen, and whether the stopping rule fired."""
-    report = {
-        "k": search.chosen.k,
-        "n_points": search.chosen.fit.n_points,
-        search.measure: search.chosen.cost,
-        "converged": search.converged,
-        "tried": [{"k": step.k, search.measure: step.cost, "gain": step.gain} for step in search.steps],
-    }
-    log.info("Clustering: %s", report)
-    return report
-
-
 def cluster_csv(
     spark: SparkSession, input_path: str, output_path: str, ks: Sequence[int] = (DEFAULT_CLUSTERS,), seed: int = 0
 ) -> dict:
@@ -63,7 +48,7 @@ def cluster_csv(
         centres = model.coordinates(spark).select("label", "latitude", "longitude")
         write_csv(centres, (output / "centres").path, single_file=True)
         model.save(spark, (output / "model").path)
-        report = search_report(search)
+        report = search.report()
         (output / "report.json").write_json(report)
     return report
 
@@ -72,7 +57,14 @@ def _require_numeric_positions(inferred: DataFrame, path: str) -> None:
     for axis in AXES:
         # A column without any value is inferred as text too.
         if not isinstance(inferred.schema[axis].dataType, NumericType) and not inferred.dropna(subset=axis).isEmpty():
-            raise ValueError(f"Column {axis} of {path} is not numeric; clean the file first")
+            raise UnusableCsvError(f"Column {axis} of {path} is not numeric; clean the file first")
+
+
+def _with_cluster(text: DataFrame, model: Clustering) -> DataFrame:
+    """Add ``cluster`` to rows whose coordinates are, and stay, text."""
+    as_numbers = {axis: to_number(F.col(axis)) for axis in AXES}
+    labeled = model.assign(text.withColumns({"_as_written": F.struct(*AXES), **as_numbers}), "cluster")
+    return labeled.withColumns({axis: F.col("_as_written")[axis] for axis in AXES}).drop("_as_written")
 
 
 def cluster_in_place(spark: SparkSession, path: str, ks: Sequence[int] = FINE_KS, seed: int = 0) -> Search:
@@ -85,11 +77,7 @@ def cluster_in_place(spark: SparkSession, path: str, ks: Sequence[int] = FINE_KS
     inferred = read_inferred_csv(spark, path, required=AXES)
     _require_numeric_positions(inferred, path)
     search = search_k(inferred.select(*(F.col(axis).cast("double") for axis in AXES)), ks, "rms", seed=seed)
-
-    text = read_text_csv(spark, path).withColumn("_written", F.struct(*AXES))
-    labeled = search.chosen.fit.model.assign(text.withColumns({axis: to_number(F.col(axis)) for axis in AXES}), "cluster")
-    replace_csv(labeled.withColumns({axis: F.col("_written")[axis] for axis in AXES}).drop("_written"), path)
-    search_report(search)
+    replace_csv(_with_cluster(read_text_csv(spark, path), search.chosen.fit.model), path)
     return search
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.gaps import with_gaps
-from skytally.sources.stored_table import Change, StoredTable, by_hash, by_period
+from skytally.sources.stored_table import Change, StoredTable, by_number, by_period
 from skytally.sources.tables import SCHEMAS
 
 # The order in which two versions of a report are compared; the greater one wins.
@@ -28,7 +28,7 @@ def upsert_reports(delivery: DataFrame, name: str, table_path: str, expected_row
 
     ``expected_rows`` sizes the partitions of a new table; the default is the size of its first delivery.
     """
-    partitioning = by_hash("id", delivery.count() if expected_rows is None else expected_rows)
+    partitioning = by_number("id", delivery.count() if expected_rows is None else expected_rows)
     table = StoredTable(delivery.sparkSession, table_path, SCHEMAS["raw_observations"], partitioning)
     table.merge(Change(name), delivery, latest_versions)
     return table.read()

@@ -70,13 +70,13 @@ FROM (
     FROM {sql.SPLIT_LINES} UNPIVOT INCLUDE NULLS (field FOR column_name IN ({", ".join(HEADER)})))
 GROUP BY file_name, column_name"""
 
-CSV_SCAN_INFERRED_SQL = f"SELECT * REPLACE (nullif(state, '') AS state, nullif(shape, '') AS shape) FROM {sql.TYPED}"
-
 LABELED_RELOAD_SQL = f"SELECT * FROM {sql.LABELED}"
 
 CSV_EXPORT_SQL = f"SELECT id, nullif(COLUMNS(* EXCLUDE (id, received_at)), ''), received_at FROM {sql.RAW}"
 
-CSV_REPLACE_SQL = f"{CSV_SCAN_INFERRED_SQL} WHERE duration <> 0 AND latitude <> 0"
+CSV_REPLACE_SQL = f"""
+SELECT * REPLACE (nullif(state, '') AS state, nullif(shape, '') AS shape)
+FROM {sql.TYPED} WHERE duration <> 0 AND latitude <> 0"""
 
 CSV_EXPORT_BY_CLUSTER_SQL = f"""
 SELECT label, latitude, longitude FROM {sql.LABELED}

@@ -19,15 +19,20 @@ from skytally.sources.workspace import small_table
 
 _ROWS_PER_PARTITION = 5_000_000
 _MAX_BUCKETS = 4096
+_KEYS_PER_STRETCH = 1_000_000
+_FEW_PARTITIONS = 8
 
 # Periods are sized on the assumption that most of a table's rows fall within five years.
 LONGEST_PERIOD_DAYS = 1826
 
 
-def by_hash(column: str, expected_rows: int) -> str:
-    """A partitioning into hash buckets of a key."""
-    buckets = min(_MAX_BUCKETS, max(8, math.ceil(expected_rows / _ROWS_PER_PARTITION)))
-    return f"pmod(xxhash64({column}), {buckets})"
+def by_number(column: str, expected_rows: int) -> str:
+    """A partitioning of an integer key into buckets that keep stretches of consecutive keys together.
+
+    A delivery of running numbers then touches few buckets, while scattered keys still spread evenly.
+    """
+    buckets = min(_MAX_BUCKETS, max(_FEW_PARTITIONS, math.ceil(expected_rows / _ROWS_PER_PARTITION)))
+    return f"pmod(xxhash64({column} div {_KEYS_PER_STRETCH}), {buckets})"
 
 
 def by_period(column: str, expected_rows: int = 0) -> str:
@@ -77,9 +82,14 @@ class StoredTable:
         schema = self._state["schema"]
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
 
-    def read_touched(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self.read(self.partitions_of(rows) if self.partitions() else ())
+    def gathered(self, rows: DataFrame, touched: Collection[int]) -> DataFrame:
+        """Arrange rows that are scattered over many partitions so that they make few, large files.
+
+        Rebalancing gives a small partition one writer, and splits a large one over many.
+        """
+        if len(touched) <= _FEW_PARTITIONS:
+            return rows
+        return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
 
     def append(self, change: Change, rows: DataFrame) -> None:
         self._commit(change, rows, keep_stored=True)
@@ -91,16 +101,16 @@ class StoredTable:
     def merge(self, change: Change, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the touched partitions as ``combine`` of their stored rows together with ``rows``."""
         if not self.has(change):
-            self.replace_partitions(change, combine(self.read_touched(rows).unionByName(rows)))
+            touched = self.partitions_of(rows)
+            self.replace_partitions(change, self.gathered(combine(self.read(touched).unionByName(rows)), touched))
 
     def _commit(self, change: Change, rows: DataFrame, keep_stored: bool) -> None:
         if self.has(change):
             return
         name, folders = uuid.uuid4().hex, dict(self._state["folders"])
         written = self._folder / f"data/{name}"
-        # Rebalancing gives a small partition one file and splits a large one over many writers.
-        balanced = rows.select(*StructType.fromDDL(self._state["schema"]).names, self.partition).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(written.path)
+        columns = StructType.fromDDL(self._state["schema"]).names
+        rows.select(*columns, self.partition).write.partitionBy("part").parquet(written.path)
         for partition in (entry.removeprefix("part=") for entry in written.names()):
             folders[partition] = [*folders.get(partition, []), name] if keep_stored else [name]
 

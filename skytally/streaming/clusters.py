@@ -41,7 +41,8 @@ class ObservationLabeler(_ClusteringJob):
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
         table = self._labeled()
-        stored = table.read_touched(batch).drop("label").withColumn("is_stored", F.lit(True))
+        touched = table.partitions_of(batch)
+        stored = table.read(touched).drop("label").withColumn("is_stored", F.lit(True))
         # An aggregation rather than an anti-join, so that a flood of copies collapses before the shuffle.
         unseen = (
             stored.unionByName(batch.withColumn("is_stored", F.lit(False)))
@@ -49,7 +50,7 @@ class ObservationLabeler(_ClusteringJob):
             .agg(F.bool_or("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
         )
-        table.append(change, self.model.assign(unseen))
+        table.append(change, self.model.assign(table.gathered(unseen, touched)))
 
     def result(self) -> DataFrame:
         return self._labeled().read()

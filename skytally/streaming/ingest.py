@@ -9,7 +9,10 @@ from skytally.operators.cleaning import REQUIRED_TYPES, assess
 from skytally.operators.csv_lines import split_lines
 from skytally.streaming.job import StreamJob
 
-_CLEAN = "line_id bigint, id bigint, ts timestamp, state string, shape string, duration double, latitude double, longitude double"
+_CLEAN = (
+    "line_id bigint, id bigint, ts timestamp, state string, shape string, "
+    "duration double, latitude double, longitude double"
+)
 _QUARANTINE_ONLY = ("file_name", "line", "reasons")
 
 

@@ -32,7 +32,8 @@ class RowScorer(StoredTableJob):
         return self._table("predictions", "row_id bigint, prediction double, probability double")
 
     def _totals(self) -> StoredTable:
-        return self._table("totals", "predicted_label int, n_rows bigint, probability_sum double, min_probability double")
+        schema = "predicted_label int, n_rows bigint, probability_sum double, min_probability double"
+        return self._table("totals", schema)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return self._network.score(rows, FEATURE_ROW_INPUTS).select("row_id", "prediction", "probability")
@@ -53,5 +54,5 @@ class RowScorer(StoredTableJob):
 
     def result(self) -> DataFrame:
         """Per predicted cluster: its rows, and their mean and lowest probability."""
-        mean = F.col("probability_sum") / F.col("n_rows")
-        return self._totals().read().select("predicted_label", "n_rows", mean.alias("mean_probability"), "min_probability")
+        mean = (F.col("probability_sum") / F.col("n_rows")).alias("mean_probability")
+        return self._totals().read().select("predicted_label", "n_rows", mean, "min_probability")

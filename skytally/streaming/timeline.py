@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import has_text
-from skytally.functions.times import MICROS_PER_MINUTE
 from skytally.operators.bursts import join_spans, slot_spans
 from skytally.operators.gaps import with_gaps
 from skytally.plans.deliveries import rows_around
@@ -66,9 +65,8 @@ class StateBursts(StoredTableJob):
         )
 
     def result(self) -> DataFrame:
-        pause = self._pause_minutes * MICROS_PER_MINUTE
-        before, after = f"timestamp_micros(unix_micros(first_ts) - {pause})", f"timestamp_micros(unix_micros(last_ts) + {pause})"
-        near_edge = F.expr(by_period(before)) != F.expr(by_period(after))
+        pause = f"INTERVAL {self._pause_minutes} MINUTES"
+        near_edge = F.expr(by_period(f"first_ts - {pause}")) != F.expr(by_period(f"last_ts + {pause}"))
         pieces = self._runs().read()
         runs = pieces.where(~near_edge).unionByName(join_spans(pieces.where(near_edge), ["state"], self._pause_minutes))
         bursts = runs.where(F.col("n_rows") >= self._min_rows)
