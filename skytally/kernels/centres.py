@@ -11,7 +11,7 @@ import numpy as np
 _DISTANCES_AT_ONCE = 2**16
 _SETTLING_STEPS = 30
 
-# Summaries pull absurdly distant points in to here, so that their squared distances do not overflow.
+# When cells and starts are chosen, longer distances count as this long, so that their squares stay finite.
 _FARTHEST = 1e100
 
 
@@ -50,9 +50,8 @@ def tally(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def move_to_means(centres: np.ndarray, tallies: np.ndarray) -> np.ndarray:
-    """The mean of each centre's points. A centre without points stays where it is."""
-    weight = tallies[:, :1]
-    return np.divide(tallies[:, 1:3], weight, out=centres.copy(), where=weight > 0)
+    """The mean of each centre's points. A centre with no points, or none apart from it, stays exactly put."""
+    return np.divide(tallies[:, 1:3], tallies[:, :1], out=centres.copy(), where=tallies[:, 3:] > 0)
 
 
 def condense(points: np.ndarray, size: int, plain_distance: bool = False) -> np.ndarray:
@@ -61,13 +60,13 @@ def condense(points: np.ndarray, size: int, plain_distance: bool = False) -> np.
     The worst cells are those that lose the most squared distance, or plain distance on request. Far
     outliers get cells of their own, and few distinct points come back exactly.
     """
-    places, weight = np.clip(points[:2], -_FARTHEST, _FARTHEST), points[2]
+    places, weight = points[:2], points[2]
     cell, n_cells = np.zeros(len(weight), np.intp), 1
     while True:
         # Offsets from a member of the cell are exactly zero when the cell is a single position.
         member = np.empty(n_cells, np.intp)
         member[cell] = np.arange(len(cell))
-        offsets = places - places.take(member[cell], axis=1)
+        offsets = np.clip(places - places.take(member[cell], axis=1), -_FARTHEST, _FARTHEST)
         mass = np.bincount(cell, weight)
         shift = np.array([np.bincount(cell, weight * axis) / mass for axis in offsets])
         offsets -= shift.take(cell, axis=1)
@@ -88,7 +87,7 @@ def condense(points: np.ndarray, size: int, plain_distance: bool = False) -> np.
 def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Stops early when no distinct point is left."""
     places, weight = points[:2].T, points[2]
-    chosen, distances, chances, trials = [], np.inf, weight, 1
+    chosen, distances, chances, trials = [], _FARTHEST**2, weight, 1
     while len(chosen) < k and chances.any():
         cumulative = np.cumsum(chances)
         candidates = np.searchsorted(cumulative / cumulative[-1], random.random(trials), side="right")
@@ -108,7 +107,7 @@ def starting_centres(summary: np.ndarray, k: int, tries: int, random: np.random.
         for _ in range(_SETTLING_STEPS):
             tallies = tally(summary, centres)
             cost, moved = tallies[:, 3].sum(), move_to_means(centres, tallies)
-            if cost == 0 or np.array_equal(moved, centres):
+            if np.array_equal(moved, centres):
                 break
             centres = moved
         outcomes.append((cost, sorted(centres.tolist())))

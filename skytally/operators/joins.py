@@ -19,11 +19,11 @@ def lookup(
     A table that ``table_size`` shows to be small is broadcast. Otherwise only its heaviest keys are: their
     rows are answered at once and salted for the shuffle that serves the rest. ``table`` is then read twice.
     """
-    keys = list(keys)
+    keys, values = list(keys), [name for name in table.columns if name not in (*keys, weight)]
     if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table.drop(weight)), keys, "left")
+        return rows.join(F.broadcast(table), keys, "left").select(*rows.columns, *values)
 
-    payload = F.struct(*(name for name in table.columns if name not in (*keys, weight)))
+    payload = F.struct(*values)
     hot = table.orderBy(F.desc(weight), *keys).limit(_HOT_KEYS).select(*keys, payload.alias("_hot"))
     cold = table.select(*keys, F.lit(-1).alias("_salt"), payload.alias("_cold"))
     return (

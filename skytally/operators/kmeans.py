@@ -55,7 +55,7 @@ class Fit:
 
     def has_converged(self, tolerance: float) -> bool:
         saving = (self.sizes * np.square(self.means - self.model.centres).sum(axis=1)).sum()
-        return self.sse == 0 or saving <= tolerance * self.sse
+        return saving <= tolerance * self.sse
 
 
 def evaluate(points: PointSet, models: Sequence[Clustering]) -> list[Fit]:

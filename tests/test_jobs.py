@@ -108,7 +108,7 @@ def test_jobs_cope_with_an_empty_delivery(spark, empty_dir, query):
 
 
 def test_an_analysis_resumes_and_its_models_serve_later_jobs(run, raw_csv, tmp_path, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     out = tmp_path / "analysis"
