@@ -12,7 +12,7 @@ from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, column_re
 from skytally.operators.training import TOLERANCES, NetworkSpec
 from skytally.plans.analysis import analyse
 from skytally.plans.applying import label_csv, predict_csv
-from skytally.plans.classification import classify_csv
+from skytally.plans.classification import classify_csv, prepare_examples
 from skytally.plans.cleaning import clean_in_place, clean_to_folder
 from skytally.plans.clustering import FINE_KS, cluster_csv, cluster_in_place, export_clusters
 from skytally.plans.deliveries import merge_gaps, upsert_reports
@@ -101,6 +101,11 @@ def _export_clusters(spark: SparkSession, args: Arguments) -> None:
     export_clusters(spark, Clustering.load(spark, args.model), args.input, args.output)
 
 
+def _features(spark: SparkSession, args: Arguments) -> dict:
+    """Turn a labelled CSV into feature vectors, and save the encoder that made them."""
+    return {"examples": prepare_examples(spark, args.input, args.output, Clustering.load(spark, args.model).k).count()}
+
+
 def _classify(spark: SparkSession, args: Arguments) -> dict:
     """Train and test a network that predicts the cluster of the rows of a labelled CSV."""
     return classify_csv(spark, args.model, args.input, args.output, _spec(args)).report
@@ -151,6 +156,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "cluster": (_cluster, ["input", "output", "--k", "--seed"]),
     "cluster-in-place": (_cluster_in_place, ["input", "--k", "--seed"]),
     "export-clusters": (_export_clusters, ["model", "input", "output"]),
+    "features": (_features, ["model", "input", "output"]),
     "classify": (_classify, ["model", "input", "output", *_NETWORK_OPTIONS]),
     "analyse": (_analyse, ["input", "output", "--k", *_NETWORK_OPTIONS]),
     "label": (_label, ["model", "input", "output"]),

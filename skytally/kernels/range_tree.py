@@ -1,65 +1,104 @@
-"""Counting the weighted sites within reach of a query without listing them."""
+"""Counting the weighted sites within reach of other sites without listing them."""
+
+import math
+from typing import NamedTuple
 
 import numpy as np
 
-_PAIRS_AT_ONCE = 2**16
+_LEAF_SITES = 16
+_BOXES_AT_ONCE = 2**14
+_LEAVES_AT_ONCE = 2**10
+
+
+class Reach(NamedTuple):
+    """Two sites are within reach if each mark differs by at most its entry here, and the place by ``radius``."""
+
+    marks: np.ndarray
+    radius: float
+
+
+class _Boxes(NamedTuple):
+    """The bounds and weights of some nodes, one column per node."""
+
+    low_mark: np.ndarray
+    high_mark: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    weight: np.ndarray
+
+    def take(self, nodes: np.ndarray) -> "_Boxes":
+        return _Boxes(*(values.take(nodes, axis=-1) for values in self))
+
+    def merged(self, size: int) -> "_Boxes":
+        """One box around every ``size`` consecutive boxes."""
+        merges = zip((np.minimum, np.maximum, np.minimum, np.maximum, np.add), self, strict=True)
+        return _Boxes(*(merge.reduce([values[..., i::size] for i in range(size)]) for merge, values in merges))
+
+    def overlap(self, other: "_Boxes", reach: Reach) -> tuple[np.ndarray, np.ndarray]:
+        """Column by column: whether all sites of the two boxes are within reach, and whether any can be."""
+        slack, before, after = reach.marks[:, None], other.low - self.high, self.low - other.high
+        whole = (other.low_mark + slack >= self.high_mark) & (other.high_mark - slack <= self.low_mark)
+        some = (other.high_mark + slack >= self.low_mark) & (other.low_mark - slack <= self.high_mark)
+        farthest = np.square(np.minimum(before, after)).sum(axis=0)
+        closest = np.square(np.maximum(np.maximum(before, after), 0)).sum(axis=0)
+        return whole.all(axis=0) & (farthest <= reach.radius**2), some.all(axis=0) & (closest <= reach.radius**2)
 
 
 class RangeTree:
-    """A balanced k-d tree over sites with integer ``marks`` (one row per axis) and a place in the plane.
-
-    A site is within reach of a query if each mark differs by at most its entry of ``reach``, and the place
-    by at most ``radius``. A node wholly within reach counts in one step, however many sites it holds.
-    """
-
-    def __init__(self, marks: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: np.ndarray, radius: float):
-        self._reach, self._radius = reach[:, None], radius
-        depth = (len(weights) - 1).bit_length()
-        # Weightless repeats of the last site fill the tree up to a power of two.
-        slots = np.arange(2**depth)
-        source = np.minimum(slots, len(weights) - 1)
-        weights = np.where(slots == source, weights[source], 0)
-        marks, places = marks[:, source], places[:, source]
-
-        scale = np.maximum(np.append(reach, [radius, radius]), 1e-30)[:, None]
+    """A balanced k-d tree over sites with integer ``marks`` and ``places`` in the plane, one row per axis."""
+
+    def __init__(self, marks: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: Reach):
+        self._reach, self._size = reach, len(weights)
+        depth = (math.ceil(self._size / _LEAF_SITES) - 1).bit_length()
+        per_leaf = math.ceil(self._size / 2**depth)
+        # Slots past the last site repeat the first sites, without weight, so that all leaves are equally full.
+        slots = np.arange(per_leaf * 2**depth)
+        scale = np.maximum([*reach.marks, reach.radius, reach.radius], 1e-30)[:, None]
         scaled = np.vstack([marks, np.clip(places, -1e100, 1e100)]) / scale
         for level in range(depth):
             nodes = slots.reshape(2**level, -1)
-            values = scaled.take(nodes, axis=1)
-            widest = values[np.ptp(values, axis=2).argmax(axis=0), np.arange(len(nodes))]
+            probes = scaled.take(nodes[:, :: max(1, nodes.shape[1] // _LEAF_SITES)].T, axis=1, mode="wrap")
+            widest = scaled[np.ptp(probes, axis=1).argmax(axis=0)[:, None], nodes % self._size]
             slots = np.take_along_axis(nodes, widest.argpartition(nodes.shape[1] // 2, axis=1), axis=1).ravel()
 
-        marks, places = marks[:, slots], places[:, slots]
-        self._levels = [(marks, marks, places, places, weights[slots])]
+        self._slots, sites = slots, slots % self._size
+        marks, places = marks.take(sites, axis=1), places.take(sites, axis=1)
+        weights = np.where(slots == sites, weights[sites], 0)
+        # One column per leaf.
+        layout = np.arange(len(slots)).reshape(-1, per_leaf).T
+        self._marks, self._places, self._weights = (values.take(layout, axis=-1) for values in (marks, places, weights))
+        self._levels = [_Boxes(marks, marks, places, places, weights).merged(per_leaf)]
         for _ in range(depth):
-            merges = zip((np.minimum, np.maximum, np.minimum, np.maximum, np.add), self._levels[0], strict=True)
-            self._levels.insert(0, tuple(merge(below[..., ::2], below[..., 1::2]) for merge, below in merges))
+            self._levels.insert(0, self._levels[0].merged(2))
+
+    def count(self, queries: "RangeTree") -> np.ndarray:
+        """For each site of ``queries``, the weight of this tree's sites within reach.
 
-    def count(self, marks: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The total weight within reach of each query."""
-        totals = np.zeros(marks.shape[1], np.int64)
+        A node wholly within reach of a leaf of queries counts in one step, however many sites it holds.
+        Single sites are compared only along the edge of the reach.
+        """
+        totals, asking = np.zeros_like(queries._weights.T), queries._levels[-1]
         pending = [(0, np.arange(len(totals)), np.zeros(len(totals), np.intp))]
         while pending:
-            level, queries, nodes = pending.pop()
-            whole, some = self._overlap(level, nodes, marks.take(queries, axis=1), places.take(queries, axis=1))
-            np.add.at(totals, queries[whole], self._levels[level][-1][nodes[whole]])
-            unsettled = some & ~whole
-            queries, nodes = np.repeat(queries[unsettled], 2), (2 * nodes[unsettled, None] + [0, 1]).ravel()
-            for start in range(0, len(queries), _PAIRS_AT_ONCE):
-                piece = slice(start, start + _PAIRS_AT_ONCE)
-                pending.append((level + 1, queries[piece], nodes[piece]))
-        return totals
-
-    def _overlap(
-        self, level: int, nodes: np.ndarray, marks: np.ndarray, places: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Whether all, and whether some, of each node's box is within reach. The two agree for a single site."""
-        low_mark, high_mark, low, high = (bound.take(nodes, axis=1) for bound in self._levels[level][:-1])
-        first, last = marks - self._reach, marks + self._reach
-        with np.errstate(over="ignore"):
-            before, after = low - places, places - high
-            closest = np.square(np.maximum(np.maximum(before, after), 0)).sum(axis=0)
-            farthest = np.square(np.minimum(before, after)).sum(axis=0)
-        whole = ((low_mark >= first) & (high_mark <= last)).all(axis=0) & (farthest <= self._radius**2)
-        some = ((high_mark >= first) & (low_mark <= last)).all(axis=0) & (closest <= self._radius**2)
-        return whole, some
+            level, leaves, nodes = pending.pop()
+            if level == len(self._levels):
+                np.add.at(totals, leaves, self._compare_sites(queries, leaves, nodes))
+                continue
+            boxes = self._levels[level].take(nodes)
+            whole, some = asking.take(leaves).overlap(boxes, self._reach)
+            np.add.at(totals, leaves[whole], boxes.weight[whole, None])
+            leaves, nodes, step = leaves[some & ~whole], nodes[some & ~whole], _LEAVES_AT_ONCE
+            if level + 1 < len(self._levels):
+                leaves, nodes, step = np.repeat(leaves, 2), (2 * nodes[:, None] + [0, 1]).ravel(), _BOXES_AT_ONCE
+            pending += [(level + 1, leaves[i : i + step], nodes[i : i + step]) for i in range(0, len(leaves), step)]
+        return totals.ravel()[queries._slots.argsort()[: queries._size]]
+
+    def _compare_sites(self, queries: "RangeTree", leaves: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """For leaves of queries and of this tree, taken in step: the weight that each query finds."""
+        offsets = queries._places.take(leaves, axis=2)[:, :, None] - self._places.take(nodes, axis=2)[:, None]
+        offsets *= offsets
+        close = offsets[0] + offsets[1] <= self._reach.radius**2
+        for asked, held, slack in zip(queries._marks, self._marks, self._reach.marks, strict=True):
+            mine, theirs = asked.take(leaves, axis=1)[:, None], held.take(nodes, axis=1)
+            close &= (mine >= theirs - slack) & (mine <= theirs + slack) if slack else mine == theirs
+        return np.einsum("qsp,sp->pq", close, self._weights.take(nodes, axis=1))

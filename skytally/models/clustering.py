@@ -15,7 +15,7 @@ from skytally.sources.workspace import small_table
 
 CENTROID_SCHEMA = "label int, centroid array<double>"
 
-# Centres travel to every task, so loading refuses more than this.
+# Centres travel to every task, so their number is bounded.
 MAX_CENTRES = 100_000
 
 # Beyond this the generated Java method grows too long for the JIT compiler, and NumPy is faster.
@@ -28,6 +28,10 @@ class Clustering:
 
     centres: np.ndarray
 
+    def __post_init__(self) -> None:
+        if self.k > MAX_CENTRES:
+            raise ValueError(f"A clustering may have at most {MAX_CENTRES} centres, not {self.k}")
+
     @property
     def k(self) -> int:
         return len(self.centres)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.aggregates import commonest, total
 from skytally.functions.numbers import is_finite, to_number
 from skytally.functions.text import has_text
-from skytally.functions.times import REPORT_FORMAT, to_time
+from skytally.functions.times import to_time, to_time_with_rollover
 from skytally.operators.columns import computed_once, drop_incomplete, drop_zero_values, typed_projection
 from skytally.sources.workspace import small_table
 
@@ -47,15 +47,21 @@ EXAMPLE_COLUMNS = ("id", "shape", "duration", "gap_minutes", "label")
 DEFAULT_CLUSTERS = 10
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, rollover: bool = False) -> DataFrame:
     """Type raw rows, dropping those that are incomplete, unreadable, or zero in duration or latitude.
 
-    ``datetime`` becomes ``ts``. Repeated rows, infinities and out-of-range coordinates all stay.
+    ``datetime`` becomes ``ts``; with ``rollover``, times such as 24:00 roll forward instead of failing.
+    Repeated rows, infinities and out-of-range coordinates all stay.
     """
-    filled = raw.where(has_text(F.col("state")) & has_text(F.col("shape")))
-    typed = typed_projection(filled, {"id": "bigint", **REQUIRED_TYPES}, time_formats=[REPORT_FORMAT])
-    complete = drop_incomplete(typed, list(REQUIRED_TYPES))
-    return drop_zero_values(complete, NON_ZERO).withColumnRenamed("datetime", "ts")
+    read_time = to_time_with_rollover if rollover else to_time
+    return (
+        raw.where(has_text(F.col("state")) & has_text(F.col("shape")))
+        .withColumn("datetime", read_time(F.col("datetime")))
+        .transform(typed_projection, {"id": "bigint", **REQUIRED_TYPES})
+        .transform(drop_incomplete, list(REQUIRED_TYPES))
+        .transform(drop_zero_values, NON_ZERO)
+        .withColumnRenamed("datetime", "ts")
+    )
 
 
 def clean_loosely(raw: DataFrame) -> DataFrame:

@@ -89,6 +89,21 @@ def farthest_positions(df: DataFrame, model: Clustering, per_cluster: int = 20)
     )
 
 
+def likely_swapped(df: DataFrame, model: Clustering, factor: float = 5.0) -> DataFrame:
+    """The rows that would lie over ``factor`` times closer to a centre with longitude and latitude exchanged."""
+    exchange = {"longitude": F.col("latitude"), "latitude": F.col("longitude")}
+    distance = F.sqrt(model.nearest_squared_distance())
+    return (
+        df.where(has_position())
+        .withColumn("distance", distance)
+        .withColumns(exchange)
+        .withColumn("swapped_distance", distance)
+        .withColumns(exchange)
+        .select(*df.columns, computed_once([F.col("distance"), F.col("swapped_distance")]))
+        .where(F.col("distance") > factor * F.col("swapped_distance"))
+    )
+
+
 def drift_by_year(df: DataFrame, model: Clustering) -> DataFrame:
     """Per cluster and year: the mean position, its distance from the centre, and the points' rms distance."""
     years = (

@@ -25,7 +25,8 @@ def lookup(
 
     payload = F.struct(*values)
     hot = table.orderBy(F.desc(weight), *keys).limit(_HOT_KEYS).select(*keys, payload.alias("_hot"))
-    cold = table.select(*keys, F.lit(-1).alias("_salt"), payload.alias("_cold"))
+    # The salt is always -1 here. Written as a literal, Spark would take it out of the shuffle key.
+    cold = table.select(*keys, F.least(F.col(weight), F.lit(-1)).cast("int").alias("_salt"), payload.alias("_cold"))
     return (
         rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_salt", F.when(F.col("_hot").isNull(), -1).otherwise(F.spark_partition_id()))

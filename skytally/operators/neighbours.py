@@ -1,16 +1,17 @@
 """How many other reports lie close to each observation in both place and time.
 
-No pair of rows is ever formed. Rows are merged into weighted sites, and the sites are cut into equal blocks
+No pairs of rows are joined. Rows are merged into weighted sites, and the sites are cut into equal blocks
 by hour and longitude, so a crowded hour is divided like any other. Each task indexes one block. The sites
 of other blocks that can reach into it stream past that index, and their partial counts are added up.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -18,12 +19,13 @@ from pyspark.sql.types import ArrayType, DoubleType
 from skytally.functions.geometry import AXES, has_position
 from skytally.functions.literals import array_literal
 from skytally.functions.times import MICROS_PER_MINUTE
-from skytally.kernels.range_tree import RangeTree
+from skytally.kernels.range_tree import RangeTree, Reach
 from skytally.operators.joins import lookup
 from skytally.operators.ordering import Cuts
 from skytally.sources.workspace import materialize
 
 _SITES_PER_BLOCK = 250_000
+_VISITING_BATCHES_AT_ONCE = 25
 
 # Sites count each other only within a scope: (0, 0) holds all rows, and (1, id) the rows of a repeated id.
 _SCOPE = ("per_id", "id")
@@ -32,25 +34,27 @@ _SITE = (*_MARKS, *AXES, "weight")
 _ORDER = (*_SCOPE, "slot", *AXES, "micros")
 
 
-def _matrix(sites: pa.RecordBatch | pa.Table, names: tuple[str, ...]) -> np.ndarray:
-    return np.vstack([sites[name].to_numpy() for name in names])
+def _tree(sites: pa.RecordBatch, reach: Reach) -> RangeTree:
+    marks, places = (np.vstack([sites[name].to_numpy() for name in names]) for names in (_MARKS, AXES))
+    return RangeTree(marks, places, sites["weight"].to_numpy(), reach)
 
 
-def _count_in_block(micros: int, radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_found(sites: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
+    return sites.select(_SITE).append_column("found", pa.array(found)).filter(found > 0)
+
+
+def _count_in_block(reach: Reach, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index the block's own sites, which come first, and count them for every site of the task."""
-    batches, opening = iter(batches), []
-    for batch in batches:
-        opening.append(batch)
-        if not batch["at_home"][-1].as_py():
-            break
-    if not opening or not opening[0]["at_home"][0].as_py():
-        return
-    residents = pa.Table.from_batches([batch.filter(batch["at_home"]) for batch in opening])
-    weights, reach = residents["weight"].to_numpy(), np.array([0, 0, micros])
-    tree = RangeTree(_matrix(residents, _MARKS), _matrix(residents, AXES), weights, reach, radius)
-    for batch in chain(opening, batches):
-        found = tree.count(_matrix(batch, _MARKS), _matrix(batch, AXES))
-        yield batch.select(_SITE).append_column("found", pa.array(found)).filter(found > 0)
+    pieces = (batch.filter(pc.equal(batch["at_home"], at_home)) for batch in batches for at_home in (True, False))
+    residents = None
+    for at_home, group in groupby(filter(len, pieces), key=lambda piece: piece["at_home"][0].as_py()):
+        if at_home:
+            sites = pa.concat_batches(group)
+            residents = _tree(sites, reach)
+            yield _with_found(sites, residents.count(residents))
+        elif residents:
+            for visitors in map(pa.concat_batches, batched(group, _VISITING_BATCHES_AT_ONCE)):
+                yield _with_found(visitors, residents.count(_tree(visitors, reach)))
 
 
 def _longitude_spans(cuts: Cuts) -> Column:
@@ -85,11 +89,12 @@ def _weight_in_reach(sites: DataFrame, micros: int, radius: float) -> tuple[Data
     """Distinct sites with ``found``, the weight within reach in the same scope (their own too), and their number."""
     sites = materialize(sites).withColumn("slot", F.expr(f"(micros - pmod(micros, {micros})) div {micros}"))
     cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK)
+    count = partial(_count_in_block, Reach(np.array([0, 0, micros]), radius))
     counts = (
         _routed(sites, cuts, radius)
         .repartitionById(cuts.n_blocks, "block")
         .sortWithinPartitions(F.desc("at_home"))
-        .mapInArrow(partial(_count_in_block, micros, radius), sites.select(*_SITE).schema.add("found", "long"))
+        .mapInArrow(count, sites.select(*_SITE).schema.add("found", "long"))
         .groupBy(*_SITE)
         .agg(F.sum("found").alias("found"))
     )

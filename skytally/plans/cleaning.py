@@ -16,9 +16,9 @@ def clean_csv(spark: SparkSession, input_path: str) -> DataFrame:
     return sort_by_time(materialize(clean(read_text_csv(spark, input_path, RAW_COLUMNS))))
 
 
-def clean_with_gaps(raw: DataFrame) -> DataFrame:
+def clean_with_gaps(raw: DataFrame, rollover: bool = False) -> DataFrame:
     """The clean observations, each with the minutes since the previous one. Dropped rows leave no trace."""
-    return with_gaps(materialize(clean(raw)))
+    return with_gaps(materialize(clean(raw, rollover)))
 
 
 def quarantine(raw: DataFrame, output_path: str) -> DataFrame:

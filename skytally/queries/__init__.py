@@ -1,5 +1,7 @@
 """Ready-made queries over a data folder. Each is a function ``(spark, data_dir) -> DataFrame``.
 
+A query that fits a model saves it to its ``output_path``, or without one to the application's scratch space.
+
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does so for DuckDB, and the tests
 compare the two.
 """

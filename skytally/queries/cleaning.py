@@ -130,13 +130,8 @@ VALIDATE_RAW_COLUMNS_SQL = " UNION ALL ".join(
     for name in REQUIRED_TYPES
 )
 
-PARSE_EVENT_TIME_SQL = rf"""
-SELECT id, datetime, {sql.REPORT_TIME} AS ts,
-       make_date(f[3], 1, 1) + to_months(f[1] - 1) + to_days(f[2] - 1) + to_minutes(60 * f[4] + f[5]) AS ts_rollover
-FROM (
-    SELECT *, CASE WHEN regexp_full_match(datetime, '\d\d?/\d\d?/\d\d\d\d \d\d?:\d\d')
-                   THEN regexp_split_to_array(datetime, '[/ :]')::INTEGER[] END AS f
-    FROM raw_observations)"""
+PARSE_EVENT_TIME_SQL = f"""
+SELECT id, datetime, {sql.REPORT_TIME} AS ts, {sql.ROLLED_OVER_TIME} AS ts_rollover FROM raw_observations"""
 
 COERCE_COLUMNS_SQL = f"""
 SELECT id, datetime, {sql.ANY_COMMON_TIME} AS ts, {sql.number("duration")} AS duration, latitude,

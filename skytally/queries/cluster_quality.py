@@ -47,6 +47,12 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.farthest_positions(inputs.typed(spark, data_dir), inputs.clustering(spark, data_dir, "current"))
 
 
+def swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations that only come near a current cluster with their axes exchanged; they pull centres away."""
+    positions = inputs.typed(spark, data_dir).select("id", "longitude", "latitude")
+    return quality.likely_swapped(positions, inputs.clustering(spark, data_dir, "current"))
+
+
 def centroid_drift_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each year's observations lie from the saved centre of their current cluster."""
     return quality.drift_by_year(inputs.typed(spark, data_dir), inputs.clustering(spark, data_dir, "current"))
@@ -122,6 +128,15 @@ SELECT label, row_number() OVER (PARTITION BY label ORDER BY sqrt(d2) DESC, long
        longitude, latitude, sqrt(d2) AS distance, count(*) AS n_points, min(id) AS first_id
 FROM {_IN_CURRENT} GROUP BY label, longitude, latitude, d2 QUALIFY outlier_rank <= 20"""
 
+SWAPPED_COORDINATES_SQL = f"""
+WITH model AS (SELECT centroid[1] AS x, centroid[2] AS y FROM saved_centroids WHERE model = 'current')
+SELECT * FROM (
+    SELECT id, longitude, latitude,
+           (SELECT sqrt(min((longitude - x) ** 2 + (latitude - y) ** 2)) FROM model) AS distance,
+           (SELECT sqrt(min((latitude - x) ** 2 + (longitude - y) ** 2)) FROM model) AS swapped_distance
+    FROM {sql.POINTS})
+WHERE distance > 5 * swapped_distance"""
+
 CENTROID_DRIFT_BY_YEAR_SQL = f"""
 SELECT label, year(ts)::INTEGER AS year, count(*) AS n_points, avg(longitude) AS mean_longitude,
        avg(latitude) AS mean_latitude, sqrt((mean_longitude - cx) ** 2 + (mean_latitude - cy) ** 2) AS drift,

@@ -20,15 +20,15 @@ from skytally.sources.workspace import scratch_path, small_table
 _CENTRE = "label int, longitude double, latitude double"
 
 
-def _save(spark: SparkSession, model: Clustering) -> str:
-    path = scratch_path(spark, "model")
+def _save(spark: SparkSession, model: Clustering, path: str | None = None) -> str:
+    path = path or scratch_path(spark, "model")
     model.save(spark, path)
     return path
 
 
-def cluster_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_observations(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The first whole job: the raw CSV cleaned, given gaps and put into ten clusters, each row with its centre."""
-    output = scratch_path(spark, "clusters")
+    output = output_path or scratch_path(spark, "clusters")
     cluster_csv(spark, inputs.as_csv(spark, data_dir, "raw_observations"), output)
     labeled = read_typed_csv(spark, f"{output}/labeled", LABELED_SCHEMA).drop("prediction")
     return Clustering.load(spark, f"{output}/model").join_centres(labeled, how="left")
@@ -42,11 +42,11 @@ def cluster_file_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.fit.model.join_centres(rows, "cluster", "left").withColumn("k", F.lit(chosen.k))
 
 
-def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_fit(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Ten clusters from each of five random starts, which shows how much the start matters. The best is saved."""
     fits = fit_starts(inputs.typed(spark, data_dir), DEFAULT_CLUSTERS, starts=5)
     best = best_of(fits)
-    _save(spark, best.model)
+    _save(spark, best.model, output_path)
     rows = [
         (start_no, label, x, y, n_points, fit.sse, fit is best)
         for start_no, fit in enumerate(fits)
@@ -62,17 +62,17 @@ def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.join_centres(model.assign(positions), how="left")
 
 
-def choose_k_sse(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_k_sse(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The search from 10 to 20 clusters, until the summed squared distance gains under 1%. The choice is saved."""
     search = search_k(inputs.typed(spark, data_dir), range(10, 21), "sse")
-    _save(spark, search.chosen.fit.model)
+    _save(spark, search.chosen.fit.model, output_path)
     return search.table(spark)
 
 
-def choose_k_rms(spark: SparkSession, data_dir: str) -> DataFrame:
+def choose_k_rms(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The search from 70 to 100 clusters, until the rms distance gains under 1%. The choice is saved."""
     search = search_k(inputs.typed(spark, data_dir), FINE_KS, "rms")
-    _save(spark, search.chosen.fit.model)
+    _save(spark, search.chosen.fit.model, output_path)
     return search.table(spark)
 
 

@@ -51,16 +51,23 @@ def network_outputs(rows: str) -> str:
                 FROM (SELECT *, layers[2] AS h, layers[3] AS k FROM {rows}))))"""
 
 
-def cleaned(rows: str) -> str:
+def cleaned(rows: str, time: str) -> str:
     return f"""(
         SELECT * FROM (
             SELECT * REPLACE ({number("duration")} AS duration, {number("latitude")} AS latitude,
-                              {number("longitude")} AS longitude), {REPORT_TIME} AS ts
+                              {number("longitude")} AS longitude), {time} AS ts
             FROM {rows})
         WHERE ts IS NOT NULL AND state <> '' AND shape <> '' AND duration <> 0 AND latitude <> 0
           AND NOT (isnan(duration) OR isnan(latitude) OR isnan(longitude)))"""
 
 
+def clean_with_gaps(time: str) -> str:
+    return f"""(
+        SELECT id, ts, state, shape, duration, latitude, longitude,
+               {gap_over("ORDER BY ts, id, state, shape, duration, latitude, longitude")} AS gap_minutes
+        FROM {cleaned("raw_observations", time)})"""
+
+
 def runs(rows: str, key: str, pause_minutes: int) -> str:
     """``rows`` with a ``run`` number that rises within a key after every longer pause."""
     return f"""(
@@ -73,6 +80,9 @@ HAS_POSITION = "isfinite(longitude) AND isfinite(latitude)"
 ON_MAP = "longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90"
 
 REPORT_TIME = _time(r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d", "%m/%d/%Y %H:%M")
+ROLLED_OVER_TIME = r"""CASE WHEN regexp_full_match(datetime, '\d\d?/\d\d?/\d{4} \d\d?:\d\d') THEN
+    [make_date(f[3], 1, 1) + to_months(f[1] - 1) + to_days(f[2] - 1) + to_minutes(60 * f[4] + f[5])
+     FOR f IN [regexp_split_to_array(datetime, '[/ :]')::INTEGER[]]][1] END"""
 ANY_COMMON_TIME = f"""coalesce(
     {REPORT_TIME},
     {_time(r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d:\d\d", "%m/%d/%Y %H:%M:%S")},
@@ -87,10 +97,8 @@ TIMED = f"(SELECT * FROM {TYPED} WHERE ts IS NOT NULL)"
 POINTS = f"(SELECT * FROM {TYPED} WHERE {HAS_POSITION})"
 TIMED_POINTS = f"(SELECT * FROM {POINTS} WHERE ts IS NOT NULL)"
 
-CLEAN = f"(SELECT id, ts, state, shape, duration, latitude, longitude FROM {cleaned('raw_observations')})"
-CLEAN_WITH_GAPS = f"""(
-    SELECT *, {gap_over("ORDER BY ts, id, state, shape, duration, latitude, longitude")} AS gap_minutes
-    FROM {CLEAN})"""
+CLEAN = f"(SELECT id, ts, state, shape, duration, latitude, longitude FROM {cleaned('raw_observations', REPORT_TIME)})"
+CLEAN_WITH_GAPS = clean_with_gaps(REPORT_TIME)
 
 LABELED = f"""(
     SELECT id, nullif(state, '') AS state, nullif(shape, '') AS shape, {number("duration")} AS duration,

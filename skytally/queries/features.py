@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 from skytally.models.encoder import FEATURES, scaled
 from skytally.operators import features
-from skytally.operators.cleaning import EXAMPLE_COLUMNS, usable_examples
 from skytally.operators.columns import drop_incomplete
 from skytally.operators.signal import feature_signal
 from skytally.operators.splits import with_split
+from skytally.plans.classification import prepare_examples
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
-from skytally.sources.csv_files import read_text_csv
 from skytally.sources.tables import FEATURE_ROW_INPUTS, read_table
-from skytally.sources.workspace import materialize, scratch_path
+from skytally.sources.workspace import scratch_path
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The usable rows of the exported CSV as shape code, scaled duration, scaled gap and label."""
-    exported = read_text_csv(spark, inputs.as_csv(spark, data_dir, "labeled_observations"), EXAMPLE_COLUMNS)
-    table, encoder = features.training_table(materialize(usable_examples(exported)))
-    encoder.save(spark, scratch_path(spark, "encoder"))
-    return table.select("id", *FEATURES, "label")
+    exported = inputs.as_csv(spark, data_dir, "labeled_observations")
+    return prepare_examples(spark, exported, output_path or scratch_path(spark, "training")).drop("features")
 
 
 def index_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INGEST_CSV_SQL = f"""
 SELECT line_id, {sql.integer("id", "BIGINT")} AS id, ts, state, shape, duration, latitude, longitude
-FROM {sql.cleaned(sql.SPLIT_LINES)}"""
+FROM {sql.cleaned(sql.SPLIT_LINES, sql.REPORT_TIME)}"""
 
 STREAM_LABEL_OBSERVATIONS_SQL = f"""
 SELECT DISTINCT * EXCLUDE (cx, cy, d2) FROM {sql.nearest_centres(sql.TYPED, "current")}"""

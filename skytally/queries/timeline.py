@@ -24,6 +24,11 @@ def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_with_gaps(inputs.raw(spark, data_dir))
 
 
+def observation_gaps_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`observation_gaps`, but reports dated 24:00 or 30 February roll forward instead of being lost."""
+    return clean_with_gaps(inputs.raw(spark, data_dir), rollover=True)
+
+
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes from each typed observation back to the previous one in the whole table."""
     return with_gaps(inputs.timed(spark, data_dir).select("id", "ts"))
@@ -88,6 +93,8 @@ _TIMED_POINTS = sql.nearest_centres(sql.TIMED_POINTS, "current")
 
 OBSERVATION_GAPS_SQL = f"SELECT * FROM {sql.CLEAN_WITH_GAPS}"
 
+OBSERVATION_GAPS_ROLLOVER_SQL = f"SELECT * FROM {sql.clean_with_gaps(sql.ROLLED_OVER_TIME)}"
+
 EVENT_GAPS_SQL = f"SELECT id, ts, {sql.gap_over('ORDER BY ts, id')} AS gap_minutes FROM {sql.TIMED}"
 
 GAPS_BY_STATE_SQL = f"""

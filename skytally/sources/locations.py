@@ -84,6 +84,6 @@ def new_output(spark: SparkSession, path: str) -> Iterator[Location]:
     """
     target = Location(spark, path)
     target.require_absent()
-    draft = target.beside(uuid.uuid4().hex).make_temporary_folder() / "draft"
+    draft = target.beside(uuid.uuid4().hex).make_temporary_folder()
     yield draft
     draft.move_to(target)

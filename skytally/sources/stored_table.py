@@ -82,6 +82,16 @@ class StoredTable:
         schema = self._state["schema"]
         return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
 
+    def unused_folders(self) -> list[str]:
+        """Folders that earlier versions or stopped changes left behind, for a retention job to remove."""
+        data, in_force = self._folder / "data", self._state["folders"]
+        return [
+            (data / name / entry).path
+            for name in data.names()
+            for entry in (data / name).names()
+            if name not in in_force.get(entry.removeprefix("part="), ())
+        ]
+
     def gathered(self, rows: DataFrame, touched: Collection[int]) -> DataFrame:
         """Arrange rows that are scattered over many partitions so that they make few, large files.
 

@@ -9,8 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skytally.models.network import Network
+from skytally.queries.common_sql import TYPED
 from skytally.sources.tables import SCHEMAS
 
+# The typed observations after a passage through CSV, which cannot tell empty text from null.
+TYPED_AFTER_CSV = f"SELECT * REPLACE (nullif(state, '') AS state, nullif(shape, '') AS shape) FROM {TYPED}"
+
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

@@ -9,11 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from skytally.queries.common_sql import TYPED
 from skytally.queries.files import csv_scan_inferred
 from skytally.sources import csv_files
 from skytally.sources.locations import Location
-from tests.helpers import assert_same_rows, column, rows, run_sql
+from tests.helpers import TYPED_AFTER_CSV, assert_same_rows, column, rows, run_sql
 
 JOB_FAILURE = (Py4JJavaError, PySparkException)
 
@@ -69,8 +68,7 @@ def test_inference_looks_at_the_last_line_too(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_inference_restores_the_typed_observations(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    original = f"SELECT * REPLACE (nullif(state, '') AS state, nullif(shape, '') AS shape) FROM {TYPED}"
-    assert_same_rows(csv_scan_inferred(spark, data_dir), run_sql(original, data_dir))
+    assert_same_rows(csv_scan_inferred(spark, data_dir), run_sql(TYPED_AFTER_CSV, data_dir))
 
 
 class TestReplacing:

@@ -56,7 +56,8 @@ def assert_ranks_are_close(values, estimates):
 
 
 def test_quantiles_hold_nearly_the_right_rank(spark, data_dir):
-    examples, estimates = frame(inputs.examples(spark, data_dir)), cluster_reports.approx_feature_quantiles(spark, data_dir)
+    examples = frame(inputs.examples(spark, data_dir))
+    estimates = cluster_reports.approx_feature_quantiles(spark, data_dir)
     assert estimates.count() == (examples["label"].nunique() + 1) * 2 * 6
     assert_ranks_are_close(examples, estimates)
 
@@ -88,7 +89,8 @@ def test_frequent_positions_keep_their_bounds_in_any_order(spark, data_dir, layo
     true = points_in(data_dir).value_counts(["longitude", "latitude"])
     found = frame(frequent_positions(df)).set_index(["longitude", "latitude"])
     assert set(found["total_points"]) == {true.sum()}
-    assert set(true[true >= 0.002 * true.sum()].index) <= set(found.index) <= set(true[true >= 0.0015 * true.sum()].index)
+    shares = true / true.sum()
+    assert set(true[shares >= 0.002].index) <= set(found.index) <= set(true[shares >= 0.0015].index)
     assert (true[found.index] - found["estimated_points"]).between(0, 0.0005 * true.sum()).all()
 
 

@@ -42,13 +42,11 @@ def test_scaling_divides_by_the_sample_deviation_without_centring(spark, values,
 
 
 def test_the_vector_holds_the_features_and_a_saved_encoder_repeats_them(spark, sample_dir, tmp_path):
-    examples = inputs.examples(spark, sample_dir)
-    table, encoder = features.training_table(examples)
-    for row in table.collect():
+    table = training_table(spark, sample_dir, str(tmp_path / "out"))
+    for row in spark.read.parquet(str(tmp_path / "out/examples")).collect():
         assert row.features == Vectors.dense(row.shape_index, row.scaled_duration, row.scaled_gap)
-    encoder.save(spark, str(tmp_path / "encoder"))
-    reloaded = FeatureEncoder.load(spark, str(tmp_path / "encoder"))
-    assert_same_rows(reloaded.encode(examples), table.drop("features").toArrow())
+    again = FeatureEncoder.load(spark, str(tmp_path / "out/encoder")).encode(inputs.examples(spark, sample_dir))
+    assert_same_rows(again.select(*table.columns), table.toArrow())
 
 
 def test_values_survive_vectors_and_text(spark, awkward_dir):

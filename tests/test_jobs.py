@@ -11,9 +11,10 @@ import pytest
 from skytally.cli import main
 from skytally.plans import analysis
 from skytally.queries import clustering, training
-from skytally.queries.common_sql import EXAMPLES, TYPED
+from skytally.queries.common_sql import EXAMPLES
 from skytally.queries.timeline import OBSERVATION_GAPS_SQL
 from tests.helpers import (
+    TYPED_AFTER_CSV,
     all_squared_distances,
     assert_labelled_by_nearest_centre,
     assert_same_rows,
@@ -63,7 +64,7 @@ def test_clustering_keeps_the_gap_table_and_labels_it_well(spark, data_dir):
 
 def test_clustering_in_place_keeps_every_row_and_value(spark, data_dir):
     result = clustering.cluster_file_in_place(spark, data_dir)
-    original = run_sql(f"SELECT * REPLACE (nullif(state, '') AS state, nullif(shape, '') AS shape) FROM {TYPED}", data_dir)
+    original = run_sql(TYPED_AFTER_CSV, data_dir)
     assert_same_rows(result.select(*original.column_names), original)
     labeled = frame(result)
     (k,) = set(labeled["k"])
@@ -131,11 +132,13 @@ def test_an_analysis_resumes_and_its_models_serve_later_jobs(run, raw_csv, tmp_p
     assert [probe["prediction"] in range(4) for probe in report["probes"]] == [True] * 3
 
     run("label", out / "clusters/model", raw_csv, tmp_path / "relabeled")
-    assert read_parts(tmp_path / "relabeled")["label"].value_counts().to_dict() == labeled["label"].value_counts().to_dict()
+    assert sorted(read_parts(tmp_path / "relabeled")["label"].dropna()) == sorted(labeled["label"].dropna())
     run("predict", out / "classification/classifier", raw_csv, tmp_path / "predicted")
     assert len(read_parts(tmp_path / "predicted")) == len(labeled)
     run("export-clusters", out / "clusters/model", out / "clusters/labeled", tmp_path / "maps")
-    assert [len(read_parts(tmp_path / f"maps/label={row['label']}")) for row in summary] == [row["n_rows"] for row in summary]
+    assert all(len(read_parts(tmp_path / f"maps/label={row['label']}")) == row["n_rows"] for row in summary)
+    prepared = run("features", out / "clusters/model", out / "clusters/labeled", tmp_path / "features")
+    assert prepared == {"examples": sum(row["n_usable"] for row in summary)}
 
 
 def test_checking_and_cleaning_from_the_command_line(run, raw_csv, tmp_path):
@@ -166,7 +169,8 @@ def test_merging_and_streaming_from_the_command_line(run, sample_dir, tmp_path):
     (typed,) = run_sql(counts, sample_dir).to_pylist()
     (raw,) = run_sql("SELECT count(DISTINCT id) AS reports FROM raw_observations", sample_dir).to_pylist()
     assert run("upsert", f"{sample_dir}/raw_observations.parquet", tmp_path / "reports") == raw
-    assert run("merge-gaps", f"{sample_dir}/typed_observations.parquet", tmp_path / "gaps") == {"inserted": typed["timed"]}
+    changes = run("merge-gaps", f"{sample_dir}/typed_observations.parquet", tmp_path / "gaps")
+    assert changes == {"inserted": typed["timed"]}
     assert run("stream", "gaps", f"{sample_dir}/typed_*", tmp_path / "stream") == {"result_rows": typed["times"]}
     with pytest.raises(SystemExit, match="needs --model"):
         run("stream", "cost", sample_dir, tmp_path / "cost")

@@ -28,6 +28,7 @@ from tests.helpers import (
 )
 
 POSITIONS = "longitude double, latitude double"
+WEIGHTED_POINTS = st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9), st.integers(1, 10**6)), min_size=1)
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -43,7 +44,7 @@ def assert_exact_totals(xy, clusters):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9), st.integers(1, 10**6)), min_size=1), st.integers(1, 20))
+@given(WEIGHTED_POINTS, st.integers(1, 20))
 def test_a_summary_keeps_weight_and_mean_and_few_points_exactly(triples, size):
     block = np.array(triples, float).T * [[0.1], [0.1], [1]]
     summary, distinct = condense(block, size), {*map(tuple, block[:2].T)}
@@ -120,7 +121,8 @@ def test_the_search_stops_at_the_first_gain_strictly_between_none_and_one_percen
 
 
 @pytest.mark.parametrize(
-    ("query", "measure", "ks"), [(queries.choose_k_sse, "sse", range(10, 21)), (queries.choose_k_rms, "rms", range(70, 101))]
+    ("query", "measure", "ks"),
+    [(queries.choose_k_sse, "sse", range(10, 21)), (queries.choose_k_rms, "rms", range(70, 101))],
 )
 def test_a_search_reports_true_costs_for_consecutive_k(spark, medium_dir, query, measure, ks):
     xy, result = places(points_in(medium_dir)), frame(query(spark, medium_dir))
@@ -177,13 +179,20 @@ def test_fresh_fits_label_by_the_nearest_centre(spark, awkward_dir, query):
 
 
 def test_centres_as_arrays_and_as_named_columns_agree(spark, sample_dir):
-    arrays, named = frame(queries.centroid_table(spark, sample_dir)), frame(queries.centroid_coordinates(spark, sample_dir))
+    arrays = frame(queries.centroid_table(spark, sample_dir))
+    named = frame(queries.centroid_coordinates(spark, sample_dir))
     np.testing.assert_array_equal(np.vstack(arrays["centroid"]), places(named))
 
 
 @pytest.mark.parametrize(
     "query",
-    [queries.kmeans_fit, queries.choose_k_rms, queries.kmeans_from_sample, queries.kmeans_per_state, queries.kmeans_assign],
+    [
+        queries.kmeans_fit,
+        queries.choose_k_rms,
+        queries.kmeans_from_sample,
+        queries.kmeans_per_state,
+        queries.kmeans_assign,
+    ],
 )
 def test_no_points_give_no_centres(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

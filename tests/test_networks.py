@@ -60,8 +60,9 @@ def test_a_saved_classifier_predicts_the_same(spark, awkward_dir, tmp_path):
 
 
 def test_holdout_predictions_are_those_of_about_forty_percent_of_the_ids(spark, medium_dir):
-    everything = inputs.live_classifier(spark, medium_dir).predict(inputs.examples(spark, medium_dir))
-    everything, held_out = set(rows(everything.select("id", "prediction", "label"))), scoring.predict_holdout(spark, medium_dir)
+    predicted = inputs.live_classifier(spark, medium_dir).predict(inputs.examples(spark, medium_dir))
+    everything = set(rows(predicted.select("id", "prediction", "label")))
+    held_out = scoring.predict_holdout(spark, medium_dir)
     assert set(rows(held_out)) < everything
     assert is_fair_share(held_out.distinct().count(), len(everything), 0.4)
 
@@ -80,7 +81,7 @@ def test_fitted_weights_have_the_stated_loss_and_tight_training_learns(spark, me
 
 def test_out_of_fold_predictions_beat_guessing(spark, medium_dir, table, good_accuracy):
     result = frame(training.cross_validate(spark, medium_dir))
-    assert sorted(zip(result["id"], result["label"], strict=True)) == sorted(zip(table["id"], table["label"], strict=True))
+    assert result.value_counts(["id", "label"]).to_dict() == table.value_counts(["id", "label"]).to_dict()
     ids = result.drop_duplicates(["id", "fold"])
     assert ids["id"].is_unique
     assert all(is_fair_share((ids["fold"] == fold).sum(), len(ids), 0.2) for fold in range(5))

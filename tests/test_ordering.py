@@ -71,6 +71,16 @@ def test_lookup_equals_a_left_join(spark, monkeypatch, table_size):
     assert_same_rows(joins.lookup(facts, table, ["key"], "weight", table_size), expected.toArrow())
 
 
+def test_a_shuffled_lookup_spreads_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_HOT_KEYS", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    facts = session.range(0, 32_000, numPartitions=32).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    table = facts.groupBy("key").count().withColumn("found", F.col("key"))
+    assert largest_task_share(joins.lookup(facts, table, ["key"], "count")) < 0.25
+
+
 def test_medians_are_exact_across_blocks(spark):
     many = spark.range(20_000).selectExpr("int(id % 3) AS label", "hash(id) / 7D AS value", "id % 4 + 1 AS count")
     few = [(3, 5.0, 1), (4, 1.0, 1), (4, 2.0, 1), (5, 1.0, 1000), (5, 9.0, 999), (6, 1.0, 2), (6, 2.0, 1), (6, 8.0, 3)]

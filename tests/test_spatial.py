@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skytally.kernels.range_tree import RangeTree
+from skytally.kernels.range_tree import RangeTree, Reach
 from skytally.operators.hotspots import find_hotspots
 from skytally.operators.neighbours import with_nearby_counts
 from tests.helpers import all_squared_distances, frame, places, rows
@@ -23,7 +23,10 @@ def test_tree_counts_what_comparing_all_pairs_counts(sites):
     weights = np.arange(1, len(sites) + 1)
     close = (marks[0, :, None] == marks[0]) & (abs(marks[1, :, None] - marks[1]) <= 2)
     expected = (close & (all_squared_distances(points, points) <= 0.25)) @ weights
-    assert RangeTree(marks, points.T, weights, np.array([0, 2]), 0.5).count(marks, points.T).tolist() == [*expected]
+    reach = Reach(np.array([0, 2]), 0.5)
+    tree, some = (RangeTree(marks[:, ::step], points[::step].T, weights[::step], reach) for step in (1, 3))
+    assert tree.count(tree).tolist() == [*expected]
+    assert tree.count(some).tolist() == [*expected[::3]]
 
 
 @pytest.mark.parametrize("width", [0.0, 0.6, 8.0])
@@ -41,12 +44,9 @@ def test_neighbours_in_a_crowded_evening_that_spans_many_blocks(spark, width):
     found = frame(with_nearby_counts(df))
     assert len(found) == n
     ids, minutes, points = found["id"].to_numpy(), found["minute"].to_numpy(), places(found)
-    expected = [
-        ((all_squared_distances(points[[i]], points)[0] <= 0.25) & (abs(minutes - minutes[i]) <= 60) & (ids != ids[i]))
-        .sum()
-        for i in range(n)
-    ]
-    assert found["n_nearby"].tolist() == expected
+    for i, n_nearby in enumerate(found["n_nearby"]):
+        close = (all_squared_distances(points[[i]], points)[0] <= 0.25) & (abs(minutes - minutes[i]) <= 60)
+        assert n_nearby == (close & (ids != ids[i])).sum()
 
 
 def hotspots_of(spark, cells, degrees):
@@ -70,7 +70,8 @@ def flood_fill(cells):
 @pytest.mark.parametrize("degrees", [0.25, 0.0625])
 def test_hotspots_follow_chains_of_any_length(spark, degrees):
     edge = int(180 / degrees)
-    there_and_back = [(x, y + x % 2) for x in range(-edge, edge) for y in (200, 204)] + [(edge - 1, 202), (edge - 1, 203)]
+    there_and_back = [(x, y + x % 2) for x in range(-edge, edge) for y in (200, 204)]
+    there_and_back += [(edge - 1, 202), (edge - 1, 203)]
     across_the_date_line = [(-edge, -300), (edge - 1, -300)]
     noise = np.argwhere(np.random.default_rng(5).random((160, 160)) < 0.4) - 100
     cells = [*there_and_back, *across_the_date_line, *map(tuple, noise.tolist())]

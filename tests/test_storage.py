@@ -48,10 +48,11 @@ class TestStoredTable:
 
     def test_a_merge_rewrites_only_the_touched_partitions(self, spark, reopen):
         reopen().append(Change("first"), spark.range(0, 30, 2))
-        untouched = set(reopen().read([0, 2]).inputFiles())
+        untouched, replaced = set(reopen().read([0, 2]).inputFiles()), reopen().read([1]).inputFiles()
         reopen().merge(Change("second"), spark.range(10, 13), lambda both: both.distinct())
         assert set(reopen().read([0, 2]).inputFiles()) == untouched
         assert sorted(column(reopen().read([1]), "id")) == [10, 11, 12, 14, 16, 18]
+        assert [*map(Path, reopen().unused_folders())] == [Path(replaced[0]).parent]
 
     def test_an_existing_table_keeps_its_partitioning(self, spark, reopen):
         reopen().append(Change("first"), spark.range(15))

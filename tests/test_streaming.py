@@ -92,7 +92,8 @@ def test_every_line_ends_once_in_the_clean_table_or_the_quarantine(spark, feed,
 
 
 def test_a_stop_between_predictions_and_totals_doubles_neither(spark, feed, awkward_dir, monkeypatch):
-    job, publish = RowScorer(spark, feed.output, inputs.live_classifier(spark, awkward_dir).network), Location.write_json
+    job = RowScorer(spark, feed.output, inputs.live_classifier(spark, awkward_dir).network)
+    publish = Location.write_json
 
     def stop_at_second_totals(file: Location, content: dict) -> None:
         if "/totals/" in file.path and content["version"] == 2:
