@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,8 +103,13 @@ class Clustering:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Clustering":
-        saved = (Location(spark, path) / "clustering.json").read_json()
-        return cls(np.array(saved["centres"], float).reshape(-1, 2))
+        """Load a folder written by :meth:`save`, or by an MLlib ``KMeansModel`` of longitude and latitude."""
+        folder = Location(spark, path)
+        if (folder / "metadata").exists():
+            centres = KMeansModel.load(path).clusterCenters()
+        else:
+            centres = (folder / "clustering.json").read_json()["centres"]
+        return cls(np.array(centres, float).reshape(len(centres), len(AXES)))
 
 
 def clusterings_in(catalog: DataFrame, *names: str) -> dict[str, Clustering]:

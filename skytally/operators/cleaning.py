@@ -25,7 +25,6 @@ NON_ZERO = ("duration", "latitude")
 RAW_COLUMNS = ("id", *REQUIRED_TYPES)
 
 LOOSE_TYPES = {
-    "id": "bigint",
     "datetime": "timestamp",
     "shape": "string",
     "duration": "double",
@@ -66,7 +65,7 @@ def clean(raw: DataFrame, rollover: bool = False) -> DataFrame:
 
 def clean_loosely(raw: DataFrame) -> DataFrame:
     """A gentler :func:`clean`: more time formats, no state, an optional shape, and longitude left as text."""
-    typed = typed_projection(raw, LOOSE_TYPES)
+    typed = typed_projection(raw, LOOSE_TYPES, keep=["id"] if "id" in raw.columns else [])
     return drop_zero_values(drop_incomplete(typed, ["datetime", "duration", "latitude", "longitude"]), NON_ZERO)
 
 

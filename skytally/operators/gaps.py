@@ -20,10 +20,11 @@ def with_gaps(df: DataFrame, by: Sequence[str] = (), tie_break: Sequence[str] |
     order = [*by, "ts"]
     if tie_break is None:
         tie_break = [name for name in df.columns if name not in order]
-    gap = minutes_between(F.col("previous.ts"), F.col("ts"))
+    gap = minutes_between(F.col("_previous.ts"), F.col("ts"))
     for name in by:
-        gap = F.when(F.col(name).eqNullSafe(F.col(f"previous.{name}")), gap)
-    return with_previous(df, order, tie_break).withColumn("gap_minutes", F.coalesce(gap, F.lit(0.0))).drop("previous")
+        gap = F.when(F.col(name).eqNullSafe(F.col("_previous")[name]), gap)
+    preceded = with_previous(df, order, tie_break, out="_previous")
+    return preceded.withColumn("gap_minutes", F.coalesce(gap, F.lit(0.0))).drop("_previous")
 
 
 def timeline(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

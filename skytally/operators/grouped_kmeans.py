@@ -4,7 +4,6 @@ The centres are a table with one row per group. Each of Lloyd's iterations is a
 """
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,15 +113,13 @@ def fit_per_group(df: DataFrame, by: str, k: int, max_iterations: int = MAX_ITER
         .groupBy(F.col(by).alias("group"), *AXES)
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    models, n_models = _starting_models(positions, k, seed)
-    latest = materialize(_evaluate(positions, materialize(models), n_models, k))
-    finished = []
+    models, n_groups = _starting_models(positions, k, seed)
+    fits = materialize(_evaluate(positions, materialize(models), n_groups, k))
+    done = F.col("done")
     for _ in range(max_iterations):
-        models = latest.where(~F.col("done")).select("group", "centres", "n_positions")
-        n_models = models.count()
-        if not n_models:
+        if fits.where(~done).isEmpty():
             break
-        finished.append(latest.where("done"))
-        latest = materialize(_evaluate(positions, models, n_models, k))
-    fits = reduce(DataFrame.unionByName, finished, latest)
+        # A finished group stays listed without centres, so that the lookup still knows if it is a hot one.
+        models = fits.select("group", F.when(~done, F.col("centres")).alias("centres"), "n_positions")
+        fits = materialize(fits.where(done).unionByName(_evaluate(positions, models, n_groups, k)))
     return fits.select(F.col("group").alias(by), F.inline("clusters")).drop("mean")

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from skytally.operators.ordering import with_row_index
 
 MAX_BROADCAST_ROWS = 100_000
-_HOT_KEYS = 10_000
+
+# A key is hot from this weight on, and at most this many of the heaviest are treated as such.
+_HOT_WEIGHT = 10_000
+_MAX_HOT_KEYS = 10_000
 
 
 def lookup(
@@ -21,10 +24,11 @@ def lookup(
     """
     keys, values = list(keys), [name for name in table.columns if name not in (*keys, weight)]
     if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), keys, "left").select(*rows.columns, *values)
+        return rows.join(F.broadcast(table.drop(weight)), keys, "left").select(*rows.columns, *values)
 
     payload = F.struct(*values)
-    hot = table.orderBy(F.desc(weight), *keys).limit(_HOT_KEYS).select(*keys, payload.alias("_hot"))
+    heaviest = table.where(F.col(weight) >= _HOT_WEIGHT).orderBy(F.desc(weight), *keys).limit(_MAX_HOT_KEYS)
+    hot = heaviest.select(*keys, payload.alias("_hot"))
     # The salt is always -1 here. Written as a literal, Spark would take it out of the shuffle key.
     cold = table.select(*keys, F.least(F.col(weight), F.lit(-1)).cast("int").alias("_salt"), payload.alias("_cold"))
     return (

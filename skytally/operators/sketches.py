@@ -21,6 +21,9 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 # Theta sketches of 2**14 entries are exact up to that size and have a standard error of 0.8% beyond it.
 _SKETCH_SIZE_LOG2 = 14
 
+# All sketches of a label are merged in one task, so a huge scan is done by at most this many.
+_MAX_SKETCHING_TASKS = 10_000
+
 
 def _also_overall(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.explode(F.array("label", F.lit(ALL_LABELS))))
@@ -36,7 +39,7 @@ def quantiles_by_label(
         for name in columns
     ]
     return (
-        _also_overall(df)
+        _also_overall(df.coalesce(_MAX_SKETCHING_TASKS))
         .groupBy("label")
         .agg(F.count("*").alias("n_rows"), F.array(*features).alias("features"))
         .select("label", "n_rows", F.inline("features"))
@@ -50,7 +53,7 @@ def distinct_counts(df: DataFrame, model: Clustering) -> DataFrame:
     """Per cluster and overall: the exact number of points, and estimates of their distinct positions and ids."""
     keys = {"n_positions": F.xxhash64(*AXES), "n_ids": F.col("id")}
     sketches = (
-        model.assign_points(df)
+        model.assign_points(df.coalesce(_MAX_SKETCHING_TASKS))
         .groupBy("label")
         .agg(
             F.count("*").alias("n_points"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.operators.cleaning import LOOSE_TYPES, RAW_COLUMNS, clean, clean_loosely, rejected
 from skytally.operators.gaps import with_gaps
 from skytally.operators.ordering import sort_by_time
-from skytally.sources.csv_files import finish_replacing_csv, read_text_csv, replace_csv
+from skytally.sources.csv_files import finish_replacing_csv, read_reports, read_text_csv, replace_csv
 from skytally.sources.locations import Location, new_output
 from skytally.sources.workspace import materialize
 
@@ -13,7 +13,7 @@ from skytally.sources.workspace import materialize
 def clean_csv(spark: SparkSession, input_path: str) -> DataFrame:
     """The clean observations of a raw CSV, in time order."""
     # A sort reads its input twice, first to choose its ranges; the CSV should be parsed only once.
-    return sort_by_time(materialize(clean(read_text_csv(spark, input_path, RAW_COLUMNS))))
+    return sort_by_time(materialize(clean(read_reports(spark, input_path, RAW_COLUMNS))))
 
 
 def clean_with_gaps(raw: DataFrame, rollover: bool = False) -> DataFrame:
@@ -34,13 +34,13 @@ def clean_to_folder(spark: SparkSession, input_path: str, output_path: str) -> d
     with new_output(spark, output_path) as output:
         observations = clean_csv(spark, input_path)
         observations.write.parquet((output / "clean").path)
-        dropped = quarantine(read_text_csv(spark, input_path, RAW_COLUMNS), (output / "quarantine").path)
+        dropped = quarantine(read_reports(spark, input_path, RAW_COLUMNS), (output / "quarantine").path)
         return {"clean": observations.count(), "quarantined": dropped.count()}
 
 
 def clean_in_place(spark: SparkSession, path: str) -> dict:
     """Replace a CSV by its loosely cleaned rows. Safe to stop and to repeat; the old data is kept beside it."""
     finish_replacing_csv(spark, path)
-    rows = clean_loosely(read_text_csv(spark, path, list(LOOSE_TYPES)))
+    rows = clean_loosely(read_text_csv(spark, path, required=list(LOOSE_TYPES)))
     # Times are written in a format that this job also reads, so a second run changes nothing.
     return {"previous_data": replace_csv(rows, path, timestampFormat="yyyy-MM-dd HH:mm:ss")}

@@ -16,6 +16,7 @@ from skytally.sources.csv_files import (
     UnusableCsvError,
     finish_replacing_csv,
     read_inferred_csv,
+    read_reports,
     read_text_csv,
     replace_csv,
     write_csv,
@@ -40,7 +41,7 @@ def cluster_csv(
     The new folder ``output_path`` gets ``labeled`` and ``centres`` as CSV, the ``model`` and ``report.json``.
     """
     with new_output(spark, output_path) as output:
-        observations = materialize(clean(read_text_csv(spark, input_path, RAW_COLUMNS)))
+        observations = materialize(clean(read_reports(spark, input_path, RAW_COLUMNS)))
         search = search_k(observations, ks, "sse", seed=seed)
         model = search.chosen.fit.model
         labeled = model.assign(with_gaps(observations), "prediction").withColumn("label", F.col("prediction"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cluster_reports import map_grid, members, monthly_activity, profile
-from skytally.operators.signal import shape_mix
+from skytally.operators.label_signal import shape_mix
 from skytally.operators.sketches import distinct_counts, frequent_positions, quantiles_by_label
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs

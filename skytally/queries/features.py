@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.models.encoder import FEATURES, scaled
 from skytally.operators import features
 from skytally.operators.columns import drop_incomplete
-from skytally.operators.signal import feature_signal
+from skytally.operators.label_signal import feature_signal
 from skytally.operators.splits import with_split
 from skytally.plans.classification import prepare_examples
 from skytally.queries import common_sql as sql

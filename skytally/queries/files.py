@@ -8,7 +8,7 @@ from skytally.operators.csv_lines import HEADER, infer_types, split_lines
 from skytally.plans.clustering import export_clusters
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
-from skytally.sources.csv_files import read_inferred_csv, read_text_csv, read_typed_csv, replace_csv, write_csv
+from skytally.sources.csv_files import read_inferred_csv, read_reports, read_typed_csv, replace_csv, write_csv
 from skytally.sources.tables import SCHEMAS, read_table
 from skytally.sources.workspace import scratch_path
 
@@ -31,7 +31,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def labeled_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported clustered rows read back from CSV, with their types restored and the spare prediction gone."""
     path = inputs.as_csv(spark, data_dir, "labeled_observations")
-    return restore_labeled(read_text_csv(spark, path, list(LABELED_TYPES)))
+    return restore_labeled(read_reports(spark, path, list(LABELED_TYPES)))
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

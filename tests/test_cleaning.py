@@ -39,6 +39,13 @@ def test_clean_rows_come_in_time_order(spark, delivery, awkward_dir):
     assert times == sorted(times)
 
 
+def test_a_delivery_needs_no_ids(spark, delivery):
+    delivery.write_text(DELIVERY.replace("note,id,", "note,report.no,"))
+    assert len(set(column(clean_csv(spark, str(delivery)), "id"))) == 5
+    clean_in_place(spark, str(delivery))
+    assert delivery.read_text().startswith("datetime,shape,duration,latitude,longitude\n")
+
+
 def test_gaps_skip_dropped_rows(spark, delivery):
     gaps = clean_with_gaps(read_text_csv(spark, str(delivery), RAW_COLUMNS))
     assert dict(rows(gaps.select("id", "gap_minutes"))) == {2: 0, 1: 685, 3: 0, 4: 3090, 11: 45}

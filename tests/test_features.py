@@ -21,7 +21,7 @@ def test_codes_follow_frequency_then_spelling_and_strangers_share_the_next(spark
 def test_a_vocabulary_too_large_to_list_gives_the_same_table(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(features, "_LISTED_CATEGORIES", 3)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
-    monkeypatch.setattr(joins, "_HOT_KEYS", 2)
+    monkeypatch.setattr(joins, "_HOT_WEIGHT", 1000)
     assert_same_rows(training_table(spark, awkward_dir), run_sql(TRAINING_TABLE_SQL, awkward_dir))
 
 

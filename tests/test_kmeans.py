@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from skytally.kernels.centres import condense
 from skytally.models.clustering import Clustering, clusterings_in
 from skytally.operators import grouped_kmeans, joins, points
+from skytally.operators.features import assemble_features
 from skytally.operators.k_search import search_k, stop_at_small_gain
 from skytally.operators.kmeans import fit_kmeans
 from skytally.queries import clustering as queries
@@ -208,6 +210,15 @@ def test_saving_keeps_every_digit_and_refuses_an_existing_folder(spark, tmp_path
         Clustering.load(spark, str(tmp_path))
 
 
+def test_a_model_saved_by_mllib_loads_and_labels_alike(spark, sample_dir, tmp_path):
+    vectors = assemble_features(spark.createDataFrame(points_in(sample_dir)), ["longitude", "latitude"])
+    theirs = KMeans(k=10, maxIter=40, seed=1).fit(vectors)
+    theirs.save(str(tmp_path / "model"))
+    labeled = Clustering.load(spark, str(tmp_path / "model")).assign(theirs.transform(vectors))
+    assert labeled.where("label != prediction").isEmpty()
+    assert fit_kmeans(vectors, k=10).sse <= 1.01 * theirs.summary.trainingCost
+
+
 def test_unknown_and_gappy_saved_models_are_refused(spark):
     catalog = spark.createDataFrame([("a", 1, [0.0, 0.0])], "model string, label int, centroid array<double>")
     with pytest.raises(LookupError, match="'b'"):

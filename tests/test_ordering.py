@@ -64,15 +64,15 @@ def test_a_single_row_has_no_gap(spark):
 
 @pytest.mark.parametrize("table_size", [400, None])
 def test_lookup_equals_a_left_join(spark, monkeypatch, table_size):
-    monkeypatch.setattr(joins, "_HOT_KEYS", 3)
+    monkeypatch.setattr(joins, "_HOT_WEIGHT", 2)
+    monkeypatch.setattr(joins, "_MAX_HOT_KEYS", 3)
     facts = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 5 > 0 THEN id % 500 END AS key")
     table = spark.range(400).selectExpr("id AS key", "if(id = 7, 1000, 2) AS weight", "nullif(id % 7, 1) AS found")
     expected = facts.join(table, "key", "left").select("id", "key", "found")
     assert_same_rows(joins.lookup(facts, table, ["key"], "weight", table_size), expected.toArrow())
 
 
-def test_a_shuffled_lookup_spreads_a_hot_key(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_HOT_KEYS", 1)
+def test_a_shuffled_lookup_spreads_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
