@@ -16,8 +16,10 @@ from skytally.plans.classification import classify_csv, prepare_examples
 from skytally.plans.cleaning import clean_in_place, clean_to_folder
 from skytally.plans.clustering import FINE_KS, cluster_csv, cluster_in_place, export_clusters
 from skytally.plans.deliveries import merge_gaps, upsert_reports
+from skytally.queries import all_queries
 from skytally.session import get_session
-from skytally.sources.csv_files import UnusableCsvError, read_text_csv
+from skytally.sources.csv_files import UnusableCsvError, read_reports
+from skytally.sources.locations import Location
 from skytally.sources.tables import SCHEMAS, stream_files
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
@@ -53,10 +55,12 @@ _ARGUMENTS = {
     "input": {"help": "CSV file or folder, with a header"},
     "output": {"help": "folder for the results"},
     "model": {"help": "folder of a saved model"},
-    "delivery": {"help": "Parquet file or folder; its path identifies the delivery"},
+    "delivery": {"help": "Parquet file or folder"},
     "table": {"help": "folder of the stored table"},
     "job": {"choices": list(_STREAMS)},
     "inbox": {"help": "folder into which Parquet files are delivered"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "a name that the queries command lists"},
+    "tables": {"help": "folder of Parquet tables"},
     "--k": {"type": k_range, "help": "number of clusters, or a range such as 70-100 to search"},
     "--seed": {"type": int, "default": 0},
     "--hidden-units": {"type": int, "help": "default: halfway between the inputs and the clusters"},
@@ -73,7 +77,7 @@ def _spec(args: Arguments) -> NetworkSpec:
 
 def _validate(spark: SparkSession, args: Arguments) -> list:
     """Count the missing, unreadable and zero values in each column of a raw CSV."""
-    return [row.asDict() for row in sorted(column_report(read_text_csv(spark, args.input, RAW_COLUMNS)).collect())]
+    return [row.asDict() for row in sorted(column_report(read_reports(spark, args.input, RAW_COLUMNS)).collect())]
 
 
 def _clean(spark: SparkSession, args: Arguments) -> dict:
@@ -130,11 +134,11 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
 def _upsert(spark: SparkSession, args: Arguments) -> dict:
     """Merge a delivery of raw reports into a table that holds the latest version of each."""
     delivery = spark.read.schema(SCHEMAS["raw_observations"]).parquet(args.delivery)
-    return {"reports": upsert_reports(delivery, args.delivery, args.table).count()}
+    return {"reports": upsert_reports(delivery, args.table).count()}
 
 
 def _merge_gaps(spark: SparkSession, args: Arguments) -> dict:
-    """Merge a delivery of typed observations into a gap table, correcting the gaps that late rows split."""
+    """Merge a delivery of typed observations into a gap table, unless that path was merged already."""
     delivery = spark.read.schema(SCHEMAS["typed_observations"]).parquet(args.delivery)
     return dict(merge_gaps(delivery, args.delivery, args.table).groupBy("change").count().collect())
 
@@ -149,6 +153,17 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
     return {"result_rows": job.result().count()}
 
 
+def _queries(_spark: SparkSession, _args: Arguments) -> dict:
+    """List the ready-made queries."""
+    return {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query and write its result as Parquet."""
+    Location(spark, args.output).require_absent()
+    all_queries()[args.name](spark, args.tables).write.parquet(args.output)
+
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "validate": (_validate, ["input"]),
     "clean": (_clean, ["input", "output"]),
@@ -164,6 +179,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "upsert": (_upsert, ["delivery", "table"]),
     "merge-gaps": (_merge_gaps, ["delivery", "table"]),
     "stream": (_stream, ["job", "inbox", "output", "--model", "--every"]),
+    "queries": (_queries, []),
+    "query": (_query, ["name", "tables", "output"]),
 }
 
 
@@ -179,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A wrong path or an unusable file ends it with a message instead of a stack trace."""
     args = _parser().parse_args(argv)
     try:
         report = args.command(get_session(), args)

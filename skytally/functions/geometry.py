@@ -14,6 +14,7 @@ def has_position() -> Column:
 
 
 def is_on_map() -> Column:
+    """Whether the coordinates lie within the ranges of the globe."""
     return F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
 
 

@@ -56,6 +56,7 @@ def minutes_between(start: Column, end: Column) -> Column:
 
 
 def utc_date(instant: Column) -> Column:
+    """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
@@ -66,4 +67,5 @@ def utc_text(instant: Column) -> Column:
 
 
 def start_of_year(year: int) -> Column:
+    """The instant at which a UTC year begins."""
     return F.lit(f"{year:04d}-01-01 00:00:00Z").cast("timestamp")

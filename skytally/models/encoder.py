@@ -70,6 +70,7 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
+        """Load a folder written by :meth:`save`."""
         folder = Location(spark, path)
         saved = (folder / "encoder.json").read_json()
         codes = spark.read.schema(_CODES_SCHEMA).parquet((folder / "shapes").path)

@@ -10,7 +10,6 @@ from skytally.functions.text import empty_to_null
 from skytally.functions.times import utc_date
 from skytally.models.clustering import Clustering
 from skytally.operators.medians import exact_medians
-from skytally.sources.workspace import materialize
 
 _EXTENTS = {
     "min_longitude": (F.min, "longitude"),
@@ -50,14 +49,16 @@ def profile(df: DataFrame, model: Clustering) -> DataFrame:
 
 def monthly_activity(df: DataFrame, model: Clustering, trailing_months: int = 12) -> DataFrame:
     """Points per cluster and UTC month, quiet months included, with a trailing mean."""
-    counts = materialize(
+    counts = (
         model.assign_points(df.where(F.col("ts").isNotNull()))
         .groupBy("label", F.trunc(utc_date(F.col("ts")), "month").alias("month_start"))
         .count()
     )
     months = F.sequence(F.lit(0), F.months_between("last", "first").cast("int"))
+    # Asking for the count makes this branch reuse the shuffle of the counts instead of scanning the rows again.
     calendar = (
-        counts.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
+        counts.where(F.col("count") > 0)
+        .agg(F.min("month_start").alias("first"), F.max("month_start").alias("last"))
         .select("first", F.explode(months).alias("months"))
         .select(
             F.explode(F.sequence(F.lit(0), F.lit(model.k - 1))).alias("label"),

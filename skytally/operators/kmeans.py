@@ -46,6 +46,7 @@ class Fit:
 
     @property
     def rms(self) -> float:
+        """The root of the mean squared distance, which is not the mean distance."""
         return math.sqrt(self.sse / self.n_points) if self.n_points else 0.0
 
     def clusters(self) -> list[tuple[int, float, float, int, float]]:
@@ -54,6 +55,7 @@ class Fit:
         return [(label, *centre, int(size), cost) for label, (centre, size, cost) in enumerate(rows)]
 
     def has_converged(self, tolerance: float) -> bool:
+        """Whether moving the centres to their means would save at most this share of the cost."""
         saving = (self.sizes * np.square(self.means - self.model.centres).sum(axis=1)).sum()
         return saving <= tolerance * self.sse
 

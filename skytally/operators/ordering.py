@@ -62,6 +62,15 @@ class Cuts:
         """Whether one key has more rows than a block should hold."""
         return any(left == right for left, right in pairwise(self.keys))
 
+    def shortened(self) -> "Cuts":
+        """The same cuts in as few leading columns as tell them apart, so that finding a block reads less."""
+        for width in range(1, len(self.key_type)):
+            key_type = self.key_type[:width]
+            cuts = Cuts([{name: key.get(name) for name in key_type.names} for key in self.keys], key_type, self.n_rows)
+            if not cuts.has_crowded_key:
+                return cuts
+        return self
+
     def with_blocks(self, df: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
         """Add, under each given name, the block of a struct of order values.
 
@@ -85,9 +94,9 @@ def cut_into_blocks(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int
     if cuts.has_crowded_key:
         # Written down, so that every later pass finds a row in the same block.
         df = materialize(df.withColumn("_origin", F.monotonically_increasing_id()))
-        order = [*order, "_origin"]
-        cuts = Cuts.sample(df, order)
-    return cuts.with_blocks(df, {BLOCK: F.struct(*order)}).drop("_origin"), cuts.n_blocks
+        cuts = Cuts.sample(df, [*order, "_origin"])
+    cuts = cuts.shortened()
+    return cuts.with_blocks(df, {BLOCK: F.struct(*cuts.key_type.names)}).drop("_origin"), cuts.n_blocks
 
 
 def _per_block(blocks: DataFrame, n_blocks: int, summary: Column) -> list:
@@ -111,7 +120,9 @@ def with_previous(
     """Add a struct with the ``order`` columns of the row before; it is null for the very first row."""
     blocks, n_blocks = cut_into_blocks(df, [*order, *tie_break])
     key = F.struct(*order)
-    last_keys = _per_block(blocks, n_blocks, F.to_json(F.max(key), EXACT_JSON))
+    # The maximum of a struct needs a sort in every task; that of a plain column does not.
+    last_key = F.max(key) if len(order) > 1 else F.struct(F.max(order[0]).alias(order[0]))
+    last_keys = _per_block(blocks, n_blocks, F.to_json(last_key, EXACT_JSON))
     carried = accumulate(last_keys, lambda earlier, last: last or earlier, initial="null")
     before_block = array_literal([json.loads(text) for text in carried], df.select(*order).schema)
     inside_block = F.lag(key).over(Window.partitionBy(BLOCK).orderBy(*order, *tie_break))

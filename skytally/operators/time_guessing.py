@@ -10,17 +10,14 @@ from skytally.functions.times import seconds_at_midnight, to_time, utc_date
 from skytally.operators.columns import computed_once
 
 # English month and weekday names. Their first three letters count as well.
-MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+MONTHS = "january february march april may june july august september october november december".split()
+WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 
 # Words that people put around a time without changing it.
 FILLERS = ("about", "approx", "approximately", "around", "at", "circa", "of", "on", "or so", "the")
 
 
-def _any_of(names: tuple[str, ...]) -> str:
+def _any_of(names: list[str]) -> str:
     return "|".join([*names, *(name[:3] for name in names)])
 
 

@@ -23,14 +23,15 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     return latest.select("id", "latest.*").select(*reports.columns)
 
 
-def upsert_reports(delivery: DataFrame, name: str, table_path: str, expected_rows: int | None = None) -> DataFrame:
-    """Merge the raw reports of the delivery called ``name`` into a table keyed by id, and return that table.
+def upsert_reports(delivery: DataFrame, table_path: str, expected_rows: int | None = None) -> DataFrame:
+    """Merge a delivery of raw reports into a table keyed by id, and return that table.
 
+    The latest version wins whenever it is merged, so deliveries may come again or in any order.
     ``expected_rows`` sizes the partitions of a new table; the default is the size of its first delivery.
     """
     partitioning = by_number("id", delivery.count() if expected_rows is None else expected_rows)
     table = StoredTable(delivery.sparkSession, table_path, SCHEMAS["raw_observations"], partitioning)
-    table.merge(Change(name), delivery, latest_versions)
+    table.merge(table.next_change("deliveries"), delivery, latest_versions)
     return table.read()
 
 

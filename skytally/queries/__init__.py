@@ -5,3 +5,23 @@ A query that fits a model saves it to its ``output_path``, or without one to the
 Where SQL can state a query's result, a ``*_SQL`` constant beside it does so for DuckDB, and the tests
 compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SUPPORT_MODULES = ("common_sql", "inputs")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__) if found.name not in _SUPPORT_MODULES)
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

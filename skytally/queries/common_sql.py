@@ -2,6 +2,7 @@
 
 
 def number(column: str) -> str:
+    """A text column as a double, or null."""
     text = rf"regexp_replace({column}, '^[\s\v]+|[\s\v]+$', '', 'g')"
     return rf"""CASE
         WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?')
@@ -10,6 +11,7 @@ def number(column: str) -> str:
 
 
 def integer(column: str, sql_type: str) -> str:
+    """A text column as an integer, or null."""
     return rf"CASE WHEN regexp_full_match({column}, '\s*[+-]?\d+\s*') THEN try_cast({column} AS {sql_type}) END"
 
 
@@ -18,10 +20,12 @@ def _time(pattern: str, time_format: str) -> str:
 
 
 def minutes_between(start: str, end: str) -> str:
+    """The difference of two times in whole seconds, as minutes."""
     return f"(floor(epoch({end})) - floor(epoch({start}))) / 60"
 
 
 def gap_over(window: str) -> str:
+    """The minutes since the previous ``ts`` in a window; 0 for its first row."""
     return f"coalesce({minutes_between(f'lag(ts) OVER ({window})', 'ts')}, 0)"
 
 
@@ -52,6 +56,7 @@ def network_outputs(rows: str) -> str:
 
 
 def cleaned(rows: str, time: str) -> str:
+    """The raw ``rows`` that pass cleaning, typed, with ``ts`` read by the expression ``time``."""
     return f"""(
         SELECT * FROM (
             SELECT * REPLACE ({number("duration")} AS duration, {number("latitude")} AS latitude,
@@ -62,6 +67,7 @@ def cleaned(rows: str, time: str) -> str:
 
 
 def clean_with_gaps(time: str) -> str:
+    """The clean raw observations with their gaps, with ``ts`` read by the expression ``time``."""
     return f"""(
         SELECT id, ts, state, shape, duration, latitude, longitude,
                {gap_over("ORDER BY ts, id, state, shape, duration, latitude, longitude")} AS gap_minutes
@@ -83,11 +89,12 @@ REPORT_TIME = _time(r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d", "%m/%d/%Y %H:%M"
 ROLLED_OVER_TIME = r"""CASE WHEN regexp_full_match(datetime, '\d\d?/\d\d?/\d{4} \d\d?:\d\d') THEN
     [make_date(f[3], 1, 1) + to_months(f[1] - 1) + to_days(f[2] - 1) + to_minutes(60 * f[4] + f[5])
      FOR f IN [regexp_split_to_array(datetime, '[/ :]')::INTEGER[]]][1] END"""
-ANY_COMMON_TIME = f"""coalesce(
-    {REPORT_TIME},
-    {_time(r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d:\d\d", "%m/%d/%Y %H:%M:%S")},
-    {_time(r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d", "%Y-%m-%d %H:%M:%S")},
-    {_time(r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y")})"""
+_OTHER_TIMES = (
+    _time(r"\d\d?/\d\d?/\d{4} ([01]?\d|2[0-3]):\d\d:\d\d", "%m/%d/%Y %H:%M:%S"),
+    _time(r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d", "%Y-%m-%d %H:%M:%S"),
+    _time(r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+)
+ANY_COMMON_TIME = f"coalesce({REPORT_TIME}, {', '.join(_OTHER_TIMES)})"
 
 RAW = "(SELECT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM raw_observations)"
 TYPED = """(

@@ -12,8 +12,8 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of reports after three deliveries: each id once, in its latest version."""
     reports, path = inputs.raw(spark, data_dir), scratch_path(spark, "reports")
     expected_rows = reports.count()
-    for name, delivery in inputs.deliveries(reports, 2015, 2020).items():
-        table = upsert_reports(delivery, name, path, expected_rows)
+    for delivery in inputs.deliveries(reports, 2015, 2020).values():
+        table = upsert_reports(delivery, path, expected_rows)
     return table
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.models.encoder import FEATURES, scaled
+from skytally.models.encoder import scaled
 from skytally.operators import features
 from skytally.operators.columns import drop_incomplete
 from skytally.operators.label_signal import feature_signal

@@ -13,10 +13,12 @@ from skytally.sources.workspace import scratch_path
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations as delivered, all still text."""
     return read_table(spark, data_dir, "raw_observations")
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that are typed but not cleaned."""
     return read_table(spark, data_dir, "typed_observations")
 
 
@@ -37,6 +39,7 @@ def examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clusterings(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Clustering]:
+    """The named saved clusterings, or all."""
     return clusterings_in(read_table(spark, data_dir, "saved_centroids"), *names)
 
 
@@ -45,6 +48,7 @@ def clustering(spark: SparkSession, data_dir: str, name: str) -> Clustering:
 
 
 def classifiers(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Classifier]:
+    """The named saved classifiers, or all."""
     return classifiers_in(read_table(spark, data_dir, "saved_networks"), *names)
 
 

@@ -36,7 +36,10 @@ def by_number(column: str, expected_rows: int) -> str:
 
 
 def by_period(column: str, expected_rows: int = 0) -> str:
-    """A partitioning into ascending periods of a timestamp: years for a small table, days for a huge one."""
+    """A partitioning into ascending periods of a timestamp: years for a small table, days for a huge one.
+
+    The default suits tables of totals per minute or day, whose size the calendar bounds.
+    """
     days = math.ceil(LONGEST_PERIOD_DAYS / max(1, expected_rows / _ROWS_PER_PARTITION))
     return f"floor(unix_seconds({column}) / {days * SECONDS_PER_DAY})"
 
@@ -59,9 +62,11 @@ class StoredTable:
 
     @property
     def partition(self) -> Column:
+        """The partition that a row belongs in, as the column ``part``."""
         return F.expr(self._state["partitioning"]).cast("long").alias("part")
 
     def partitions(self) -> list[int]:
+        """The partitions that hold rows, ascending."""
         return sorted(map(int, self._state["folders"]))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -69,7 +74,12 @@ class StoredTable:
         return {row["part"] for row in rows.select(self.partition).distinct().collect()}
 
     def has(self, change: Change) -> bool:
-        return self._state["changes"].get(change.source, -1) >= change.number
+        """Whether this change has been made already."""
+        return change.number < self.next_change(change.source).number
+
+    def next_change(self, source: str) -> Change:
+        """A change from ``source`` that has not been made yet."""
+        return Change(source, self._state["changes"].get(source, -1) + 1)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The whole table, or some of its partitions."""
@@ -102,6 +112,7 @@ class StoredTable:
         return rows.withColumn("part", self.partition).hint("rebalance", "part").drop("part")
 
     def append(self, change: Change, rows: DataFrame) -> None:
+        """Add ``rows`` to the stored ones."""
         self._commit(change, rows, keep_stored=True)
 
     def replace_partitions(self, change: Change, rows: DataFrame) -> None:

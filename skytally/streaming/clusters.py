@@ -150,6 +150,7 @@ class FadingKMeans(_ClusteringJob):
         return Clustering(values[:, :2]), values[:, 2], rows[0]["as_of"]
 
     def current_model(self) -> Clustering:
+        """The centres as they are now, ready to label other tables."""
         return self._state()[0]
 
     def _weight_at(self, now: int) -> Column:

@@ -50,6 +50,7 @@ class RowScorer(StoredTableJob):
             self._totals().merge(change, additions, _add_up)
 
     def predictions(self) -> DataFrame:
+        """Every row scored so far."""
         return self._predictions().read()
 
     def result(self) -> DataFrame:

@@ -14,6 +14,7 @@ from skytally.sources import csv_files
 from skytally.sources.locations import Location
 from tests.helpers import TYPED_AFTER_CSV, assert_same_rows, column, rows, run_sql
 
+SIGNS = '",\\ \t#é\x00\x1a'
 JOB_FAILURE = (Py4JJavaError, PySparkException)
 
 
@@ -23,7 +24,7 @@ def parts(folder: Path) -> list[Path]:
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_every_short_text_of_troublesome_signs_survives(spark, tmp_path, single_file):
-    texts = ["".join(signs) for length in range(1, 5) for signs in itertools.product('",\\ \t#é', repeat=length)]
+    texts = ["".join(signs) for length in range(1, 5) for signs in itertools.product(SIGNS, repeat=length)]
     pairs = sorted(zip(texts, reversed(texts), strict=True))
     df = spark.createDataFrame(pairs, "first string, last string")
     csv_files.write_csv(df, str(tmp_path / "out"), single_file)

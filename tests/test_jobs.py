@@ -174,3 +174,9 @@ def test_merging_and_streaming_from_the_command_line(run, sample_dir, tmp_path):
     assert run("stream", "gaps", f"{sample_dir}/typed_*", tmp_path / "stream") == {"result_rows": typed["times"]}
     with pytest.raises(SystemExit, match="needs --model"):
         run("stream", "cost", sample_dir, tmp_path / "cost")
+
+
+def test_listing_and_running_queries_from_the_command_line(run, sample_dir, tmp_path):
+    assert "longest silences" in run("queries")["longest_gaps"]
+    run("query", "cluster_costs", sample_dir, tmp_path / "costs")
+    assert sorted(pd.read_parquet(tmp_path / "costs")["k"]) == [4, 10, 10, 70, 100]

@@ -6,7 +6,7 @@ import pytest
 
 from skytally.operators.cleaning import clean
 from skytally.operators.csv_lines import split_lines
-from skytally.queries import cluster_quality, cluster_reports, inputs, scoring, timeline
+from skytally.queries import cluster_quality, cluster_reports, scoring, timeline
 from skytally.sources.tables import read_table
 
 

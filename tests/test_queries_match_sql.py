@@ -1,19 +1,16 @@
 """Every query that has a SQL statement beside it gives the rows that DuckDB gives."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-from skytally import queries
+from skytally.queries import all_queries
 from tests.helpers import assert_same_rows, run_sql
 
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "skytally.queries.")]
 CASES = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
-    for module in MODULES
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
+    pytest.param(query, statement, id=name)
+    for name, query in all_queries().items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 ]
 
 

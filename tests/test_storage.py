@@ -74,8 +74,8 @@ class TestStoredTable:
 
 def test_upserts_ignore_the_order_and_repeats_of_deliveries(spark, awkward_dir, tmp_path):
     early, middle, late = inputs.deliveries(inputs.raw(spark, awkward_dir), 2015, 2020).values()
-    for number, delivery in enumerate([late, early, late, middle]):
-        table = upsert_reports(delivery, f"delivery-{number}", str(tmp_path), expected_rows=10**9)
+    for delivery in (late, early, late, middle):
+        table = upsert_reports(delivery, str(tmp_path), expected_rows=10**9)
     assert_same_rows(table, run_sql(UPSERT_CORRECTIONS_SQL, awkward_dir))
 
 

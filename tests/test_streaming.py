@@ -131,6 +131,7 @@ def test_old_points_fade_and_the_model_survives_restarts(spark, feed):
     feed.forget_last_batch()
     assert after("2020-01-03", 10.0, np.nan) == [(0, 6, 2, 6), (1, 500, 0, 0)]
     assert after("2020-01-02", 1.0) == [(0, 5, 2.5, 5), (1, 500, 0, 0)]
+    assert FadingKMeans(spark, feed.output, start).current_model().centres.tolist() == [[5, 0], [500, 0]]
 
 
 def test_following_the_table_moves_exactly_the_centres_that_get_points(spark, sample_dir):
