@@ -81,7 +81,9 @@ def _problem(name: str, zero_counts: bool) -> Column:
     value = F.col(f"{name}_value")
     problem = F.when(~has_text(F.col(name)), "missing").when(value.isNull(), "invalid")
     if REQUIRED_TYPES[name] == "double":
-        problem = problem.when(F.isnan(value), "invalid").when(F.lit(zero_counts) & (value == 0), "zero")
+        problem = problem.when(F.isnan(value), "invalid")
+        if zero_counts:
+            problem = problem.when(value == 0, "zero")
     return problem
 
 
@@ -91,7 +93,7 @@ def assess(raw: DataFrame) -> DataFrame:
     ``reasons`` reads like ``state:missing,latitude:zero`` and is empty for a good row.
     """
     reasons = [F.concat(F.lit(f"{name}:"), _problem(name, name in NON_ZERO)) for name in REQUIRED_TYPES]
-    return _with_values(raw).withColumn("reasons", F.concat_ws(",", *reasons))
+    return _with_values(raw).select("*", computed_once([F.concat_ws(",", *reasons).alias("reasons")]))
 
 
 def rejected(raw: DataFrame) -> DataFrame:

@@ -69,15 +69,16 @@ def _longitude_spans(cuts: Cuts) -> Column:
 def _routed(sites: DataFrame, cuts: Cuts, radius: float) -> DataFrame:
     """One row per site and ``block`` that may hold a neighbour of it; it is ``at_home`` in exactly one."""
     # A little more than the radius, so that floating-point error cannot hide a block.
-    reach, longitude = radius * 1.001, F.col("longitude")
+    reach = radius * 1.001
+    order, longitude = cuts.key_type.names, F.col("longitude")
 
     def corner(side: int) -> Column:
         moved = {"slot": F.col("slot") + side, "longitude": longitude + side * reach, "latitude": F.lit(side * np.inf)}
-        return F.struct(*(moved[name].alias(name) if name in moved else name for name in _ORDER))
+        return F.struct(*(moved[name].alias(name) if name in moved else name for name in order))
 
     span = F.col("span")
     return (
-        cuts.with_blocks(sites, {"first": corner(-1), "home": F.struct(*_ORDER), "last": corner(1)})
+        cuts.with_blocks(sites, {"first": corner(-1), "home": F.struct(*order), "last": corner(1)})
         .withColumn("block", F.explode(F.sequence("first", "last")))
         .withColumn("span", _longitude_spans(cuts)[F.col("block")])
         .where(span.isNull() | longitude.between(span[0] - reach, span[1] + reach))
@@ -88,7 +89,7 @@ def _routed(sites: DataFrame, cuts: Cuts, radius: float) -> DataFrame:
 def _weight_in_reach(sites: DataFrame, micros: int, radius: float) -> tuple[DataFrame, int]:
     """Distinct sites with ``found``, the weight within reach in the same scope (their own too), and their number."""
     sites = materialize(sites).withColumn("slot", F.expr(f"(micros - pmod(micros, {micros})) div {micros}"))
-    cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK)
+    cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK).shortened()
     count = partial(_count_in_block, Reach(np.array([0, 0, micros]), radius))
     counts = (
         _routed(sites, cuts, radius)

@@ -11,8 +11,8 @@ from skytally.operators.kmeans import evaluate
 from skytally.operators.points import point_set
 from skytally.sources.stored_table import Change, StoredTable, by_period
 from skytally.sources.tables import SCHEMAS
-from skytally.sources.workspace import materialize, small_table
-from skytally.streaming.job import StoredTableJob
+from skytally.sources.workspace import small_table
+from skytally.streaming.job import RunningTotalsJob, StoredTableJob
 
 LATE_AFTER_MINUTES = 24 * 60
 
@@ -56,7 +56,7 @@ class ObservationLabeler(_ClusteringJob):
         return self._labeled().read()
 
 
-class DailyCounts(_ClusteringJob):
+class DailyCounts(_ClusteringJob, RunningTotalsJob):
     """Points per cluster and UTC day of ``ts``.
 
     There is no watermark, as a report counts for its day even after decades. The state is one row per
@@ -82,20 +82,19 @@ class DailyCounts(_ClusteringJob):
             )
         )
 
-    def _apply(self, batch: DataFrame, change: Change) -> None:
+    def _store(self, totals: DataFrame, change: Change) -> None:
         # Running totals move one way only, so of a stored and an updated row the extreme is the current one.
         def newest(versions: DataFrame) -> DataFrame:
             growing = (F.max(name).alias(name) for name in ("n_points", "n_late", "last_ts"))
             return versions.groupBy("label", "event_day").agg(*growing, F.min("first_ts").alias("first_ts"))
 
-        # Spark saves its state only if the batch is computed, so that happens even for a replay.
-        self._counts().merge(change, materialize(batch), newest)
+        self._counts().merge(change, totals, newest)
 
     def result(self) -> DataFrame:
         return self._counts().read()
 
 
-class MonthlyCost(_ClusteringJob):
+class MonthlyCost(_ClusteringJob, RunningTotalsJob):
     """How far the points received in each UTC month lie from their centres. A rising ``rms`` calls for a refit."""
 
     output_mode = "complete"
@@ -117,9 +116,8 @@ class MonthlyCost(_ClusteringJob):
             )
         )
 
-    def _apply(self, batch: DataFrame, change: Change) -> None:
-        # Spark saves its state only if the batch is computed, so that happens even for a replay.
-        self._costs().replace_partitions(change, materialize(batch))
+    def _store(self, totals: DataFrame, change: Change) -> None:
+        self._costs().replace_partitions(change, totals)
 
     def result(self) -> DataFrame:
         return self._costs().read()

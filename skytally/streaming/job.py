@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.sources.stored_table import Change, StoredTable
+from skytally.sources.workspace import cached
+
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_MAX_STATE_STORES = 16
 
 
 class StreamJob(ABC):
@@ -51,3 +55,27 @@ class StoredTableJob(StreamJob):
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         writer = self._prepare(rows).writeStream.outputMode(self.output_mode)
         return writer.foreachBatch(lambda batch, number: self._apply(batch, Change("stream", number)))
+
+
+class RunningTotalsJob(StoredTableJob):
+    """A job whose streaming plan ends in an aggregation with few keys, kept in Spark's state store."""
+
+    @abstractmethod
+    def _store(self, totals: DataFrame, change: Change) -> None: ...
+
+    def _apply(self, batch: DataFrame, change: Change) -> None:
+        with cached(batch) as totals:
+            # Spark saves its state only if the batch is computed, so that happens even for a replay.
+            totals.count()
+            self._store(totals, change)
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A stream gets one state store per shuffle partition, as set when it starts, and commits each of them
+        # in every batch. A width meant for large batch jobs would dwarf these totals.
+        settings = rows.sparkSession.conf
+        width = settings.get(_SHUFFLE_WIDTH)
+        settings.set(_SHUFFLE_WIDTH, min(int(width), _MAX_STATE_STORES))
+        try:
+            return super().start(rows, every)
+        finally:
+            settings.set(_SHUFFLE_WIDTH, width)

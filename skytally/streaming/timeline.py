@@ -12,7 +12,7 @@ from skytally.operators.bursts import join_spans, slot_spans
 from skytally.operators.gaps import with_gaps
 from skytally.plans.deliveries import rows_around
 from skytally.sources.stored_table import Change, StoredTable, by_period
-from skytally.sources.workspace import materialize
+from skytally.sources.workspace import cached
 from skytally.streaming.job import StoredTableJob
 
 
@@ -31,8 +31,9 @@ class EventGaps(StoredTableJob):
             return
         stored, anchors = rows_around(table, batch)
         times = stored.drop("gap_minutes").unionByName(batch).groupBy("ts").agg(F.sum("n_rows").alias("n_rows"))
-        gaps = with_gaps(materialize(times.unionByName(anchors, allowMissingColumns=True)), tie_break=[])
-        table.replace_partitions(change, gaps.where(F.col("is_anchor").isNull()))
+        # Cached rather than written to scratch space, which an endless stream would fill.
+        with cached(times.unionByName(anchors, allowMissingColumns=True)) as timeline:
+            table.replace_partitions(change, with_gaps(timeline, tie_break=[]).where(F.col("is_anchor").isNull()))
 
     def result(self) -> DataFrame:
         return self._gaps().read()

@@ -14,7 +14,7 @@ from skytally.queries import inputs, streams
 from skytally.queries.files import CSV_SCAN_SQL
 from skytally.queries.scoring import SCORE_NEW_ROWS_SQL
 from skytally.sources.locations import Location
-from skytally.sources.tables import stream_files
+from skytally.sources.tables import stream_files, stream_table
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
 from skytally.streaming.scoring import RowScorer
@@ -82,6 +82,20 @@ def test_batches_and_replays_do_not_change_the_result(spark, feed, awkward_dir,
     assert_same_rows(result, run_sql(statement, awkward_dir))
 
 
+def test_a_running_stream_keeps_few_state_stores_and_leaves_the_session_as_it_was(spark, feed, sample_dir):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 5000)
+    job = MonthlyCost(wide, feed.output, inputs.clustering(wide, sample_dir, "current"))
+    query = job.start(stream_table(wide, sample_dir, TYPED), every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 16
+    finally:
+        query.stop()
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert_same_rows(job.result(), run_sql(streams.STREAM_CLUSTER_COST_SQL, sample_dir))
+
+
 def test_every_line_ends_once_in_the_clean_table_or_the_quarantine(spark, feed, awkward_dir):
     clean = feed.run_interrupted(lambda: CsvIngest(spark, feed.output), awkward_dir, "observation_lines")
     assert_same_rows(clean, run_sql(streams.STREAM_INGEST_CSV_SQL, awkward_dir))
