@@ -20,6 +20,7 @@ from skytally.queries import all_queries
 from skytally.session import get_session
 from skytally.sources.csv_files import UnusableCsvError, read_reports
 from skytally.sources.locations import Location
+from skytally.sources.stored_table import StoredTable
 from skytally.sources.tables import SCHEMAS, stream_files
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
@@ -143,6 +144,13 @@ def _merge_gaps(spark: SparkSession, args: Arguments) -> dict:
     return dict(merge_gaps(delivery, args.delivery, args.table).groupBy("change").count().collect())
 
 
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Compact a stored table that nothing is writing to, and list the folders it no longer uses."""
+    table = StoredTable(spark, args.table)
+    table.compact()
+    return {"unused_folders": table.unused_folders()}
+
+
 def _stream(spark: SparkSession, args: Arguments) -> dict:
     """Run a streaming job over the files that arrive in a folder."""
     job_class, table, load_model = _STREAMS[args.job]
@@ -178,6 +186,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "predict": (_predict, ["model", "input", "output"]),
     "upsert": (_upsert, ["delivery", "table"]),
     "merge-gaps": (_merge_gaps, ["delivery", "table"]),
+    "compact": (_compact, ["table"]),
     "stream": (_stream, ["job", "inbox", "output", "--model", "--every"]),
     "queries": (_queries, []),
     "query": (_query, ["name", "tables", "output"]),

@@ -29,10 +29,10 @@ class _Boxes(NamedTuple):
     def take(self, nodes: np.ndarray) -> "_Boxes":
         return _Boxes(*(values.take(nodes, axis=-1) for values in self))
 
-    def merged(self, size: int) -> "_Boxes":
-        """One box around every ``size`` consecutive boxes."""
+    def parents(self) -> "_Boxes":
+        """One box around every two consecutive boxes."""
         merges = zip((np.minimum, np.maximum, np.minimum, np.maximum, np.add), self, strict=True)
-        return _Boxes(*(merge.reduce([values[..., i::size] for i in range(size)]) for merge, values in merges))
+        return _Boxes(*(merge(values[..., ::2], values[..., 1::2]) for merge, values in merges))
 
     def overlap(self, other: "_Boxes", reach: Reach) -> tuple[np.ndarray, np.ndarray]:
         """Column by column: whether all sites of the two boxes are within reach, and whether any can be."""
@@ -44,32 +44,39 @@ class _Boxes(NamedTuple):
         return whole.all(axis=0) & (farthest <= reach.radius**2), some.all(axis=0) & (closest <= reach.radius**2)
 
 
+def _leaves(scaled: np.ndarray) -> np.ndarray:
+    """Halve the sites (columns) along their widest axis until they fit leaves; one row of site numbers per leaf.
+
+    So that all leaves are equally full, the numbers run past the last site, and stand for the first ones again.
+    """
+    n_sites = scaled.shape[1]
+    depth = (math.ceil(n_sites / _LEAF_SITES) - 1).bit_length()
+    nodes = np.arange(math.ceil(n_sites / 2**depth) * 2**depth)[None]
+    for _ in range(depth):
+        size = nodes.shape[1]
+        probes = scaled.take(nodes[:, :: max(1, size // _LEAF_SITES)].T, axis=1, mode="wrap")
+        along_widest = scaled[np.ptp(probes, axis=1).argmax(axis=0)[:, None], nodes % n_sites]
+        nodes = np.take_along_axis(nodes, along_widest.argpartition(size // 2, axis=1), axis=1).reshape(-1, size // 2)
+    return nodes
+
+
 class RangeTree:
     """A balanced k-d tree over sites with integer ``marks`` and ``places`` in the plane, one row per axis."""
 
     def __init__(self, marks: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: Reach):
         self._reach, self._size = reach, len(weights)
-        depth = (math.ceil(self._size / _LEAF_SITES) - 1).bit_length()
-        per_leaf = math.ceil(self._size / 2**depth)
-        # Slots past the last site repeat the first sites, without weight, so that all leaves are equally full.
-        slots = np.arange(per_leaf * 2**depth)
-        scale = np.maximum([*reach.marks, reach.radius, reach.radius], 1e-30)[:, None]
-        scaled = np.vstack([marks, np.clip(places, -1e100, 1e100)]) / scale
-        for level in range(depth):
-            nodes = slots.reshape(2**level, -1)
-            probes = scaled.take(nodes[:, :: max(1, nodes.shape[1] // _LEAF_SITES)].T, axis=1, mode="wrap")
-            widest = scaled[np.ptp(probes, axis=1).argmax(axis=0)[:, None], nodes % self._size]
-            slots = np.take_along_axis(nodes, widest.argpartition(nodes.shape[1] // 2, axis=1), axis=1).ravel()
-
-        self._slots, sites = slots, slots % self._size
-        marks, places = marks.take(sites, axis=1), places.take(sites, axis=1)
-        weights = np.where(slots == sites, weights[sites], 0)
-        # One column per leaf.
-        layout = np.arange(len(slots)).reshape(-1, per_leaf).T
-        self._marks, self._places, self._weights = (values.take(layout, axis=-1) for values in (marks, places, weights))
-        self._levels = [_Boxes(marks, marks, places, places, weights).merged(per_leaf)]
-        for _ in range(depth):
-            self._levels.insert(0, self._levels[0].merged(2))
+        # Axes are compared in units of their reach, so one on which sites must be equal is split first.
+        units = np.maximum([*reach.marks, reach.radius, reach.radius], 1e-30)[:, None]
+        leaves = _leaves(np.vstack([marks, np.clip(places, -1e100, 1e100)]) / units)
+        self._numbers = leaves.ravel()
+
+        # The last axis of these runs over the leaves. A site that only fills a leaf up has no weight.
+        self._marks, self._places = (values.take(leaves.T, axis=1, mode="wrap") for values in (marks, places))
+        self._weights = np.append(weights, 0).take(leaves.T, mode="clip")
+        bounds = (bound(values, axis=1) for values in (self._marks, self._places) for bound in (np.min, np.max))
+        self._levels = [_Boxes(*bounds, self._weights.sum(axis=0))]
+        while len(self._levels[0].weight) > 1:
+            self._levels.insert(0, self._levels[0].parents())
 
     def count(self, queries: "RangeTree") -> np.ndarray:
         """For each site of ``queries``, the weight of this tree's sites within reach.
@@ -91,7 +98,7 @@ class RangeTree:
             if level + 1 < len(self._levels):
                 leaves, nodes, step = np.repeat(leaves, 2), (2 * nodes[:, None] + [0, 1]).ravel(), _BOXES_AT_ONCE
             pending += [(level + 1, leaves[i : i + step], nodes[i : i + step]) for i in range(0, len(leaves), step)]
-        return totals.ravel()[queries._slots.argsort()[: queries._size]]
+        return totals.ravel()[queries._numbers.argsort()[: queries._size]]
 
     def _compare_sites(self, queries: "RangeTree", leaves: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """For leaves of queries and of this tree, taken in step: the weight that each query finds."""

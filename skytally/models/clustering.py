@@ -20,7 +20,7 @@ CENTROID_SCHEMA = "label int, centroid array<double>"
 MAX_CENTRES = 100_000
 
 # Beyond this the generated Java method grows too long for the JIT compiler, and NumPy is faster.
-_MAX_INLINE_CENTRES = 16
+_MAX_INLINE_CENTRES = 12
 
 
 @dataclass(frozen=True, eq=False)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.aggregates import commonest, total
+from skytally.functions.evaluation import computed_once
 from skytally.functions.numbers import is_finite, to_number
 from skytally.functions.text import has_text
 from skytally.functions.times import to_time, to_time_with_rollover
-from skytally.operators.columns import computed_once, drop_incomplete, drop_zero_values, typed_projection
+from skytally.operators.columns import drop_incomplete, drop_zero_values, typed_projection
 from skytally.sources.workspace import small_table
 
 # The fields that an observation needs, and those in which zero means "not known".

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.evaluation import computed_once
 from skytally.functions.geometry import AXES, has_position, squared_length
 from skytally.functions.times import utc_date
 from skytally.models.clustering import Clustering
-from skytally.operators.columns import computed_once
 from skytally.sources.workspace import small_table
 
 

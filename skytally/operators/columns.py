@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
+from skytally.functions.evaluation import computed_once
 from skytally.functions.numbers import to_integer, to_number
 from skytally.functions.text import empty_to_null, has_text
 from skytally.functions.times import COMMON_FORMATS, to_time, utc_text
@@ -49,15 +50,6 @@ def coerce_column(
     return df.withColumn(out or name, value)
 
 
-def computed_once(columns: Sequence[Column]) -> Column:
-    """A select-list entry that yields the named columns and evaluates each one time per row.
-
-    Spark copies an expression into every later filter that mentions it, which repeats costly parsing.
-    It does not look through a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 def typed_projection(
     df: DataFrame,
     types: Mapping[str, str],

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.evaluation import computed_once
 from skytally.functions.numbers import DECIMAL
 from skytally.functions.text import matches
-from skytally.operators.columns import computed_once
 from skytally.sources.csv_files import DIALECT
 
 HEADER = ("id", "datetime", "state", "shape", "duration", "latitude", "longitude", "note")

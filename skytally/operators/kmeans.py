@@ -146,6 +146,6 @@ def fit_on_sample(
     """
     located = df.where(has_position())
     fraction = min(1.0, max(share, at_least / max(1, located.count())))
-    fits = fit_starts(located.sample(fraction, seed=seed), k, starts, seed=seed)
+    fits = fit_starts(located.sample(fraction=fraction, seed=seed), k, starts, seed=seed)
     with point_set(located) as points:
         return best_of(evaluate(points, [fit.model for fit in fits])), fits[0].n_points

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from skytally.functions.evaluation import computed_once
 from skytally.functions.literals import EXACT_JSON, array_literal
-from skytally.operators.columns import computed_once
 from skytally.sources.workspace import materialize
 
 BLOCK = "_block"
@@ -48,7 +48,7 @@ class Cuts:
         if n_blocks == 1:
             return cls([], keys.schema, n_rows)
         # The size of the sample follows from the number of blocks, not from the number of rows.
-        sample = keys.sample(min(1.0, max(_MIN_SAMPLES, n_blocks * _SAMPLES_PER_BLOCK) / n_rows), seed=0)
+        sample = keys.sample(fraction=min(1.0, max(_MIN_SAMPLES, n_blocks * _SAMPLES_PER_BLOCK) / n_rows), seed=0)
         ascending = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("keys"))
         spaced = F.expr(f"transform(sequence(1, {n_blocks - 1}), i -> get(keys, int(i / {n_blocks} * size(keys))))")
         return cls(json.loads(ascending.select(F.to_json(spaced, EXACT_JSON)).first()[0]), keys.schema, n_rows)

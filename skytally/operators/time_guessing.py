@@ -5,9 +5,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.evaluation import computed_once
 from skytally.functions.text import matches
 from skytally.functions.times import seconds_at_midnight, to_time, utc_date
-from skytally.operators.columns import computed_once
 
 # English month and weekday names. Their first three letters count as well.
 MONTHS = "january february march april may june july august september october november december".split()

@@ -1,6 +1,7 @@
 """Jobs that clean a raw CSV delivery."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import LOOSE_TYPES, RAW_COLUMNS, clean, clean_loosely, rejected
 from skytally.operators.gaps import with_gaps
@@ -16,9 +17,17 @@ def clean_csv(spark: SparkSession, input_path: str) -> DataFrame:
     return sort_by_time(materialize(clean(read_reports(spark, input_path, RAW_COLUMNS))))
 
 
+def clean_numbered(raw: DataFrame, rollover: bool = False) -> DataFrame:
+    """The clean observations, parsed once and stored with a last column ``row_no`` that tells copies apart.
+
+    Ordering them then needs no second copy of the table, even if most rows are the same.
+    """
+    return materialize(clean(raw, rollover).withColumn("row_no", F.monotonically_increasing_id()))
+
+
 def clean_with_gaps(raw: DataFrame, rollover: bool = False) -> DataFrame:
     """The clean observations, each with the minutes since the previous one. Dropped rows leave no trace."""
-    return with_gaps(materialize(clean(raw, rollover)))
+    return with_gaps(clean_numbered(raw, rollover)).drop("row_no")
 
 
 def quarantine(raw: DataFrame, output_path: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import NumericType
 from skytally.functions.geometry import AXES
 from skytally.functions.numbers import to_number
 from skytally.models.clustering import Clustering
-from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, clean, restore_labeled
+from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, restore_labeled
 from skytally.operators.gaps import with_gaps
 from skytally.operators.k_search import Search, search_k
+from skytally.plans.cleaning import clean_numbered
 from skytally.sources.csv_files import (
     UnusableCsvError,
     finish_replacing_csv,
@@ -23,7 +24,6 @@ from skytally.sources.csv_files import (
     write_csv_per_value,
 )
 from skytally.sources.locations import new_output
-from skytally.sources.workspace import materialize
 
 FINE_KS = range(70, 101)
 
@@ -41,11 +41,11 @@ def cluster_csv(
     The new folder ``output_path`` gets ``labeled`` and ``centres`` as CSV, the ``model`` and ``report.json``.
     """
     with new_output(spark, output_path) as output:
-        observations = materialize(clean(read_reports(spark, input_path, RAW_COLUMNS)))
+        observations = clean_numbered(read_reports(spark, input_path, RAW_COLUMNS))
         search = search_k(observations, ks, "sse", seed=seed)
         model = search.chosen.fit.model
         labeled = model.assign(with_gaps(observations), "prediction").withColumn("label", F.col("prediction"))
-        write_csv(labeled, (output / "labeled").path)
+        write_csv(labeled.drop("row_no"), (output / "labeled").path)
         centres = model.coordinates(spark).select("label", "latitude", "longitude")
         write_csv(centres, (output / "centres").path, single_file=True)
         model.save(spark, (output / "model").path)

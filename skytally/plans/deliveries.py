@@ -77,7 +77,7 @@ def gap_changes(spark: SparkSession, name: str, table_path: str) -> DataFrame:
     gap, old_gap = F.col("gap_minutes"), F.col("old_gap_minutes")
     change = F.when(old_gap.isNull(), "inserted").when(old_gap != gap, "updated").otherwise("unchanged")
     return (
-        StoredTable(spark, table_path, _GAP_SCHEMA)
+        StoredTable(spark, table_path)
         .read()
         .withColumn("old_gap_minutes", F.when(F.col("written_by") == name, old_gap).otherwise(gap))
         .withColumn("change", change)

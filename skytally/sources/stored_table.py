@@ -52,13 +52,18 @@ class Change(NamedTuple):
 
 
 class StoredTable:
-    """For one writer at a time. ``partitioning`` is integer-valued SQL; an existing table keeps its own."""
+    """For one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: str = "0"):
+    A new table needs a ``schema``, and its ``partitioning`` as integer-valued SQL. An existing one keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partitioning: str = "0"):
         self._spark, self._folder = spark, Location(spark, path)
         self._state = {"version": 0, "schema": schema, "partitioning": partitioning, "changes": {}, "folders": {}}
         if versions := (self._folder / "versions").names():
             self._state = (self._folder / f"versions/{versions[-1]}").read_json()
+        elif schema is None:
+            raise FileNotFoundError(f"There is no stored table at {path}")
 
     @property
     def partition(self) -> Column:
@@ -125,6 +130,12 @@ class StoredTable:
             touched = self.partitions_of(rows)
             self.replace_partitions(change, self.gathered(combine(self.read(touched).unionByName(rows)), touched))
 
+    def compact(self) -> None:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        spread = {int(partition) for partition, folders in self._state["folders"].items() if len(folders) > 1}
+        if spread:
+            self.replace_partitions(self.next_change("compaction"), self.gathered(self.read(spread), spread))
+
     def _commit(self, change: Change, rows: DataFrame, keep_stored: bool) -> None:
         if self.has(change):
             return

@@ -74,7 +74,9 @@ class RunningTotalsJob(StoredTableJob):
         # in every batch. A width meant for large batch jobs would dwarf these totals.
         settings = rows.sparkSession.conf
         width = settings.get(_SHUFFLE_WIDTH)
-        settings.set(_SHUFFLE_WIDTH, min(int(width), _MAX_STATE_STORES))
+        if int(width) <= _MAX_STATE_STORES:
+            return super().start(rows, every)
+        settings.set(_SHUFFLE_WIDTH, _MAX_STATE_STORES)
         try:
             return super().start(rows, every)
         finally:

@@ -169,6 +169,9 @@ def test_merging_and_streaming_from_the_command_line(run, sample_dir, tmp_path):
     (typed,) = run_sql(counts, sample_dir).to_pylist()
     (raw,) = run_sql("SELECT count(DISTINCT id) AS reports FROM raw_observations", sample_dir).to_pylist()
     assert run("upsert", f"{sample_dir}/raw_observations.parquet", tmp_path / "reports") == raw
+    assert run("compact", tmp_path / "reports") == {"unused_folders": []}
+    with pytest.raises(SystemExit, match="no stored table"):
+        run("compact", tmp_path / "absent")
     changes = run("merge-gaps", f"{sample_dir}/typed_observations.parquet", tmp_path / "gaps")
     assert changes == {"inserted": typed["timed"]}
     assert run("stream", "gaps", f"{sample_dir}/typed_*", tmp_path / "stream") == {"result_rows": typed["times"]}

@@ -6,7 +6,7 @@ import pytest
 
 from skytally.operators.cleaning import clean
 from skytally.operators.csv_lines import split_lines
-from skytally.queries import cluster_quality, cluster_reports, scoring, timeline
+from skytally.queries import cleaning, cluster_quality, cluster_reports, scoring, timeline
 from skytally.sources.tables import read_table
 
 
@@ -71,3 +71,20 @@ def test_branching_plans_scan_the_table_once(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert plan.count("FileScan") == 1
     assert not re.search("NestedLoop|Cartesian", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        cleaning.guess_event_times,
+        cluster_quality.audit_stored_labels,
+        cluster_quality.cluster_outliers,
+        scoring.network_accuracy,
+        scoring.predict_holdout,
+    ],
+)
+def test_generated_methods_stay_short_enough_for_the_jit_compiler(spark, sample_dir, capsys, query):
+    result = query(spark, sample_dir)
+    result.collect()
+    result.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

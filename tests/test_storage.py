@@ -54,6 +54,14 @@ class TestStoredTable:
         assert sorted(column(reopen().read([1]), "id")) == [10, 11, 12, 14, 16, 18]
         assert [*map(Path, reopen().unused_folders())] == [Path(replaced[0]).parent]
 
+    def test_compacting_keeps_the_rows_and_what_is_known_of_changes(self, spark, reopen):
+        reopen().append(Change("feed", 0), spark.range(15))
+        reopen().append(Change("feed", 1), spark.range(5))
+        reopen().compact()
+        assert sorted(column(reopen().read(), "id")) == sorted([*range(15), *range(5)])
+        assert [Path(folder).name for folder in reopen().unused_folders()] == ["part=0"] * 2
+        assert reopen().has(Change("feed", 1))
+
     def test_an_existing_table_keeps_its_partitioning(self, spark, reopen):
         reopen().append(Change("first"), spark.range(15))
         reopen("id").append(Change("second"), spark.range(15))
