@@ -68,12 +68,19 @@ class Location:
             stream.close()
         draft.move_to(self)
 
-    def make_temporary_folder(self) -> "Location":
-        """Create this folder, which must be new, and have it removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that is created here, must be new, and is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self.require_absent()
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
-        return self
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
 
 @contextmanager
@@ -84,6 +91,6 @@ def new_output(spark: SparkSession, path: str) -> Iterator[Location]:
     """
     target = Location(spark, path)
     target.require_absent()
-    draft = target.beside(uuid.uuid4().hex).make_temporary_folder()
+    draft = TemporaryFolder(spark, target.beside(uuid.uuid4().hex).path)
     yield draft
     draft.move_to(target)

@@ -1,8 +1,9 @@
 """Intermediate tables, kept where every executor can read them and none can lose them."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skytally.sources.locations import Location
+from skytally.sources.locations import TemporaryFolder
+
+# Small row groups bound what a task holds in memory, even where rows are large, and let many tasks read one file.
+_SCRATCH_FORMAT = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,10 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/skytally-{uuid.uuid4().hex}")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.options(**_SCRATCH_FORMAT).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    folder = Location(spark, f"{shared_folder(spark)}/skytally-{uuid.uuid4().hex}")
-    return f"{folder.make_temporary_folder().path}/{name}"
+    return f"{_new_folder(spark).path}/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -35,9 +47,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and lets later passes read only their columns.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_path(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose tables are removed when the block ends, so no result may depend on them."""
+    folder, numbers = _new_folder(spark), itertools.count()
+    try:
+        yield lambda df: _written(df, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files of finished work now, instead of at its next periodic clean-up."""
+    spark._jvm.System.gc()
 
 
 @contextmanager
