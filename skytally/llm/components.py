@@ -1,0 +1,60 @@
+"""Connected components of a link table, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.operators.joins import lookup
+
+
+def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace a bounded batch of links by one link from each node to the smallest that it reaches through them."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    (left, right), roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    linked = roots != np.arange(len(nodes))
+    return nodes[linked], nodes[roots[linked]]
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move every link from its smaller end on to the smallest neighbour of that end."""
+    smallest = _smallest_neighbours(links).selectExpr("node AS neighbour", "smallest", "0L AS followers")
+    followed = links.selectExpr("neighbour", "neighbour AS smallest", "1L AS followers")
+    targets = smallest.unionByName(followed).groupBy("neighbour")
+    targets = targets.agg(F.min("smallest").alias("smallest"), F.sum("followers").alias("followers"))
+    return lookup(links, targets, ["neighbour"], "followers").selectExpr("node", "smallest AS neighbour").distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them."""
+    found = lookup(links, _smallest_neighbours(links), ["node"], "degree")
+    return found.selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node that has a link to a smaller one has no other link at all."""
+    ends = links.selectExpr("inline(array(struct(node, true AS larger), struct(neighbour AS node, false AS larger)))")
+    return ends.groupBy("node").agg(F.expr("any(larger) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
+
+
+def connected_components(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For links from ``node`` to a smaller ``neighbour``: the smallest ``component`` node that each node reaches.
+
+    Nodes that are the smallest of their component are left out. Neighbours are only ever aggregated, never
+    listed, so a node may have any number of them.
+    """
+    links = store(links.distinct())
+    while not _are_stars(links):
+        links = store(_small_star(store(_large_star(links))))
+    return links.withColumnRenamed("neighbour", "component")
