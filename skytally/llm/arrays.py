@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 
 MEGABYTE = 2**20
 
@@ -38,6 +39,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         yield pa.Table.from_batches(held)
 
 
+def numbered_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[int, pa.Table]]:
+    """The text blocks of a task, each with a number that no block of another partition has."""
+    return enumerate(text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive lists begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,11 +21,20 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import MEGABYTE, as_lists, groups_of, offsets_of, pack, slices, text_blocks, unpack
+from skytally.llm.arrays import (
+    MEGABYTE,
+    as_lists,
+    groups_of,
+    numbered_blocks,
+    offsets_of,
+    pack,
+    slices,
+    text_blocks,
+    unpack,
+)
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import from_raw_bytes, hash_values, raw_bytes
 
@@ -148,7 +157,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     n_buckets = max(1, for_cores, math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET))
 
     def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(text_blocks(batches, block_bytes), TaskContext.get().partitionId() << 32):
+        for number, block in numbered_blocks(batches, block_bytes):
             yield _explode_block(block, number, pattern, n_buckets)
 
     def encode_bucket(parcels: pa.Table) -> pa.Table:

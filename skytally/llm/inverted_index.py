@@ -12,13 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skytally.llm.arrays import MEGABYTE, offsets_of, owners_of, ranges, slices, text_blocks
+from skytally.llm.arrays import MEGABYTE, numbered_blocks, offsets_of, owners_of, ranges, slices
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import NOT_ALPHANUMERIC, from_raw_bytes, raw_bytes, split_words
 from skytally.sources.workspace import materialize
@@ -141,7 +140,7 @@ class InvertedIndex:
         schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
 
         def invert_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for segment, block in enumerate(text_blocks(batches, segment_bytes), TaskContext.get().partitionId() << 32):
+            for segment, block in numbered_blocks(batches, segment_bytes):
                 for columns in _invert(block):
                     n_rows = len(columns["n_words"])
                     blank = {name: pa.nulls(n_rows) for name in schema.names} | {"segment": np.full(n_rows, segment)}

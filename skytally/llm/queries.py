@@ -3,19 +3,48 @@
 Each query is a function ``(spark, data_dir) -> DataFrame`` with one row per document.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm import bpe, decontamination, line_dedup, quality_rules, simhash
+from skytally.llm import bpe, decontamination, line_dedup, perplexity, pitman_yor, quality_rules, sharding, simhash
+from skytally.llm.compression_classifier import CompressionClassifier
+from skytally.llm.labelled import in_fold
 from skytally.llm.tables import read_table
+from skytally.llm.toxicity import ToxicityModel
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+N_SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic. The labels of one fifth of the documents are held out for evaluation."""
+    docs, held_out = _documents(spark, data_dir), in_fold(5, 0)
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of near-equal bytes, with a checksum of its text; null has no bytes.
+
+    ``law`` names what the shards balance. ``grown_shard`` is null, since balanced bytes make no promise about where
+    a row would go with one more shard.
+    """
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
+    docs = _documents(spark, data_dir)
+    places = sharding.assign_shards(docs, SHARD_DIMENSIONS, n_shards=N_SHARDS, carry=["doc_id", checksum])
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return places.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the later copies of repeated runs of lines, and how much it lost."""
     return line_dedup.deduplicate_lines(_documents(spark, data_dir).select("doc_id", "text"))
@@ -49,6 +78,16 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability and perplexity of every text, under a model of six sevenths of the documents."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    model = pitman_yor.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return perplexity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return its token count with digests of the ids and the decoded bytes."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
@@ -58,3 +97,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is good. The labels of one quarter of the documents are held out for evaluation."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    model = CompressionClassifier.fit(docs, _training_labels(spark, data_dir, "quality", held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")

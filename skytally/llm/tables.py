@@ -10,6 +10,8 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+DOCUMENT_COLUMNS = [field.split()[0] for field in SCHEMAS["documents"].split(",")]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is a file or a folder of files."""
