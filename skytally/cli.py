@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 from skytally.models.classifier import Classifier
 from skytally.models.clustering import Clustering
 from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, column_report
-from skytally.operators.training import TOLERANCES, NetworkSpec
+from skytally.operators.csv_lines import MISSING_WORDS
+from skytally.operators.training import MAX_FIT_ROWS, TOLERANCES, NetworkSpec
 from skytally.plans.analysis import analyse
 from skytally.plans.applying import label_csv, predict_csv
 from skytally.plans.classification import classify_csv, prepare_examples
@@ -20,10 +21,11 @@ from skytally.queries import all_queries
 from skytally.session import get_session
 from skytally.sources.csv_files import UnusableCsvError, read_reports
 from skytally.sources.locations import Location
-from skytally.sources.stored_table import StoredTable
+from skytally.sources.stored_table import ReusedNameError, StoredTable
 from skytally.sources.tables import SCHEMAS, stream_files
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
+from skytally.streaming.job import RunningTotalsJob, session_for_totals
 from skytally.streaming.scoring import RowScorer
 from skytally.streaming.timeline import EventGaps, StateBursts
 
@@ -66,6 +68,9 @@ _ARGUMENTS = {
     "--seed": {"type": int, "default": 0},
     "--hidden-units": {"type": int, "help": "default: halfway between the inputs and the clusters"},
     "--tolerance": {"type": float, "default": TOLERANCES["loose"], "help": "1e-6 trains in full (default: 0.1)"},
+    "--max-fit-rows": {"type": int, "default": MAX_FIT_ROWS, "help": "fit on a sample of this size at most"},
+    "--missing": {"nargs": "*", "default": MISSING_WORDS, "help": "words for a missing value (default: NA NaN null)"},
+    "--single-file": {"action": "store_true", "help": "write one plain file, by one task, instead of a folder"},
     "--model": {"help": "folder of a saved model, for the jobs that apply one"},
     "--every": {"help": "keep running at an interval such as '5 minutes' (default: stop when caught up)"},
 }
@@ -88,7 +93,7 @@ def _clean(spark: SparkSession, args: Arguments) -> dict:
 
 def _clean_in_place(spark: SparkSession, args: Arguments) -> dict:
     """Write the gentler cleaning of a raw CSV over that CSV."""
-    return clean_in_place(spark, args.input)
+    return clean_in_place(spark, args.input, args.single_file)
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> dict:
@@ -98,7 +103,7 @@ def _cluster(spark: SparkSession, args: Arguments) -> dict:
 
 def _cluster_in_place(spark: SparkSession, args: Arguments) -> dict:
     """Search for the number of clusters (default: 70-100) and add each row's cluster to a CSV."""
-    return cluster_in_place(spark, args.input, args.k or FINE_KS, args.seed).report()
+    return cluster_in_place(spark, args.input, args.k or FINE_KS, args.seed, args.missing, args.single_file).report()
 
 
 def _export_clusters(spark: SparkSession, args: Arguments) -> None:
@@ -113,7 +118,7 @@ def _features(spark: SparkSession, args: Arguments) -> dict:
 
 def _classify(spark: SparkSession, args: Arguments) -> dict:
     """Train and test a network that predicts the cluster of the rows of a labelled CSV."""
-    return classify_csv(spark, args.model, args.input, args.output, _spec(args)).report
+    return classify_csv(spark, args.model, args.input, args.output, _spec(args), args.max_fit_rows).report
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> list:
@@ -139,9 +144,10 @@ def _upsert(spark: SparkSession, args: Arguments) -> dict:
 
 
 def _merge_gaps(spark: SparkSession, args: Arguments) -> dict:
-    """Merge a delivery of typed observations into a gap table, unless that path was merged already."""
+    """Merge a delivery of typed observations into a gap table, unless its rows were merged already."""
     delivery = spark.read.schema(SCHEMAS["typed_observations"]).parquet(args.delivery)
-    return dict(merge_gaps(delivery, args.delivery, args.table).groupBy("change").count().collect())
+    changes = merge_gaps(delivery, Location(spark, args.delivery).path, args.table)
+    return dict(changes.groupBy("change").count().collect())
 
 
 def _compact(spark: SparkSession, args: Arguments) -> dict:
@@ -157,7 +163,8 @@ def _stream(spark: SparkSession, args: Arguments) -> dict:
     if load_model and not args.model:
         raise SystemExit(f"skytally: the {args.job} stream needs --model")
     job = job_class(spark, args.output, load_model(spark, args.model)) if load_model else job_class(spark, args.output)
-    job.start(stream_files(spark, args.inbox, table), args.every).awaitTermination()
+    session = session_for_totals(spark) if isinstance(job, RunningTotalsJob) else spark
+    job.start(stream_files(session, args.inbox, table), args.every).awaitTermination()
     return {"result_rows": job.result().count()}
 
 
@@ -175,12 +182,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "validate": (_validate, ["input"]),
     "clean": (_clean, ["input", "output"]),
-    "clean-in-place": (_clean_in_place, ["input"]),
+    "clean-in-place": (_clean_in_place, ["input", "--single-file"]),
     "cluster": (_cluster, ["input", "output", "--k", "--seed"]),
-    "cluster-in-place": (_cluster_in_place, ["input", "--k", "--seed"]),
+    "cluster-in-place": (_cluster_in_place, ["input", "--k", "--seed", "--missing", "--single-file"]),
     "export-clusters": (_export_clusters, ["model", "input", "output"]),
     "features": (_features, ["model", "input", "output"]),
-    "classify": (_classify, ["model", "input", "output", *_NETWORK_OPTIONS]),
+    "classify": (_classify, ["model", "input", "output", *_NETWORK_OPTIONS, "--max-fit-rows"]),
     "analyse": (_analyse, ["input", "output", "--k", *_NETWORK_OPTIONS]),
     "label": (_label, ["model", "input", "output"]),
     "predict": (_predict, ["model", "input", "output"]),
@@ -209,7 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         report = args.command(get_session(), args)
-    except (FileExistsError, FileNotFoundError, UnusableCsvError) as error:
+    except (FileExistsError, FileNotFoundError, ReusedNameError, UnusableCsvError) as error:
         raise SystemExit(f"skytally: {error}") from error
     if report is not None:
         print(json.dumps(report, indent=2, ensure_ascii=False))

@@ -1,4 +1,4 @@
-"""Nearest centres, summaries and starting centres for a block of weighted points.
+"""Nearest centres, summaries and seeds for a block of weighted points.
 
 A block is an array of three rows: longitudes, latitudes and weights. Centres are an array of shape (k, 2).
 """
@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import numpy as np
 
 _DISTANCES_AT_ONCE = 2**16
-_SETTLING_STEPS = 30
 
 # When cells and starts are chosen, longer distances count as this long, so that their squares stay finite.
 _FARTHEST = 1e100
@@ -84,8 +83,8 @@ def condense(points: np.ndarray, size: int, plain_distance: bool = False) -> np.
         cell, n_cells = numbers[halves] - 1, numbers[-1]
 
 
-def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007). Stops early when no distinct point is left."""
+def draw_seeds(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), west to east. Stops early when no distinct point is left."""
     places, weight = points[:2].T, points[2]
     chosen, distances, chances, trials = [], _FARTHEST**2, weight, 1
     while len(chosen) < k and chances.any():
@@ -96,19 +95,10 @@ def _spread_out(points: np.ndarray, k: int, random: np.random.Generator) -> np.n
         chosen.append(candidates[best])
         distances = outcomes[best]
         chances, trials = weight * distances, 2 + int(math.log(k))
-    return places[chosen]
-
-
-def starting_centres(summary: np.ndarray, k: int, tries: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several random starts, each settled on the summary, ordered from west to east."""
-    outcomes = []
-    for _ in range(tries):
-        centres = _spread_out(summary, k, random)
-        for _ in range(_SETTLING_STEPS):
-            tallies = tally(summary, centres)
-            cost, moved = tallies[:, 3].sum(), move_to_means(centres, tallies)
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        outcomes.append((cost, sorted(centres.tolist())))
-    return np.array(min(outcomes)[1])
+    return np.array(sorted(places[chosen].tolist()))
+
+
+def has_converged(centres: np.ndarray, tallies: np.ndarray, tolerance: float) -> bool:
+    """Whether moving the centres to their means would save at most this share of the cost."""
+    saving = (tallies[:, 0] * np.square(move_to_means(centres, tallies) - centres).sum(axis=1)).sum()
+    return saving <= tolerance * tallies[:, 3].sum()

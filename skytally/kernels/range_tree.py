@@ -16,8 +16,13 @@ class Reach(NamedTuple):
     marks: np.ndarray
     radius: float
 
+    def in_units(self, marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Sites measured in reaches, so that an axis on which they must be equal is the widest wherever they differ."""
+        units = np.maximum([*self.marks, self.radius, self.radius], 1e-30)[:, None]
+        return np.vstack([marks, np.clip(places, -1e100, 1e100)]) / units
 
-class _Boxes(NamedTuple):
+
+class Boxes(NamedTuple):
     """The bounds and weights of some nodes, one column per node."""
 
     low_mark: np.ndarray
@@ -26,15 +31,15 @@ class _Boxes(NamedTuple):
     high: np.ndarray
     weight: np.ndarray
 
-    def take(self, nodes: np.ndarray) -> "_Boxes":
-        return _Boxes(*(values.take(nodes, axis=-1) for values in self))
+    def take(self, nodes: np.ndarray) -> "Boxes":
+        return Boxes(*(values.take(nodes, axis=-1) for values in self))
 
-    def parents(self) -> "_Boxes":
+    def parents(self) -> "Boxes":
         """One box around every two consecutive boxes."""
         merges = zip((np.minimum, np.maximum, np.minimum, np.maximum, np.add), self, strict=True)
-        return _Boxes(*(merge(values[..., ::2], values[..., 1::2]) for merge, values in merges))
+        return Boxes(*(merge(values[..., ::2], values[..., 1::2]) for merge, values in merges))
 
-    def overlap(self, other: "_Boxes", reach: Reach) -> tuple[np.ndarray, np.ndarray]:
+    def overlap(self, other: "Boxes", reach: Reach) -> tuple[np.ndarray, np.ndarray]:
         """Column by column: whether all sites of the two boxes are within reach, and whether any can be."""
         slack, before, after = reach.marks[:, None], other.low - self.high, self.low - other.high
         whole = (other.low_mark + slack >= self.high_mark) & (other.high_mark - slack <= self.low_mark)
@@ -65,16 +70,14 @@ class RangeTree:
 
     def __init__(self, marks: np.ndarray, places: np.ndarray, weights: np.ndarray, reach: Reach):
         self._reach, self._size = reach, len(weights)
-        # Axes are compared in units of their reach, so one on which sites must be equal is split first.
-        units = np.maximum([*reach.marks, reach.radius, reach.radius], 1e-30)[:, None]
-        leaves = _leaves(np.vstack([marks, np.clip(places, -1e100, 1e100)]) / units)
+        leaves = _leaves(reach.in_units(marks, places))
         self._numbers = leaves.ravel()
 
         # The last axis of these runs over the leaves. A site that only fills a leaf up has no weight.
         self._marks, self._places = (values.take(leaves.T, axis=1, mode="wrap") for values in (marks, places))
         self._weights = np.append(weights, 0).take(leaves.T, mode="clip")
         bounds = (bound(values, axis=1) for values in (self._marks, self._places) for bound in (np.min, np.max))
-        self._levels = [_Boxes(*bounds, self._weights.sum(axis=0))]
+        self._levels = [Boxes(*bounds, self._weights.sum(axis=0))]
         while len(self._levels[0].weight) > 1:
             self._levels.insert(0, self._levels[0].parents())
 

@@ -43,6 +43,13 @@ def join_spans(spans: DataFrame, by: Sequence[str], pause_minutes: int) -> DataF
     return _with_run_number(spans, by, pause_minutes).groupBy(*by, "run").agg(*_extent_of_spans()).drop("run")
 
 
+def in_runs_with(spans: DataFrame, by: Sequence[str], pause_minutes: int, marked: Column) -> DataFrame:
+    """The spans that belong to the same run as a ``marked`` one, those included."""
+    in_marked_run = F.bool_or(marked).over(Window.partitionBy(*by, "run"))
+    numbered = _with_run_number(spans, by, pause_minutes).withColumn("in_marked_run", in_marked_run)
+    return numbered.where("in_marked_run").select(spans.columns)
+
+
 def find_bursts(df: DataFrame, by: str, pause_minutes: int = 60, min_ids: int = 3) -> DataFrame:
     """A group's runs with at least ``min_ids`` distinct ids, each with its extent and its row and id counts.
 

@@ -1,6 +1,7 @@
 """From delivered text to typed observations, with an account of everything that is left behind."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,19 +48,24 @@ EXAMPLE_COLUMNS = ("id", "shape", "duration", "gap_minutes", "label")
 DEFAULT_CLUSTERS = 10
 
 
-def clean(raw: DataFrame, rollover: bool = False) -> DataFrame:
-    """Type raw rows, dropping those that are incomplete, unreadable, or zero in duration or latitude.
+def clean(
+    raw: DataFrame, rollover: bool = False, required: Sequence[str] = tuple(REQUIRED_TYPES), keep: Sequence[str] = ()
+) -> DataFrame:
+    """Type raw rows, dropping those in which a ``required`` field is missing, unreadable or a zero for "not known".
 
-    ``datetime`` becomes ``ts``; with ``rollover``, times such as 24:00 roll forward instead of failing.
-    Repeated rows, infinities and out-of-range coordinates all stay.
+    ``datetime`` becomes ``ts``; with ``rollover``, times such as 24:00 roll forward instead of failing. The ``keep``
+    columns are carried along as delivered. Repeated rows, infinities and out-of-range coordinates all stay.
     """
     read_time = to_time_with_rollover if rollover else to_time
+    types = {name: kind for name, kind in {"id": "bigint", **REQUIRED_TYPES}.items() if name not in keep}
+    present = [has_text(F.col(name).cast("string")) for name in required if types.get(name, "string") == "string"]
     return (
-        raw.where(has_text(F.col("state")) & has_text(F.col("shape")))
+        reduce(DataFrame.where, present, raw)
         .withColumn("datetime", read_time(F.col("datetime")))
-        .transform(typed_projection, {"id": "bigint", **REQUIRED_TYPES})
-        .transform(drop_incomplete, list(REQUIRED_TYPES))
-        .transform(drop_zero_values, NON_ZERO)
+        .transform(typed_projection, types, keep)
+        .transform(drop_incomplete, required)
+        .transform(drop_zero_values, [name for name in NON_ZERO if name in required and name in types])
+        .select(*dict.fromkeys([*RAW_COLUMNS, *keep]))
         .withColumnRenamed("datetime", "ts")
     )
 

@@ -13,6 +13,8 @@ from skytally.functions.times import utc_date
 from skytally.models.clustering import Clustering
 from skytally.sources.workspace import small_table
 
+_MAX_LABEL_PAIRS = 1_000_000
+
 
 def costs(df: DataFrame, models: Mapping[str, Clustering]) -> DataFrame:
     """Per model, from one scan: the summed, mean and root mean squared distance to the nearest centre."""
@@ -132,6 +134,8 @@ def agreement(df: DataFrame, old: Clustering, new: Clustering) -> DataFrame:
     The index is worked out from the table of counts, which has at most one row per pair of labels, in
     Python's integers: numbers of point pairs outgrow 64 bits.
     """
+    if old.k * new.k > _MAX_LABEL_PAIRS:
+        raise ValueError(f"Comparing {old.k} with {new.k} clusters could give more than {_MAX_LABEL_PAIRS} rows")
     labels = df.where(has_position()).select(old.nearest_label().alias("old"), new.nearest_label().alias("new"))
     cells = labels.groupBy("old", "new").count().collect()
     old_sizes, new_sizes = Counter(), Counter()

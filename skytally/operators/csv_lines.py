@@ -1,31 +1,51 @@
 """Delivered CSV that is still a table of unparsed lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.evaluation import computed_once
 from skytally.functions.numbers import DECIMAL
-from skytally.functions.text import matches
-from skytally.sources.csv_files import DIALECT
+from skytally.functions.text import empty_to_null, matches
 
 HEADER = ("id", "datetime", "state", "shape", "duration", "latitude", "longitude", "note")
 
 # Words that delivered files use for a missing value.
 MISSING_WORDS = ("NA", "NaN", "null")
 
+_FIELD = r'(?>"((?:[^"]++|"")*+)"(?:,|\z)|([^,]*+),?)'
+
 # From narrow to wide: a column takes the widest type that any of its values needs.
 _TYPES = ("bigint", "double", "string")
 
 
+def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the first fields of each ``line`` under these names, and the text after them as ``surplus``.
+
+    Empty and absent fields are null. A field with broken quoting is taken as written, up to the next comma.
+    """
+    # One anchored, possessive expression takes linear time on any line. A line holds no line feed, so these can
+    # separate its groups: for each field the quoted and the plain reading, of which one is empty.
+    groups = "\n".join(f"${number}" for number in range(1, 2 * len(names) + 2))
+    parts = F.split(F.regexp_replace("line", rf"(?s)\A{_FIELD * len(names)}(.*+)", groups), "\n")
+
+    def part(position: int) -> Column:
+        return F.get("_parts", position)
+
+    fields = (F.concat(F.replace(part(2 * i), F.lit('""'), F.lit('"')), part(2 * i + 1)) for i in range(len(names)))
+    texts = dict(zip(names, fields, strict=True)) | {"surplus": part(2 * len(names))}
+    split = lines.select("*", computed_once([parts.alias("_parts")]))
+    return split.select(*lines.columns, computed_once([empty_to_null(text).alias(name) for name, text in texts.items()]))
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the fields of each ``line`` as text, skipping blank lines and headers wherever they stand.
 
     A short line gets nulls and a long one loses its surplus fields; every data line gives one row.
     """
     line = F.col("line")
-    fields = F.from_csv(line, ", ".join(f"{name} string" for name in HEADER), DIALECT)
-    data = lines.where((F.trim(line) != "") & (line != ",".join(HEADER)))
-    return data.select("*", F.inline(F.array(fields)))
+    return with_fields(lines.where((F.trim(line) != "") & (line != ",".join(HEADER))), HEADER).drop("surplus")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """One small k-means per group, for any number of groups of any size.
 
-The centres are a table with one row per group. Each of Lloyd's iterations is a join and an aggregation.
+Summaries serve only to draw seeds; every iteration and the choice among starts use all of a group's points. A group
+that fits one task is iterated there. For the others the centres are a table, and an iteration is a join and an
+aggregation.
 """
 
 import math
+from collections.abc import Callable
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.geometry import AXES, has_position, squared_length
-from skytally.kernels.centres import condense, starting_centres
+from skytally.kernels.centres import condense, draw_seeds, has_converged, move_to_means, tally
+from skytally.models.clustering import Clustering
 from skytally.operators.joins import lookup
-from skytally.operators.kmeans import MAX_ITERATIONS, TOLERANCE
-from skytally.sources.workspace import materialize
+from skytally.operators.kmeans import MAX_ITERATIONS, TOLERANCE, Fit, best_of
+from skytally.sources.workspace import materialize, scratch_tables
 
 _POINT_COLUMNS = (*AXES, "weight")
 _POSITIONS_PER_TASK = 200_000
 _SUMMARY_POINTS = 4096
 _TRIES = 4
+_CLUSTER = "label int, longitude double, latitude double, n_points long, sse double"
 
 
 def _block(points: pa.Table) -> np.ndarray:
@@ -29,38 +35,56 @@ def _block(points: pa.Table) -> np.ndarray:
 
 def _summarise(points: pa.Table) -> pa.Table:
     summary = condense(_block(points), _SUMMARY_POINTS)
-    return pa.table({"group": points["group"][: summary.shape[1]], **dict(zip(_POINT_COLUMNS, summary, strict=True))})
+    constants = {name: points[name][: summary.shape[1]] for name in ("group", "n_positions")}
+    return pa.table(constants | dict(zip(_POINT_COLUMNS, summary, strict=True)))
 
 
-def _starting_models(positions: DataFrame, k: int, seed: int) -> tuple[DataFrame, int]:
-    """The table (group, centres, n_positions) and its length.
+def _seeds(points: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
+    summary, random = condense(points, _SUMMARY_POINTS), np.random.default_rng(seed)
+    return [draw_seeds(summary, k, random) for _ in range(_TRIES)]
 
-    A group too large for one task is summarised in shards, and the summaries again, until it fits.
-    """
-    sizes = positions.groupBy("group").agg(F.count("*").alias("n_positions"))
-    n_groups, largest = sizes.agg(F.count("*"), F.coalesce(F.max("n_positions"), F.lit(0))).first()
 
+def _after_group(positions: DataFrame, fields: str) -> StructType:
+    return StructType([positions.schema["group"], *StructType.fromDDL(fields)]).toNullable()
+
+
+def _fit_within_tasks(positions: DataFrame, k: int, max_iterations: int, seed: int) -> DataFrame:
+    def iterated(points: np.ndarray, centres: np.ndarray) -> Fit:
+        tallies = tally(points, centres)
+        for _ in range(max_iterations):
+            if has_converged(centres, tallies, TOLERANCE):
+                break
+            centres = move_to_means(centres, tallies)
+            tallies = tally(points, centres)
+        return Fit(Clustering(centres), tallies)
+
+    def fit_group(group: pa.Table) -> pa.Table:
+        points = _block(group.sort_by([(axis, "ascending") for axis in AXES]))
+        clusters = best_of([iterated(points, centres) for centres in _seeds(points, k, seed)]).clusters()
+        labels, *totals = map(list, zip(*clusters, strict=True))
+        return pa.table([group["group"][: len(labels)], pa.array(labels, pa.int32()), *totals], names)
+
+    schema = _after_group(positions, _CLUSTER)
+    names = schema.names
+    return positions.groupBy("group").applyInArrow(fit_group, schema)
+
+
+def _seeds_of_large_groups(positions: DataFrame, largest: int, k: int, seed: int) -> DataFrame:
+    """One row per group and ``attempt``. A group is summarised in shards, and the summaries again, until it fits."""
     points, per_shard = positions, _POSITIONS_PER_TASK
     while per_shard < largest:
-        shards = sizes.withColumn("shards", F.ceil(F.col("n_positions") / F.lit(per_shard)))
-        sized = lookup(points, shards, ["group"], "n_positions", n_groups)
-        summaries = (
-            sized.where(F.col("shards") > 1)
-            .withColumn("shard", F.pmod(F.xxhash64(*AXES), "shards"))
-            .groupBy("group", "shard")
-            .applyInArrow(_summarise, positions.schema.toNullable())
-        )
-        points = materialize(sized.where(F.col("shards") == 1).drop("shards").unionByName(summaries))
+        shard = F.pmod(F.xxhash64(*AXES), F.ceil(F.col("n_positions") / F.lit(per_shard)))
+        sharded = points.withColumn("shard", shard).groupBy("group", "shard")
+        points = sharded.applyInArrow(_summarise, positions.schema.toNullable())
         per_shard *= math.ceil(_POSITIONS_PER_TASK / _SUMMARY_POINTS)
 
-    def start(group: pa.Table) -> pa.Table:
-        summary = condense(_block(group), _SUMMARY_POINTS)
-        centres = starting_centres(summary, k, _TRIES, np.random.default_rng(seed))
-        return pa.table({"group": group["group"][:1], "centres": [centres.tolist()]})
+    def draw(group: pa.Table) -> pa.Table:
+        seeds = [centres.tolist() for centres in _seeds(_block(group), k, seed)]
+        return group.select(["group", "n_positions"])[:1].append_column("seeds", [[seeds]])
 
-    schema = StructType([positions.schema["group"], *StructType.fromDDL("centres array<array<double>>")])
-    starts = points.groupBy("group").applyInArrow(start, schema)
-    return starts.join(sizes, "group"), n_groups
+    schema = _after_group(positions, "n_positions long, seeds array<array<array<double>>>")
+    drawn = points.groupBy("group").applyInArrow(draw, schema)
+    return drawn.select("group", "n_positions", F.posexplode("seeds").alias("attempt", "centres"))
 
 
 def _evaluate(positions: DataFrame, models: DataFrame, n_models: int, k: int) -> DataFrame:
@@ -102,24 +126,46 @@ def _evaluate(positions: DataFrame, models: DataFrame, n_models: int, k: int) ->
     )
 
 
+def _fit_across_tasks(
+    positions: DataFrame, seeds: DataFrame, k: int, max_iterations: int, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Iterate all attempts of all groups together. Each drops out as it converges."""
+    as_one_key, done, n_models = F.struct("group", "attempt").alias("group"), F.col("done"), seeds.count()
+    attempts = positions.withColumn("attempt", F.explode(F.lit([*range(_TRIES)]))).select(as_one_key, *_POINT_COLUMNS)
+    fits = store(_evaluate(attempts, seeds.select(as_one_key, "centres", "n_positions"), n_models, k))
+    with ExitStack() as current_table:
+        for _ in range(max_iterations):
+            if fits.where(~done).isEmpty():
+                break
+            # A finished attempt stays listed without centres, so that the lookup still knows if it is a hot one.
+            models = fits.select("group", F.when(~done, F.col("centres")).alias("centres"), "n_positions")
+            # The table of the iteration before is removed as soon as this one is written.
+            with current_table.pop_all():
+                write = current_table.enter_context(scratch_tables(positions.sparkSession))
+                fits = write(fits.where(done).unionByName(_evaluate(attempts, models, n_models, k)))
+        ranking = F.expr("struct(aggregate(clusters.sse, 0D, (total, sse) -> total + sse), group.attempt)")
+        best = fits.groupBy(F.col("group.group").alias("group")).agg(F.min_by("clusters", ranking).alias("clusters"))
+        return store(best.select("group", F.inline("clusters")).drop("mean"))
+
+
 def fit_per_group(df: DataFrame, by: str, k: int, max_iterations: int = MAX_ITERATIONS, seed: int = 0) -> DataFrame:
     """Fit ``k`` centres to each non-null group's positions, and count and score the points nearest to each.
 
-    A group with ``k`` or fewer distinct positions gets those as its centres. Groups drop out of the
-    iterations as they converge.
+    A group with ``k`` or fewer distinct positions gets those as its centres.
     """
-    positions = materialize(
-        df.where(F.col(by).isNotNull() & has_position())
-        .groupBy(F.col(by).alias("group"), *AXES)
-        .agg(F.count("*").cast("double").alias("weight"))
-    )
-    models, n_groups = _starting_models(positions, k, seed)
-    fits = materialize(_evaluate(positions, materialize(models), n_groups, k))
-    done = F.col("done")
-    for _ in range(max_iterations):
-        if fits.where(~done).isEmpty():
-            break
-        # A finished group stays listed without centres, so that the lookup still knows if it is a hot one.
-        models = fits.select("group", F.when(~done, F.col("centres")).alias("centres"), "n_positions")
-        fits = materialize(fits.where(done).unionByName(_evaluate(positions, models, n_groups, k)))
-    return fits.select(F.col("group").alias(by), F.inline("clusters")).drop("mean")
+    with scratch_tables(df.sparkSession) as store:
+        positions = store(
+            df.where(F.col(by).isNotNull() & has_position())
+            .groupBy(F.col(by).alias("group"), *AXES)
+            .agg(F.count("*").cast("double").alias("weight"))
+        )
+        sizes = positions.groupBy("group").count().withColumn("n_positions", F.col("count"))
+        large_groups = store(sizes.where(F.col("count") > _POSITIONS_PER_TASK))
+        n_large, largest = large_groups.agg(F.count("*"), F.max("count")).first()
+        sized = lookup(positions, large_groups, ["group"], "count", n_large)
+        clusters = _fit_within_tasks(sized.where("n_positions IS NULL"), k, max_iterations, seed)
+        if n_large:
+            crowds = sized.where("n_positions IS NOT NULL")
+            seeds = store(_seeds_of_large_groups(crowds, largest, k, seed))
+            clusters = clusters.unionByName(_fit_across_tasks(crowds, seeds, k, max_iterations, store))
+        return materialize(clusters.withColumnRenamed("group", by))

@@ -2,32 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from skytally.operators.ordering import with_row_index
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # A key is hot from this weight on, and at most this many of the heaviest are treated as such.
 _HOT_WEIGHT = 10_000
 _MAX_HOT_KEYS = 10_000
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def _of_any_length(table: DataFrame) -> list[str]:
+    return [field.name for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in a broadcast. Texts and nested values are measured as JSON."""
+    fixed, measured = F.lit(16 + 8 * len(table.columns)), _of_any_length(table)
+    return fixed + F.octet_length(F.to_json(F.struct(*measured))) if measured else fixed
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a table, which should be cheap to read, and mark it for broadcasting if it is small enough."""
+    return F.broadcast(table) if _fits_a_broadcast(table) else table
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, table_size: int | None = None
 ) -> DataFrame:
     """Left-join a table that has one row per key, and a column ``weight`` saying how many rows want it.
 
-    A table that ``table_size`` shows to be small is broadcast. Otherwise only its heaviest keys are: their
-    rows are answered at once and salted for the shuffle that serves the rest. ``table`` is then read twice.
+    A table that has few rows by ``table_size``, and few bytes, is broadcast. Otherwise only its heaviest keys are:
+    their rows are answered at once and salted for the shuffle that serves the rest. ``table`` is then read twice.
     """
     keys, values = list(keys), [name for name in table.columns if name not in (*keys, weight)]
-    if table_size is not None and table_size <= MAX_BROADCAST_ROWS:
+    has_few_rows = table_size is not None and table_size <= MAX_BROADCAST_ROWS
+    if has_few_rows and (not _of_any_length(table) or _fits_a_broadcast(table)):
         return rows.join(F.broadcast(table.drop(weight)), keys, "left").select(*rows.columns, *values)
 
     payload = F.struct(*values)
-    heaviest = table.where(F.col(weight) >= _HOT_WEIGHT).orderBy(F.desc(weight), *keys).limit(_MAX_HOT_KEYS)
+    is_hot = (F.col(weight) >= _HOT_WEIGHT) & (_row_bytes(table) <= MAX_BROADCAST_BYTES // _MAX_HOT_KEYS)
+    heaviest = table.where(is_hot).orderBy(F.desc(weight), *keys).limit(_MAX_HOT_KEYS)
     hot = heaviest.select(*keys, payload.alias("_hot"))
     # The salt is always -1 here. Written as a literal, Spark would take it out of the shuffle key.
     cold = table.select(*keys, F.least(F.col(weight), F.lit(-1)).cast("int").alias("_salt"), payload.alias("_cold"))

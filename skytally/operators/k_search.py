@@ -8,7 +8,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.kmeans import MAX_ITERATIONS, Fit, Starts, refine
+from skytally.operators.kmeans import MAX_ITERATIONS, Fit, Starts, best_of, refine
 from skytally.operators.points import PointSet, point_set
 from skytally.sources.workspace import small_table
 
@@ -18,8 +18,8 @@ MIN_GAIN = 0.01
 
 Measure = Literal["sse", "rms"]
 
-# Neighbouring values of k share their passes, up to about this many centres at a time.
-_CENTRES_PER_PASS = 300
+# Restarts and neighbouring values of k share their passes, up to about this many centres at a time.
+_CENTRES_PER_PASS = 1200
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,9 @@ def stop_at_small_gain(fits: Iterable[tuple[int, Fit]], measure: Measure, min_ga
 
 def _fits(points: PointSet, ks: Sequence[int], tries: int, max_iterations: int, seed: int) -> Iterator[Fit]:
     starts = Starts(points, max(ks), seed)
-    for together in batched(ks, max(1, _CENTRES_PER_PASS // max(ks))):
-        yield from refine(points, [starts.draw(k, tries) for k in together], max_iterations)
+    for together in batched(ks, max(1, _CENTRES_PER_PASS // (tries * max(ks)))):
+        fits = refine(points, [starts.draw(k) for k in together for _ in range(tries)], max_iterations)
+        yield from map(best_of, batched(fits, tries))
 
 
 def search_k(
@@ -95,7 +96,10 @@ def search_k(
     max_iterations: int = MAX_ITERATIONS,
     seed: int = 0,
 ) -> Search:
-    """Fit the ascending ``ks`` until the summed (``sse``) or root mean (``rms``) squared distance levels off."""
+    """Fit the ascending ``ks`` until the summed (``sse``) or root mean (``rms``) squared distance levels off.
+
+    Each k is fitted from ``tries`` starts, and the one with the lowest cost on all points stands for it.
+    """
     if not ks:
         raise ValueError("The range of k is empty")
     if measure not in ("sse", "rms"):

@@ -1,8 +1,8 @@
 """Planar k-means over all points of a table.
 
 MLlib's estimator fits one model at a time and cannot start from given centres. Here every pass over the
-points advances any number of models, so restarts and neighbouring values of k share their passes. Starts
-are chosen on a bounded summary of all points, which leaves only a few full passes to do.
+points advances any number of models, so restarts and neighbouring values of k share their passes. Only
+the seeds are drawn from a bounded summary; every iteration, and every comparison of fits, uses all points.
 """
 
 import math
@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from skytally.functions.geometry import has_position
-from skytally.kernels.centres import move_to_means, starting_centres, tally
+from skytally.kernels.centres import draw_seeds, has_converged, move_to_means, tally
 from skytally.models.clustering import Clustering
-from skytally.operators.points import PointSet, point_set
+from skytally.operators.points import PointSet, point_set, streamed_points
 
 MAX_ITERATIONS = 40
 
@@ -28,12 +28,22 @@ _MIN_SUMMARY_POINTS = 2048
 
 @dataclass(frozen=True, eq=False)
 class Fit:
-    """A clustering and its exact totals over a set of points; the arrays have one entry per label."""
+    """A clustering and its exact totals over a set of points, as :func:`tally` gives them."""
 
     model: Clustering
-    sizes: np.ndarray
-    means: np.ndarray
-    costs: np.ndarray
+    tallies: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.tallies[:, 0]
+
+    @property
+    def means(self) -> np.ndarray:
+        return move_to_means(self.model.centres, self.tallies)
+
+    @property
+    def costs(self) -> np.ndarray:
+        return self.tallies[:, 3]
 
     @property
     def n_points(self) -> int:
@@ -54,11 +64,6 @@ class Fit:
         rows = zip(self.model.centres.tolist(), self.sizes.tolist(), self.costs.tolist(), strict=True)
         return [(label, *centre, int(size), cost) for label, (centre, size, cost) in enumerate(rows)]
 
-    def has_converged(self, tolerance: float) -> bool:
-        """Whether moving the centres to their means would save at most this share of the cost."""
-        saving = (self.sizes * np.square(self.means - self.model.centres).sum(axis=1)).sum()
-        return saving <= tolerance * self.sse
-
 
 def evaluate(points: PointSet, models: Sequence[Clustering]) -> list[Fit]:
     """Give every point to its nearest centre in each of the models, all in one pass."""
@@ -68,10 +73,7 @@ def evaluate(points: PointSet, models: Sequence[Clustering]) -> list[Fit]:
     else:
         stacked = points.sum(lambda block: np.vstack([tally(block, each) for each in centres]))
     tallies = np.split(stacked, np.cumsum([model.k for model in models])[:-1])
-    return [
-        Fit(model, sums[:, 0], move_to_means(model.centres, sums), sums[:, 3])
-        for model, sums in zip(models, tallies, strict=True)
-    ]
+    return [Fit(model, sums) for model, sums in zip(models, tallies, strict=True)]
 
 
 def refine(
@@ -86,7 +88,7 @@ def refine(
     """
     fits = evaluate(points, models)
     for _ in range(max_iterations):
-        moving = [index for index, fit in enumerate(fits) if not fit.has_converged(tolerance)]
+        moving = [index for index, fit in enumerate(fits) if not has_converged(fit.model.centres, fit.tallies, tolerance)]
         if not moving:
             break
         moved = evaluate(points, [Clustering(fits[index].means) for index in moving])
@@ -103,13 +105,13 @@ class Starts:
         self._summary = None if points.is_empty else points.summary(size)
         self._random = np.random.default_rng(seed)
 
-    def draw(self, k: int, tries: int = 1) -> Clustering:
-        """The most promising of ``tries`` starts. Fewer than ``k`` distinct points give fewer centres."""
+    def draw(self, k: int) -> Clustering:
+        """The seeds of one more start. Fewer than ``k`` distinct points give fewer centres."""
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         if self._summary is None:
             return Clustering(np.empty((0, 2)))
-        return Clustering(starting_centres(self._summary, k, tries, self._random))
+        return Clustering(draw_seeds(self._summary, k, self._random))
 
 
 def fit_starts(
@@ -147,5 +149,4 @@ def fit_on_sample(
     located = df.where(has_position())
     fraction = min(1.0, max(share, at_least / max(1, located.count())))
     fits = fit_starts(located.sample(fraction=fraction, seed=seed), k, starts, seed=seed)
-    with point_set(located) as points:
-        return best_of(evaluate(points, [fit.model for fit in fits])), fits[0].n_points
+    return best_of(evaluate(streamed_points(located), [fit.model for fit in fits])), fits[0].n_points

@@ -1,45 +1,55 @@
 """How many other reports lie close to each observation in both place and time.
 
-No pairs of rows are joined. Rows are merged into weighted sites, and the sites are cut into equal blocks
-by hour and longitude, so a crowded hour is divided like any other. Each task indexes one block. The sites
-of other blocks that can reach into it stream past that index, and their partial counts are added up.
+No pairs of rows are joined. Rows are merged into weighted sites, and the sites are cut into equal, compact blocks
+by time and place. A block that lies wholly within a site's reach counts by its total weight. The site travels only
+to the blocks that the edge of its reach crosses, where it streams past an index of that block.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from skytally.functions.geometry import AXES, has_position
-from skytally.functions.literals import array_literal
 from skytally.functions.times import MICROS_PER_MINUTE
-from skytally.kernels.range_tree import RangeTree, Reach
+from skytally.kernels.block_tree import BlockBoxes, BlockCuts
+from skytally.kernels.range_tree import Boxes, RangeTree, Reach
 from skytally.operators.joins import lookup
-from skytally.operators.ordering import Cuts
-from skytally.sources.workspace import materialize
+from skytally.operators.ordering import MAX_BLOCKS
+from skytally.sources.workspace import materialize, scratch_tables
 
 _SITES_PER_BLOCK = 250_000
+_SMALLEST_BLOCK = 1_000
+_SAMPLES_PER_BLOCK = 32
 _VISITING_BATCHES_AT_ONCE = 25
 
 # Sites count each other only within a scope: (0, 0) holds all rows, and (1, id) the rows of a repeated id.
 _SCOPE = ("per_id", "id")
 _MARKS = (*_SCOPE, "micros")
 _SITE = (*_MARKS, *AXES, "weight")
-_ORDER = (*_SCOPE, "slot", *AXES, "micros")
+_ROUTED = (
+    "per_id long, id long, micros long, longitude double, latitude double, weight long, "
+    "block int, at_home boolean, found long"
+)
+
+
+def _stacked(sites: pa.RecordBatch | pa.Table, prefix: str = "") -> tuple[np.ndarray, np.ndarray]:
+    """The marks and the places, one row per axis."""
+    return tuple(np.vstack([sites[prefix + name].to_numpy() for name in names]) for names in (_MARKS, AXES))
 
 
 def _tree(sites: pa.RecordBatch, reach: Reach) -> RangeTree:
-    marks, places = (np.vstack([sites[name].to_numpy() for name in names]) for names in (_MARKS, AXES))
-    return RangeTree(marks, places, sites["weight"].to_numpy(), reach)
+    return RangeTree(*_stacked(sites), sites["weight"].to_numpy(), reach)
 
 
-def _with_found(sites: pa.RecordBatch, found: np.ndarray) -> pa.RecordBatch:
+def _with_found(sites: pa.RecordBatch, in_block: np.ndarray) -> pa.RecordBatch:
+    found = sites["found"].to_numpy() + in_block
     return sites.select(_SITE).append_column("found", pa.array(found)).filter(found > 0)
 
 
@@ -57,49 +67,60 @@ def _count_in_block(reach: Reach, batches: Iterable[pa.RecordBatch]) -> Iterator
                 yield _with_found(visitors, residents.count(_tree(visitors, reach)))
 
 
-def _longitude_spans(cuts: Cuts) -> Column:
-    """Per block, its western and eastern end if it is a strip within one slot, and otherwise null."""
-    spans = [
-        [start["longitude"], end["longitude"]] if all(start[name] == end[name] for name in (*_SCOPE, "slot")) else None
-        for start, end in pairwise(cuts.keys)
-    ]
-    return array_literal([None, *spans, None], ArrayType(DoubleType()))
-
-
-def _routed(sites: DataFrame, cuts: Cuts, radius: float) -> DataFrame:
-    """One row per site and ``block`` that may hold a neighbour of it; it is ``at_home`` in exactly one."""
-    # A little more than the radius, so that floating-point error cannot hide a block.
-    reach = radius * 1.001
-    order, longitude = cuts.key_type.names, F.col("longitude")
-
-    def corner(side: int) -> Column:
-        moved = {"slot": F.col("slot") + side, "longitude": longitude + side * reach, "latitude": F.lit(side * np.inf)}
-        return F.struct(*(moved[name].alias(name) if name in moved else name for name in order))
-
-    span = F.col("span")
-    return (
-        cuts.with_blocks(sites, {"first": corner(-1), "home": F.struct(*order), "last": corner(1)})
-        .withColumn("block", F.explode(F.sequence("first", "last")))
-        .withColumn("span", _longitude_spans(cuts)[F.col("block")])
-        .where(span.isNull() | longitude.between(span[0] - reach, span[1] + reach))
-        .select(*_SITE, "block", (F.col("block") == F.col("home")).alias("at_home"))
-    )
+def _in_blocks(sites: DataFrame, n_sites: int, reach: Reach) -> tuple[DataFrame, int]:
+    """Add each site's ``block``, and return the depth of the tree of blocks. The sample is sized by the blocks."""
+    for_cores = min(2 * sites.sparkSession.sparkContext.defaultParallelism, n_sites // _SMALLEST_BLOCK)
+    depth = math.ceil(math.log2(min(MAX_BLOCKS, max(1, for_cores, n_sites / _SITES_PER_BLOCK))))
+    sample = sites.sample(fraction=min(1.0, _SAMPLES_PER_BLOCK * (2**depth + 100) / n_sites), seed=0).toArrow()
+    depth = min(depth, sample.num_rows.bit_length() - 1)
+    cuts = BlockCuts(reach.in_units(*_stacked(sample)), depth)
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("block", pa.array(cuts.blocks(reach.in_units(*_stacked(batch)))))
+
+    return sites.mapInArrow(place, sites.withColumn("block", F.lit(0)).schema), depth
+
+
+def _routed(blocks: DataFrame, depth: int, reach: Reach) -> DataFrame:
+    """Each site ``at_home``, with the weight ``found`` in whole blocks, and once more for each block it must visit."""
+    bounds = (bound(name).alias(f"{bound.__name__}_{name}") for name in (*_MARKS, *AXES) for bound in (F.min, F.max))
+    extents = blocks.groupBy("block").agg(*bounds, F.sum("weight").alias("weight")).toArrow().sort_by("block")
+    (low_marks, lows), (high_marks, highs) = _stacked(extents, "min_"), _stacked(extents, "max_")
+    boxes = Boxes(low_marks, high_marks, lows, highs, extents["weight"].to_numpy())
+    tree = BlockBoxes(extents["block"].to_numpy(), boxes, depth)
+
+    def addressed(sites: pa.RecordBatch, to: np.ndarray, at_home: bool, found: np.ndarray) -> pa.RecordBatch:
+        address = {"block": to, "at_home": np.full(len(to), at_home), "found": found}
+        return pa.record_batch({name: sites[name] for name in _SITE} | address)
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (marks, places), homes, found = _stacked(batch), batch["block"].to_numpy(), np.zeros(len(batch), np.int64)
+            as_boxes = Boxes(marks, marks, places, places, batch["weight"].to_numpy())
+            for visitors, visited in tree.visits(as_boxes, homes, reach, found):
+                yield addressed(batch.take(visitors), visited, False, np.zeros(len(visited), np.int64))
+            yield addressed(batch, homes, True, found)
+
+    return blocks.mapInArrow(route, _ROUTED)
 
 
-def _weight_in_reach(sites: DataFrame, micros: int, radius: float) -> tuple[DataFrame, int]:
+def _weight_in_reach(sites: DataFrame, reach: Reach, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
     """Distinct sites with ``found``, the weight within reach in the same scope (their own too), and their number."""
-    sites = materialize(sites).withColumn("slot", F.expr(f"(micros - pmod(micros, {micros})) div {micros}"))
-    cuts = Cuts.sample(sites, _ORDER, _SITES_PER_BLOCK).shortened()
-    count = partial(_count_in_block, Reach(np.array([0, 0, micros]), radius))
+    sites = store(sites)
+    n_sites = sites.count()
+    if not n_sites:
+        return materialize(sites.withColumn("found", F.col("weight"))), 0
+    blocks, depth = _in_blocks(sites, n_sites, reach)
     counts = (
-        _routed(sites, cuts, radius)
-        .repartitionById(cuts.n_blocks, "block")
+        _routed(store(blocks), depth, reach)
+        .repartitionById(2**depth, "block")
         .sortWithinPartitions(F.desc("at_home"))
-        .mapInArrow(count, sites.select(*_SITE).schema.add("found", "long"))
+        .mapInArrow(partial(_count_in_block, reach), sites.withColumn("found", F.col("weight")).schema)
         .groupBy(*_SITE)
         .agg(F.sum("found").alias("found"))
     )
-    return materialize(counts), cuts.n_rows
+    return materialize(counts), n_sites
 
 
 def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) -> DataFrame:
@@ -113,11 +134,12 @@ def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) ->
     spot, weight = ["micros", *AXES], F.count("*").alias("weight")
 
     ids = points.where(F.col("id").isNotNull()).groupBy("id").agg(weight)
-    repeated_ids = ids.where(F.col("weight") > 1).withColumn("per_id", F.lit(1))
+    repeated_ids = ids.where(F.col("weight") > 1).withColumn("per_id", F.lit(1).cast("long"))
     of_repeated_ids = lookup(points.select("id", *spot), repeated_ids, ["id"], "weight").where(F.col("per_id") == 1)
-    of_all = points.select(F.lit(0).alias("per_id"), F.lit(0).alias("id"), *spot)
+    of_all = points.select(F.lit(0).alias("per_id"), F.lit(0).cast("long").alias("id"), *spot)
     sites = of_all.unionByName(of_repeated_ids).groupBy(*_MARKS, *AXES).agg(weight)
-    counts, n_sites = _weight_in_reach(sites, minutes * MICROS_PER_MINUTE, radius)
+    with scratch_tables(df.sparkSession) as store:
+        counts, n_sites = _weight_in_reach(sites, Reach(np.array([0, 0, minutes * MICROS_PER_MINUTE]), radius), store)
 
     everyone = counts.where(F.col("per_id") == 0).select(*spot, "weight", F.col("found").alias("_all"))
     same_id = counts.where(F.col("per_id") == 1).select("id", *spot, "weight", F.col("found").alias("_own"))

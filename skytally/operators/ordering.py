@@ -130,10 +130,11 @@ def with_previous(
     return blocks.repartitionById(n_blocks, BLOCK).withColumn(out, previous).drop(BLOCK)
 
 
-def sort_by_time(df: DataFrame, ts: str = "ts") -> DataFrame:
-    """Sort by time, then by the other columns.
+def sort_by_time(df: DataFrame, ts: str = "ts", tie_break: Sequence[str] | None = None) -> DataFrame:
+    """Sort by time, then by ``tie_break``, which by default is all other columns.
 
     Copies of a row are told apart by the partition they come from, so even a crowd of them spans tasks.
     """
-    others = [name for name in df.columns if name != ts]
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(ts, *others, "_origin").drop("_origin")
+    if tie_break is None:
+        tie_break = [name for name in df.columns if name != ts]
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(ts, *tie_break, "_origin").drop("_origin")

@@ -8,7 +8,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geometry import AXES, has_position
@@ -59,22 +59,21 @@ def weighted_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield merged(pending)
 
 
-def weighted_positions(df: DataFrame, weight: Column | None = None) -> DataFrame:
-    """The finite positions of a table as (longitude, latitude, weight); a row weighs 1 by default."""
-    weight = F.lit(1.0) if weight is None else weight.cast("double")
-    return df.where(has_position()).select(*(F.col(axis).cast("double") for axis in AXES), weight.alias("weight"))
+def weighted_positions(df: DataFrame) -> DataFrame:
+    """The finite positions of a table as (longitude, latitude, weight), where each row weighs 1."""
+    return df.where(has_position()).select(*(F.col(axis).cast("double") for axis in AXES), F.lit(1.0).alias("weight"))
 
 
 class PointSet:
     """Blocks of weighted points. They stay in the partitions they were read in, so no position is a hot key."""
 
-    def __init__(self, blocks: DataFrame):
-        self._blocks = blocks
-        self._n_blocks = blocks.count()
+    def __init__(self, blocks: DataFrame, n_parts: int):
+        """``n_parts`` is no less than the number of partitions that hold a block, and 0 if none does."""
+        self._blocks, self._n_parts = blocks, n_parts
 
     @property
     def is_empty(self) -> bool:
-        return self._n_blocks == 0
+        return self._n_parts == 0
 
     def reduce(
         self,
@@ -89,7 +88,7 @@ class PointSet:
                 so_far = [merge([*so_far, *group])]
             return map(_to_batch, so_far)
 
-        partials, at_most = self._blocks.mapInArrow(partial(fold, measure), _MATRIX_SCHEMA), self._n_blocks
+        partials, at_most = self._blocks.mapInArrow(partial(fold, measure), _MATRIX_SCHEMA), self._n_parts
         while at_most > _FAN_IN:
             at_most = math.ceil(at_most / _FAN_IN)
             partials = partials.repartition(at_most).mapInArrow(partial(fold, np.asarray), _MATRIX_SCHEMA)
@@ -108,12 +107,18 @@ class PointSet:
         return self.reduce(partial(condense, size=size), merge)
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    return weighted_positions(df).mapInArrow(lambda batches: map(_to_batch, weighted_blocks(batches)), _MATRIX_SCHEMA)
+
+
 @contextmanager
-def point_set(df: DataFrame, weight: Column | None = None) -> Iterator[PointSet]:
+def point_set(df: DataFrame) -> Iterator[PointSet]:
     """Hold the finite positions of ``df`` for the duration of a block."""
+    with cached(_packed(df)) as blocks:
+        yield PointSet(blocks, blocks.count())
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_to_batch, weighted_blocks(batches))
 
-    with cached(weighted_positions(df, weight).mapInArrow(pack, _MATRIX_SCHEMA)) as blocks:
-        yield PointSet(blocks)
+def streamed_points(df: DataFrame) -> PointSet:
+    """The finite positions of ``df`` for a single pass, which reads them from the table and holds nothing."""
+    located = df.where(has_position())
+    return PointSet(_packed(located), 0 if located.isEmpty() else located.rdd.getNumPartitions())

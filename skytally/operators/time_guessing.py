@@ -16,6 +16,12 @@ WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 # Words that people put around a time without changing it.
 FILLERS = ("about", "approx", "approximately", "around", "at", "circa", "of", "on", "or so", "the")
 
+# Common names of time zones, and how many hours they are ahead of UTC. CST and BST are the American and the British.
+ZONES = {
+    **{"hst": -10, "akst": -9, "akdt": -8, "pst": -8, "pdt": -7, "mst": -7, "mdt": -6, "cst": -6, "cdt": -5},
+    **{"est": -5, "edt": -4, "bst": 1, "cet": 1, "cest": 2, "eet": 2, "eest": 3, "jst": 9, "aest": 10, "aedt": 11},
+}
+
 
 def _any_of(names: list[str]) -> str:
     return "|".join([*names, *(name[:3] for name in names)])
@@ -51,6 +57,14 @@ _CLOCK = (
     r"(\d\d?)(?:[:h]?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
     r"(?: ?([ap])\.?m\.?)?(?: ?(?:z|utc|gmt))?(?: ?([+-])(0\d|1[0-4])(?::?([0-5]\d))?)?$"
 )
+
+# Rewritings that bring the clock to the end: from before the year, from the front, and out of one run of digits.
+_LEADING_CLOCK = r"\d\d?(?:(?::\d\d){1,2}(?: ?[ap]\.?m\.?)?| ?[ap]\.?m\.?)(?: ?(?:z|utc|gmt))?(?: ?[+-]\d\d:?\d\d)?"
+_REORDERINGS = {
+    rf"^(.+) ({_LEADING_CLOCK}) (\d{{4}})$": "$1 $3 $2",
+    rf"^({_LEADING_CLOCK}) (.+)$": "$2 $1",
+    r"^(\d{8})(\d{4}|\d{6})$": "$1t$2",
+}
 _PARTS = ("date", "hour", "minute", "second", "fraction", "half", "zone_sign", "zone_hour", "zone_minute")
 
 
@@ -62,10 +76,20 @@ def _number(name: str) -> Column:
     return F.concat(F.lit("0"), _part(name)).try_cast("long")
 
 
-def _parts(text: Column) -> Column:
+def _tidied(text: Column) -> Column:
+    """Lower case without fillers, and with single spaces."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), _NOISE, " "), r"\s+", " "))
+
+
+def _parts(tidy: Column) -> Column:
     """The tidied text split into :data:`_PARTS`. Line breaks separate them, as tidying leaves none."""
-    tidy = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), _NOISE, " "), r"\s+", " "))
-    return F.split(F.regexp_replace(tidy, _CLOCK, "".join(f"\n${group}" for group in range(1, len(_PARTS)))), "\n")
+    zone_name = rf"\b(?:{'|'.join(ZONES)})\b"
+    offsets = F.create_map(*(F.lit(part) for name, hours in ZONES.items() for part in (name, f"{hours:+03d}00")))
+    offset = F.coalesce(F.try_element_at(offsets, F.regexp_extract(tidy, zone_name, 0)), F.lit(""))
+    text = F.regexp_replace(tidy, zone_name, offset)
+    for pattern, replacement in _REORDERINGS.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return F.split(F.regexp_replace(text, _CLOCK, "".join(f"\n${group}" for group in range(1, len(_PARTS)))), "\n")
 
 
 def _date_fields() -> Column:
@@ -82,7 +106,7 @@ def _date(latest: Column) -> Column:
     year_text, month_text, day_text = (F.get("_fields", position) for position in (1, 2, 3))
     named_month = F.array_position(F.lit([name[:3] for name in MONTHS]), F.substring(month_text, 1, 3))
     month = F.when(named_month > 0, named_month.cast("int")).otherwise(month_text.try_cast("int"))
-    year, latest_year = year_text.try_cast("int"), F.year(utc_date(latest))
+    year, latest_year = year_text.try_cast("int"), F.year(utc_date(latest)) + 1
     year = F.when(F.length(year_text) == 2, latest_year - F.pmod(latest_year - year, 100)).otherwise(year)
     midnight = F.try_make_timestamp_ntz(year, month, day_text.try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
     return F.when(year > 0, midnight.cast("date"))
@@ -102,19 +126,21 @@ def with_guessed_time(df: DataFrame, text: str, latest: Column) -> DataFrame:
     """Add ``ts`` and the ``notation`` it was read in; both are null if the text names no real time.
 
     Reads numeric dates in the usual orders, month names, ISO 8601, 12-hour clocks, 24:00, zone offsets and
-    epoch seconds or milliseconds. A time without a zone is UTC. A two-digit year is the last such year up
-    to that of ``latest``, typically the report's arrival.
+    names, and epoch seconds or milliseconds. A time without a zone is UTC. A two-digit year is the last such year up
+    to the one after that of ``latest``: typically the report's arrival, which may come a little before the event.
     """
     unusual = F.when(F.col("_usual").isNull(), F.trim(F.col(text)))
-    from_epoch = F.when(matches(unusual, r"\d{10}|\d{13}"), F.rpad(unusual, 16, "0").try_cast("long"))
+    micros_per_unit = F.when(matches(unusual, r"\d{9,10}"), 1_000_000).when(matches(unusual, r"\d{12,13}"), 1000)
+    from_epoch = micros_per_unit * unusual.try_cast("long")
     from_calendar = seconds_at_midnight(F.col("_date")) * 1_000_000 + F.col("_micros")
     notation = F.when(F.col("_usual").isNotNull(), "month_first").when(
-        F.col("ts").isNotNull(), F.coalesce(F.get("_fields", 0), F.lit("epoch"))
+        F.col("ts").isNotNull(), F.when(from_calendar.isNotNull(), F.get("_fields", 0)).otherwise("epoch")
     )
     # Rows in the usual format are null in every later step, which makes those steps nearly free for them.
     steps = {
         "_usual": to_time(F.col(text)),
-        "_parts": _parts(unusual),
+        "_tidy": _tidied(unusual),
+        "_parts": _parts(F.col("_tidy")),
         "_fields": F.when(F.col("_parts").isNotNull(), _date_fields()),
         "_date": F.when(F.col("_fields").isNotNull(), _date(latest)),
         "_micros": F.when(F.col("_date").isNotNull(), _micros_into_utc_day()),

@@ -33,7 +33,7 @@ def analyse(
     complete, so running the job again after a stop picks up behind the last finished stage.
     """
     spec, output = spec or NetworkSpec(), Location(spark, output_path)
-    _claim(output, {"input": Location(spark, input_path).path, "ks": list(ks), **asdict(spec)})
+    claim(output / "settings.json", Location(spark, input_path), ks=list(ks), **asdict(spec))
     clusters, classification = output / "clusters", output / "classification"
     if not clusters.exists():
         cluster_csv(spark, input_path, clusters.path, ks, spec.seed)
@@ -42,13 +42,13 @@ def analyse(
     return _summary(spark, clusters, classification)
 
 
-def _claim(output: Location, settings: dict) -> None:
-    """Refuse to build on stages that came from another input or other settings."""
-    file = output / "settings.json"
+def claim(file: Location, source: Location, **settings) -> None:
+    """Note what a job starts from, or refuse to go on if its stages came from another input or other settings."""
+    settings = {"input": source.path, "input_files": source.stamp(), **settings}
     if not file.exists():
         file.write_json(settings)
-    elif file.read_json() != settings:
-        raise FileExistsError(f"{output.path} holds an analysis with other settings: {file.read_json()}")
+    elif changed := [name for name, value in file.read_json().items() if settings.get(name) != value]:
+        raise FileExistsError(f"{file.path} belongs to an analysis with another input or other settings: {changed}")
 
 
 def _summary(spark: SparkSession, clusters: Location, classification: Location) -> DataFrame:

@@ -47,9 +47,9 @@ def clean_to_folder(spark: SparkSession, input_path: str, output_path: str) -> d
         return {"clean": observations.count(), "quarantined": dropped.count()}
 
 
-def clean_in_place(spark: SparkSession, path: str) -> dict:
+def clean_in_place(spark: SparkSession, path: str, single_file: bool = False) -> dict:
     """Replace a CSV by its loosely cleaned rows. Safe to stop and to repeat; the old data is kept beside it."""
     finish_replacing_csv(spark, path)
     rows = clean_loosely(read_text_csv(spark, path, required=list(LOOSE_TYPES)))
     # Times are written in a format that this job also reads, so a second run changes nothing.
-    return {"previous_data": replace_csv(rows, path, timestampFormat="yyyy-MM-dd HH:mm:ss")}
+    return {"previous_data": replace_csv(rows, path, single_file, timestampFormat="yyyy-MM-dd HH:mm:ss")}

@@ -4,19 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from skytally.functions.geometry import AXES
 from skytally.functions.numbers import to_number
 from skytally.models.clustering import Clustering
 from skytally.operators.cleaning import DEFAULT_CLUSTERS, RAW_COLUMNS, restore_labeled
+from skytally.operators.csv_lines import MISSING_WORDS, with_fields
 from skytally.operators.gaps import with_gaps
 from skytally.operators.k_search import Search, search_k
 from skytally.plans.cleaning import clean_numbered
 from skytally.sources.csv_files import (
     UnusableCsvError,
     finish_replacing_csv,
-    read_inferred_csv,
     read_reports,
     read_text_csv,
     replace_csv,
@@ -24,6 +23,7 @@ from skytally.sources.csv_files import (
     write_csv_per_value,
 )
 from skytally.sources.locations import new_output
+from skytally.sources.workspace import scratch_tables
 
 FINE_KS = range(70, 101)
 
@@ -54,11 +54,15 @@ def cluster_csv(
     return report
 
 
-def _require_numeric_positions(inferred: DataFrame, path: str) -> None:
-    for axis in AXES:
-        # A column without any value is inferred as text too.
-        if not isinstance(inferred.schema[axis].dataType, NumericType) and not inferred.dropna(subset=axis).isEmpty():
-            raise UnusableCsvError(f"Column {axis} of {path} is not numeric; clean the file first")
+def _inspected_positions(spark: SparkSession, path: str, header: list[str], missing_words: Sequence[str]) -> DataFrame:
+    """The coordinates of every line as numbers, and the ``fault`` that rules out clustering the file, if any."""
+    fields = with_fields(spark.read.text(path).toDF("line"), [f"field_{place}" for place in range(len(header))])
+    texts = {axis: F.col(f"field_{header.index(axis)}") for axis in AXES}
+    fault = F.when(F.col("surplus").rlike("[^,]"), "Some line has more fields than the header, which would be lost")
+    for axis, text in texts.items():
+        is_word = to_number(text).isNull() & ~text.isin(axis, *missing_words)
+        fault = fault.when(is_word, f"Column {axis} is not numeric")
+    return fields.select(*(to_number(text).alias(axis) for axis, text in texts.items()), fault.alias("fault"))
 
 
 def _with_cluster(text: DataFrame, model: Clustering) -> DataFrame:
@@ -68,17 +72,28 @@ def _with_cluster(text: DataFrame, model: Clustering) -> DataFrame:
     return labeled.withColumns({axis: F.col("_as_written")[axis] for axis in AXES}).drop("_as_written")
 
 
-def cluster_in_place(spark: SparkSession, path: str, ks: Sequence[int] = FINE_KS, seed: int = 0) -> Search:
+def cluster_in_place(
+    spark: SparkSession,
+    path: str,
+    ks: Sequence[int] = FINE_KS,
+    seed: int = 0,
+    missing_words: Sequence[str] = MISSING_WORDS,
+    single_file: bool = False,
+) -> Search:
     """Search ``ks`` by root mean squared distance, and add each row's ``cluster`` to the CSV at ``path``.
 
-    The input columns are written back as the text they were, so that inference cannot turn a code like 007
-    into 7. Safe to stop and to repeat; the old data is kept beside the new.
+    The whole file decides whether the coordinates are numeric. One that is empty or among the ``missing_words`` gives
+    no cluster. A file with surplus fields is refused. The input columns are written back as the text they were, so
+    that a code like 007 cannot turn into 7. Safe to stop and to repeat; the old data is kept beside the new.
     """
     finish_replacing_csv(spark, path)
-    inferred = read_inferred_csv(spark, path, required=AXES)
-    _require_numeric_positions(inferred, path)
-    search = search_k(inferred.select(*(F.col(axis).cast("double") for axis in AXES)), ks, "rms", seed=seed)
-    replace_csv(_with_cluster(read_text_csv(spark, path), search.chosen.fit.model), path)
+    text = read_text_csv(spark, path, required=AXES)
+    with scratch_tables(spark) as store:
+        positions = store(_inspected_positions(spark, path, text.columns, missing_words))
+        if faulty := positions.where("fault IS NOT NULL").first():
+            raise UnusableCsvError(f"{faulty['fault']}; clean {path} first")
+        search = search_k(positions, ks, "rms", seed=seed)
+    replace_csv(_with_cluster(text, search.chosen.fit.model), path, single_file)
     return search
 
 

@@ -1,13 +1,19 @@
-"""Jobs that merge a delivery into a stored table. A stop leaves the table whole, and a repeat changes nothing."""
+"""Jobs that merge a delivery into a stored table. A stop leaves the table whole, and a repeat changes nothing.
+
+They find what changes from narrow columns and write only that, so late rows may be scattered over the whole table.
+"""
 
 from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.gaps import with_gaps
-from skytally.sources.stored_table import Change, StoredTable, by_number, by_period
+from skytally.operators.joins import broadcast_if_small
+from skytally.sources.stored_table import PLACE, StoredTable, by_number, by_period
 from skytally.sources.tables import SCHEMAS
+from skytally.sources.workspace import scratch_tables
 
 # The order in which two versions of a report are compared; the greater one wins.
 _PRECEDENCE = ("received_at", "datetime", "state", "shape", "duration", "latitude", "longitude", "note")
@@ -23,6 +29,23 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     return latest.select("id", "latest.*").select(*reports.columns)
 
 
+def _newer_than_stored(versions: DataFrame, stored: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The versions that are new or beat the stored one, with that one's place.
+
+    Arrival decides nearly always. Only where it ties are the other columns of the stored rows compared.
+    """
+    arrivals = versions.select("id", F.col("received_at").alias("new_arrival"))
+    rivals = store(stored.select("id", "received_at", PLACE).join(broadcast_if_small(arrivals), "id"))
+    verdicts = rivals.where("new_arrival != received_at").selectExpr("id", PLACE, "new_arrival > received_at AS wins")
+    tied = rivals.where("new_arrival = received_at").select("id")
+    if not tied.isEmpty():
+        whole, tied = F.struct(*_PRECEDENCE), broadcast_if_small(tied)
+        old = stored.join(tied, "id", "left_semi").select("id", PLACE, whole.alias("old"))
+        new = versions.join(tied, "id", "left_semi").select("id", whole.alias("new"))
+        verdicts = verdicts.unionByName(store(old.join(new, "id").selectExpr("id", PLACE, "new > old AS wins")))
+    return versions.join(broadcast_if_small(verdicts), "id", "left").where("wins IS NOT FALSE").drop("wins")
+
+
 def upsert_reports(delivery: DataFrame, table_path: str, expected_rows: int | None = None) -> DataFrame:
     """Merge a delivery of raw reports into a table keyed by id, and return that table.
 
@@ -31,45 +54,54 @@ def upsert_reports(delivery: DataFrame, table_path: str, expected_rows: int | No
     """
     partitioning = by_number("id", delivery.count() if expected_rows is None else expected_rows)
     table = StoredTable(delivery.sparkSession, table_path, SCHEMAS["raw_observations"], partitioning)
-    table.merge(table.next_change("deliveries"), delivery, latest_versions)
+    touched, changes = table.partitions_of(delivery), latest_versions(delivery)
+    with scratch_tables(delivery.sparkSession) as store:
+        if touched.intersection(table.partitions()):
+            changes = _newer_than_stored(store(changes), table.read_with_places(touched), store)
+        table.revise(table.next_change("deliveries"), table.gathered(changes, touched))
     return table.read()
 
 
 def rows_around(table: StoredTable, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What is needed to correct the gaps of a table partitioned by period of ``ts`` when rows arrive.
 
-    Returns the stored rows of every period whose gaps can change (those that get rows, and the next stored
-    period after each), and as ``is_anchor`` rows the last time of each untouched period just before these.
+    Returns the stored rows and places of every period whose gaps can change (those that get rows, and the next
+    stored period after each), and as ``is_anchor`` rows the last time of each untouched period just before these.
     """
     stored = table.partitions()
     touched = table.partitions_of(arrivals) if stored else set()
     affected = touched.union(*(stored[bisect_right(stored, period) :][:1] for period in touched))
     before = set().union(*(stored[: bisect_left(stored, period)][-1:] for period in affected)) - affected
     anchors = table.read(before).groupBy(table.partition).agg(F.max("ts").alias("ts"))
-    return table.read(affected), anchors.select("ts", F.lit(True).alias("is_anchor"))
+    return table.read_with_places(affected), anchors.select("ts", F.lit(True).alias("is_anchor"))
 
 
 def merge_gaps(delivery: DataFrame, name: str, table_path: str, expected_rows: int | None = None) -> DataFrame:
     """Add the timed rows of the delivery called ``name`` to a stored gap table; late rows split stored gaps.
 
-    Returns :func:`gap_changes`. Only the affected periods are read and rewritten. ``expected_rows`` sizes
-    the periods of a new table; the default is the size of its first delivery.
+    Returns :func:`gap_changes`. The same rows are not merged twice, even under another name, and a used name with
+    other rows is refused. ``expected_rows`` sizes the periods of a new table; the default is its first delivery's.
     """
     spark, arrivals = delivery.sparkSession, delivery.where(F.col("ts").isNotNull()).select("id", "ts", "received_at")
     partitioning = by_period("ts", arrivals.count() if expected_rows is None else expected_rows)
     table = StoredTable(spark, table_path, _GAP_SCHEMA, partitioning)
-    if not table.has(Change(name)):
+    change = table.delivery(name, arrivals)
+    if not table.has(change):
         stored, anchors = rows_around(table, arrivals)
+        # Only the first row of each second can change or matter, so the calendar bounds the stored rows that move.
+        very_first = stored.orderBy("ts", "received_at", "id", F.desc("gap_minutes"), PLACE).limit(1)
+        leaders = stored.where("gap_minutes > 0").unionByName(very_first.where("gap_minutes = 0"))
         rows = (
-            stored.select(*arrivals.columns, F.col("gap_minutes").alias("old_gap_minutes"))
+            leaders.select(*arrivals.columns, PLACE, F.col("gap_minutes").alias("old_gap_minutes"))
             .unionByName(arrivals, allowMissingColumns=True)
             .unionByName(anchors, allowMissingColumns=True)
-            # Among equal rows, the stored one that holds the gap stays first and new ones come last.
-            .withColumn("seniority", F.coalesce(-F.col("old_gap_minutes"), F.lit(1.0)))
+            # Among equal rows, the stored one stays first.
+            .withColumn("is_new", F.col(PLACE).isNull())
         )
-        merged = with_gaps(rows, tie_break=["received_at", "id", "seniority"]).where(F.col("is_anchor").isNull())
-        table.replace_partitions(Change(name), merged.withColumn("written_by", F.lit(name)))
-    return gap_changes(spark, name, table_path)
+        merged = with_gaps(rows, tie_break=["received_at", "id", "is_new"])
+        changed = merged.where("is_anchor IS NULL AND NOT gap_minutes <=> old_gap_minutes")
+        table.revise(change, changed.withColumn("written_by", F.lit(name)))
+    return gap_changes(spark, change.source, table_path)
 
 
 def gap_changes(spark: SparkSession, name: str, table_path: str) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
-from skytally.sources.tables import stream_files, stream_table
+from skytally.sources.tables import stream_table
 from skytally.sources.workspace import scratch_path
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
+from skytally.streaming.job import session_for_totals
 from skytally.streaming.scoring import RowScorer
 from skytally.streaming.timeline import EventGaps, StateBursts
 
@@ -32,23 +33,25 @@ def stream_label_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed observations counted per current cluster and day, late ones towards the day they were made."""
     job = DailyCounts(spark, scratch_path(spark, "counts"), inputs.clustering(spark, data_dir, "current"))
-    return job.catch_up(_observations(spark, data_dir))
+    return job.catch_up(_observations(session_for_totals(spark), data_dir))
 
 
 def stream_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the current clustering fits the streamed reports of each month of arrival."""
     job = MonthlyCost(spark, scratch_path(spark, "costs"), inputs.clustering(spark, data_dir, "current"))
-    return job.catch_up(_observations(spark, data_dir))
+    return job.catch_up(_observations(session_for_totals(spark), data_dir))
 
 
 def stream_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct time in the stream, with its row count and the minutes since the time before it."""
-    return EventGaps(spark, scratch_path(spark, "gaps")).catch_up(_observations(spark, data_dir))
+    job = EventGaps(spark, scratch_path(spark, "gaps"), expected_rows=inputs.typed(spark, data_dir).count())
+    return job.catch_up(_observations(spark, data_dir))
 
 
 def stream_state_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more streamed reports in one state, each within half an hour of the last."""
-    return StateBursts(spark, scratch_path(spark, "bursts")).catch_up(_observations(spark, data_dir))
+    job = StateBursts(spark, scratch_path(spark, "bursts"), expected_rows=inputs.typed(spark, data_dir).count())
+    return job.catch_up(_observations(spark, data_dir))
 
 
 def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +61,9 @@ def stream_score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current centres after following the observations, with the weight behind each and how far it moved.
-
-    A fading model depends on the order of arrival, so the table is fed in as successive deliveries. Each is
-    taken up by a new run of the stream, which carries on from the stored model.
-    """
-    model = inputs.clustering(spark, data_dir, "current")
-    inbox, path = scratch_path(spark, "inbox"), scratch_path(spark, "centres")
-    for delivery in inputs.deliveries(inputs.typed(spark, data_dir), 2015, 2020).values():
-        delivery.write.mode("append").parquet(inbox)
-        centres = FadingKMeans(spark, path, model).catch_up(stream_files(spark, inbox, "typed_observations"))
-    return centres
+    """The current centres after following the observations, with the weight behind each and how far it moved."""
+    job = FadingKMeans(spark, scratch_path(spark, "centres"), inputs.clustering(spark, data_dir, "current"))
+    return job.catch_up(_observations(spark, data_dir))
 
 
 STREAM_INGEST_CSV_SQL = f"""

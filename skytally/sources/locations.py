@@ -1,5 +1,6 @@
 """Paths on whichever file system Spark is configured for."""
 
+import hashlib
 import json
 import uuid
 from collections.abc import Iterator
@@ -29,8 +30,15 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self.exists() and self._files.getFileStatus(self._path).isFile()
+    def stamp(self) -> str:
+        """A digest of the names, sizes and times of this file, or of all files below this folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        listing, entries = self._files.listFiles(self._path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
     def require_absent(self) -> None:
         if self.exists():

@@ -2,6 +2,9 @@
 
 A change writes new folders for the partitions it touches, then publishes one small file that lists the
 folders in force. Until that file exists, readers see the table as it was. Nothing is overwritten or removed.
+
+A revision writes only the rows that change. Each names the place of the stored row that it supersedes, and
+readers leave those out until a compaction folds the revisions in.
 """
 
 import math
@@ -13,7 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.functions.literals import EXACT_JSON
 from skytally.functions.times import SECONDS_PER_DAY
+from skytally.operators.joins import broadcast_if_small
 from skytally.sources.locations import Location
 from skytally.sources.workspace import small_table
 
@@ -21,6 +26,12 @@ _ROWS_PER_PARTITION = 5_000_000
 _MAX_BUCKETS = 4096
 _KEYS_PER_STRETCH = 1_000_000
 _FEW_PARTITIONS = 8
+# A partition is compacted when revisions have spread it over more folders, so each pays a 64th of a rewrite.
+_MAX_FOLDERS = 64
+
+# Where a stored row lies, and whether a row of a revision only takes that one away.
+PLACE, IS_REMOVAL = "_place", "_is_removal"
+_REVISION_FIELDS = f"{PLACE} struct<file: bigint, row: bigint>, {IS_REMOVAL} boolean"
 
 # Periods are sized on the assumption that most of a table's rows fall within five years.
 LONGEST_PERIOD_DAYS = 1826
@@ -49,6 +60,11 @@ class Change(NamedTuple):
 
     source: str
     number: int = 0
+    fingerprint: str | None = None
+
+
+class ReusedNameError(ValueError):
+    """A delivery has the name of one that was merged before, but other rows."""
 
 
 class StoredTable:
@@ -60,8 +76,9 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partitioning: str = "0"):
         self._spark, self._folder = spark, Location(spark, path)
         self._state = {"version": 0, "schema": schema, "partitioning": partitioning, "changes": {}, "folders": {}}
+        self._state |= {"revisions": [], "fingerprints": {}}
         if versions := (self._folder / "versions").names():
-            self._state = (self._folder / f"versions/{versions[-1]}").read_json()
+            self._state |= (self._folder / f"versions/{versions[-1]}").read_json()
         elif schema is None:
             raise FileNotFoundError(f"There is no stored table at {path}")
 
@@ -86,16 +103,45 @@ class StoredTable:
         """A change from ``source`` that has not been made yet."""
         return Change(source, self._state["changes"].get(source, -1) + 1)
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The whole table, or some of its partitions."""
+    def delivery(self, name: str, rows: DataFrame) -> Change:
+        """The change that brings these rows. They are known by their content, under whatever name they come again."""
+        hashes = F.xxhash64(F.to_json(F.struct(*rows.columns), EXACT_JSON)).cast("decimal(20)")
+        fingerprint, known = "{}:{}".format(*rows.agg(F.count("*"), F.sum(hashes)).first()), self._state["fingerprints"]
+        if known.get(name, fingerprint) != fingerprint:
+            raise ReusedNameError(f"A delivery named {name} was merged already, and it had other rows")
+        return Change(next((first for first in known if known[first] == fingerprint), name), 0, fingerprint)
+
+    def _scan(self, partitions: Collection[int] | None, only: Collection[str] | None = None) -> DataFrame | None:
         paths = [
             f"{self._folder.path}/data/{folder}/part={partition}"
             for partition, folders in self._state["folders"].items()
             if partitions is None or int(partition) in partitions
             for folder in folders
+            if only is None or folder in only
         ]
-        schema = self._state["schema"]
-        return self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*paths) if paths else None
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self._state['schema']}, {_REVISION_FIELDS}"
+
+    def read_with_places(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the ``PLACE`` by which a revision refers to each row."""
+        rows, revisions = self._scan(partitions), self._scan(partitions, self._state["revisions"])
+        if rows is None:
+            return small_table(self._spark, [], self._stored_schema).drop(IS_REMOVAL)
+        # The path from the data folder on, so that the table can be moved.
+        file = F.xxhash64(F.substring_index("_metadata.file_path", "/", -3))
+        place = F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row"))
+        rows = rows.withColumn(PLACE, place)
+        if revisions is not None:
+            superseded = broadcast_if_small(revisions.select(PLACE).where(F.col(PLACE).isNotNull()))
+            rows = rows.where(f"{IS_REMOVAL} IS NOT TRUE").join(superseded, PLACE, "left_anti").select(rows.columns)
+        return rows.drop(IS_REMOVAL)
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The whole table, or some of its partitions."""
+        return self.read_with_places(partitions).drop(PLACE)
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier versions or stopped changes left behind, for a retention job to remove."""
@@ -124,30 +170,49 @@ class StoredTable:
         """Make ``rows`` the whole content of the partitions they fall into."""
         self._commit(change, rows, keep_stored=False)
 
+    def revise(self, change: Change, rows: DataFrame) -> None:
+        """Add ``rows``, each instead of the stored row of the same partition that its ``PLACE`` names, if any.
+
+        A row for which the optional column ``IS_REMOVAL`` is true is not added itself.
+        """
+        self._commit(change, rows, keep_stored=True, is_revision=bool(self._state["folders"]))
+        self.compact(max_folders=_MAX_FOLDERS)
+
     def merge(self, change: Change, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the touched partitions as ``combine`` of their stored rows together with ``rows``."""
+        """Rewrite the touched partitions as ``combine`` of their rows and ``rows``. This suits tables of totals."""
         if not self.has(change):
             touched = self.partitions_of(rows)
             self.replace_partitions(change, self.gathered(combine(self.read(touched).unionByName(rows)), touched))
 
-    def compact(self) -> None:
-        """Rewrite each partition that appends have spread over several folders as one."""
-        spread = {int(partition) for partition, folders in self._state["folders"].items() if len(folders) > 1}
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite as one folder each partition that appends and revisions have spread over more than so many."""
+        spread = {int(partition) for partition, folders in self._state["folders"].items() if len(folders) > max_folders}
         if spread:
-            self.replace_partitions(self.next_change("compaction"), self.gathered(self.read(spread), spread))
+            rows = self.gathered(self.read(spread), spread)
+            self._commit(self.next_change("compaction"), rows, keep_stored=False, emptied=spread)
 
-    def _commit(self, change: Change, rows: DataFrame, keep_stored: bool) -> None:
+    def _commit(
+        self, change: Change, rows: DataFrame, keep_stored: bool, is_revision: bool = False, emptied: Collection = ()
+    ) -> None:
         if self.has(change):
             return
-        name, folders = uuid.uuid4().hex, dict(self._state["folders"])
+        folders = {key: names for key, names in self._state["folders"].items() if int(key) not in emptied}
+        name = uuid.uuid4().hex
         written = self._folder / f"data/{name}"
         columns = StructType.fromDDL(self._state["schema"]).names
-        rows.select(*columns, self.partition).write.partitionBy("part").parquet(written.path)
+        references = [column for column in (PLACE, IS_REMOVAL) if is_revision and column in rows.columns]
+        rows.select(*columns, *references, self.partition).write.partitionBy("part").parquet(written.path)
         for partition in (entry.removeprefix("part=") for entry in written.names()):
             folders[partition] = [*folders.get(partition, []), name] if keep_stored else [name]
 
-        version = self._state["version"] + 1
-        changes = {**self._state["changes"], change.source: change.number}
-        state = {**self._state, "version": version, "changes": changes, "folders": folders}
-        (self._folder / f"versions/{version:010d}.json").write_json(state)
+        revisions = {*self._state["revisions"], *([name] if is_revision else [])}
+        fingerprint = {change.source: change.fingerprint} if change.fingerprint else {}
+        state = self._state | {
+            "version": self._state["version"] + 1,
+            "changes": self._state["changes"] | {change.source: change.number},
+            "fingerprints": self._state["fingerprints"] | fingerprint,
+            "folders": folders,
+            "revisions": sorted(revisions & set().union(*folders.values())),
+        }
+        (self._folder / f"versions/{state['version']:010d}.json").write_json(state)
         self._state = state

@@ -1,14 +1,15 @@
 """Applying, watching and updating a clustering while typed observations arrive."""
 
+from dataclasses import dataclass
+from itertools import groupby
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.geometry import AXES, squared_length
+from skytally.functions.geometry import AXES, has_position, squared_length
 from skytally.functions.times import MICROS_PER_MINUTE, SECONDS_PER_DAY, utc_date
 from skytally.models.clustering import Clustering
-from skytally.operators.kmeans import evaluate
-from skytally.operators.points import point_set
 from skytally.sources.stored_table import Change, StoredTable, by_period
 from skytally.sources.tables import SCHEMAS
 from skytally.sources.workspace import small_table
@@ -16,7 +17,8 @@ from skytally.streaming.job import RunningTotalsJob, StoredTableJob
 
 LATE_AFTER_MINUTES = 24 * 60
 
-_CENTRES_SCHEMA = "label int, longitude double, latitude double, weight double, as_of bigint"
+_POINTS_SCHEMA = "period bigint, longitude double, latitude double, weight double"
+_CENTRES_SCHEMA = "period bigint, label int, longitude double, latitude double, weight double, as_of bigint"
 
 
 class _ClusteringJob(StoredTableJob):
@@ -123,56 +125,104 @@ class MonthlyCost(_ClusteringJob, RunningTotalsJob):
         return self._costs().read()
 
 
+@dataclass(frozen=True)
+class _WeightedCentres:
+    """The centres when a period ends, and the weight behind each at that moment."""
+
+    centres: np.ndarray
+    weights: np.ndarray
+
+    def joined_by(self, points: DataFrame, assigner: "_WeightedCentres") -> "_WeightedCentres":
+        """Move each centre to the weighted mean of itself and the points nearest to its place in ``assigner``."""
+        totals = [F.sum("weight"), *(F.sum(F.col("weight") * F.col(axis)) for axis in AXES)]
+        gained, sums = np.zeros_like(self.weights), np.zeros_like(self.centres)
+        for label, *found in Clustering(assigner.centres).assign_points(points).groupBy("label").agg(*totals).collect():
+            gained[label], sums[label] = found[0], found[1:]
+        weights = self.weights + gained
+        moments = self.centres * self.weights[:, None] + sums
+        centres = np.divide(moments, weights[:, None], out=self.centres.copy(), where=gained[:, None] > 0)
+        return _WeightedCentres(centres, weights)
+
+
 class FadingKMeans(_ClusteringJob):
     """Moves the centres of a clustering along with the arriving points, while old points fade.
 
-    Each batch is assigned to the current centres, and each centre becomes the weighted mean of all the
-    points it was ever given. A point's weight halves every ``half_life_days`` after its ``received_at``.
+    The points received in each period of ``period_days`` are assigned to the centres that the period began with, and
+    a centre is the weighted mean of all the points it was ever given. A point's weight halves every
+    ``half_life_days`` after its ``received_at``.
+
+    The model thus depends on the rows alone, not on their batches or order. A batch for the current period costs only
+    its own rows. One that reaches into an earlier period replays the later ones from their stored, weighted positions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, model: Clustering, half_life_days: float = 730.0):
+    def __init__(
+        self, spark: SparkSession, path: str, model: Clustering, half_life_days: float = 730.0, period_days: int = 365
+    ):
         super().__init__(spark, path, model)
-        if half_life_days <= 0:
-            raise ValueError(f"The half-life must be positive, not {half_life_days}")
-        self._half_life = half_life_days * SECONDS_PER_DAY
+        if not 0 < period_days <= 500 * half_life_days:
+            raise ValueError("The half-life and the period must be positive, and the period at most 500 half-lives")
+        self._half_life, self._period = half_life_days * SECONDS_PER_DAY, period_days * SECONDS_PER_DAY
+
+    def _points(self) -> StoredTable:
+        return self._table("points", _POINTS_SCHEMA, "period")
 
     def _centres(self) -> StoredTable:
-        return self._table("centres", _CENTRES_SCHEMA)
+        return self._table("history", _CENTRES_SCHEMA)
 
-    def _state(self) -> tuple[Clustering, np.ndarray, int | None]:
-        """The current model, the weight behind each centre, and the epoch second those weights refer to."""
-        rows = sorted(self._centres().read().collect())
-        if not rows:
-            return self.model, np.zeros(self.model.k), None
-        values = np.array([(row["longitude"], row["latitude"], row["weight"]) for row in rows])
-        return Clustering(values[:, :2]), values[:, 2], rows[0]["as_of"]
+    def _history(self) -> tuple[dict[int, _WeightedCentres], int | None]:
+        """The state at the end of each period that has points, ascending, and the epoch second of the last arrival."""
+        rows, history = sorted(self._centres().read().collect()), {}
+        for period, centres in groupby(rows, lambda row: row["period"]):
+            values = np.array([(row["longitude"], row["latitude"], row["weight"]) for row in centres])
+            history[period] = _WeightedCentres(values[:, :2], values[:, 2])
+        return history, max((row["as_of"] for row in rows), default=None)
 
     def current_model(self) -> Clustering:
         """The centres as they are now, ready to label other tables."""
-        return self._state()[0]
+        history, _ = self._history()
+        return Clustering(history[max(history)].centres) if history else self.model
 
-    def _weight_at(self, now: int) -> Column:
-        return F.pow(0.5, (F.lit(now) - F.unix_seconds("received_at")) / self._half_life)
+    def _prepare(self, rows: DataFrame) -> DataFrame:
+        second = F.unix_seconds("received_at")
+        period = F.floor(second / self._period)
+        at_period_end = F.pow(0.5, ((period + 1) * self._period - second) / self._half_life)
+        located = rows.where(has_position() & second.isNotNull())
+        return located.select(period.alias("period"), *AXES, at_period_end.alias("weight"), second.alias("second"))
+
+    def _inherited(self, history: dict[int, _WeightedCentres], period: int) -> _WeightedCentres:
+        """What a period starts from, with the weights faded to its end."""
+        previous = max((earlier for earlier in history if earlier < period), default=None)
+        if previous is None:
+            return _WeightedCentres(self.model.centres, np.zeros(self.model.k))
+        fading = 0.5 ** ((period - previous) * self._period / self._half_life)
+        return _WeightedCentres(history[previous].centres, history[previous].weights * fading)
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
-        newest = batch.agg(F.max(F.unix_seconds("received_at"))).first()[0]
-        if newest is None:
+        first_period, newest = batch.agg(F.min("period"), F.max("second")).first()
+        if first_period is None or self._centres().has(change):
             return
-        model, weights, as_of = self._state()
-        as_of = newest if as_of is None else as_of
-        now = max(as_of, newest)
-        with point_set(batch, self._weight_at(now)) as points:
-            (fit,) = evaluate(points, [model])
-
-        weights = weights * 0.5 ** ((now - as_of) / self._half_life) + fit.sizes
-        pull = np.divide(fit.sizes, weights, out=np.zeros(model.k), where=weights > 0)
-        centres = model.centres + pull[:, None] * (fit.means - model.centres)
-        rows = [(label, *values, now) for label, values in enumerate(np.column_stack([centres, weights]).tolist())]
-        self._centres().replace_partitions(change, small_table(self.spark, rows, _CENTRES_SCHEMA))
+        points, (history, as_of) = self._points(), self._history()
+        points.append(change, batch.groupBy("period", *AXES).agg(F.sum("weight").alias("weight")))
+        for period in (period for period in points.partitions() if period >= first_period):
+            start = self._inherited(history, period)
+            if period == first_period and period in history:
+                history[period] = history[period].joined_by(batch.where(F.col("period") == period), start)
+            else:
+                history[period] = start.joined_by(points.read([period]), start)
+
+        as_of = newest if as_of is None else max(as_of, newest)
+        rows = [
+            (period, label, *values, as_of)
+            for period, state in history.items()
+            for label, values in enumerate(np.column_stack([state.centres, state.weights]).tolist())
+        ]
+        self._centres().replace_partitions(change, small_table(self.spark, rows, _CENTRES_SCHEMA).coalesce(1))
 
     def result(self) -> DataFrame:
         """Per cluster: its centre, the faded ``weight`` behind it, and its ``shift`` from where it started."""
+        latest = self._centres().read().where(F.col("period") == F.floor(F.col("as_of") / self._period))
+        weight = F.col("weight") * F.pow(0.5, (F.col("as_of") - (F.col("period") + 1) * self._period) / self._half_life)
         shift = F.sqrt(squared_length(*(F.col(axis) - F.col(f"centre_{axis}") for axis in AXES)))
-        return self.model.join_centres(self._centres().read()).select(
-            "label", *AXES, "weight", shift.alias("shift"), F.timestamp_seconds("as_of").alias("as_of")
+        return self.model.join_centres(latest).select(
+            "label", *AXES, weight.alias("weight"), shift.alias("shift"), F.timestamp_seconds("as_of").alias("as_of")
         )

@@ -12,6 +12,20 @@ _SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 _MAX_STATE_STORES = 16
 
 
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings but narrow shuffles, which leaves the caller's own untouched.
+
+    A stream gets one state store per shuffle partition, and commits each of them in every batch. A width meant for
+    large batch jobs would dwarf running totals with few keys.
+    """
+    narrow = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if narrow.conf.isModifiable(name):
+            narrow.conf.set(name, value)
+    narrow.conf.set(_SHUFFLE_WIDTH, min(_MAX_STATE_STORES, int(spark.conf.get(_SHUFFLE_WIDTH))))
+    return narrow
+
+
 class StreamJob(ABC):
     """A job over a stream of rows. Starting it again on the same ``path`` resumes where it stopped."""
 
@@ -58,7 +72,10 @@ class StoredTableJob(StreamJob):
 
 
 class RunningTotalsJob(StoredTableJob):
-    """A job whose streaming plan ends in an aggregation with few keys, kept in Spark's state store."""
+    """A job whose streaming plan ends in an aggregation with few keys, kept in Spark's state store.
+
+    Read its input on a :func:`session_for_totals`.
+    """
 
     @abstractmethod
     def _store(self, totals: DataFrame, change: Change) -> None: ...
@@ -68,16 +85,3 @@ class RunningTotalsJob(StoredTableJob):
             # Spark saves its state only if the batch is computed, so that happens even for a replay.
             totals.count()
             self._store(totals, change)
-
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A stream gets one state store per shuffle partition, as set when it starts, and commits each of them
-        # in every batch. A width meant for large batch jobs would dwarf these totals.
-        settings = rows.sparkSession.conf
-        width = settings.get(_SHUFFLE_WIDTH)
-        if int(width) <= _MAX_STATE_STORES:
-            return super().start(rows, every)
-        settings.set(_SHUFFLE_WIDTH, _MAX_STATE_STORES)
-        try:
-            return super().start(rows, every)
-        finally:
-            settings.set(_SHUFFLE_WIDTH, width)

@@ -1,26 +1,34 @@
 """Gaps and bursts that stay correct while observations arrive out of order.
 
 A row may be decades late, so no watermark could ever close these results. They are kept in tables
-partitioned by period instead, and a batch rewrites only the periods it affects.
+partitioned by period instead, and a batch writes only the rows that it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.text import has_text
-from skytally.operators.bursts import join_spans, slot_spans
+from skytally.functions.times import utc_date
+from skytally.operators.bursts import in_runs_with, join_spans, slot_spans
 from skytally.operators.gaps import with_gaps
 from skytally.plans.deliveries import rows_around
-from skytally.sources.stored_table import Change, StoredTable, by_period
+from skytally.sources.stored_table import IS_REMOVAL, PLACE, Change, StoredTable, by_period
 from skytally.sources.workspace import cached
 from skytally.streaming.job import StoredTableJob
 
 
 class EventGaps(StoredTableJob):
-    """One row per distinct ``ts``, with its row count and the minutes since the time before it."""
+    """One row per distinct ``ts``, with its row count and the minutes since the time before it.
+
+    ``expected_rows`` sizes the periods of a new table, and with them what a late row makes a batch read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, expected_rows: int = 0):
+        super().__init__(spark, path)
+        self._partitioning = by_period("ts", expected_rows)
 
     def _gaps(self) -> StoredTable:
-        return self._table("gaps", "ts timestamp, n_rows bigint, gap_minutes double", by_period("ts"))
+        return self._table("gaps", "ts timestamp, n_rows bigint, gap_minutes double", self._partitioning)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("ts").isNotNull()).select("ts", F.lit(1).alias("n_rows"))
@@ -30,10 +38,19 @@ class EventGaps(StoredTableJob):
         if table.has(change):
             return
         stored, anchors = rows_around(table, batch)
-        times = stored.drop("gap_minutes").unionByName(batch).groupBy("ts").agg(F.sum("n_rows").alias("n_rows"))
-        # Cached rather than written to scratch space, which an endless stream would fill.
+        times = (
+            stored.unionByName(batch, allowMissingColumns=True)
+            .groupBy("ts")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.when(F.count("*") == 1, F.max("gap_minutes")).alias("unchanged_at"),
+                F.struct(*(F.max(f"{PLACE}.{part}").alias(part) for part in ("file", "row"))).alias(PLACE),
+            )
+            .withColumn(PLACE, F.when(F.col(f"{PLACE}.row").isNotNull(), F.col(PLACE)))
+        )
         with cached(times.unionByName(anchors, allowMissingColumns=True)) as timeline:
-            table.replace_partitions(change, with_gaps(timeline, tie_break=[]).where(F.col("is_anchor").isNull()))
+            gaps = with_gaps(timeline, tie_break=[])
+            table.revise(change, gaps.where("is_anchor IS NULL AND NOT gap_minutes <=> unchanged_at"))
 
     def result(self) -> DataFrame:
         return self._gaps().read()
@@ -43,31 +60,39 @@ class StateBursts(StoredTableJob):
     """Runs of at least ``min_rows`` reports in one state, each at most ``pause_minutes`` after the last.
 
     Shorter runs are stored too, since a late row can extend or join them. A run is stored in one piece per
-    period, and the few pieces near a period's edge are joined when the result is read.
+    period, and the few pieces near midnight, where periods end, are joined when the result is read.
+    ``expected_rows`` sizes the periods of a new table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pause_minutes: int = 30, min_rows: int = 3):
+    def __init__(
+        self, spark: SparkSession, path: str, pause_minutes: int = 30, min_rows: int = 3, expected_rows: int = 0
+    ):
         super().__init__(spark, path)
         self._pause_minutes, self._min_rows = pause_minutes, min_rows
+        self._partitioning = by_period("first_ts", expected_rows)
 
     def _runs(self) -> StoredTable:
         schema = "state string, first_ts timestamp, last_ts timestamp, n_rows bigint"
-        return self._table("runs", schema, by_period("first_ts"))
+        return self._table("runs", schema, self._partitioning)
 
     def _prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("ts").isNotNull() & has_text(F.col("state"))).select("state", "ts")
 
     def _apply(self, batch: DataFrame, change: Change) -> None:
-        table = self._runs()
-        table.merge(
-            change,
-            slot_spans(batch, ["state", F.expr(by_period("ts")).alias("part")], self._pause_minutes).drop("part"),
-            lambda spans: join_spans(spans.select("*", table.partition), ["state", "part"], self._pause_minutes),
-        )
+        table, by = self._runs(), ["state", "part"]
+        if table.has(change):
+            return
+        spans = slot_spans(batch, ["state", utc_date(F.col("ts")).alias("day")], self._pause_minutes).drop("day")
+        touched = table.partitions_of(batch.select(F.col("ts").alias("first_ts")))
+        both = table.read_with_places(touched).unionByName(spans, allowMissingColumns=True).select("*", table.partition)
+        affected = in_runs_with(both, by, self._pause_minutes, F.col(PLACE).isNull())
+        absorbed = affected.where(F.col(PLACE).isNotNull()).withColumn(IS_REMOVAL, F.lit(True))
+        revision = join_spans(affected, by, self._pause_minutes).unionByName(absorbed, allowMissingColumns=True)
+        table.revise(change, table.gathered(revision, touched))
 
     def result(self) -> DataFrame:
-        pause = f"INTERVAL {self._pause_minutes} MINUTES"
-        near_edge = F.expr(by_period(f"first_ts - {pause}")) != F.expr(by_period(f"last_ts + {pause}"))
+        pause = F.expr(f"INTERVAL {self._pause_minutes} MINUTES")
+        near_edge = utc_date(F.col("first_ts") - pause) != utc_date(F.col("last_ts") + pause)
         pieces = self._runs().read()
         runs = pieces.where(~near_edge).unionByName(join_spans(pieces.where(near_edge), ["state"], self._pause_minutes))
         bursts = runs.where(F.col("n_rows") >= self._min_rows)

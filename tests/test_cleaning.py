@@ -42,7 +42,7 @@ def test_clean_rows_come_in_time_order(spark, delivery, awkward_dir):
 def test_a_delivery_needs_no_ids(spark, delivery):
     delivery.write_text(DELIVERY.replace("note,id,", "note,report.no,"))
     assert len(set(column(clean_csv(spark, str(delivery)), "id"))) == 5
-    clean_in_place(spark, str(delivery))
+    clean_in_place(spark, str(delivery), single_file=True)
     assert delivery.read_text().startswith("datetime,shape,duration,latitude,longitude\n")
 
 
@@ -76,11 +76,11 @@ def test_missing_file_and_missing_column_fail_clearly(spark, delivery):
 
 
 def test_cleaning_in_place_twice_changes_nothing(spark, delivery):
-    clean_in_place(spark, str(delivery))
+    clean_in_place(spark, str(delivery), single_file=True)
     once = delivery.read_text().splitlines()
     assert once[0] == "id,datetime,shape,duration,latitude,longitude"
     assert {"7,2001-03-05 21:00:00,oval,10.0,47.0,west", "8,2001-03-05 21:00:30,,10.0,47.0,-122.0"} < set(once)
-    clean_in_place(spark, str(delivery))
+    clean_in_place(spark, str(delivery), single_file=True)
     assert delivery.read_text().splitlines() == once
 
 

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skytally.operators.csv_lines import HEADER, split_lines
 from skytally.queries.files import csv_scan_inferred
 from skytally.sources import csv_files
 from skytally.sources.locations import Location
@@ -60,6 +61,24 @@ def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
         csv_files.read_text_csv(spark, str(tmp_path), ["latitude"]).collect()
 
 
+def test_lines_are_split_intact_whatever_they_hold(spark):
+    # Made up for the test: surplus fields and quotes by the thousand, non-characters, and broken quoting.
+    expected = {
+        "1,2,3,4,5,6,7,8" + ",x" * 21_000: [*"12345678"],
+        "a\uffffb,\uffff": ["a\uffffb", "\uffff"],
+        "\ufeff1, b\u2028 ": ["\ufeff1", " b\u2028 "],
+        '"' + '"",' * 30_000 + '","",$1\\': ['",' * 30_000, None, "$1\\"],
+        '"open,"a"b': ['"open', '"a"b'],
+    }
+    split = split_lines(spark.createDataFrame([(line,) for line in expected], "line string"))
+    assert rows(split) == [(line, *(fields + [None] * 8)[: len(HEADER)]) for line, fields in expected.items()]
+
+
+def test_a_file_with_thousands_of_surplus_fields_can_be_read(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2" + ",x" * 21_000 + "\n")
+    assert rows(csv_files.read_text_csv(spark, str(tmp_path))) == [("1", "2")]
+
+
 def test_inference_looks_at_the_last_line_too(spark, tmp_path):
     (tmp_path / "a.csv").write_text("whole,gappy,spoilt\n" + "1,NA,1\n" * 5000 + "2,2.5,x\n")
     inferred = csv_files.read_inferred_csv(spark, str(tmp_path), nullValue="NA")
@@ -81,14 +100,19 @@ class TestReplacing:
         return tmp_path / "data.csv"
 
     @staticmethod
-    def drop_two(spark, path: Path) -> str:
+    def drop_two(spark, path: Path, single_file: bool = False) -> str:
         csv_files.finish_replacing_csv(spark, str(path))
-        return csv_files.replace_csv(csv_files.read_text_csv(spark, str(path)).where("n != '2'"), str(path))
+        others = csv_files.read_text_csv(spark, str(path)).where("n != '2'")
+        return csv_files.replace_csv(others, str(path), single_file)
+
+    def test_is_written_by_many_tasks(self, spark, path):
+        csv_files.replace_csv(spark.range(0, 100, 1, numPartitions=4), str(path))
+        assert len(parts(path)) == 4
 
-    def test_keeps_the_layout_and_the_old_data(self, spark, path):
-        was_file = path.is_file()
-        old = self.drop_two(spark, path)
-        assert path.is_file() == was_file
+    @pytest.mark.parametrize("single_file", [False, True])
+    def test_gives_a_plain_file_on_request_and_keeps_the_old_data(self, spark, path, single_file):
+        old = self.drop_two(spark, path, single_file)
+        assert path.is_file() == single_file
         assert column(csv_files.read_text_csv(spark, str(path)), "n") == ["1", "3"]
         assert column(csv_files.read_text_csv(spark, old), "n") == ["1", "2", "3"]
 

@@ -6,10 +6,15 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow.csv
+import pyarrow.parquet as pq
 import pytest
 
 from skytally.cli import main
+from skytally.models.classifier import Classifier
+from skytally.models.clustering import Clustering
+from skytally.operators.training import NetworkSpec
 from skytally.plans import analysis
+from skytally.plans.classification import classify_csv
 from skytally.queries import clustering, training
 from skytally.queries.common_sql import EXAMPLES
 from skytally.queries.timeline import OBSERVATION_GAPS_SQL
@@ -156,14 +161,57 @@ def test_checking_and_cleaning_from_the_command_line(run, raw_csv, tmp_path):
 
 def test_clustering_in_place_keeps_text_as_written_and_can_be_repeated(run, tmp_path):
     path = tmp_path / "places.csv"
-    path.write_text("post.code,latitude,longitude\n007,1,1.50\n008,3,1.50\n009,1,9e1\n010,,\n")
-    expected = "post.code,latitude,longitude,cluster\n007,1,1.50,0\n008,3,1.50,0\n009,1,9e1,1\n010,,,\n"
+    path.write_text("post.code,latitude,longitude\n007,1,1.50\n008,3,1.50\n009,1,9e1\n010,,\nNA,NA,2\n")
+    expected = "post.code,latitude,longitude,cluster\n007,1,1.50,0\n008,3,1.50,0\n009,1,9e1,1\n010,,,\nNA,NA,2,\n"
     for _ in range(2):
-        report = run("cluster-in-place", path, "--k", "1-2")
+        report = run("cluster-in-place", path, "--k", "1-2", "--single-file")
         assert path.read_text() == expected
     assert ([step["k"] for step in report["tried"]], report["converged"]) == ([1, 2], False)
 
 
+def test_clustering_in_place_refuses_to_drop_surplus_fields(run, tmp_path):
+    path, content = tmp_path / "places.csv", "latitude,longitude,note\n1,2,a\n1,2,a,,c\n"
+    path.write_text(content)
+    with pytest.raises(SystemExit, match="more fields than the header"):
+        run("cluster-in-place", path, "--k", "1")
+    assert path.read_text() == content
+
+
+def test_the_analysis_query_resumes_unless_its_table_has_changed(spark, sample_dir, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def run_query():
+        return training.raw_to_predictions(spark, str(tmp_path), str(tmp_path / "analysis"))
+
+    reports = pq.read_table(f"{sample_dir}/raw_observations.parquet")
+    pq.write_table(reports, tmp_path / "raw_observations.parquet")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(analysis, "classify_csv", stop)
+        run_query()
+    monkeypatch.setattr(analysis, "cluster_csv", stop)
+    assert run_query().count() == 10
+    pq.write_table(reports[1:], tmp_path / "raw_observations.parquet")
+    with pytest.raises(FileExistsError, match="input_files"):
+        run_query()
+
+
+def test_the_classifier_job_learns_separable_clusters_with_an_encoder_of_training_rows_only(spark, tmp_path):
+    ids = np.arange(600)
+    table = pd.DataFrame({"id": ids, "shape": np.array([*"abc"])[ids % 3], "duration": ids**2, "gap_minutes": ids})
+    table.assign(label=ids % 3).to_csv(tmp_path / "labeled.csv", index=False)
+    Clustering(np.zeros((3, 2))).save(spark, str(tmp_path / "model"))
+    paths = (str(tmp_path / name) for name in ("model", "labeled.csv", "out"))
+    outcome = classify_csv(spark, *paths, NetworkSpec(tolerance=1e-6, max_iterations=15))
+    assert outcome.report["accuracy"] == outcome.report["cv_accuracy"] == 1
+
+    trained_on = table[table["id"].isin(frame(outcome.rows.where("split = 'train'"))["id"])]
+    encoder = Classifier.load(spark, str(tmp_path / "out/classifier")).encoder
+    encoded = frame(encoder.encode(spark.createDataFrame(trained_on)))
+    np.testing.assert_allclose(encoded[["scaled_duration", "scaled_gap"]].std(), 1)
+    assert encoded["shape_index"].value_counts().sort_index().is_monotonic_decreasing
+
+
 def test_merging_and_streaming_from_the_command_line(run, sample_dir, tmp_path):
     counts = "SELECT count(ts) AS timed, count(DISTINCT ts) AS times FROM typed_observations"
     (typed,) = run_sql(counts, sample_dir).to_pylist()

@@ -14,7 +14,7 @@ from skytally.models.clustering import Clustering, clusterings_in
 from skytally.operators import grouped_kmeans, joins, points
 from skytally.operators.features import assemble_features
 from skytally.operators.k_search import search_k, stop_at_small_gain
-from skytally.operators.kmeans import fit_kmeans
+from skytally.operators.kmeans import fit_kmeans, fit_starts
 from skytally.queries import clustering as queries
 from skytally.queries import inputs
 from tests.helpers import (
@@ -86,8 +86,21 @@ def test_many_blocks_are_merged_in_a_tree(spark, medium_dir, monkeypatch):
     assert fit.sse <= typical_cost(xy, 10)
 
 
-def test_the_best_of_five_starts(spark, data_dir):
-    xy, result = places(points_in(data_dir)), frame(queries.kmeans_fit(spark, data_dir))
+@pytest.mark.parametrize("iterations", [1, 2])
+def test_each_iteration_is_one_of_lloyds_on_all_points(spark, medium_dir, iterations):
+    xy, table = places(points_in(medium_dir)), inputs.typed(spark, medium_dir)
+    for seeds, fit in zip(fit_starts(table, 10, 2, 0), fit_starts(table, 10, 2, iterations), strict=True):
+        np.testing.assert_allclose(fit.model.centres, lloyd(xy, seeds.model.centres, iterations))
+        assert fit.sse < seeds.sse
+
+
+def test_a_search_ranks_its_restarts_by_their_cost_on_all_points(spark, sample_dir):
+    table = inputs.typed(spark, sample_dir)
+    assert search_k(table, [10], tries=3).chosen.cost == min(fit.sse for fit in fit_starts(table, 10, starts=3))
+
+
+def test_the_best_of_five_starts_is_saved(spark, data_dir, tmp_path):
+    xy, result = places(points_in(data_dir)), frame(queries.kmeans_fit(spark, data_dir, str(tmp_path / "model")))
     assert result.groupby("start_no").size().to_dict() == dict.fromkeys(range(5), 10)
     for _, start in result.groupby("start_no"):
         assert_exact_totals(xy, start)
@@ -96,6 +109,7 @@ def test_the_best_of_five_starts(spark, data_dir):
     assert set(best["start_no"]) == {result.sort_values(["sse", "start_no"])["start_no"].iloc[0]}
     assert best["sse"].max() <= 1.1 * typical_cost(xy, 10)
     assert cost(xy, lloyd(xy, places(best), 1)) > 0.999 * best["sse"].max()
+    np.testing.assert_array_equal(Clustering.load(spark, str(tmp_path / "model")).centres, places(best))
 
 
 def test_refining_equals_forty_plain_iterations(spark, data_dir):
@@ -126,8 +140,12 @@ def test_the_search_stops_at_the_first_gain_strictly_between_none_and_one_percen
     ("query", "measure", "ks"),
     [(queries.choose_k_sse, "sse", range(10, 21)), (queries.choose_k_rms, "rms", range(70, 101))],
 )
-def test_a_search_reports_true_costs_for_consecutive_k(spark, medium_dir, query, measure, ks):
-    xy, result = places(points_in(medium_dir)), frame(query(spark, medium_dir))
+def test_a_search_reports_true_costs_for_consecutive_k_and_saves_its_choice(
+    spark, medium_dir, tmp_path, query, measure, ks
+):
+    xy, result = places(points_in(medium_dir)), frame(query(spark, medium_dir, str(tmp_path / "model")))
+    saved = Clustering.load(spark, str(tmp_path / "model"))
+    np.testing.assert_array_equal(saved.centres, places(result[result["chosen"]]))
     steps = result.groupby("k").first()
     assert steps.index.tolist() == list(ks[: len(steps)])
     assert steps["chosen"].tolist() == [False] * (len(steps) - 1) + [True]
@@ -175,6 +193,16 @@ def test_large_and_many_groups_are_sharded_and_joined(spark, medium_dir, monkeyp
     assert_good_fits_per_state(located[located["state"].isin(states)], result)
 
 
+@pytest.mark.parametrize("positions_per_task", [40, 10**6])
+def test_an_iteration_per_group_is_one_of_lloyds_on_all_its_points(spark, medium_dir, monkeypatch, positions_per_task):
+    monkeypatch.setattr(grouped_kmeans, "_POSITIONS_PER_TASK", positions_per_task)
+    monkeypatch.setattr(grouped_kmeans, "_SUMMARY_POINTS", 12)
+    monkeypatch.setattr(grouped_kmeans, "_TRIES", 1)
+    df, xy = inputs.typed(spark, medium_dir).where("state = 'vor'"), places(points_in(medium_dir).query("state == 'vor'"))
+    seeds, moved = (places(frame(grouped_kmeans.fit_per_group(df, "state", 3, steps))) for steps in (0, 1))
+    np.testing.assert_allclose(moved, lloyd(xy, seeds, 1))
+
+
 @pytest.mark.parametrize("query", [queries.kmeans_assign, queries.kmeans_model_store])
 def test_fresh_fits_label_by_the_nearest_centre(spark, awkward_dir, query):
     assert_labelled_by_nearest_centre(frame(query(spark, awkward_dir)))

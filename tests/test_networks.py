@@ -6,7 +6,7 @@ import pytest
 from skytally.models.classifier import Classifier
 from skytally.models.encoder import FEATURE_SOURCES, FEATURES
 from skytally.models.network import Network
-from skytally.operators.training import NetworkSpec, cross_validate
+from skytally.operators.training import NetworkSpec, cross_validate, trainer
 from skytally.queries import inputs, scoring, training
 from skytally.queries.features import TRAINING_TABLE_SQL
 from tests.helpers import assert_same_rows, frame, is_fair_share, probabilities, rows, run_sql
@@ -79,8 +79,28 @@ def test_fitted_weights_have_the_stated_loss_and_tight_training_learns(spark, me
     assert losses["loose"] < 1.01 * entropy
 
 
-def test_out_of_fold_predictions_beat_guessing(spark, medium_dir, table, good_accuracy):
-    result = frame(training.cross_validate(spark, medium_dir))
+def accuracy_of_saved(spark, path, data_dir):
+    predicted = frame(Classifier.load(spark, str(path)).predict(inputs.examples(spark, data_dir)))
+    return (predicted["prediction"] == predicted["label"]).mean()
+
+
+def test_a_bound_on_the_fitted_rows_still_tests_every_row(spark, table, good_accuracy):
+    spec = NetworkSpec(tolerance=1e-6, max_iterations=40)
+    winner = cross_validate(spark.createDataFrame(table), 10, [spec], folds=2, max_fit_rows=2000).winner
+    assert sum(fold.n_rows for fold in winner.folds) == len(table) > 4000
+    assert winner.mean_accuracy > good_accuracy
+
+
+def test_the_fitted_rows_keep_their_bound_and_the_share_of_a_crowd(spark):
+    examples = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS id", *(f"0D AS {x}" for x in FEATURES))
+    with trainer(examples.selectExpr("*", "int(id < 0) AS label"), 2, max_fit_rows=3000) as fitter:
+        others, crowd = (n for _, n in sorted(rows(fitter.sample.groupBy("label").count())))
+    assert crowd == 1000 and is_fair_share(others, 20_000, 0.1)
+
+
+def test_out_of_fold_predictions_and_the_saved_refit_beat_guessing(spark, medium_dir, tmp_path, table, good_accuracy):
+    result = frame(training.cross_validate(spark, medium_dir, str(tmp_path / "model")))
+    assert accuracy_of_saved(spark, tmp_path / "model", medium_dir) > good_accuracy
     assert result.value_counts(["id", "label"]).to_dict() == table.value_counts(["id", "label"]).to_dict()
     ids = result.drop_duplicates(["id", "fold"])
     assert ids["id"].is_unique
@@ -102,8 +122,11 @@ def test_no_network_sees_its_own_fold(spark):
     assert validation.network.score(examples, FEATURES).where("prediction != label").isEmpty()
 
 
-def test_tuning_chooses_the_most_accurate_candidate(spark, medium_dir, table, good_accuracy):
-    result = frame(training.tune_network(spark, medium_dir))
+def test_tuning_chooses_and_saves_the_most_accurate_candidate(spark, medium_dir, tmp_path, table, good_accuracy):
+    result = frame(training.tune_network(spark, medium_dir, str(tmp_path / "model")))
+    (hidden_units,) = set(result.loc[result["chosen"], "hidden_units"])
+    assert Classifier.load(spark, str(tmp_path / "model")).network.layers[1] == hidden_units
+    assert accuracy_of_saved(spark, tmp_path / "model", medium_dir) > good_accuracy
     candidates = result.assign(ratio=result["n_correct"] / result["n_rows"]).groupby(["hidden_units", "stopping"])
     assert candidates["n_rows"].sum().tolist() == [len(table)] * 4
     assert (result.groupby("fold")["n_rows"].nunique() == 1).all()

@@ -57,7 +57,17 @@ def test_guessing_reads_common_notations(spark):
         "25/3/2001 9:05": "2001-03-25 09:05",
         "5.3.2001 21h15": "2001-03-05 21:15",
         "3/5/10 9:05": "2010-03-05 09:05",
-        "3/5/11 9:05": "1911-03-05 09:05",
+        "1/1/11 0:10": "2011-01-01 00:10",
+        "3/5/12 9:05": "1912-03-05 09:05",
+        "Mon Mar  5 09:05:00 2001": "2001-03-05 09:05",
+        "Mon Mar  5 09:05:00 PST 2001": "2001-03-05 17:05",
+        "20010305090500": "2001-03-05 09:05",
+        "200103050905": "2001-03-05 09:05",
+        "9:05 3/5/2001": "2001-03-05 09:05",
+        "9 pm on March 5, 2001": "2001-03-05 21:00",
+        "3/5/2001 9:05 PM EST": "2001-03-06 02:05",
+        "983783100": "2001-03-05 09:05",
+        "983783100500": "2001-03-05 09:05:00.500",
         " 3/5/2001  9:05 or so": "2001-03-05 09:05",
         "2001-03-05 09:05:00": "2001-03-05 09:05",
         "2001/3/5": "2001-03-05",

@@ -34,7 +34,7 @@ def test_a_global_order_costs_one_shuffle_into_many_tasks(spark, medium_dir, pla
 
 def test_cleaning_parses_each_value_once(spark, sample_dir, plan_of):
     plan = plan_of(clean(split_lines(read_table(spark, sample_dir, "observation_lines"))))
-    assert (plan.count("from_csv"), plan.count("gettimestamp"), shuffles(plan)) == (1, 1, [])
+    assert (plan.count("regexp_replace"), plan.count("gettimestamp"), shuffles(plan)) == (1, 1, [])
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skytally.kernels.range_tree import RangeTree, Reach
+from skytally.operators import neighbours
 from skytally.operators.hotspots import find_hotspots
 from skytally.operators.neighbours import with_nearby_counts
 from tests.helpers import all_squared_distances, frame, places, rows
@@ -49,6 +50,22 @@ def test_neighbours_in_a_crowded_evening_that_spans_many_blocks(spark, width):
         assert n_nearby == (close & (ids != ids[i])).sum()
 
 
+@pytest.mark.parametrize(("width", "growth"), [(0.3, 2.0), (2.0, 3.1)])
+def test_doubling_a_crowded_minute_does_not_quadruple_the_routed_rows(spark, monkeypatch, width, growth):
+    route, routed = neighbours._routed, []
+
+    def counting(*arguments):
+        routed.append(route(*arguments).count())
+        return route(*arguments)
+
+    monkeypatch.setattr(neighbours, "_SITES_PER_BLOCK", 200)
+    monkeypatch.setattr(neighbours, "_routed", counting)
+    for n in (6000, 12_000):
+        positions = (f"{width} * rand({seed}) AS {axis}" for seed, axis in enumerate(["longitude", "latitude"]))
+        with_nearby_counts(spark.range(0, n, 1, 1).selectExpr("id", "timestamp_seconds(0) AS ts", *positions))
+    assert routed[1] <= growth * routed[0]
+
+
 def hotspots_of(spark, cells, degrees):
     positions = [((x + 0.5) * degrees, (y + 0.5) * degrees) for x, y in cells]
     found = find_hotspots(spark.createDataFrame(positions, "longitude double, latitude double"), degrees, min_points=1)

@@ -12,9 +12,9 @@ from skytally.plans.deliveries import merge_gaps, upsert_reports
 from skytally.queries import inputs
 from skytally.queries.deliveries import UPSERT_CORRECTIONS_SQL
 from skytally.sources.locations import Location, new_output
-from skytally.sources.stored_table import Change, StoredTable
-from skytally.sources.workspace import materialize, shared_folder
-from tests.helpers import assert_same_rows, column, rows, run_sql, utc
+from skytally.sources.stored_table import IS_REMOVAL, Change, ReusedNameError, StoredTable
+from skytally.sources.workspace import materialize, scratch_tables, shared_folder
+from tests.helpers import assert_same_rows, column, rows, rows_on_disk, run_sql, utc
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -22,6 +22,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_are_removed_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        files = [Location(spark, file) for file in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -62,6 +69,18 @@ class TestStoredTable:
         assert [Path(folder).name for folder in reopen().unused_folders()] == ["part=0"] * 2
         assert reopen().has(Change("feed", 1))
 
+    def test_revisions_replace_and_remove_rows_and_are_folded_in_when_they_pile_up(self, spark, reopen, monkeypatch):
+        monkeypatch.setattr("skytally.sources.stored_table._MAX_FOLDERS", 3)
+        reopen().append(Change("first"), spark.createDataFrame([(1,), (1,), (2,), (15,)], "id bigint"))
+        reopen().revise(Change("one copy"), reopen().read_with_places().where("id = 1").limit(1).replace(1, 3, "id"))
+        reopen().revise(Change("again"), reopen().read_with_places().where("id = 3").replace(3, 4, "id"))
+        assert sorted(column(reopen().read(), "id")) == [1, 2, 4, 15]
+        assert reopen().unused_folders() == []
+        removals = reopen().read_with_places().where("id < 10").withColumn(IS_REMOVAL, F.lit(True))
+        reopen().revise(Change("removal"), removals)
+        assert column(reopen().read(), "id") == [15]
+        assert (reopen().partitions(), len(reopen().unused_folders())) == ([1], 4)
+
     def test_an_existing_table_keeps_its_partitioning(self, spark, reopen):
         reopen().append(Change("first"), spark.range(15))
         reopen("id").append(Change("second"), spark.range(15))
@@ -113,3 +132,29 @@ def test_merged_gaps_equal_a_rebuild(spark, tmp_path, order):
         merged = merge_gaps(days(spark, *numbers), str(numbers), str(tmp_path), expected_rows=10**12)
     rebuilt = with_gaps(days(spark, *sum(order, ())))
     assert sorted(rows(merged.select(*rebuilt.columns))) == sorted(rows(rebuilt))
+
+
+def test_a_delivery_is_known_by_its_rows_not_by_its_name(spark, tmp_path):
+    merge_gaps(days(spark, 1, 9), "in/a", str(tmp_path))
+    merged = sorted(rows(merge_gaps(days(spark, 5, 6), "in/b", str(tmp_path))))
+    assert sorted(rows(merge_gaps(days(spark, 6, 5), "in/b/", str(tmp_path)))) == merged
+    with pytest.raises(ReusedNameError):
+        merge_gaps(days(spark, 5, 7), "in/b", str(tmp_path))
+
+
+IS_LATE = "pmod(xxhash64(id, received_at), 100) = 0"
+
+
+def test_a_scattered_delivery_of_reports_writes_no_more_rows_than_it_has(spark, medium_dir, tmp_path):
+    reports = inputs.raw(spark, medium_dir)
+    n_stored = upsert_reports(reports.where(f"NOT {IS_LATE}"), str(tmp_path)).count()
+    assert_same_rows(upsert_reports(reports.where(IS_LATE), str(tmp_path)), run_sql(UPSERT_CORRECTIONS_SQL, medium_dir))
+    assert 0 < rows_on_disk(tmp_path) - n_stored <= reports.where(IS_LATE).count()
+
+
+def test_a_scattered_delivery_of_times_writes_at_most_twice_its_rows(spark, medium_dir, tmp_path):
+    timed = inputs.timed(spark, medium_dir).select("ts", "received_at", "id")
+    n_stored = merge_gaps(timed.where(f"NOT {IS_LATE}"), "stored", str(tmp_path)).count()
+    merged, rebuilt = merge_gaps(timed.where(IS_LATE), "late", str(tmp_path)), with_gaps(timed)
+    assert sorted(rows(merged.select(rebuilt.columns))) == sorted(rows(rebuilt))
+    assert 0 < rows_on_disk(tmp_path) - n_stored <= 2 * timed.where(IS_LATE).count()

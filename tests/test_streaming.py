@@ -11,15 +11,27 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.models.clustering import Clustering
 from skytally.queries import inputs, streams
+from skytally.queries.common_sql import POINTS
 from skytally.queries.files import CSV_SCAN_SQL
 from skytally.queries.scoring import SCORE_NEW_ROWS_SQL
 from skytally.sources.locations import Location
 from skytally.sources.tables import stream_files, stream_table
 from skytally.streaming.clusters import DailyCounts, FadingKMeans, MonthlyCost, ObservationLabeler
 from skytally.streaming.ingest import CsvIngest
+from skytally.streaming.job import session_for_totals
 from skytally.streaming.scoring import RowScorer
 from skytally.streaming.timeline import EventGaps, StateBursts
-from tests.helpers import assert_same_rows, column, frame, rows, run_sql, utc
+from tests.helpers import (
+    all_squared_distances,
+    assert_same_rows,
+    column,
+    frame,
+    places,
+    rows,
+    rows_on_disk,
+    run_sql,
+    utc,
+)
 
 TYPED = "typed_observations"
 
@@ -86,7 +98,7 @@ def test_a_running_stream_keeps_few_state_stores_and_leaves_the_session_as_it_wa
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", 5000)
     job = MonthlyCost(wide, feed.output, inputs.clustering(wide, sample_dir, "current"))
-    query = job.start(stream_table(wide, sample_dir, TYPED), every="1 second")
+    query = job.start(stream_table(session_for_totals(wide), sample_dir, TYPED), every="1 second")
     try:
         query.processAllAvailable()
         assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 16
@@ -148,7 +160,41 @@ def test_old_points_fade_and_the_model_survives_restarts(spark, feed):
     assert FadingKMeans(spark, feed.output, start).current_model().centres.tolist() == [[5, 0], [500, 0]]
 
 
-def test_following_the_table_moves_exactly_the_centres_that_get_points(spark, sample_dir):
-    centres = frame(streams.stream_kmeans(spark, sample_dir))
-    assert sorted(centres["label"]) == list(range(10))
-    assert ((centres["shift"] > 0) == (centres["weight"] > 0)).all()
+def replayed_fading(data_dir: str, centres: np.ndarray) -> np.ndarray:
+    """Longitude, latitude and weight of each centre, after one update for every 365 days of arrivals."""
+    statement = f"SELECT longitude, latitude, floor(epoch(received_at)) / 86400 AS day FROM {POINTS}"
+    points, weights = run_sql(statement, data_dir).to_pandas(), np.zeros(len(centres))
+    for _, period in points.groupby(points["day"] // 365):
+        labels, centres = all_squared_distances(places(period), centres).argmin(axis=1), centres.copy()
+        for label, members in period.groupby(labels):
+            faded = np.append(0.5 ** ((points["day"].max() - members["day"]) / 730), weights[label])
+            centres[label], weights[label] = np.average([*places(members), centres[label]], 0, faded), faded.sum()
+    return np.column_stack([centres, weights])
+
+
+def test_fading_centres_equal_a_replay_whatever_the_batches(spark, feed, sample_dir):
+    model = inputs.clustering(spark, sample_dir, "current")
+    in_many_batches = feed.run_interrupted(lambda: FadingKMeans(spark, feed.output, model), sample_dir, TYPED)
+    for result in (streams.stream_kmeans(spark, sample_dir), in_many_batches):
+        found = frame(result.orderBy("label").select("longitude", "latitude", "weight"))
+        np.testing.assert_allclose(found, replayed_fading(sample_dir, model.centres), rtol=1e-9)
+
+
+@pytest.mark.parametrize("job", [EventGaps, StateBursts])
+def test_a_scattered_batch_writes_a_few_times_its_own_rows(spark, feed, medium_dir, job):
+    table = pq.read_table(f"{medium_dir}/{TYPED}.parquet")
+    written = []
+    for is_late in (False, True):
+        feed.deliver(table.filter((np.arange(len(table)) % 100 == 0) == is_late))
+        job(spark, feed.output).catch_up(feed.stream())
+        written.append(rows_on_disk(Path(feed.output)))
+    assert written[0] < written[1] < 1.03 * written[0]
+
+
+def test_the_ingest_gets_past_surplus_fields_and_non_characters(spark, feed):
+    # Made up for the test.
+    good = "3/5/2001 9:05,vor,{},60,1,2,note"
+    lines = ["1," + good.format("orb") + ",x" * 21_000, "2," + good.format("o\uffffrb"), "\ufeff3," + good.format("orb")]
+    feed.deliver(pa.table({"line_id": [1, 2, 3], "file_name": ["a.csv"] * 3, "line": lines}))
+    clean = CsvIngest(spark, feed.output).catch_up(feed.stream("observation_lines"))
+    assert sorted(rows(clean.select("line_id", "id", "shape"))) == [(1, 1, "orb"), (2, 2, "o\uffffrb"), (3, None, "orb")]
