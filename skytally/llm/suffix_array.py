@@ -4,8 +4,8 @@ The input has a row per ``symbol`` of a ``document``, at a unique ``position``.
 longs, the first named ``high``. A gap in the positions ends a sequence. So does a symbol that occurs only once,
 since no repeat can contain it; most of a corpus drops out that way before anything is sorted.
 
-One symbol or run may make up a large part of the corpus. Equal suffixes are therefore counted before they are
-ranked, windows over n ranks are cut into blocks of the square root of n, and ranks come back through ``lookup``.
+One symbol or run may make up a large part of the corpus, so no window over n ranks holds more than about the square
+root of n. Larger groups are counted first, ranked block by block, and get their ranks back through ``lookup``.
 """
 
 import math
@@ -19,9 +19,11 @@ from skytally.operators.joins import lookup
 
 Store = Callable[[DataFrame], DataFrame]
 
+_SMALLEST_BLOCK = 1000
+
 
 def _block_width(n_ranks: int) -> int:
-    return math.isqrt(n_ranks) + 1
+    return max(_SMALLEST_BLOCK, math.isqrt(n_ranks))
 
 
 def _count_after(counts: DataFrame, group: list[str], block: Column, order: str) -> DataFrame:
@@ -61,15 +63,30 @@ def _with_following(suffixes: DataFrame, span: int) -> DataFrame:
     return suffixes.withColumn("following", following).withColumn("settled", F.count("following").over(sequence) == 0)
 
 
-def _double(suffixes: DataFrame, span: int, block_width: int) -> DataFrame:
+def _count_in_one_window(undecided: DataFrame) -> DataFrame:
+    """Add how many suffixes of the same rank have the same following rank, and how many come ``after`` those."""
+    descending = Window.partitionBy("rank").orderBy(F.desc("following"))
+    after = F.rank().over(descending) - 1
+    return undecided.withColumns({"size": F.count("*").over(descending) - after, "after": after})
+
+
+def _count_in_blocks(undecided: DataFrame, block_width: int) -> DataFrame:
+    """The same for ranks that too many suffixes share for one window."""
+    pairs = undecided.groupBy("rank", "following").agg(F.count("*").alias("size"))
+    slots = _count_after(pairs, ["rank"], F.expr(f"following div {block_width}"), "following")
+    return lookup(undecided, slots, ["rank", "following"], "weight")
+
+
+def _double(suffixes: DataFrame, span: int, block_width: int, largest_group: int) -> DataFrame:
     """Turn ranks by ``span`` symbols into ranks by twice as many.
 
     The suffixes that go on are dealt their slots from the end, so those that have ended keep their rank.
     """
-    undecided = suffixes.where("following IS NOT NULL")
-    pairs = undecided.groupBy("rank", "following").agg(F.count("*").alias("size"))
-    slots = _count_after(pairs, ["rank"], F.expr(f"following div {block_width}"), "following")
-    refined = lookup(undecided, slots, ["rank", "following"], "weight").selectExpr(
+    undecided, is_crowded = suffixes.where("following IS NOT NULL"), F.expr(f"end - rank > {block_width}")
+    counted = _count_in_one_window(undecided.where(~is_crowded))
+    if largest_group > block_width:
+        counted = counted.unionByName(_count_in_blocks(undecided.where(is_crowded), block_width))
+    refined = counted.selectExpr(
         "position",
         "last",
         "end - after - size AS rank",
@@ -91,11 +108,11 @@ def suffix_array(symbols: DataFrame, store: Store) -> DataFrame:
     while True:
         paired = store(_with_following(suffixes, span))
         settled.append(paired.where("settled"))
-        unsettled = paired.where("NOT settled")
-        if unsettled.isEmpty():
+        largest_group = paired.where("following IS NOT NULL").selectExpr("max(end - rank)").first()[0]
+        if largest_group is None:
             ranked = reduce(DataFrame.unionByName, settled)
             return ranked.selectExpr("position", "last - position + 1 AS length", "rank", "parted_at")
-        suffixes, span = _double(unsettled, span, _block_width(n_symbols)), 2 * span
+        suffixes, span = _double(paired.where("NOT settled"), span, _block_width(n_symbols), largest_group), 2 * span
 
 
 def lcp_array(symbols: DataFrame, suffixes: DataFrame, store: Store) -> DataFrame:

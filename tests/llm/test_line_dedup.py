@@ -2,6 +2,8 @@ import os
 import random
 from collections import Counter
 
+import pytest
+
 from skytally.llm.line_dedup import deduplicate_lines
 from skytally.llm.suffix_array import lcp_array, suffix_array
 from skytally.sources.workspace import materialize, small_table
@@ -27,7 +29,13 @@ def without_later_copies(documents, min_lines, long_line_bytes):
     return [shortened[document] for document in documents]
 
 
-def test_ranks_and_common_prefixes_equal_a_plain_sort(spark):
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut groups and intervals into blocks as a large corpus would."""
+    monkeypatch.setattr("skytally.llm.suffix_array._SMALLEST_BLOCK", 1)
+
+
+def test_ranks_and_common_prefixes_equal_a_plain_sort(spark, small_blocks):
     rng = random.Random(4)
     sequences = [[rng.choice([1, 1, 2, 3, rng.randrange(4, 300)]) for _ in range(rng.randrange(20))] for _ in range(40)]
     sequences += [[1] * 13, [1] * 11 + [2], [1, 2] * 7, sequences[0], sequences[1][2:] + [3]]
@@ -67,7 +75,7 @@ def test_later_copies_go_and_the_first_stays(spark):
     ]
 
 
-def test_deletion_equals_brute_force_on_odd_rows_and_a_crowd_of_copies(spark):
+def test_deletion_equals_brute_force_on_odd_rows_and_a_crowd_of_copies(spark, small_blocks):
     rng = random.Random(5)
     choices = ["a", "a", "b", "c", "", " ", "a\r", "a rather long line"]
     jumbles = [(i, "\n".join(rng.choices(choices, k=rng.randrange(12)))) for i in range(150)]
