@@ -4,6 +4,7 @@ import pytest
 
 from skytally.operators.cleaning import RAW_COLUMNS, clean, rejected
 from skytally.operators.csv_lines import split_lines
+from skytally.operators.ordering import sort_by_time
 from skytally.plans.cleaning import clean_csv, clean_in_place, clean_with_gaps
 from skytally.queries import inputs
 from skytally.queries.cleaning import clean_observations
@@ -89,3 +90,16 @@ def test_a_line_with_broken_quoting_gives_one_row_and_harms_no_other(spark):
     split = rows(split_lines(spark.createDataFrame(enumerate(lines), "line_id long, line string").coalesce(1)))
     assert [row[0] for row in split] == [0, 1, 2, 3, 4]
     assert split[-1][2:5] == ("5", "fine", None)
+
+
+def test_the_caller_chooses_required_and_carried_columns_and_the_tie_break(spark, delivery):
+    cleaned = clean(read_text_csv(spark, str(delivery)), required=["datetime", "latitude"], keep=["note"])
+    assert rows(sort_by_time(cleaned, tie_break=["duration"]).select("id", "note")) == [
+        (2, "single digits"),
+        (3, "ties with 1"),
+        (1, "plain"),
+        (7, "no state"),
+        (10, "not a number"),
+        (4, "zero longitude, negative duration"),
+        (11, None),
+    ]
