@@ -16,7 +16,9 @@ from skytally.plans.applying import label_csv, predict_csv
 from skytally.plans.classification import classify_csv, prepare_examples
 from skytally.plans.cleaning import clean_in_place, clean_to_folder
 from skytally.plans.clustering import FINE_KS, cluster_csv, cluster_in_place, export_clusters
+from skytally.plans.delivered_files import label_in_place
 from skytally.plans.deliveries import merge_gaps, upsert_reports
+from skytally.plans.refreshing import refresh_clustered
 from skytally.queries import all_queries
 from skytally.session import get_session
 from skytally.sources.csv_files import UnusableCsvError, read_reports
@@ -132,6 +134,11 @@ def _label(spark: SparkSession, args: Arguments) -> None:
     label_csv(spark, args.model, args.input, args.output)
 
 
+def _label_in_place(spark: SparkSession, args: Arguments) -> dict:
+    """Add the cluster of a saved clustering to every line of every CSV file in a folder."""
+    return label_in_place(spark, args.input, Clustering.load(spark, args.model), args.missing)
+
+
 def _predict(spark: SparkSession, args: Arguments) -> None:
     """Predict the clusters of a raw CSV with a saved classifier."""
     predict_csv(spark, args.model, args.input, args.output)
@@ -150,6 +157,12 @@ def _merge_gaps(spark: SparkSession, args: Arguments) -> dict:
     return dict(changes.groupBy("change").count().collect())
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> dict:
+    """Merge a delivery of raw reports into a table of clean reports with their gaps and labels."""
+    delivery = spark.read.schema(SCHEMAS["raw_observations"]).parquet(args.delivery)
+    return {"reports": refresh_clustered(delivery, Clustering.load(spark, args.model), args.table).count()}
+
+
 def _compact(spark: SparkSession, args: Arguments) -> dict:
     """Compact a stored table that nothing is writing to, and list the folders it no longer uses."""
     table = StoredTable(spark, args.table)
@@ -190,9 +203,11 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "classify": (_classify, ["model", "input", "output", *_NETWORK_OPTIONS, "--max-fit-rows"]),
     "analyse": (_analyse, ["input", "output", "--k", *_NETWORK_OPTIONS]),
     "label": (_label, ["model", "input", "output"]),
+    "label-in-place": (_label_in_place, ["model", "input", "--missing"]),
     "predict": (_predict, ["model", "input", "output"]),
     "upsert": (_upsert, ["delivery", "table"]),
     "merge-gaps": (_merge_gaps, ["delivery", "table"]),
+    "refresh": (_refresh, ["model", "delivery", "table"]),
     "compact": (_compact, ["table"]),
     "stream": (_stream, ["job", "inbox", "output", "--model", "--every"]),
     "queries": (_queries, []),

@@ -35,8 +35,8 @@ def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     fields = (F.concat(F.replace(part(2 * i), F.lit('""'), F.lit('"')), part(2 * i + 1)) for i in range(len(names)))
     texts = dict(zip(names, fields, strict=True)) | {"surplus": part(2 * len(names))}
-    split = lines.select("*", computed_once([parts.alias("_parts")]))
-    return split.select(*lines.columns, computed_once([empty_to_null(text).alias(name) for name, text in texts.items()]))
+    values = [empty_to_null(text).alias(name) for name, text in texts.items()]
+    return lines.select("*", computed_once([parts.alias("_parts")])).select(*lines.columns, computed_once(values))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def refine(
     """
     fits = evaluate(points, models)
     for _ in range(max_iterations):
-        moving = [index for index, fit in enumerate(fits) if not has_converged(fit.model.centres, fit.tallies, tolerance)]
+        moving = [i for i, fit in enumerate(fits) if not has_converged(fit.model.centres, fit.tallies, tolerance)]
         if not moving:
             break
         moved = evaluate(points, [Clustering(fits[index].means) for index in moving])

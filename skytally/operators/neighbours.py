@@ -5,7 +5,6 @@ by time and place. A block that lies wholly within a site's reach counts by its
 to the blocks that the edge of its reach crosses, where it streams past an index of that block.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
@@ -18,15 +17,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geometry import AXES, has_position
 from skytally.functions.times import MICROS_PER_MINUTE
-from skytally.kernels.block_tree import BlockBoxes, BlockCuts
+from skytally.kernels.block_tree import BlockBoxes
 from skytally.kernels.range_tree import Boxes, RangeTree, Reach
+from skytally.operators.blocks import in_compact_blocks
 from skytally.operators.joins import lookup
-from skytally.operators.ordering import MAX_BLOCKS
 from skytally.sources.workspace import materialize, scratch_tables
 
-_SITES_PER_BLOCK = 250_000
-_SMALLEST_BLOCK = 1_000
-_SAMPLES_PER_BLOCK = 32
 _VISITING_BATCHES_AT_ONCE = 25
 
 # Sites count each other only within a scope: (0, 0) holds all rows, and (1, id) the rows of a repeated id.
@@ -67,21 +63,6 @@ def _count_in_block(reach: Reach, batches: Iterable[pa.RecordBatch]) -> Iterator
                 yield _with_found(visitors, residents.count(_tree(visitors, reach)))
 
 
-def _in_blocks(sites: DataFrame, n_sites: int, reach: Reach) -> tuple[DataFrame, int]:
-    """Add each site's ``block``, and return the depth of the tree of blocks. The sample is sized by the blocks."""
-    for_cores = min(2 * sites.sparkSession.sparkContext.defaultParallelism, n_sites // _SMALLEST_BLOCK)
-    depth = math.ceil(math.log2(min(MAX_BLOCKS, max(1, for_cores, n_sites / _SITES_PER_BLOCK))))
-    sample = sites.sample(fraction=min(1.0, _SAMPLES_PER_BLOCK * (2**depth + 100) / n_sites), seed=0).toArrow()
-    depth = min(depth, sample.num_rows.bit_length() - 1)
-    cuts = BlockCuts(reach.in_units(*_stacked(sample)), depth)
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("block", pa.array(cuts.blocks(reach.in_units(*_stacked(batch)))))
-
-    return sites.mapInArrow(place, sites.withColumn("block", F.lit(0)).schema), depth
-
-
 def _routed(blocks: DataFrame, depth: int, reach: Reach) -> DataFrame:
     """Each site ``at_home``, with the weight ``found`` in whole blocks, and once more for each block it must visit."""
     bounds = (bound(name).alias(f"{bound.__name__}_{name}") for name in (*_MARKS, *AXES) for bound in (F.min, F.max))
@@ -105,13 +86,13 @@ def _routed(blocks: DataFrame, depth: int, reach: Reach) -> DataFrame:
     return blocks.mapInArrow(route, _ROUTED)
 
 
-def _weight_in_reach(sites: DataFrame, reach: Reach, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+def weight_in_reach(sites: DataFrame, reach: Reach, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
     """Distinct sites with ``found``, the weight within reach in the same scope (their own too), and their number."""
     sites = store(sites)
     n_sites = sites.count()
     if not n_sites:
-        return materialize(sites.withColumn("found", F.col("weight"))), 0
-    blocks, depth = _in_blocks(sites, n_sites, reach)
+        return sites.withColumn("found", F.col("weight")), 0
+    blocks, depth = in_compact_blocks(sites, n_sites, lambda rows: reach.in_units(*_stacked(rows)))
     counts = (
         _routed(store(blocks), depth, reach)
         .repartitionById(2**depth, "block")
@@ -120,7 +101,7 @@ def _weight_in_reach(sites: DataFrame, reach: Reach, store: Callable[[DataFrame]
         .groupBy(*_SITE)
         .agg(F.sum("found").alias("found"))
     )
-    return materialize(counts), n_sites
+    return counts, n_sites
 
 
 def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) -> DataFrame:
@@ -139,7 +120,8 @@ def with_nearby_counts(df: DataFrame, minutes: int = 60, radius: float = 0.5) ->
     of_all = points.select(F.lit(0).alias("per_id"), F.lit(0).cast("long").alias("id"), *spot)
     sites = of_all.unionByName(of_repeated_ids).groupBy(*_MARKS, *AXES).agg(weight)
     with scratch_tables(df.sparkSession) as store:
-        counts, n_sites = _weight_in_reach(sites, Reach(np.array([0, 0, minutes * MICROS_PER_MINUTE]), radius), store)
+        counts, n_sites = weight_in_reach(sites, Reach(np.array([0, 0, minutes * MICROS_PER_MINUTE]), radius), store)
+        counts = materialize(counts)
 
     everyone = counts.where(F.col("per_id") == 0).select(*spot, "weight", F.col("found").alias("_all"))
     same_id = counts.where(F.col("per_id") == 1).select("id", *spot, "weight", F.col("found").alias("_own"))

@@ -65,7 +65,7 @@ def _inspected_positions(spark: SparkSession, path: str, header: list[str], miss
     return fields.select(*(to_number(text).alias(axis) for axis, text in texts.items()), fault.alias("fault"))
 
 
-def _with_cluster(text: DataFrame, model: Clustering) -> DataFrame:
+def with_cluster(text: DataFrame, model: Clustering) -> DataFrame:
     """Add ``cluster`` to rows whose coordinates are, and stay, text."""
     as_numbers = {axis: to_number(F.col(axis)) for axis in AXES}
     labeled = model.assign(text.withColumns({"_as_written": F.struct(*AXES), **as_numbers}), "cluster")
@@ -93,7 +93,7 @@ def cluster_in_place(
         if faulty := positions.where("fault IS NOT NULL").first():
             raise UnusableCsvError(f"{faulty['fault']}; clean {path} first")
         search = search_k(positions, ks, "rms", seed=seed)
-    replace_csv(_with_cluster(text, search.chosen.fit.model), path, single_file)
+    replace_csv(with_cluster(text, search.chosen.fit.model), path, single_file)
     return search
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import to_time, to_time_with_rollover
 from skytally.operators import columns
 from skytally.operators.cleaning import NON_ZERO, REQUIRED_TYPES, column_report
+from skytally.operators.filling import fill_from_nearest
 from skytally.operators.time_guessing import with_guessed_time
 from skytally.plans.cleaning import clean_csv, clean_in_place, quarantine
 from skytally.queries import common_sql as sql
@@ -37,6 +38,11 @@ def validate_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_report(inputs.raw(spark, data_dir))
 
 
+def fill_missing_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each typed observation's state: its own, or else that of the nearest observations within half a degree."""
+    return fill_from_nearest(inputs.typed(spark, data_dir).select("id", "longitude", "latitude", "state"), "state")
+
+
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's time read strictly, and read so that 24:00 and overflowing days roll forward."""
     text = F.col("datetime")
@@ -153,3 +159,21 @@ SELECT * FROM {sql.TYPED}
 WHERE COLUMNS(*) IS NOT NULL AND NOT (isnan(duration) OR isnan(latitude) OR isnan(longitude))"""
 
 DROP_ZERO_VALUES_SQL = f"SELECT * FROM {sql.TYPED} WHERE duration <> 0 AND latitude <> 0"
+
+FILL_MISSING_STATES_SQL = f"""
+WITH marked AS (SELECT *, coalesce(trim(state, ' ') <> '', false) AS is_given FROM typed_observations),
+located AS (
+    SELECT longitude, latitude, if(is_given, state, NULL) AS value, count(*) AS n FROM marked
+    WHERE {sql.HAS_POSITION} AND (longitude <> 0 OR latitude <> 0) GROUP BY ALL),
+votes AS (
+    SELECT a.longitude, a.latitude, b.value, sum(b.n) AS n_votes,
+           (a.longitude - b.longitude) * (a.longitude - b.longitude)
+               + (a.latitude - b.latitude) * (a.latitude - b.latitude) AS squared
+    FROM located a JOIN located b ON b.longitude BETWEEN a.longitude - 1 AND a.longitude + 1
+    WHERE a.value IS NULL AND b.value IS NOT NULL AND squared <= 0.25 GROUP BY ALL),
+fills AS (
+    FROM votes QUALIFY row_number() OVER (PARTITION BY longitude, latitude ORDER BY squared, n_votes DESC, value) = 1)
+SELECT id, longitude, latitude, if(is_given, state, value) AS state,
+       CASE WHEN is_given THEN 'given' WHEN value IS NOT NULL THEN 'filled' ELSE 'unknown' END AS status,
+       if(is_given, NULL, sqrt(squared)) AS distance
+FROM marked LEFT JOIN fills USING (longitude, latitude)"""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.cluster_reports import map_grid, members, monthly_activity, profile
 from skytally.operators.label_signal import shape_mix
+from skytally.operators.outlines import outlines, write_geojson
 from skytally.operators.sketches import distinct_counts, frequent_positions, quantiles_by_label
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
+from skytally.sources.workspace import materialize, scratch_path
 
 
 def cluster_members(spark: SparkSession, data_dir: str, label: int = 3) -> DataFrame:
@@ -29,6 +31,13 @@ def cluster_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_activity(inputs.typed(spark, data_dir), inputs.clustering(spark, data_dir, "current"))
 
 
+def cluster_outlines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The corners and area of the convex outline of each fine cluster. The outlines are saved as GeoJSON."""
+    corners = materialize(outlines(inputs.typed(spark, data_dir), inputs.clustering(spark, data_dir, "fine")))
+    write_geojson(corners, output_path or scratch_path(spark, "outlines.geojson"))
+    return corners
+
+
 def cluster_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map cells of 4, 1 and 0.25 degrees, each with its count and its leading cluster in the ``fine`` model."""
     return map_grid(inputs.typed(spark, data_dir), inputs.clustering(spark, data_dir, "fine"))

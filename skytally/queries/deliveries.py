@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.deliveries import merge_gaps, upsert_reports
+from skytally.plans.refreshing import refresh_clustered
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
 from skytally.sources.workspace import scratch_path
@@ -26,6 +27,15 @@ def merge_late_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes
 
 
+def refresh_clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of clean reports, with gaps and current labels, after three deliveries with corrections."""
+    reports, path = inputs.raw(spark, data_dir), scratch_path(spark, "clustered")
+    model, expected_rows = inputs.clustering(spark, data_dir, "current"), reports.count()
+    for delivery in inputs.deliveries(reports, 2024, 2025).values():
+        table = refresh_clustered(delivery, model, path, expected_rows=expected_rows)
+    return table
+
+
 UPSERT_CORRECTIONS_SQL = f"""
 SELECT * FROM {sql.RAW}
 QUALIFY 1 = row_number() OVER (
@@ -43,3 +53,10 @@ SELECT id, ts, received_at, {sql.gap_over("ORDER BY place")} AS gap_minutes,
        CASE WHEN NOT is_stored THEN 'inserted' WHEN gap_minutes <> old_gap_minutes THEN 'updated'
             ELSE 'unchanged' END AS change
 FROM numbered"""
+
+_WITH_ANY_STATE = f"(SELECT * REPLACE ('any' AS state), state AS given_state FROM ({UPSERT_CORRECTIONS_SQL}))"
+
+REFRESH_CLUSTERED_TABLE_SQL = f"""
+SELECT id, ts, given_state AS state, shape, duration, latitude, longitude, note, received_at,
+       {sql.gap_over("ORDER BY ts, received_at, id")} AS gap_minutes, label
+FROM {sql.nearest_centres(sql.cleaned(_WITH_ANY_STATE, sql.REPORT_TIME), "current")}"""

@@ -1,14 +1,18 @@
 """Reading and writing CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import LABELED_TYPES, NON_ZERO, restore_labeled
 from skytally.operators.columns import drop_zero_values
 from skytally.operators.csv_lines import HEADER, infer_types, split_lines
 from skytally.plans.clustering import export_clusters
+from skytally.plans.delivered_files import label_in_place, read_deliveries
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
 from skytally.sources.csv_files import read_inferred_csv, read_reports, read_typed_csv, replace_csv, write_csv
+from skytally.sources.file_sets import write_files
+from skytally.sources.locations import Location
 from skytally.sources.tables import SCHEMAS, read_table
 from skytally.sources.workspace import scratch_path
 
@@ -56,6 +60,18 @@ def csv_export_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.select("label", "latitude", "longitude")
 
 
+def label_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all delivered files, as they read back after the fine clustering has labelled them in place."""
+    folder = Location(spark, scratch_path(spark, "deliveries"))
+    # Encoded and prefixed, so that any text can name a file that is not hidden.
+    on_disk = F.concat(F.lit("f"), F.url_encode("file_name")).alias("file_name")
+    lines = read_table(spark, data_dir, "observation_lines").select(on_disk, "line")
+    names = (row["file_name"] for row in lines.select("file_name").distinct().toLocalIterator())
+    write_files(lines, folder, names, DataFrameWriter.text)
+    label_in_place(spark, folder.path, inputs.clustering(spark, data_dir, "fine"))
+    return read_deliveries(spark, folder.path).withColumn("file_name", F.expr("url_decode(substring(file_name, 2))"))
+
+
 CSV_SCAN_SQL = f"SELECT * EXCLUDE (file_name) FROM {sql.SPLIT_LINES}"
 
 CSV_INFER_TYPES_SQL = rf"""
@@ -81,3 +97,14 @@ FROM {sql.TYPED} WHERE duration <> 0 AND latitude <> 0"""
 CSV_EXPORT_BY_CLUSTER_SQL = f"""
 SELECT label, latitude, longitude FROM {sql.LABELED}
 WHERE label IN (SELECT label FROM saved_centroids WHERE model = 'archive')"""
+
+_DELIVERED_FIELDS = rf"""(
+    SELECT file_name, CASE WHEN COLUMNS({[*HEADER]}) NOT IN ('NA', 'NaN', 'null') THEN COLUMNS({[*HEADER]}) END,
+           nullif(regexp_extract(line, '^(?:(?:"(?:[^"]|"")*"|[^",][^,]*)?,){{8}}(.*)', 1), '') AS surplus
+    FROM {sql.SPLIT_LINES} JOIN observation_lines USING (line_id, file_name))"""
+_DELIVERED_POINTS = f"""(
+    SELECT fields, {sql.number("longitude")} AS longitude, {sql.number("latitude")} AS latitude
+    FROM {_DELIVERED_FIELDS} fields)"""
+
+LABEL_DELIVERED_FILES_SQL = f"""
+SELECT unnest(fields), label AS cluster FROM {sql.nearest_centres(_DELIVERED_POINTS, "fine")}"""

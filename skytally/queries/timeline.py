@@ -9,10 +9,13 @@ from skytally.operators.bursts import find_bursts
 from skytally.operators.cleaning import clean
 from skytally.operators.gaps import gap_summary, label_transitions, longest_silences, with_gaps
 from skytally.operators.neighbours import with_nearby_counts
+from skytally.operators.sightings import summarise_sightings, with_sighting_numbers
 from skytally.plans.cleaning import clean_with_gaps
 from skytally.queries import common_sql as sql
 from skytally.queries import inputs
+from skytally.sources.locations import Location
 from skytally.sources.tables import read_table
+from skytally.sources.workspace import scratch_path
 
 
 def _timed_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,15 @@ def cluster_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_transitions(_timed_points(spark, data_dir))
 
 
+def group_sightings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """One row per sighting: reports chained within an hour and half a degree. The numbered reports are saved."""
+    output = Location(spark, output_path or scratch_path(spark, "sightings"))
+    output.require_absent()
+    points = with_sighting_numbers(inputs.typed(spark, data_dir))
+    points.write.parquet(output.path)
+    return summarise_sightings(spark.read.schema(points.schema).parquet(output.path))
+
+
 def nearby_observation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each observation, the number of other reports within half a degree and an hour of it."""
     return with_nearby_counts(inputs.typed(spark, data_dir).select("id", "ts", "longitude", "latitude"))

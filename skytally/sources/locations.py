@@ -66,12 +66,20 @@ class Location:
         finally:
             stream.close()
 
+    def make_folder(self) -> None:
+        """Create this folder, which must be new."""
+        self.require_absent()
+        self._files.mkdirs(self._path)
+
     def write_json(self, content: Any) -> None:
-        """Create a small JSON file that appears whole or not at all."""
+        self.write_text(json.dumps(content, indent=1))
+
+    def write_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self.beside(uuid.uuid4().hex)
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         draft.move_to(self)
@@ -82,8 +90,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.require_absent()
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:

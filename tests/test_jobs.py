@@ -177,6 +177,20 @@ def test_clustering_in_place_refuses_to_drop_surplus_fields(run, tmp_path):
     assert path.read_text() == content
 
 
+def test_labelling_a_folder_in_place_loses_no_field_and_can_be_repeated(spark, run, tmp_path):
+    header, folder = "id,datetime,state,shape,duration,latitude,longitude,note", tmp_path / "deliveries"
+    folder.mkdir()
+    # Made up for the test: a short line, a missing-value word, surplus fields, and a file without data.
+    (folder / "a b+%.csv").write_text(f'{header}\n1,n/a\n2,,NA,,,1,9,"x,y",more,"a""b"\n')
+    (folder / "blank.csv").write_text(f"{header}\n \n")
+    Clustering(np.array([[0.0, 0.0], [10.0, 0.0]])).save(spark, str(tmp_path / "model"))
+    for _ in range(2):
+        assert run("label-in-place", tmp_path / "model", folder, "--missing", "n/a")["files"] == 2
+        assert (folder / "blank.csv").read_text() == f"{header},surplus,cluster\n"
+        lines = (folder / "a b+%.csv").read_text().splitlines()
+        assert lines == [f"{header},surplus,cluster", "1,,,,,,,,,", '2,,NA,,,1,9,"x,y","more,""a""""b""",1']
+
+
 def test_the_analysis_query_resumes_unless_its_table_has_changed(spark, sample_dir, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError

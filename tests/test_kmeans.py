@@ -198,7 +198,8 @@ def test_an_iteration_per_group_is_one_of_lloyds_on_all_its_points(spark, medium
     monkeypatch.setattr(grouped_kmeans, "_POSITIONS_PER_TASK", positions_per_task)
     monkeypatch.setattr(grouped_kmeans, "_SUMMARY_POINTS", 12)
     monkeypatch.setattr(grouped_kmeans, "_TRIES", 1)
-    df, xy = inputs.typed(spark, medium_dir).where("state = 'vor'"), places(points_in(medium_dir).query("state == 'vor'"))
+    df = inputs.typed(spark, medium_dir).where("state = 'vor'")
+    xy = places(points_in(medium_dir).query("state == 'vor'"))
     seeds, moved = (places(frame(grouped_kmeans.fit_per_group(df, "state", 3, steps))) for steps in (0, 1))
     np.testing.assert_allclose(moved, lloyd(xy, seeds, 1))
 

@@ -1,4 +1,7 @@
-"""Neighbour counts and hotspots against brute force."""
+"""Neighbour counts, sightings, filled states, outlines and hotspots against brute force."""
+
+import json
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -7,11 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skytally.kernels.hull import area, convex_hull
 from skytally.kernels.range_tree import RangeTree, Reach
 from skytally.operators import neighbours
+from skytally.operators.components import connected_components
+from skytally.operators.filling import fill_from_nearest
 from skytally.operators.hotspots import find_hotspots
 from skytally.operators.neighbours import with_nearby_counts
-from tests.helpers import all_squared_distances, frame, places, rows
+from skytally.queries import inputs
+from skytally.queries.cluster_reports import cluster_outlines
+from skytally.queries.timeline import group_sightings
+from skytally.sources.workspace import materialize
+from tests.helpers import all_squared_distances, frame, places, points_in, rows
 
 COORDINATES = st.one_of(st.sampled_from([0.0, -0.0, 0.3, 0.4, 0.5, -0.5, 1e150]), st.floats(-2, 2))
 SITES = st.lists(st.tuples(st.integers(0, 1), st.integers(-6, 6), COORDINATES, COORDINATES), min_size=1, max_size=70)
@@ -58,7 +68,7 @@ def test_doubling_a_crowded_minute_does_not_quadruple_the_routed_rows(spark, mon
         routed.append(route(*arguments).count())
         return route(*arguments)
 
-    monkeypatch.setattr(neighbours, "_SITES_PER_BLOCK", 200)
+    monkeypatch.setattr("skytally.operators.blocks._SITES_PER_BLOCK", 200)
     monkeypatch.setattr(neighbours, "_routed", counting)
     for n in (6000, 12_000):
         positions = (f"{width} * rand({seed}) AS {axis}" for seed, axis in enumerate(["longitude", "latitude"]))
@@ -93,3 +103,89 @@ def test_hotspots_follow_chains_of_any_length(spark, degrees):
     noise = np.argwhere(np.random.default_rng(5).random((160, 160)) < 0.4) - 100
     cells = [*there_and_back, *across_the_date_line, *map(tuple, noise.tolist())]
     assert hotspots_of(spark, cells, degrees) == flood_fill(cells)
+
+
+def test_components_of_a_shuffled_chain_and_a_hub(spark):
+    chain = np.random.default_rng(10).permutation(24).tolist()
+    pairs = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 200))]
+    links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node long, neighbour long")
+    expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in [*range(101, 200), 500]]
+    assert sorted(rows(connected_components(links, materialize))) == expected
+
+
+@pytest.fixture
+def dense_dir(spark, tmp_path):
+    """Tight knots of reports, so that the boxes of many cells are partly within each other's reach."""
+    random = np.random.default_rng(6)
+    knots = np.repeat(random.uniform(-3, 3, (400, 3)) * [200, 1, 1], 6, axis=0)
+    reports = pd.DataFrame(knots + random.normal(0, [8, 0.04, 0.04], knots.shape), columns=["minute", "x", "y"])
+    columns = "bigint(x) AS id", "timestamp_seconds(60 * int(minute)) AS ts", "x AS longitude", "y AS latitude"
+    spark.createDataFrame(reports).selectExpr(*columns).write.parquet(str(tmp_path / "typed_observations.parquet"))
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "dense_dir", "empty_dir"])
+def test_sightings_equal_a_flood_fill_over_all_pairs(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = frame(group_sightings(spark, data_dir, str(tmp_path / "points")).orderBy("sighting_no"))
+    saved = spark.read.parquet(str(tmp_path / "points")).withColumn("micros", F.unix_micros("ts"))
+    points = frame(saved).sort_values(["micros", "longitude", "latitude"])
+    assert len(points) == inputs.timed(spark, data_dir).where("0 * longitude * latitude = 0").count()
+
+    xy, micros, numbers = places(points), points["micros"].to_numpy(), np.full(len(points), -1)
+    while (numbers < 0).any():
+        reached, number = [(numbers < 0).argmax()], numbers.max() + 1
+        for i in reached:
+            close = (all_squared_distances(xy[[i]], xy)[0] <= 0.25) & (abs(micros - micros[i]) <= 3600e6)
+            reached += np.flatnonzero(close & (numbers < 0)).tolist()
+            numbers[close] = number
+    assert points["sighting_no"].tolist() == numbers.tolist()
+    groups = points.groupby("sighting_no")
+    expected = [groups["ts"].min(), groups["ts"].max(), groups.size(), groups["id"].nunique()]
+    assert [result[name].tolist() for name in result.columns[1:5]] == [values.tolist() for values in expected]
+    np.testing.assert_allclose(result.iloc[:, 5:], groups[["longitude", "latitude"]].mean(), atol=1e-9)
+
+
+def test_filling_finds_all_nearest_donors_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("skytally.operators.blocks._SITES_PER_BLOCK", 50)
+    random = np.random.default_rng(7)
+    reports = pd.DataFrame((random.standard_cauchy((3000, 2)) * 8).round() / 32 + 5, columns=["longitude", "latitude"])
+    reports["given"] = random.choice(["a", "b", "c", " "], len(reports))
+    filled = frame(fill_from_nearest(spark.createDataFrame(reports).withColumn("state", F.col("given")), "state"))
+    donors = reports[reports["given"] != " "]
+    assert len(filled) == len(reports) and set(filled["status"]) == {"given", "filled", "unknown"}
+    for row in filled[filled["given"] == " "].itertuples():
+        squared = all_squared_distances(np.array([[row.longitude, row.latitude]]), places(donors))[0]
+        assert row.state == (donors["given"][squared == squared.min()].mode().min() if squared.min() <= 0.25 else None)
+
+
+def assert_is_hull(corners: list, points: list):
+    """Every point lies left of or on every edge, and every corner is a point at which the outline turns."""
+    exact = [tuple(map(Fraction, corner)) for corner in corners]
+    assert corners[0] == min(points) and max(points) in corners and all(corner in points for corner in corners)
+    for (ax, ay), (bx, by) in zip(exact, exact[1:] + exact[:1], strict=True):
+        sides = {(x, y): (bx - ax) * (Fraction(y) - ay) - (by - ay) * (Fraction(x) - ax) for x, y in points}
+        assert min(sides.values()) == 0
+        assert sum(sides[tuple(corner)] == 0 for corner in corners) == min(2, len(corners))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=1), st.sampled_from([1.0, 0.1]))
+def test_a_hull_has_exactly_the_turning_points(lattice_points, step):
+    points = np.array(lattice_points) * step
+    assert_is_hull(convex_hull(points.T).T.tolist(), points.tolist())
+
+
+def test_outlines_enclose_their_clusters_and_are_exported(spark, awkward_dir, tmp_path):
+    assert area(np.array([[0.0, 4.0, 4.0, 1.0], [0.0, 0.0, 2.0, 2.0]])) == 7
+    inputs.typed(spark, awkward_dir).repartition(3).write.parquet(str(tmp_path / "typed_observations.parquet"))
+    (tmp_path / "saved_centroids.parquet").symlink_to(f"{awkward_dir}/saved_centroids.parquet")
+    result = frame(cluster_outlines(spark, str(tmp_path), str(tmp_path / "map.geojson")).orderBy("label", "corner_no"))
+    xy = places(points_in(awkward_dir).query("abs(longitude) <= 180 and abs(latitude) <= 90"))
+    labels = all_squared_distances(xy, inputs.clustering(spark, awkward_dir, "fine").centres).argmin(axis=1)
+    features = json.loads((tmp_path / "map.geojson").read_text())["features"]
+    assert set(result["label"]) == set(labels)
+    for (label, corners), feature in zip(result.groupby("label"), features, strict=True):
+        assert_is_hull(places(corners).tolist(), np.unique(xy[labels == label], axis=0).tolist())
+        expected = {"label": label, "area": area(places(corners).T), "n_points": (labels == label).sum()}
+        assert feature["properties"] == expected == corners[list(expected)].drop_duplicates().to_dict("records")[0]

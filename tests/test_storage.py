@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from skytally.operators.gaps import with_gaps
 from skytally.plans.deliveries import merge_gaps, upsert_reports
+from skytally.plans.refreshing import refresh_clustered
 from skytally.queries import inputs
-from skytally.queries.deliveries import UPSERT_CORRECTIONS_SQL
+from skytally.queries.deliveries import REFRESH_CLUSTERED_TABLE_SQL, UPSERT_CORRECTIONS_SQL
 from skytally.sources.locations import Location, new_output
 from skytally.sources.stored_table import IS_REMOVAL, Change, ReusedNameError, StoredTable
 from skytally.sources.workspace import materialize, scratch_tables, shared_folder
@@ -158,3 +159,19 @@ def test_a_scattered_delivery_of_times_writes_at_most_twice_its_rows(spark, medi
     merged, rebuilt = merge_gaps(timed.where(IS_LATE), "late", str(tmp_path)), with_gaps(timed)
     assert sorted(rows(merged.select(rebuilt.columns))) == sorted(rows(rebuilt))
     assert 0 < rows_on_disk(tmp_path) - n_stored <= 2 * timed.where(IS_LATE).count()
+
+
+def test_refreshing_ignores_order_and_repeats_and_finishes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    reports, model = inputs.raw(spark, awkward_dir), inputs.clustering(spark, awkward_dir, "current")
+    most, others = (reports.where(f"pmod(hash(*), 8) {test} 0") for test in ("!=", "="))
+    before = refresh_clustered(most, model, str(tmp_path)).toArrow()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("skytally.plans.refreshing.clean", stop)
+        refresh_clustered(others, model, str(tmp_path))
+    assert_same_rows(StoredTable(spark, str(tmp_path)).read(), before)
+    for _ in range(2):
+        table = refresh_clustered(others, model, str(tmp_path))
+        assert_same_rows(table, run_sql(REFRESH_CLUSTERED_TABLE_SQL, awkward_dir))

@@ -193,8 +193,8 @@ def test_a_scattered_batch_writes_a_few_times_its_own_rows(spark, feed, medium_d
 
 def test_the_ingest_gets_past_surplus_fields_and_non_characters(spark, feed):
     # Made up for the test.
-    good = "3/5/2001 9:05,vor,{},60,1,2,note"
-    lines = ["1," + good.format("orb") + ",x" * 21_000, "2," + good.format("o\uffffrb"), "\ufeff3," + good.format("orb")]
+    good = "{},3/5/2001 9:05,vor,{},60,1,2,note".format
+    lines = [good(1, "orb") + ",x" * 21_000, good(2, "o\uffffrb"), good("\ufeff3", "orb")]
     feed.deliver(pa.table({"line_id": [1, 2, 3], "file_name": ["a.csv"] * 3, "line": lines}))
     clean = CsvIngest(spark, feed.output).catch_up(feed.stream("observation_lines"))
-    assert sorted(rows(clean.select("line_id", "id", "shape"))) == [(1, 1, "orb"), (2, 2, "o\uffffrb"), (3, None, "orb")]
+    assert rows(clean.orderBy("line_id").select("id", "shape")) == [(1, "orb"), (2, "o\uffffrb"), (None, "orb")]
