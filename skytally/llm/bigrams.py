@@ -1,4 +1,4 @@
-"""Counting the words and word pairs of a corpus, and dealing the pairs into shards of equal load.
+"""Counting the word pairs of a corpus in shards of equal load.
 
 A token is a run of anything but ASCII white space, with A to Z lowered, and is known by its 64-bit hash. Every text
 closes with an end token, which is also the context of its first token.
@@ -9,93 +9,109 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import MEGABYTE, find, groups_of, owners_of, pack, run_starts, text_blocks, unpack
-from skytally.llm.seating import mixed
-from skytally.llm.words import WHITE_SPACE, hash_values, split_words
+from skytally.llm import parcels
+from skytally.llm.arrays import MEGABYTE, run_starts, text_blocks
+from skytally.llm.words import WHITE_SPACE, hash_values, mixed, split_words
+from skytally.sources.workspace import scratch_tables
 
-BLOCK_BYTES = 8 * MEGABYTE
-SHARD_TOKENS = 3_000_000
+BLOCK_BYTES = 6 * MEGABYTE
+SHARD_TOKENS = 2_000_000
 
+_SMALLEST_SHARD_TOKENS = 200_000
 # A word is frequent from this count on, provided that it makes up one in so many tokens; hence no more can be.
-_FREQUENT_COUNT = 32
-_MAX_FREQUENT_WORDS = 2**21
+_FREQUENT_COUNT = 6
+_MAX_FREQUENT_WORDS = 2**22
 
 
-def tokenize(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token as an index into the hashes of the distinct ones, these hashes, and the text of each token."""
-    words = split_words(texts, WHITE_SPACE, fold_case=True)
-    word_ids, vocabulary = words.numbered()
-    with_end = pa.concat_arrays([vocabulary, pa.array([""], vocabulary.type)])
-    tokens = np.insert(word_ids, np.cumsum(words.counts), len(vocabulary))
-    return tokens, hash_values(with_end).view(np.int64), owners_of(words.counts + 1)
-
-
-def count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of every token, by its ``hash``."""
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            tokens, hashes, _ = tokenize(block["text"])
-            yield pa.record_batch({"hash": hashes, "count": np.bincount(tokens)})
-
-    return texts.mapInArrow(count_blocks, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+def tokenize(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens of a block, and how many belong to each text. The end token hashes like empty text."""
+    end, hashes, counts = hash_values(pa.array([""])), [], []
+    for part in text_blocks(block.to_batches(), MEGABYTE // 4):
+        words = split_words(part["text"], WHITE_SPACE, fold_case=True)
+        hashes.append(np.insert(hash_values(words.sequence), np.cumsum(words.counts), end))
+        counts.append(words.counts + 1)
+    return np.concatenate(hashes).view(np.int64), np.concatenate(counts)
 
 
 @dataclass(frozen=True)
-class Codebook:
-    """The frequent words, which get short ids that pack well, and whose followers are spread over several shards."""
+class Layout:
+    """Which shard holds a bigram, and which bucket a word. It decides the cost, never the result.
+
+    Frequent words get short ids, which compress well, and the followers of the commonest are spread over several
+    shards. Shards and buckets are as many, and are numbered one after the other.
+    """
 
-    hashes: np.ndarray
-    short_ids: np.ndarray
+    frequent: pd.Index
     spreads: np.ndarray
     n_shards: int
+    shard_tokens: int
 
     @classmethod
-    def of(cls, counts: DataFrame, n_tokens: int, shard_tokens: int) -> "Codebook":
-        frequent = counts.where(F.col("count") >= max(_FREQUENT_COUNT, n_tokens / _MAX_FREQUENT_WORDS)).toArrow()
-        frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
-        hashes = frequent["hash"].to_numpy()
-        spreads = np.append(np.ceil(8 * frequent["count"].to_numpy() / shard_tokens), 1).astype(np.uint64)
-        return cls(np.sort(hashes), np.argsort(hashes), spreads, max(1, math.ceil(n_tokens / shard_tokens)))
+    def of(cls, texts: DataFrame, shard_tokens: int) -> "Layout":
+        """Count the tokens of all texts. A word that is alone in its block only adds to the total."""
+
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, 2 * BLOCK_BYTES):
+                hashes, counts = np.unique(tokenize(block)[0], return_counts=True)
+                yield pa.record_batch({"hash": hashes[counts > 1], "n": counts[counts > 1]})
+                yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "n": [np.count_nonzero(counts == 1)]})
+
+        with scratch_tables(texts.sparkSession) as store:
+            per_block = texts.mapInArrow(count_blocks, "hash long, n long")
+            counts = store(per_block.groupBy("hash").agg(F.sum("n").alias("n")))
+            n_tokens = counts.agg(F.sum("n")).first()[0] or 0
+            frequent = counts.dropna().where(F.col("n") >= max(_FREQUENT_COUNT, n_tokens / _MAX_FREQUENT_WORDS))
+            hashes, sizes = frequent.toArrow().sort_by([("n", "descending"), ("hash", "ascending")]).columns
+        for_cores = math.ceil(n_tokens / texts.sparkSession.sparkContext.defaultParallelism)
+        shard_tokens = min(shard_tokens, max(_SMALLEST_SHARD_TOKENS, for_cores))
+        spreads = np.append(np.ceil(8 * sizes.to_numpy() / shard_tokens), 1).astype(np.uint64)
+        return cls(pd.Index(hashes.to_numpy()), spreads, max(1, math.ceil(n_tokens / shard_tokens)), shard_tokens)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """The rank of a frequent word, and the hash of any other."""
-        ids, places = hashes.copy(), find(self.hashes, hashes)
-        ids[places >= 0] = self.short_ids[places[places >= 0]]
-        return ids
+        ranks = self.frequent.get_indexer(hashes)
+        return np.where(ranks >= 0, ranks, hashes)
+
+    def hashes(self, ids: np.ndarray) -> np.ndarray:
+        is_short, hashes = ids.view(np.uint64) < len(self.frequent), ids.copy()
+        hashes[is_short] = self.frequent.to_numpy()[ids[is_short]]
+        return hashes
 
     def shards(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        spreads = self.spreads[np.minimum(contexts.view(np.uint64), len(self.hashes))]
-        return ((mixed(contexts) + mixed(words) % spreads) % self.n_shards).astype(np.min_scalar_type(self.n_shards))
+        spreads = self.spreads[np.minimum(contexts.view(np.uint64), len(self.frequent)).view(np.int64)]
+        return self._narrow((mixed(contexts) + words.view(np.uint64) % spreads) % self.n_shards)
 
+    def buckets(self, words: np.ndarray) -> np.ndarray:
+        return self._narrow(self.n_shards + words % self.n_shards)
 
-def count_bigrams(texts: DataFrame, codebook: Codebook) -> DataFrame:
-    """Per ``shard``: its ``n_tokens``, and its distinct ``bigrams`` as packed contexts, words and counts.
+    def _narrow(self, addresses: np.ndarray) -> np.ndarray:
+        """In the smallest type, since NumPy sorts small integers in linear time."""
+        return addresses.astype(np.min_scalar_type(2 * self.n_shards))
 
-    ``repeated`` holds those of them that occur more than once, in the same order.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(codebook)
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_up_pairs(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs and their summed counts, with the pairs of each context together."""
+    (left, context_ids), (right, word_ids) = pd.factorize(contexts), pd.factorize(words)
+    pairs = left << 32 | right
+    order = np.argsort(pairs)
+    firsts = run_starts(pairs := pairs[order])
+    return context_ids[pairs[firsts] >> 32], word_ids[pairs[firsts] % 2**32], np.add.reduceat(counts[order], firsts)
+
+
+def deal_bigrams(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Parcels that bring the contexts, words and counts of each block's distinct bigrams to their shards."""
+
+    def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, BLOCK_BYTES):
-            tokens, hashes, _ = tokenize(block["text"])
-            pairs, counts = np.unique(np.roll(tokens, 1).astype(np.int64) * len(hashes) + tokens, return_counts=True)
-            contexts, words = shared.value.ids(hashes)[np.stack(np.divmod(pairs, len(hashes)))]
-            shares = groups_of(shared.value.shards(contexts, words))
-            parcels = {shard: pack(contexts[rows], words[rows], counts[rows]) for shard, rows in shares}
-            yield pa.record_batch({"shard": list(parcels), "parcel": list(parcels.values())})
-
-    def add_up(parcels: pa.Table) -> pa.Table:
-        received = np.concatenate([unpack(parcel.as_py()) for parcel in parcels["parcel"]], axis=1)
-        contexts, words, counts = received[:, np.lexsort(received[1::-1])]
-        firsts = run_starts(contexts, words)
-        bigrams = np.stack([contexts[firsts], words[firsts], np.add.reduceat(counts, firsts)])
-        packed = {"bigrams": [pack(*bigrams)], "repeated": [pack(*bigrams[:, bigrams[2] > 1])]}
-        return pa.table({"shard": parcels["shard"][:1], "n_tokens": [counts.sum()]} | packed)
-
-    dealt = texts.mapInArrow(count_blocks, "shard long, parcel binary").groupBy("shard")
-    return dealt.applyInArrow(add_up, "shard long, n_tokens long, bigrams binary, repeated binary")
+            tokens, hashes = pd.factorize(tokenize(block)[0])
+            pairs, counts = np.unique(np.roll(tokens, 1) << 32 | tokens, return_counts=True)
+            ids = layout.ids(hashes)
+            contexts, words = ids[pairs >> 32], ids[pairs % 2**32]
+            yield from parcels.send(layout.shards(contexts, words), 0, contexts, words, counts).to_batches()
+
+    return texts.mapInArrow(deal_blocks, parcels.SCHEMA)

@@ -1,62 +1,50 @@
 """Scoring texts under a Pitman-Yor model that is far too large for one machine.
 
-Tokens travel, in packed parcels, to the shard that holds their bigram. A shard asks the word table once for each
-distinct word that it was sent, scores its tokens, and returns a sum per document.
+Tokens travel to the shard that holds their bigram. A shard asks the buckets once for each distinct word that it was
+sent, scores its tokens, and returns a sum per document. A shard with a very common bigram works as several replicas.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import groups_of, numbered_blocks, pack, unpack
-from skytally.llm.bigrams import BLOCK_BYTES, Codebook, tokenize
-from skytally.llm.pitman_yor import PitmanYorModel, Prior
+from skytally.llm import parcels
+from skytally.llm.arrays import numbered_blocks, owners_of
+from skytally.llm.bigrams import BLOCK_BYTES, Layout, tokenize
+from skytally.llm.parcels import address_of, bundle, deliver, from_others, kept, receive_in_steps, send
+from skytally.llm.pitman_yor import COUNTS, FIRST_SAMPLE, PitmanYorModel, Prior
 from skytally.llm.tables import ids_and_texts
+from skytally.sources.workspace import small_table
 
-_WORDS_PER_BUCKET = 50_000
-# A shard with a very common bigram gets one replica for each shard's worth of load. Cells are shards' replicas.
-_REPLICA_BITS = 24
-_MAX_REPLICATED_SHARDS = 100_000
-
-_PARCELS = "destination long, sender long, parcel binary"
-_PARCEL_FIELDS = pa.schema({"destination": pa.int64(), "sender": pa.int64(), "parcel": pa.binary()})
+_TOKENS_PER_STEP = 100_000
+# Replica r of shard s has the address s + r * _REPLICA_STEP. A block's own address is negative.
+_REPLICA_STEP = 2**32
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
-def _as_parcels(rows: list[tuple[int, int, bytes]]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_PARCEL_FIELDS.names, row, strict=True)) for row in rows], _PARCEL_FIELDS)
-
-
-def _opened(parcels: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The sender and content of each parcel, in the order of the senders."""
-    for index in pc.sort_indices(parcels["sender"]).to_pylist():
-        yield parcels["sender"][index].as_py(), unpack(parcels["parcel"][index].as_py())
-
-
-def _deal_tokens(block: pa.Table, number: int, codebook: Codebook, replicas: dict[int, int]) -> pa.Table:
-    """The context, word and document of every token, by cell. The list of documents goes to a negative cell."""
-    tokens, hashes, documents = tokenize(block["text"])
-    ids, previous = codebook.ids(hashes), np.roll(tokens, 1)
-    order = np.argsort(previous.astype(np.int64) * len(ids) + tokens, kind="stable")
-    contexts, words, documents = ids[previous[order]], ids[tokens[order]], documents[order]
-    doc_ids = block["doc_id"]
-    parcels = [(-1 - number, number, pack(doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy().view("u1")))]
-    for shard, rows in groups_of(codebook.shards(contexts, words)):
-        cell = shard << _REPLICA_BITS | ((number >> 32) + number) % replicas.get(shard, 1)
-        parcels.append((cell, number, pack(contexts[rows], words[rows], documents[rows])))
-    return _as_parcels(parcels)
+def _deal_tokens(block: pa.Table, number: int, layout: Layout, loads: dict[int, int]) -> Iterator[pa.Table]:
+    """The context, word and document of every token, and for the block itself its list of documents."""
+    hashes, counts = tokenize(block)
+    tokens, hashes = pd.factorize(hashes)
+    # With the tokens of a context together, the contexts compress to almost nothing.
+    previous, order = np.divmod(np.sort(np.roll(tokens, 1) << 32 | np.arange(len(tokens))), 2**32)
+    ids = layout.ids(hashes)
+    contexts, words = ids[previous], ids[tokens[order]]
+    dealt = send(layout.shards(contexts, words), number, contexts, words, owners_of(counts)[order])
+    shards = dealt["destination"].to_pandas()
+    replicas = ((number >> 32) + number) % shards.map(loads).fillna(1).astype(np.int64)
+    yield dealt.set_column(0, "destination", pa.array(shards + replicas * _REPLICA_STEP))
+    yield send(-1 - number, COUNTS, block["doc_id"].fill_null(0).to_numpy(), block["doc_id"].is_null().to_numpy())
 
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The work of one cell or bucket. It holds only the model's totals, so it travels with every task."""
+    """The work of one shard or bucket, and the model's totals that it needs."""
 
     context_prior: Prior
     parent_prior: Prior
@@ -64,72 +52,62 @@ class _Scorer:
     n_words: int
     parent_customers: np.ndarray
     parent_tables: np.ndarray
-    n_buckets: int
-
-    def _words_by_bucket(self, tokens: pa.Table) -> dict[int, np.ndarray]:
-        ids = np.sort(pd.unique(np.concatenate([pd.unique(ids) for _, sent in _opened(tokens) for ids in sent[:2]])))
-        return {bucket: ids[rows] for bucket, rows in groups_of(ids % self.n_buckets)}
-
-    def ask(self, tokens: pa.Table) -> pa.Table:
-        cell = tokens["destination"][0].as_py()
-        wanted = self._words_by_bucket(tokens) if cell >= 0 else {}
-        return _as_parcels([(bucket, cell, pack(ids)) for bucket, ids in wanted.items()])
-
-    def answer(self, questions: pa.Table, words: pa.Table) -> pa.Table:
-        """The count of each word asked for, then its figures in all samples. An unknown word has zeros."""
-        sampled = (pc.list_flatten(words[name]) for name in ("own_tables", "parent_customers", "parent_tables"))
-        columns = [words["count"].to_numpy(), *(x.to_numpy().reshape(-1, len(self.parent_tables)) for x in sampled)]
-        figures, index = np.pad(np.column_stack(columns), ((0, 1), (0, 0))), pd.Index(words["word"].to_numpy())
-        asked = ((cell, ids[0] % self.n_buckets, index.get_indexer(ids)) for cell, (ids,) in _opened(questions))
-        return _as_parcels([(cell, bucket, pack(*figures[rows].T)) for cell, bucket, rows in asked])
-
-    def _dishes(self, parts: pa.Table, vocabulary: pd.Index) -> tuple[pd.Index, np.ndarray]:
+    layout: Layout
+
+    def _samples(self, delivered: pa.Table, n_columns: int) -> np.ndarray:
+        return np.stack([kept(delivered, FIRST_SAMPLE - s, n_columns) for s in range(len(self.parent_tables))], axis=1)
+
+    def ask(self, tokens: pa.Table) -> Iterator[pa.Table]:
+        if address_of(tokens) >= 0:
+            steps = receive_in_steps(tokens, 3, _TOKENS_PER_STEP)
+            ids = np.sort(pd.unique(np.concatenate([pd.unique(columns[:2].ravel()) for _, columns in steps])))
+            yield send(self.layout.buckets(ids), address_of(tokens), ids)
+
+    def answer(self, delivered: pa.Table) -> Iterator[pa.Table]:
+        """Each word asked for with its count, and with its figures in all samples. An unknown word has zeros."""
+        (ids, counts, *_), (askers, (asked,)) = kept(delivered, COUNTS, 4), from_others(delivered, 1)
+        figures = np.pad(np.vstack([counts, *self._samples(delivered, 3)]), ((0, 0), (0, 1)))
+        yield send(askers, address_of(delivered), asked, *figures.take(pd.Index(ids).get_indexer(asked), axis=1))
+
+    def _dishes(self, delivered: pa.Table, vocabulary: pd.Index) -> tuple[pd.Index, np.ndarray]:
         """The shard's bigrams among these words, and their customers less the mean discount, then a final zero."""
-        opened = [content for _, content in _opened(parts)] or [np.zeros((3, 0), np.int64)]
-        *samples, (contexts, words, customers) = opened
+        contexts, words, customers = kept(delivered, COUNTS, 3)
         tables = np.ones(len(customers))
-        tables[customers > 1] = sum(sample for (sample,) in samples) / len(self.parent_tables)
-        contexts, words = vocabulary.get_indexer(contexts), vocabulary.get_indexer(words)
-        wanted = (contexts >= 0) & (words >= 0)
-        weights = np.append((customers - self.context_prior.discount * tables)[wanted], 0)
-        return pd.Index(contexts[wanted] << 32 | words[wanted]), weights
-
-    def score(self, tokens: pa.Table, received: pa.Table) -> pa.Table:
-        """For each block that sent tokens, their sums per document. The model's parts come from negative senders."""
-        cell = tokens["destination"][0].as_py() if tokens.num_rows else -1
-        if cell < 0:
-            return pa.table([tokens["sender"], tokens["destination"], tokens["parcel"]], schema=_PARCEL_FIELDS)
-        vocabulary = pd.Index(np.concatenate(list(self._words_by_bucket(tokens).values())))
-        figures = np.concatenate([content for _, content in _opened(received.filter(pc.field("sender") >= 0))], axis=1)
-        counts, (own_tables, customers, tables) = figures[0], np.split(figures[1:].T, 3, axis=1)
-        base = 1 / (self.n_words + 1)
-        in_parent = self.parent_prior.predict(customers, tables, self.parent_customers, self.parent_tables, base)
-        back_off = self.context_prior.predict(0, 0, counts[:, None], own_tables, 1)
+        tables[customers > 1] = self._samples(delivered, 1)[0].mean(axis=0)
+        pairs = vocabulary.get_indexer(contexts) << 32 | vocabulary.get_indexer(words)
+        return pd.Index(pairs[pairs >= 0]), np.append((customers - self.context_prior.discount * tables)[pairs >= 0], 0)
+
+    def score(self, tokens: pa.Table, delivered: pa.Table) -> Iterator[pa.Table]:
+        """Send each block the sums of its tokens per document."""
+        if not tokens.num_rows or address_of(tokens) < 0:
+            yield tokens
+            return
+        answers = from_others(delivered, 2 + 3 * len(self.parent_tables))[1]
+        vocabulary, counts, (own_tables, customers, tables) = pd.Index(answers[0]), answers[1], np.split(answers[2:], 3)
+        in_all = self.parent_customers[:, None], self.parent_tables[:, None]
+        in_parent = self.parent_prior.predict(customers, tables, *in_all, 1 / (self.n_words + 1)).T.copy()
+        # Every token is followed by one, so a restaurant has as many customers as its word has occurrences.
+        back_off = self.context_prior.predict(0, 0, counts, own_tables, 1 / len(own_tables)).T.copy()
         add_one = np.log10((counts + 1) / (self.n_tokens + self.n_words + 1))
-        dishes, weights = self._dishes(received.filter(pc.field("sender") < 0), vocabulary)
+        dishes, weights = self._dishes(delivered, vocabulary)
 
-        parcels = []
-        for block, (contexts, words, documents) in _opened(tokens):
+        for blocks, (contexts, words, documents) in receive_in_steps(tokens, 3, _TOKENS_PER_STEP):
             contexts, words = vocabulary.get_indexer(contexts), vocabulary.get_indexer(words)
-            # Every token is followed by one, so a restaurant has as many customers as its word has occurrences.
-            guests = self.context_prior.strength + counts[contexts]
-            at_old_table = weights[dishes.get_indexer(contexts << 32 | words)] / guests
-            probabilities = at_old_table + (back_off[contexts] * in_parent[words]).mean(axis=1)
-            present = np.flatnonzero(np.bincount(documents))
-            tallies = (np.bincount(documents, x)[present].astype(np.int64) for x in (None, counts[words] > 0))
-            sums = (np.bincount(documents, x)[present].view(np.int64) for x in (add_one[words], np.log10(probabilities)))
-            parcels.append((block, cell, pack(present, *tallies, *sums)))
-        return _as_parcels(parcels)
-
-
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """The scores of a block's documents, from its list of documents and the sums of all cells."""
-    opened = _opened(parcels)
-    _, (doc_ids, lacks_id) = next(opened)
-    tallies, sums = np.zeros((2, len(doc_ids)), np.int64), np.zeros((2, len(doc_ids)))
-    for _, (present, *columns) in opened:
-        tallies[:, present] += columns[:2]
-        sums[:, present] += np.array(columns[2:]).view(float)
+            seated = weights[dishes.get_indexer(contexts << 32 | words)]
+            at_new_table = np.einsum("ts,ts->t", back_off.take(contexts, axis=0), in_parent.take(words, axis=0))
+            scores = np.log10(seated / (self.context_prior.strength + counts[contexts]) + at_new_table)
+            block_places, block_numbers = pd.factorize(blocks)
+            owners, present = pd.factorize(block_places << 32 | documents)
+            tallies = (np.bincount(owners, values).astype(np.int64) for values in (None, counts[words] > 0))
+            sums = (np.bincount(owners, values).view(np.int64) for values in (add_one[words], scores))
+            yield send(-1 - block_numbers[present >> 32], address_of(tokens), present % 2**32, *tallies, *sums)
+
+
+def _add_up(delivered: pa.Table) -> pa.Table:
+    """The scores of a block's documents, from its list of documents and the sums of all shards."""
+    (doc_ids, lacks_id), (documents, *columns) = kept(delivered, COUNTS, 2), from_others(delivered, 5)[1]
+    tallies = (np.bincount(documents, values).astype(np.int64) for values in columns[:2])
+    sums = (np.bincount(documents, values.view(float)) for values in columns[2:])
     names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
     return pa.table([pa.array(doc_ids, mask=lacks_id > 0), *tallies, *sums], names)
 
@@ -143,27 +121,26 @@ def score(docs: DataFrame, model: PitmanYorModel, block_bytes: int = BLOCK_BYTES
     A null or empty text is just the end token, and long texts are scored whole. Repeated rows and rows with a null id
     each get a result, and an empty table gives no rows.
     """
-    n_buckets = max(1, math.ceil(model.n_words / _WORDS_PER_BUCKET))
-    totals = model.n_tokens, model.n_words, np.array(model.parent_customers), np.array(model.parent_tables)
-    scorer = _Scorer(model.context_prior, model.parent_prior, *totals, n_buckets)
-    crowded = model.shards.where("part = 0 AND load > 1").select("shard", "load")
-    replicas = dict(crowded.orderBy(F.desc("load")).limit(_MAX_REPLICATED_SHARDS).collect())
-    routing = docs.sparkSession.sparkContext.broadcast((model.codebook, replicas))
+    layout, loads = model.layout, model.loads
+    totals = model.n_tokens, model.n_words, model.parent_customers, model.parent_tables
+    scorer = _Scorer(model.context_prior, model.parent_prior, *totals, layout)
 
     def deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in numbered_blocks(batches, block_bytes):
-            yield from _deal_tokens(block, number, *routing.value).to_batches()
+            yield from bundle(_deal_tokens(block, number, layout, loads)).to_batches()
 
     # Sorted, so that a task that runs again forms the same blocks. The shuffle of the tokens is read twice.
-    dealt = ids_and_texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(deal_blocks, _PARCELS)
-    tokens = dealt.groupBy("destination")
-    questions = tokens.applyInArrow(lambda sent: scorer.ask(sent), _PARCELS).groupBy("destination")
-    words = model.words.withColumn("destination", F.pmod("word", F.lit(n_buckets))).groupBy("destination")
-    answers = questions.cogroup(words).applyInArrow(lambda asked, known: scorer.answer(asked, known), _PARCELS)
-    first_cell = f"shiftleft(shard, {_REPLICA_BITS})"
-    cells = f"explode(sequence({first_cell}, {first_cell} + greatest(load - 1, 0))) AS destination"
-    received = answers.unionByName(model.shards.selectExpr(cells, "-1L - part AS sender", "parcel"))
-    together = tokens.cogroup(received.groupBy("destination"))
-    sums = together.applyInArrow(lambda sent, known: scorer.score(sent, known), _PARCELS)
+    tokens = ids_and_texts(docs).sortWithinPartitions("doc_id", "text").mapInArrow(deal_blocks, parcels.SCHEMA)
+    of_shard = F.col("destination") < layout.n_shards
+    answers = deliver(deliver(tokens, scorer.ask).union(model.parts.where(~of_shard)), scorer.answer)
+    replicated = (
+        model.parts.where(of_shard)
+        .join(small_table(docs.sparkSession, loads.items(), "destination long, load long"), "destination", "left")
+        .withColumn("replica", F.expr("explode(sequence(0, coalesce(load, 1) - 1))"))
+        .withColumn("destination", F.col("destination") + F.col("replica") * _REPLICA_STEP)
+    )
+    known = answers.union(replicated.select(answers.columns))
+    together = tokens.groupBy("destination").cogroup(known.groupBy("destination"))
+    sums = together.applyInArrow(lambda sent, delivered: bundle(scorer.score(sent, delivered)), parcels.SCHEMA)
     scores = sums.groupBy("destination").applyInArrow(_add_up, _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

@@ -2,29 +2,35 @@
 
 Every word has a Chinese restaurant for the tokens that follow it. Each table there sends one customer to the parent
 restaurant that all of them share, whose own base is uniform over the vocabulary and one unknown word. A sweep reseats
-every context restaurant, shard by shard, and then the parent, word by word.
+the context restaurants in the shards of bigrams, sends their tables to the buckets of words, reseats the parent
+there, and sends back what the shards need for the next sweep.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import pack, unpack
-from skytally.llm.bigrams import SHARD_TOKENS, Codebook, count_bigrams, count_words
-from skytally.llm.seating import draw_gamma, draw_tables, mixed
+from skytally.llm.bigrams import SHARD_TOKENS, Layout, add_up_pairs, deal_bigrams
+from skytally.llm.parcels import address_of, deliver, from_others, kept, receive, send
+from skytally.llm.seating import draw_gamma, draw_tables
+from skytally.llm.words import mixed
 from skytally.sources.workspace import materialize, release_shuffles, scratch_tables
 
 BURN_IN = 3
 N_SAMPLES = 3
 
-_SMALLEST_SHARD_TOKENS = 200_000
-_TABLES = "word long, own_tables long, parent_customers long"
+# What a shard or bucket keeps for itself is a parcel from one of these senders. COUNTS are a shard's contexts, words
+# and counts, or a bucket's words, counts and first tables. REPEATS are the bigrams that occur more than once, the only
+# ones that can be seated in more than one way. Sample s of the seating comes from FIRST_SAMPLE - s.
+COUNTS, _REPEATS, FIRST_SAMPLE = -1, -2, -3
+# The destination of a shard's or bucket's few totals.
+_TOTALS = -1
 
 
 @dataclass(frozen=True)
@@ -53,54 +59,53 @@ PARENT_PRIOR = Prior(discount=0.5, strength=10.0)
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """Several sampled seatings of all restaurants.
+    """Several sampled seatings of all restaurants, with the parent's totals in each.
 
-    ``words`` has the ``count`` of every ``word`` and, with one element per sample, the ``own_tables`` of its
-    restaurant and its ``parent_customers`` and ``parent_tables``. ``shards`` has a ``parcel`` per ``shard`` and
-    ``part``: part 0 is its bigrams, and part s the tables of the repeated ones in sample s.
+    In ``parts``, a shard's sample is the tables of its repeated bigrams. A bucket's is, for each word, the tables of
+    its own restaurant and its customers and tables in the parent. ``loads`` names the shards that get several
+    shards' worth of tokens, because of a very common bigram.
     """
 
     context_prior: Prior
     parent_prior: Prior
     n_tokens: int
     n_words: int
-    parent_customers: tuple[int, ...]
-    parent_tables: tuple[int, ...]
-    codebook: Codebook
-    words: DataFrame
-    shards: DataFrame
+    parent_customers: np.ndarray
+    parent_tables: np.ndarray
+    layout: Layout
+    loads: dict[int, int]
+    parts: DataFrame
 
 
-def _tables_per_word(contexts: np.ndarray, words: np.ndarray, tables: np.ndarray) -> pa.Table:
-    """Add up the tables of some dishes by the word whose restaurant they stand in, and by the word they serve."""
-    ids, places = np.unique(np.concatenate([contexts, words]), return_inverse=True)
-    own, served = (np.bincount(side, tables, len(ids)).astype(np.int64) for side in places.reshape(2, -1))
-    return pa.table({"word": ids, "own_tables": own, "parent_customers": served})
+def _sums(places: np.ndarray, values: np.ndarray | None, length: int) -> np.ndarray:
+    return np.bincount(places, values, length).astype(np.int64)
 
 
-def _first_tables(bigrams: DataFrame) -> DataFrame:
-    """Per word its ``count``, and its tables in the seating that has one table per dish, which every seating has."""
+def _words_of(contexts: np.ndarray, words: np.ndarray, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some bigrams in the order of their buckets, and the place of each context and word among them."""
+    places, ids = pd.factorize(np.concatenate([contexts, words]))
+    order, ranks = np.argsort(layout.buckets(ids), kind="stable"), np.empty(len(ids), np.intp)
+    ranks[order] = np.arange(len(ids))
+    return ids[order], *ranks[places].reshape(2, -1)
 
-    def count_dishes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in (parcel for batch in batches for parcel in batch["bigrams"]):
-            contexts, words, counts = unpack(parcel.as_py())
-            tables = _tables_per_word(contexts, words, np.ones(len(counts)))
-            served = np.bincount(np.searchsorted(tables["word"].to_numpy(), words), counts, tables.num_rows)
-            yield from tables.append_column("count", [served.astype(np.int64)]).to_batches()
 
-    per_shard = bigrams.select("bigrams").mapInArrow(count_dishes, f"{_TABLES}, count long")
-    return per_shard.groupBy("word").agg(*(F.sum(name).alias(name) for name in per_shard.columns[1:]))
+def _count_shard(layout: Layout, delivered: pa.Table) -> Iterator[pa.Table]:
+    """Add up a shard's bigrams, and tell each word its count and its dishes: every dish has a first table."""
+    shard, (contexts, words, counts) = address_of(delivered), add_up_pairs(*receive(delivered, 3)[1])
+    yield send(shard, COUNTS, contexts, words, counts)
+    yield send(shard, _REPEATS, *(column[counts > 1] for column in (contexts, words, counts)))
+    ids, as_context, as_word = _words_of(contexts, words, layout)
+    dishes = (_sums(places, None, len(ids)) for places in (as_context, as_word))
+    yield send(layout.buckets(ids), shard, ids, _sums(as_word, counts, len(ids)), *dishes)
+    if (load := round(counts.sum() / layout.shard_tokens)) > 1:
+        yield send(_TOTALS, shard, np.array([load]))
 
 
-def _words_in_play(bigrams: DataFrame) -> DataFrame:
-    """The words of each shard's repeated bigrams. A lone customer always has one table, and needs no sampling."""
-
-    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            ids = np.unique(np.concatenate(unpack(row["repeated"])[:2]))
-            yield pa.record_batch({"shard": np.full(len(ids), row["shard"]), "word": ids})
-
-    return bigrams.select("shard", "repeated").mapInArrow(list_words, "shard long, word long")
+def _count_bucket(delivered: pa.Table) -> Iterator[pa.Table]:
+    bucket, (words, *figures) = address_of(delivered), receive(delivered, 4)[1]
+    places, ids = pd.factorize(words)
+    yield send(bucket, COUNTS, ids, *(_sums(places, values, len(ids)) for values in figures))
+    yield send(_TOTALS, bucket, figures[0].sum(keepdims=True), np.array([len(ids)]))
 
 
 @dataclass(frozen=True)
@@ -109,47 +114,54 @@ class _Sweep:
 
     context_prior: Prior
     parent_prior: Prior
+    layout: Layout
     key: int
     base: float
     all_customers: int
     all_tables: int
 
-    def seat_contexts(self, bigrams: DataFrame, in_play: DataFrame, state: DataFrame) -> DataFrame:
-        """Per shard, a ``parcel`` with the tables of its repeated bigrams, and per word those beyond the first."""
-
-        def seat_shard(shard: pa.Table, word_states: pa.Table) -> pa.Table:
-            contexts, words, customers = unpack(shard["repeated"][0].as_py())
-            ids, pulls, shares = (column.to_numpy() for column in word_states.drop("shard").sort_by("word").columns)
+    def seat_contexts(self, delivered: pa.Table) -> Iterator[pa.Table]:
+        """Draw the tables of a shard's repeated bigrams, and tell each word about those beyond the first."""
+        shard, (contexts, words, customers) = address_of(delivered), kept(delivered, _REPEATS, 3)
+        ids, as_context, as_word = _words_of(contexts, words, self.layout)
+        (pulls, shares), tables = from_others(delivered, 2)[1].view(float), np.ones_like(customers)
+        if len(pulls):
             in_parent = self.parent_prior.predict(shares, 0, self.all_customers, self.all_tables, self.base)
-            discount = self.context_prior.discount
-            rates = discount * pulls[np.searchsorted(ids, contexts)] * in_parent[np.searchsorted(ids, words)]
-            tables = draw_tables(customers, rates, discount, mixed(self.key, contexts, words))
-            parcel = pa.table({"shard": shard["shard"], "parcel": [pack(tables)]})
-            return pa.concat_tables([_tables_per_word(contexts, words, tables - 1), parcel], promote_options="default")
+            discount, hashes = self.context_prior.discount, self.layout.hashes(ids)
+            keys = mixed(self.key, hashes[as_context], hashes[as_word])
+            tables = draw_tables(customers, discount * pulls[as_context] * in_parent[as_word], discount, keys)
+        yield send(shard, FIRST_SAMPLE, tables)
+        further_tables = (_sums(places, tables - 1, len(ids)) for places in (as_context, as_word))
+        yield send(self.layout.buckets(ids), shard, ids, *further_tables)
 
-        needed = in_play.join(state, "word").select("shard", "word", "pull", "share")
-        together = bigrams.select("shard", "repeated").groupBy("shard").cogroup(needed.groupBy("shard"))
-        return together.applyInArrow(seat_shard, f"{_TABLES}, shard long, parcel binary")
+    def seat_parent(self, delivered: pa.Table) -> Iterator[pa.Table]:
+        """Seat the customers that a bucket's words were sent, and draw what the next pass needs to know of each.
 
-    def seat_parent(self, tables: DataFrame) -> DataFrame:
-        """Seat the customers that the tables send up, and draw what the next pass needs to know of each word.
-
-        That is the ``pull`` of its own restaurant, and its ``share`` of the parent's Dirichlet posterior.
+        That is the pull of the word's own restaurant, and its share of the parent's Dirichlet posterior.
         """
+        bucket = address_of(delivered)
+        if bucket < self.layout.n_shards:
+            yield delivered
+            return
+        ids, _, *first_tables = kept(delivered, COUNTS, 4)
+        shards, (words, *further_tables) = from_others(delivered, 3)
+        places, keys = pd.Index(ids).get_indexer(words), mixed(self.key, self.layout.hashes(ids))
+        own_tables, customers = first_tables + np.array([_sums(places, more, len(ids)) for more in further_tables])
         discount = self.parent_prior.discount
         rate = discount * self.base * self.parent_prior.draw_pull(np.array([self.all_tables]), mixed(self.key))
+        tables = draw_tables(customers, rate.repeat(len(ids)), discount, keys)
+        yield send(bucket, FIRST_SAMPLE, own_tables, customers, tables)
+        yield send(_TOTALS, bucket, customers.sum(keepdims=True), tables.sum(keepdims=True))
+
+        askers, asked = pd.factorize(places)
+        pulls = self.context_prior.draw_pull(own_tables[asked], mixed(keys[asked], -1))
+        shares = draw_gamma((customers - discount * tables)[asked], mixed(keys[asked], -2))
+        yield send(shards, bucket, pulls[askers].view(np.int64), shares[askers].view(np.int64))
 
-        def seat_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids, own_tables, customers = (column.to_numpy() for column in batch.columns)
-                parent_tables = draw_tables(customers, rate.repeat(len(ids)), discount, mixed(ids, self.key, 0))
-                pulls = self.context_prior.draw_pull(own_tables, mixed(ids, self.key, 1))
-                shares = draw_gamma(customers - discount * parent_tables, mixed(ids, self.key, 2))
-                drawn = {"parent_tables": parent_tables, "pull": pulls, "share": shares}
-                yield pa.record_batch({name: batch[name] for name in batch.column_names} | drawn)
 
-        totals = tables.groupBy("word").agg(*(F.sum(name).alias(name) for name in tables.columns[1:]))
-        return totals.mapInArrow(seat_words, f"{_TABLES}, parent_tables long, pull double, share double")
+def _totals(parcels: DataFrame, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most one row of totals per shard or bucket."""
+    return receive(parcels.where(F.col("destination") == _TOTALS).toArrow(), n_columns)
 
 
 def fit(
@@ -168,48 +180,27 @@ def fit(
     """
     if burn_in < 1 or n_samples < 1:
         raise ValueError("At least one sweep of burn-in and one sample are needed")
-    spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+    spark, texts, sender = docs.sparkSession, docs.select(F.col("text").cast("string")), F.col("sender")
+    layout, is_message = Layout.of(texts, shard_tokens), (sender >= 0) & (F.col("destination") != _TOTALS)
     with scratch_tables(spark) as store:
-        counts = store(count_words(texts))
-        n_words, n_tokens, n_lone = counts.selectExpr("count(*)", "nvl(sum(count), 0)", "count_if(count = 1)").first()
-        for_cores = max(_SMALLEST_SHARD_TOKENS, math.ceil(n_tokens / spark.sparkContext.defaultParallelism))
-        codebook = Codebook.of(counts, n_tokens, min(shard_tokens, for_cores))
-        bigrams = store(count_bigrams(texts, codebook))
+        shards = store(deliver(deal_bigrams(texts, layout), partial(_count_shard, layout)))
         release_shuffles(spark)
-        words, in_play = store(_first_tables(bigrams)), store(_words_in_play(bigrams))
+        buckets = store(deliver(shards.where(is_message), _count_bucket))
+        n_tokens, n_words = _totals(buckets, 2)[1].sum(axis=1).tolist()
+        repeats, words = store(shards.where(sender == _REPEATS)), buckets.where(sender == COUNTS)
 
-        # A word that occurs once has one table and one customer in the parent, whatever the seating of the others.
-        first_tables = words.where("count > 1").drop("count")
-        totals, states, parcels = [(n_words, n_words)], [], []
+        totals, parts, to_shards = [(n_words, n_words)], [shards.where(sender == COUNTS), words], repeats
         for number in range(burn_in + n_samples):
-            sweep = _Sweep(context_prior, parent_prior, mixed(seed, number).item(), 1 / (n_words + 1), *totals[-1])
-            tables = first_tables
-            if states:
-                seated = store(sweep.seat_contexts(bigrams, in_play, states[-1]))
-                parcels.append(seated.where("word IS NULL").select("shard", "parcel"))
-                tables = tables.unionByName(seated.where("word IS NOT NULL").select(tables.columns))
-            states.append(store(sweep.seat_parent(tables)))
-            in_parent = states[-1].agg(F.sum("parent_customers"), F.sum("parent_tables")).first()
-            totals.append(tuple(n_lone + (total or 0) for total in in_parent))
-            release_shuffles(spark)
-
-        sampled_words = materialize(_side_by_side(words, states[-n_samples:]))
-        parts = enumerate([bigrams.select("shard", F.col("bigrams").alias("parcel")), *parcels[-n_samples:]])
-        shards = reduce(DataFrame.unionByName, (table.withColumn("part", F.lit(part)) for part, table in parts))
-        loads = bigrams.select("shard", F.round(F.col("n_tokens") / shard_tokens).cast("long").alias("load"))
-        shards = materialize(shards.join(loads.hint("shuffle_hash"), "shard"))
+            key = mixed(seed, number).item()
+            sweep = _Sweep(context_prior, parent_prior, layout, key, 1 / (n_words + 1), *totals[-1])
+            seated = store(deliver(deliver(to_shards, sweep.seat_contexts).union(words), sweep.seat_parent))
+            totals.append(_totals(seated, 2)[1].sum(axis=1))
+            to_shards = repeats.union(seated.where(is_message))
+            if number >= burn_in:
+                parts.append(seated.where(sender == FIRST_SAMPLE).withColumn("sender", sender - (number - burn_in)))
+
+        crowded, (loads,) = _totals(shards, 1)
+        stored = materialize(reduce(DataFrame.union, parts))
     release_shuffles(spark)
-    in_parent = zip(*totals[-n_samples:], strict=True)
-    return PitmanYorModel(context_prior, parent_prior, n_tokens, n_words, *in_parent, codebook, sampled_words, shards)
-
-
-def _side_by_side(words: DataFrame, samples: list[DataFrame]) -> DataFrame:
-    """Each word's count, and its figures in all samples as arrays."""
-    joined, figures = words.select("word", "count"), ("own_tables", "parent_customers", "parent_tables")
-    for number, sample in enumerate(samples):
-        joined = joined.join(sample.select("word", F.struct(*figures).alias(f"sample_{number}")), "word", "left")
-    arrays = (
-        F.array(*(F.coalesce(f"sample_{number}.{name}", F.lit(1)) for number in range(len(samples)))).alias(name)
-        for name in figures
-    )
-    return joined.select("word", "count", *arrays)
+    in_parent, loads = np.transpose(totals[-n_samples:]), dict(zip(crowded.tolist(), loads.tolist(), strict=True))
+    return PitmanYorModel(context_prior, parent_prior, n_tokens, n_words, *in_parent, layout, loads, stored)

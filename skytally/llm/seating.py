@@ -14,20 +14,10 @@ import itertools
 import numpy as np
 
 from skytally.llm.arrays import offsets_of, owners_of, ranges, slices
+from skytally.llm.words import mixed
 
 TABULATED_CUSTOMERS = 1024
-_CELLS_PER_STEP = 500_000
-
-
-def mixed(*parts: np.ndarray | int) -> np.ndarray:
-    """A well-mixed unsigned 64-bit hash of integers, by the SplitMix64 finaliser."""
-    state = np.zeros(1, np.uint64)
-    for part in parts:
-        state = state + np.asarray(part).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
-        state ^= state >> 31
-    return state
+_CELLS_PER_STEP = 50_000
 
 
 def _uniform(keys: np.ndarray, salt: int) -> np.ndarray:

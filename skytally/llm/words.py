@@ -16,6 +16,8 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # Spark's xxhash64 uses this seed too, so that hashes made here can be checked in SQL.
 HASH_SEED = 42
 
+_FIRST_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -76,7 +78,24 @@ def hash_ranges(data: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.array([digest(content[first:end], HASH_SEED) for first, end in bounds], np.uint64)
 
 
+def mixed(*parts: np.ndarray | int) -> np.ndarray:
+    """A well-mixed unsigned 64-bit hash of integers, by the SplitMix64 finaliser."""
+    state = np.zeros(1, np.uint64)
+    for part in parts:
+        state = np.asarray(part).astype(np.uint64) + (state + np.uint64(0x9E3779B97F4A7C15))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state ^= state >> shift
+            state *= np.uint64(factor)
+        state ^= state >> 31
+    return state
+
+
 def hash_values(values: pa.Array) -> np.ndarray:
-    """The XXH64 of each string."""
+    """A 64-bit hash of each string. One of under 16 bytes is read as two integers, so that it needs no call."""
     data, offsets = raw_bytes(values)
-    return hash_ranges(data, offsets[:-1], offsets[1:])
+    firsts, lengths, padded = offsets[:-1], np.diff(offsets), np.append(data, np.zeros(16, np.uint8))
+    eights = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
+    low, high = (eights[firsts + skip] & _FIRST_BYTES[np.clip(lengths - skip, 0, 8)] for skip in (0, 8))
+    hashes, longer = mixed(low, high | lengths.astype(np.uint64) << 56), np.flatnonzero(lengths >= 16)
+    hashes[longer] = hash_ranges(data, firsts[longer], offsets[longer + 1])
+    return hashes

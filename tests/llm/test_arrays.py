@@ -3,18 +3,31 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skytally.llm.arrays import pack, text_blocks, unpack
-from skytally.llm.words import WHITE_SPACE, split_words
+from skytally.llm.arrays import text_blocks
+from skytally.llm.parcels import bundle, receive, send
+from skytally.llm.words import WHITE_SPACE, hash_values, split_words
 from tests.llm.corpus import lower_ascii, words_of
 
+LONGS = st.integers(-(2**63), 2**63 - 1)
 TEXTS = st.lists(st.none() | st.text(" \n\taBé😀\0", max_size=12), max_size=8)
 
 
-@given(st.lists(st.integers(-(2**63), 2**63 - 1)), st.lists(st.integers(0, 2**25)), st.binary())
+@given(st.lists(st.tuples(st.integers(-1, 1), LONGS, st.integers(0, 2**25))), st.integers(1, 300))
 @settings(deadline=None)
-def test_packed_arrays_come_back_unchanged(wide, narrow, raw):
-    columns = np.array(wide, np.int64), np.array(narrow, np.int32), np.frombuffer(raw, np.uint8)
-    assert [column.tolist() for column in unpack(pack(*columns))] == [wide, narrow, list(raw)]
+def test_parcels_small_and_large_deliver_their_rows_in_order(triples, copies):
+    destinations, *columns = np.array(triples * copies, np.int64).reshape(-1, 3).T
+    sent = bundle([send(destinations, 7, *columns), send(destinations[:2], 3, *(column[:2] for column in columns))])
+    for destination in (-1, 0, 1):
+        senders, received = receive(sent.filter(sent["destination"].to_numpy() == destination), 2)
+        rows = [(3, *row) for row in (triples * copies)[:2]] + [(7, *row) for row in triples * copies]
+        assert [*zip(senders, *received, strict=True)] == [(row[0], *row[2:]) for row in rows if row[1] == destination]
+
+
+@given(st.lists(st.text("ab\0é", max_size=20), unique=True))
+@settings(deadline=None)
+def test_hashes_tell_strings_apart_wherever_they_stand(texts):
+    forwards, backwards = (hash_values(pa.array(texts[::step], pa.string())).tolist() for step in (1, -1))
+    assert len(set(forwards)) == len(texts) and forwards == backwards[::-1]
 
 
 @given(TEXTS, st.integers(0, 2))

@@ -5,12 +5,15 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-import xxhash
 
 from skytally.llm import perplexity, pitman_yor, queries
-from skytally.llm.arrays import unpack
-from skytally.llm.seating import TABULATED_CUSTOMERS, draw_gamma, draw_tables, mixed
+from skytally.llm.parcels import kept
+from skytally.llm.pitman_yor import COUNTS, FIRST_SAMPLE
+from skytally.llm.seating import TABULATED_CUSTOMERS, draw_gamma, draw_tables
+from skytally.llm.words import hash_values, mixed
 from tests.helpers import frame, rows
 from tests.llm.corpus import documents_table, lower_ascii, odd_documents, prose, words_of
 
@@ -65,17 +68,19 @@ def test_gamma_draws_have_the_right_moments(shape):
 
 
 def sampled_seatings(model):
-    """The customers of every bigram, and for each sample its tables."""
-    parts = {(shard, part): unpack(parcel) for shard, part, parcel in rows(model.shards.select("shard", "part", "parcel"))}
-    customers, samples = {}, [{} for _ in model.parent_tables]
-    for shard in {shard for shard, _ in parts}:
-        contexts, words, counts = parts[shard, 0]
+    """The customers of every bigram, and for each sample their tables and each word's tables in the parent."""
+    parts, customers, samples = model.parts.toArrow(), {}, [({}, Counter()) for _ in model.parent_tables]
+    for number in range(model.layout.n_shards):
+        shard, bucket = (parts.filter(pc.field("destination") == number + n) for n in (0, model.layout.n_shards))
+        contexts, words, counts = kept(shard, COUNTS, 3)
         pairs = list(zip(contexts.tolist(), words.tolist(), strict=True))
         customers |= zip(pairs, counts.tolist(), strict=True)
-        for number, sample in enumerate(samples, 1):
+        for sample, (in_contexts, in_parent) in enumerate(samples):
             tables = np.ones_like(counts)
-            tables[counts > 1] = parts[shard, number][0]
-            sample |= zip(pairs, tables.tolist(), strict=True)
+            tables[counts > 1] = kept(shard, FIRST_SAMPLE - sample, 1)[0]
+            in_contexts |= zip(pairs, tables.tolist(), strict=True)
+            ids, upstairs = kept(bucket, COUNTS, 4)[0], kept(bucket, FIRST_SAMPLE - sample, 3)[2]
+            in_parent.update(dict(zip(ids.tolist(), upstairs.tolist(), strict=True)))
     return customers, samples
 
 
@@ -86,22 +91,20 @@ def test_scores_equal_the_averaged_predictions_of_consistent_seatings_on_odd_row
     model = pitman_yor.fit(documents_table(spark, training), burn_in=1, n_samples=2, shard_tokens=40_000)
 
     def ids_of(text):
-        hashes = np.array([xxhash.xxh64_intdigest(token.encode(), 42) for token in ["", *tokens_of(text)]], np.uint64)
-        return model.codebook.ids(hashes.view(np.int64)).tolist()
+        return model.layout.ids(hash_values(pa.array(["", *tokens_of(text)])).view(np.int64)).tolist()
 
     customers, samples = sampled_seatings(model)
     assert customers == Counter(pair for _, text in training for pair in pairwise(ids_of(text)))
-    assert samples[0] != samples[1] and model.shards.where("load > 1").count() > 0
-    words, predictors = {row["word"]: row for row in model.words.collect()}, []
+    assert samples[0] != samples[1] and model.loads
+    words, predictors = {word for _, word in customers}, []
     (discount, strength), (parent_discount, parent_strength) = (0.8, 10), (0.5, 10)
-    for number, tables in enumerate(samples):
+    for tables, upstairs in samples:
         guests, own, sent_up = Counter(), Counter(), Counter()
         for (context, word), count in tables.items():
             assert 1 <= count <= customers[context, word]
             guests[context] += customers[context, word]
             own[context] += count
             sent_up[word] += count
-        upstairs = Counter({word: row["parent_tables"][number] for word, row in words.items()})
         assert all(1 <= upstairs[word] <= sent_up[word] for word in words)
         from_base = (parent_strength + parent_discount * upstairs.total()) / (len(words) + 1)
         predictors.append((tables, guests, own, sent_up, upstairs, from_base, sent_up.total()))
