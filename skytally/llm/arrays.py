@@ -6,7 +6,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 
 MEGABYTE = 2**20
@@ -67,13 +66,6 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key, with the ascending indices at which it stands."""
-    order = np.argsort(keys, kind="stable")
-    for first, end in pairwise([*run_starts(keys[order]).tolist(), len(keys)]):
-        yield int(keys[order[first]]), order[first:end]
-
-
 def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in an ascending array, or -1."""
     if not len(ascending):
@@ -85,42 +77,3 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive lists of these lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Integer arrays as one compressed value, so that a block's share of a shuffle travels as one row.
-
-    A column is stored as three planes of low bytes, then the high bytes of those values that have any. Small
-    numbers thus cost little, even among large ones. ``uint8`` columns are stored as they are.
-    """
-    parts = [np.array([len(columns), *(~len(c) if c.dtype == np.uint8 else len(c) for c in columns)], "<i8")]
-    for column in columns:
-        if column.dtype == np.uint8:
-            parts.append(column)
-            continue
-        digits = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8)
-        wide = (column < 0) | (column >= 2**24)
-        parts += [np.packbits(wide), *np.ascontiguousarray(digits[:, :3].T), np.ascontiguousarray(digits[wide, 3:])]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
-    # Ending a block after each plane gives every plane its own entropy code.
-    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    blocks = [compressor.compress(part.tobytes()) + compressor.flush(end_block) for part in parts]
-    return b"".join(blocks) + compressor.flush()
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The arrays given to ``pack``, as ``int64`` unless they were ``uint8``."""
-    stream = pa.BufferReader(zstandard.decompress(packed))
-
-    def read(count: int, dtype: str = "u1") -> np.ndarray:
-        return np.frombuffer(stream.read_buffer(count * np.dtype(dtype).itemsize), dtype)
-
-    def read_numbers(count: int) -> np.ndarray:
-        wide = np.flatnonzero(np.unpackbits(read((count + 7) // 8), count=count))
-        digits = np.zeros((count, 8), np.uint8)
-        digits[:, :3] = read(3 * count).reshape(3, count).T
-        digits[wide, 3:] = read(5 * len(wide)).reshape(-1, 5)
-        return digits.view("<i8").ravel()
-
-    lengths = read(read(1, "<i8").item(), "<i8").tolist()
-    return [read(~length) if length < 0 else read_numbers(length) for length in lengths]

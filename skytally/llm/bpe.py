@@ -5,7 +5,7 @@
 2. The pre-tokens are shuffled to buckets by their hash, where each distinct one is encoded once.
 3. The ids are joined back to their blocks, and the layouts put them in order.
 
-What a block sends to one bucket travels as one packed row, which keeps all shuffles together smaller than the text.
+What a block sends to one bucket travels as one parcel, which keeps all shuffles together smaller than the text.
 """
 
 import base64
@@ -24,17 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import (
-    MEGABYTE,
-    as_lists,
-    groups_of,
-    numbered_blocks,
-    offsets_of,
-    pack,
-    slices,
-    text_blocks,
-    unpack,
-)
+from skytally.llm import parcels
+from skytally.llm.arrays import MEGABYTE, as_lists, numbered_blocks, offsets_of, slices, text_blocks
+from skytally.llm.parcels import address_of, bundle, deliver, from_others, kept, send
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import from_raw_bytes, hash_values, raw_bytes
 
@@ -46,8 +38,8 @@ _TEXT_BYTES_PER_BUCKET = 16 * MEGABYTE
 _MAX_VOCABULARY_BYTES = 64 * MEGABYTE
 _TOKENS_PER_BATCH = 500_000
 
-_PARCELS = "destination long, block long, parcel binary"
-_PARCEL_FIELDS = pa.schema({"destination": pa.int64(), "block": pa.int64(), "parcel": pa.binary()})
+# The parts of a layout, which a block sends to itself.
+_DOCUMENTS, _SLOTS, _BUCKETS = -1, -2, -3
 _ENCODED_FIELDS = pa.schema({"doc_id": pa.int64(), "token_ids": pa.list_(pa.int32())})
 
 
@@ -107,36 +99,47 @@ def _pre_tokens(block: pa.Table, pattern: str) -> tuple[np.ndarray, np.ndarray,
     return np.array(counts), np.argsort(by_frequency)[indices], numbered.dictionary.take(by_frequency)
 
 
-def _explode_block(block: pa.Table, number: int, pattern: str, n_buckets: int) -> pa.RecordBatch:
-    """The block's layout, addressed to the block itself, and its distinct pre-tokens, addressed to their buckets."""
+def _send_lists(destinations: np.ndarray, sender: int, values: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """Send consecutive lists of bytes or ids: each value plus one, and a zero after each list."""
+    return send(np.repeat(destinations, lengths + 1), sender, np.insert(values + 1, np.cumsum(lengths), 0))
+
+
+def _received_lists(delivered: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sender of each list, the values of all, and the length of each."""
+    senders, (values,) = from_others(delivered, 1)
+    ends = np.flatnonzero(values == 0)
+    return senders[ends], values[values > 0] - 1, np.diff(ends, prepend=-1) - 1
+
+
+def _explode_block(block: pa.Table, number: int, pattern: str, n_buckets: int) -> Iterator[pa.Table]:
+    """The block's distinct pre-tokens for their buckets, and its layout for its own address, which is negative."""
     counts, slots, words = _pre_tokens(block, pattern)
-    ids, buckets = block["doc_id"], (hash_values(words) % n_buckets).astype(np.int64)
-    layout = pack(ids.fill_null(0).to_numpy(), ids.is_null().to_numpy().view(np.uint8), counts, slots, buckets)
-    # Block names are negative and bucket names are not. A name depends on the content, so parcels cannot be mixed up.
-    name = -1 - (xxhash.xxh64_intdigest(layout, number) >> 1)
-    parcels = [(name, name, layout)]
-    for bucket, members in groups_of(buckets):
-        data, offsets = raw_bytes(words.take(members))
-        parcels.append((bucket, name, pack(data, np.diff(offsets))))
-    return pa.record_batch(list(zip(*parcels, strict=True)), schema=_PARCEL_FIELDS)
-
-
-def _encode_bucket(parcels: pa.Table, merger: tiktoken.Encoding) -> pa.Table:
+    ids, (data, offsets) = block["doc_id"], raw_bytes(words)
+    buckets = (hash_values(words) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    # The name depends on the content, so that no answer can ever meet the layout of another block.
+    name = xxhash.xxh64_intdigest(data, number) >> 1
+    yield _send_lists(buckets, name, data, np.diff(offsets))
+    yield send(-1 - name, _DOCUMENTS, ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(), counts)
+    yield send(-1 - name, _SLOTS, slots)
+    yield send(-1 - name, _BUCKETS, buckets)
+
+
+def _encode_bucket(delivered: pa.Table, merger: tiktoken.Encoding) -> pa.Table:
     """Answer each block with the ids of the pre-tokens it sent, encoding every distinct one once."""
-    requests = [from_raw_bytes(*unpack(parcel), pa.large_string()) for parcel in parcels["parcel"].to_pylist()]
-    numbered = pa.concat_arrays(requests).dictionary_encode()
+    blocks, data, lengths = _received_lists(delivered)
+    numbered = from_raw_bytes(data.astype(np.uint8), lengths, pa.large_string()).dictionary_encode()
     encoded = pa.array(map(merger.encode_ordinary, numbered.dictionary.to_pylist()), pa.list_(pa.int32()))
-    asked = np.split(numbered.indices.to_numpy(), offsets_of([len(words) for words in requests])[1:-1])
-    answers = [pack(ids.flatten().to_numpy(), ids.value_lengths().to_numpy()) for ids in map(encoded.take, asked)]
-    return pa.table([parcels["block"], parcels["destination"], answers], schema=_PARCEL_FIELDS)
+    ids = encoded.take(numbered.indices)
+    return _send_lists(-1 - blocks, address_of(delivered), ids.flatten().to_numpy(), ids.value_lengths().to_numpy())
 
 
-def _reassemble(layout: bytes, answers: pa.Table) -> Iterator[pa.RecordBatch]:
+def _reassemble(layout: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's distinct pre-tokens at the positions that its layout names."""
-    doc_ids, lacks_id, counts, slots, buckets = unpack(layout)
-    received = [as_lists(*unpack(parcel)) for parcel in answers.sort_by("block")["parcel"].to_pylist()]
-    by_bucket = pa.chunked_array(received, pa.list_(pa.int64())).combine_chunks().cast(pa.list_(pa.int32()))
-    by_slot, offsets = by_bucket.take(np.argsort(np.argsort(buckets, kind="stable"))), offsets_of(counts)
+    doc_ids, lacks_id, counts = kept(layout, _DOCUMENTS, 3)
+    (slots,), (buckets,) = kept(layout, _SLOTS, 1), kept(layout, _BUCKETS, 1)
+    _, ids, lengths = _received_lists(answers)
+    by_slot = as_lists(ids.astype(np.int32), lengths).take(np.argsort(np.argsort(buckets, kind="stable")))
+    offsets = offsets_of(counts)
     for part in slices(counts, _TOKENS_PER_BATCH):
         bounds = offsets[part.start : part.stop + 1]
         in_order = by_slot.take(slots[bounds[0] : bounds[-1]])
@@ -158,22 +161,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     def explode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in numbered_blocks(batches, block_bytes):
-            yield _explode_block(block, number, pattern, n_buckets)
+            yield from bundle(_explode_block(block, number, pattern, n_buckets)).to_batches()
 
-    def encode_bucket(parcels: pa.Table) -> pa.Table:
-        is_bucket = parcels["destination"][0].as_py() >= 0
-        return _encode_bucket(parcels, _merger(ranks.value)) if is_bucket else _PARCEL_FIELDS.empty_table()
+    def encode_bucket(delivered: pa.Table) -> Iterator[pa.Table]:
+        if address_of(delivered) >= 0:
+            yield _encode_bucket(delivered, _merger(ranks.value))
 
-    def reassemble(parcels: pa.Table, answers: pa.Table) -> pa.Table:
-        is_block = parcels["destination"][0].as_py() < 0
-        batches = _reassemble(parcels["parcel"][0].as_py(), answers) if is_block else []
+    def reassemble(delivered: pa.Table, answers: pa.Table) -> pa.Table:
+        batches = _reassemble(delivered, answers) if address_of(delivered) < 0 else []
         return pa.Table.from_batches(batches, _ENCODED_FIELDS)
 
     # Sorted, so that a task that runs again forms the same blocks. Layouts and pre-tokens share one shuffle, which
     # both later steps read, so the text is split only once.
-    exploded = texts.sortWithinPartitions("doc_id", "text").mapInArrow(explode_blocks, _PARCELS)
-    answered = exploded.groupBy("destination").applyInArrow(encode_bucket, _PARCELS)
-    joined = exploded.groupBy("destination").cogroup(answered.groupBy("destination"))
+    exploded = texts.sortWithinPartitions("doc_id", "text").mapInArrow(explode_blocks, parcels.SCHEMA)
+    joined = exploded.groupBy("destination").cogroup(deliver(exploded, encode_bucket).groupBy("destination"))
     return joined.applyInArrow(reassemble, "doc_id long, token_ids array<int>")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from skytally.llm.arrays import MEGABYTE, numbered_blocks, offsets_of, owners_of, ranges, slices
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import NOT_ALPHANUMERIC, from_raw_bytes, raw_bytes, split_words
+from skytally.operators.joins import broadcast_if_small
 from skytally.sources.workspace import materialize
 
 SEGMENT_BYTES = 8 * MEGABYTE
@@ -30,7 +31,6 @@ _MATCH_SCHEMA = "segment long, first_word int, doc_id long, phrase_id long, star
 
 _PHRASE_TERMS_PER_BLOCK = 500_000
 _CANDIDATES_PER_STEP = 1_000_000
-_MAX_BROADCAST_BYTES = 16 * MEGABYTE
 
 
 def terms_of(text: Column) -> Column:
@@ -123,11 +123,6 @@ def _search_segment(index_rows: pa.Table, phrases: pa.Table, slop: int) -> Itera
             yield matches.filter(pc.field("start") >= 0)
 
 
-def _broadcast_if_small(table: DataFrame, row_bytes: str) -> DataFrame:
-    n_bytes = table.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= _MAX_BROADCAST_BYTES else table
-
-
 @dataclass(frozen=True)
 class InvertedIndex:
     """A stored index. Build it once, and search it for as many sets of phrases as needed."""
@@ -169,7 +164,7 @@ class InvertedIndex:
         phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_id"), math.ceil(n_terms / terms_per_block)))
         uses = phrases.selectExpr("phrase_id", "block", "posexplode(terms) AS (offset, term)")
         wanted = materialize(uses.groupBy("term").agg(F.collect_set("block").alias("blocks")))
-        lists = self.rows.join(_broadcast_if_small(wanted, "64 + octet_length(term) + 4 * size(blocks)"), "term")
+        lists = self.rows.join(broadcast_if_small(wanted), "term")
 
         presence = materialize(lists.select("term", "segment", "n_words"))
         frequencies = presence.groupBy("term").agg(F.sum("n_words").alias("frequency"))

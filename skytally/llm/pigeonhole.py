@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import slices
-from skytally.llm.components import spanning_stars
+from skytally.operators.components import spanning_stars
 from skytally.operators.joins import lookup
 
 BITS = 64

@@ -184,7 +184,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, dimensions: Sequence[str], target_bytes: int = TARGET_BYTES) -> None:
-    """Write the documents to the new ``path``, as one Parquet file per folder ``shard=N``, in the order of the slots."""
+    """Write the documents to the new ``path``, as one Parquet file per folder ``shard=N``, in slot order."""
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest")).alias("key")
     places = assign_shards(docs, dimensions, target_bytes, carry=[key])
     places = places.groupBy("key").agg(F.min("shard").alias("shard"), F.min("slot").alias("slot"))

@@ -49,7 +49,8 @@ def test_forged_markers_and_odd_rows_survive_the_round_trip(spark):
     pieces = ["<", "|", "\\", ">", "\n", "$1", "é😀", "<|im_end|>\n", "<|im_start|>assistant\n"]
     roles = ["user", "assistant", "assistant", None, "<|im_end|>\n+%"]
     turns = [(i // 4, i, rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(9)))) for i in range(400)]
-    turns += [(None, None, "user", None), (None, 0, "assistant", "long <|" * 200_000), *[(500, 1, "assistant", "x")] * 2]
+    turns += [(None, None, "user", None), (None, 0, "assistant", "long <|" * 200_000)]
+    turns += [(500, 1, "assistant", "x")] * 2
     assert_same_bag(audited(conversations(spark, rng.sample(turns, len(turns)))), digests(turns))
 
 

@@ -46,7 +46,8 @@ def test_neither_held_out_labels_nor_metadata_reach_a_score(spark, sample_dir, t
     flipped = read_table(spark, sample_dir, "labels").join(result, "doc_id")
     flipped = flipped.selectExpr("doc_id", *(f"if(held_out, 1 - {y}, {y}) AS {y}" for y in ("quality", "toxic")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    texts_only = read_table(spark, sample_dir, "documents").select("doc_id", "text")
+    texts_only.write.parquet(str(tmp_path / "documents.parquet"))
     changed, original = (frame(table.orderBy("doc_id"))["score"] for table in (query(spark, str(tmp_path)), result))
     np.testing.assert_allclose(changed, original, atol=1e-9)
 

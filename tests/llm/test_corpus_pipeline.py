@@ -2,10 +2,9 @@ import hashlib
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skytally.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
+from skytally.llm.tables import SCHEMAS
 from skytally.sources.workspace import small_table
 from tests.helpers import rows
 from tests.llm.corpus import assert_same_bag, documents_table, odd_documents, prose
@@ -15,7 +14,7 @@ CLEAN, LONG, OTHER, FOOTER, QUESTION = (prose(RNG, n_words, 90_000) for n_words
 
 
 def with_metadata(docs):
-    return docs.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.lit(0).cast("long")})
+    return docs.selectExpr("*", "'en' AS lang", "string(null) AS source", "0L AS n_chars")
 
 
 @pytest.fixture
@@ -34,7 +33,7 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, data_d
         (6, f"{LONG} postscript"),
         (7, f"{prose(RNG, 70, 90_000)} {QUESTION}"),
     ]
-    with_metadata(documents_table(spark, documents)).select(DOCUMENT_COLUMNS).write.parquet(f"{data_dir}/documents.parquet")
+    with_metadata(documents_table(spark, documents)).write.parquet(f"{data_dir}/documents.parquet")
     survivors = [(1, f"{CLEAN}\n{FOOTER}"), (3, OTHER), (5, LONG)]
     result = rows(corpus_pipeline.run(spark, data_dir).select("doc_id", "decoded_sha256"))
     assert_same_bag(result, [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in survivors])

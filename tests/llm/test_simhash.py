@@ -6,11 +6,10 @@ import pytest
 import xxhash
 
 from skytally.llm import queries
-from skytally.llm.components import connected_components
 from skytally.llm.pigeonhole import ProbePlan, allocate_thresholds, bit_matrix, group_correlated_bits, hamming_links
 from skytally.llm.simhash import near_duplicates
 from skytally.llm.tables import read_table
-from skytally.sources.workspace import materialize, small_table
+from skytally.sources.workspace import small_table
 from tests.helpers import rows
 from tests.llm.corpus import assert_same_bag, documents_table, lower_ascii, odd_documents, prose, words_of
 
@@ -33,7 +32,7 @@ def smallest_reachable(nodes, links):
 
 def expected_components(documents):
     prints = [simhash(text) for _, text in documents]
-    roots = smallest_reachable(prints, [pair for pair in product(prints, prints) if int.bit_count(pair[0] ^ pair[1]) <= 4])
+    roots = smallest_reachable(prints, [(a, b) for a, b in product(prints, prints) if (a ^ b).bit_count() <= 4])
     members = [(doc_id, value, roots[value]) for (doc_id, _), value in zip(documents, prints, strict=True)]
     named = [(doc_id, root) for doc_id, _, root in members if doc_id is not None]
     return [(i, value, min((j for j, other in named if other == root), default=None)) for i, value, root in members]
@@ -59,7 +58,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 def test_no_link_is_lost_however_bits_are_partitioned_and_buckets_tiled(spark, distance, n_partitions):
     rng = random.Random(7)
     centres = [rng.getrandbits(64) for _ in range(60)]
-    scattered = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(300)}
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(300)]
+    scattered = {rng.choice(centres) ^ flipped for flipped in flips}
     values = sorted(scattered | {centres[0] ^ rng.getrandbits(14) << 20 for _ in range(150)})
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     table = small_table(spark, enumerate(signed), "node long, fingerprint long")
@@ -84,13 +84,5 @@ def test_correlated_bits_share_a_partition():
     assert sorted(np.concatenate(partitions)) == list(range(64))
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark):
-    chain = random.Random(10).sample(range(24), 24)
-    pairs = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 200))]
-    links = small_table(spark, [(max(pair), min(pair)) for pair in pairs], "node long, neighbour long")
-    expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in [*range(101, 200), 500]]
-    assert_same_bag(rows(connected_components(links, materialize)), expected)
-
-
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(near_duplicates(documents_table(spark, []))) == []
