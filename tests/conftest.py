@@ -56,3 +56,16 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder with saved models but no rows."""
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), n_rows=0)
+
+
+@pytest.fixture
+def lose_executor(spark):
+    """Drops everything that an executor holds: cached blocks and shuffle files."""
+
+    def lose() -> None:
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        for cached_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().removeRdd(cached_id)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    return lose

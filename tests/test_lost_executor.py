@@ -8,17 +8,6 @@ from skytally.queries import clustering, scoring, timeline
 from tests.helpers import assert_same_rows, frame, places
 
 
-@pytest.fixture
-def lose_executor(spark):
-    def lose() -> None:
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        for cached_id in spark._jsc.getPersistentRDDs():
-            environment.blockManager().removeRdd(cached_id)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    return lose
-
-
 def test_a_fit_recomputes_its_lost_points(spark, medium_dir, lose_executor, monkeypatch):
     undisturbed, reduce = frame(clustering.kmeans_from_sample(spark, medium_dir)), PointSet.reduce
 
