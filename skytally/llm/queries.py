@@ -1,6 +1,7 @@
 """The text operators with their production settings, applied to the tables of a data folder.
 
-Each query is a function ``(spark, data_dir) -> DataFrame`` with one row per document.
+Each query is a function ``(spark, data_dir) -> DataFrame`` with one row per document. Where plain SQL can state a
+query's main columns, a ``*_SQL`` constant does so for DuckDB, and the tests compare the two.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,3 +105,57 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
     model = CompressionClassifier.fit(docs, _training_labels(spark, data_dir, "quality", held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted", "margin")
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS place
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+paired AS (
+    SELECT *, lead(line) OVER in_order AS next_line, lead(place) OVER in_order AS next_place
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)),
+gone AS (
+    SELECT doc_id, unnest(range(place, next_place + 1)) AS place FROM (
+        FROM paired WHERE next_line IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1)
+    UNION
+    SELECT doc_id, place FROM paired WHERE strlen(line) > 100
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1)
+SELECT doc_id, count(gone.place)::INTEGER AS n_removed_lines,
+       if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone.place IS NULL), ''), NULL)
+           AS text
+FROM lines LEFT JOIN gone USING (doc_id, place) GROUP BY doc_id"""
+
+QUALITY_VERDICTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+repeats AS (
+    SELECT doc_id, count(DISTINCT place) AS n FROM (
+        SELECT doc_id, unnest(range(start, start + 3)) AS place FROM (
+            SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS start FROM split)
+            QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 2]) > 1))
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN repeats USING (doc_id)"""
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_CONTAMINATION_SQL = f"""
+WITH docs AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+windows AS (
+    SELECT item_id::VARCHAR AS item, least(len(words), 10) AS width,
+           unnest([words[start:start + 9] FOR start IN range(1, greatest(2, len(words) - 8))]) AS terms
+    FROM (SELECT item_id, {_TERMS} AS words FROM benchmark) WHERE len(words) > 0),
+hits AS (
+    SELECT doc_id, item, unnest(range(start, start + width)) AS place
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM docs, (SELECT DISTINCT width FROM windows))
+    JOIN windows USING (width) WHERE terms = words[start:start + width - 1])
+SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
