@@ -3,10 +3,13 @@
 Cut the bits into m partitions and give them thresholds of -1 or more that sum to ``distance - m + 1``. Two
 fingerprints within ``distance`` then differ by at most the threshold in at least one partition. Every fingerprint
 chooses its own thresholds, and so steers clear of the partitions in which it has many look-alikes.
+
+A crowd of near copies fills its buckets in every partition. It is first connected by comparisons within bounded
+tiles, after which its members need not probe each other at all.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import slices
-from skytally.operators.components import spanning_stars
+from skytally.operators.components import connected_components, spanning_stars
 from skytally.operators.joins import lookup
 
 BITS = 64
@@ -99,7 +102,7 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
     return spent - 1
 
 
-def _sum_over(fingerprints: DataFrame, length: int, statistic) -> np.ndarray:
+def _sum_over(fingerprints: DataFrame, length: int, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Add up, over all fingerprints, a vector of counts that ``statistic`` derives from a bit matrix."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,28 +182,35 @@ class ProbePlan:
                     yield routed(np.repeat(rows[part], len(flips)), (buckets[rows[part], None] ^ flips).ravel(), True)
 
 
-def _tiles(routed: DataFrame, side: int) -> DataFrame:
-    """Lists of ``entries`` and ``probes`` such that each probe meets each entry of its bucket in just one row."""
-    sizes = routed.groupBy("bucket").agg(
-        F.expr(f"int(ceil(count_if(NOT is_probe) / {side})) AS n_rows"),
-        F.expr(f"int(ceil(count_if(is_probe) / {side})) AS n_columns"),
-        F.count("*").alias("weight"),
-    )
-    crowded = sizes.where("n_rows * n_columns > 1")
-    grids = lookup(routed, crowded, ["bucket"], "weight").fillna(1, ["n_rows", "n_columns"])
-    down_a_column = "transform(sequence(0, n_rows - 1), i -> i * n_columns + pmod(hash(node), n_columns))"
-    along_a_row = "transform(sequence(0, n_columns - 1), j -> pmod(hash(node), n_rows) * n_columns + j)"
-    return (
-        grids.withColumn("tile", F.expr(f"explode(if(is_probe, {down_a_column}, {along_a_row}))"))
-        .repartition("bucket", "tile")
-        .groupBy("bucket", "tile")
-        .agg(
-            F.expr("collect_list(if(is_probe, null, struct(node, fingerprint))) AS entries"),
-            F.expr("collect_list(if(is_probe, struct(node, fingerprint), null)) AS probes"),
-        )
-        .where("array_max(probes.node) > array_min(entries.node)")
-        .select("entries", "probes")
+def _crowded_buckets(routed: DataFrame, side: int) -> DataFrame:
+    """The buckets that overfill one tile, with their ``smallest`` entry and the grid of tiles that they need.
+
+    A probe looks for smaller nodes only, so those of the smallest node need no room.
+    """
+    per_node = routed.groupBy("bucket", "node").agg(F.count("*").alias("n"), F.count_if("is_probe").alias("n_probes"))
+    entry = "if(n > n_probes, node, null)"
+    sizes = per_node.groupBy("bucket").agg(
+        F.expr(f"min({entry}) AS smallest"),
+        F.expr(f"int(ceil(sum(n - n_probes) / {side})) AS n_rows"),
+        F.expr(f"int(ceil((sum(n_probes) - min_by(n_probes, {entry})) / {side})) AS n_columns"),
+        F.sum("n").alias("weight"),
     )
+    return sizes.where(f"weight > {2 * side}")
+
+
+def _in_one_tile_each(grids: DataFrame) -> DataFrame:
+    """Deal the nodes of a crowded bucket into tiles, so that each meets only some of the others."""
+    tile = F.expr("pmod(hash(fingerprint, bucket), greatest(n_rows, n_columns, 1))")
+    return grids.where("n_rows IS NULL OR n_rows > 0").withColumn("tile", tile)
+
+
+def _in_all_tiles(grids: DataFrame) -> DataFrame:
+    """Copy the rows of a crowded bucket so that each probe meets each smaller entry in just one tile."""
+    down_a_column = "transform(sequence(0, n_rows - 1), i -> i * n_columns + pmod(hash(fingerprint), n_columns))"
+    along_a_row = "transform(sequence(0, n_columns - 1), j -> pmod(hash(fingerprint), n_rows) * n_columns + j)"
+    needed = grids.where("n_rows IS NULL OR if(is_probe, node > smallest, n_columns > 0)")
+    tiles = F.expr(f"if(is_probe, {down_a_column}, {along_a_row})")
+    return needed.fillna(1, ["n_rows", "n_columns"]).withColumn("tile", F.explode(tiles))
 
 
 def _verify(tiles: pa.RecordBatch, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -220,10 +230,47 @@ def _verify(tiles: pa.RecordBatch, distance: int) -> Iterator[tuple[np.ndarray,
             yield probes[rows], entries[columns]
 
 
-def hamming_links(fingerprints: DataFrame, plan: ProbePlan, tile_side: int = _TILE_SIDE) -> DataFrame:
-    """Links from ``node`` to a smaller ``neighbour`` that connect just what all pairs within the distance would.
+def _links(tiled: DataFrame, distance: int) -> DataFrame:
+    """Links from ``node`` to a smaller ``neighbour`` that connect just what all close pairs within tiles would."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := list(_verify(batch, distance)):
+                nodes, neighbours = spanning_stars(*np.concatenate(found, axis=1))
+                yield pa.record_batch({"node": nodes, "neighbour": neighbours})
 
-    The input has a unique ``node`` per ``fingerprint``, and is read several times. Estimates decide the cost only.
+    return (
+        tiled.repartition("bucket", "tile")
+        .groupBy("bucket", "tile")
+        .agg(
+            F.expr("collect_list(if(is_probe, null, struct(node, fingerprint))) AS entries"),
+            F.expr("collect_list(if(is_probe, struct(node, fingerprint), null)) AS probes"),
+        )
+        .where("array_max(probes.node) > array_min(entries.node)")
+        .select("entries", "probes")
+        .mapInArrow(link, "node long, neighbour long")
+    )
+
+
+def _contracted(nodes: DataFrame, links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give the fingerprints of linked nodes one node."""
+    joined = nodes.join(connected_components(links, store), "node", "left")
+    return store(joined.select(F.coalesce("component", "node").alias("node"), "fingerprint"))
+
+
+def _largest_first(nodes: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Renumber the nodes so that one with far more fingerprints than another has the smaller number."""
+    number = F.expr("monotonically_increasing_id() - shiftleft(floor(log2(size)), 57)")
+    numbers = store(nodes.groupBy("node").agg(F.count("*").alias("size")).withColumn("number", number))
+    return store(lookup(nodes, numbers, ["node"], "size").selectExpr("number AS node", "fingerprint"))
+
+
+def hamming_components(
+    fingerprints: DataFrame, plan: ProbePlan, store: Callable[[DataFrame], DataFrame], tile_side: int = _TILE_SIDE
+) -> DataFrame:
+    """Give each distinct ``fingerprint`` a ``component``, shared by all that steps within the distance reach.
+
+    The input is read several times. Estimates and tiles decide the cost only.
     """
     shared = fingerprints.sparkSession.sparkContext.broadcast(plan)
 
@@ -231,12 +278,13 @@ def hamming_links(fingerprints: DataFrame, plan: ProbePlan, tile_side: int = _TI
         for batch in batches:
             yield from shared.value.route(batch)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := list(_verify(batch, shared.value.distance)):
-                nodes, neighbours = spanning_stars(*np.concatenate(found, axis=1))
-                yield pa.record_batch({"node": nodes, "neighbour": neighbours})
+    def search(nodes: DataFrame, tile: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        routed = nodes.mapInArrow(route, "node long, fingerprint long, bucket long, is_probe boolean")
+        crowded = store(_crowded_buckets(routed, tile_side))
+        grids = lookup(routed, crowded, ["bucket"], "weight", crowded.count())
+        return _contracted(nodes, _links(tile(grids), plan.distance), store), crowded
 
-    schema = "node long, fingerprint long, bucket long, is_probe boolean"
-    routed = fingerprints.select("node", "fingerprint").mapInArrow(route, schema)
-    return _tiles(routed, tile_side).mapInArrow(link, "node long, neighbour long")
+    nodes, crowded = search(fingerprints.selectExpr("fingerprint AS node", "fingerprint"), _in_one_tile_each)
+    if not crowded.isEmpty():
+        nodes, _ = search(_largest_first(nodes, store), _in_all_tiles)
+    return nodes.withColumnRenamed("node", "component")

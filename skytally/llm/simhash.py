@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import MEGABYTE, as_lists, offsets_of, owners_of, ranges, text_blocks
-from skytally.llm.pigeonhole import BITS, ProbePlan, hamming_links
+from skytally.llm.pigeonhole import BITS, ProbePlan, hamming_components
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import WHITE_SPACE, hash_ranges, raw_bytes, split_words
-from skytally.operators.components import connected_components
 from skytally.operators.joins import lookup
 from skytally.sources.workspace import materialize, scratch_tables
 
@@ -71,10 +70,8 @@ def group_fingerprints(fingerprinted: DataFrame, max_distance: int = MAX_DISTANC
         distinct = store(
             fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs"))
         )
-        nodes = distinct.selectExpr("fingerprint AS node", "fingerprint")
-        roots = connected_components(hamming_links(nodes, ProbePlan.fit(nodes, max_distance)), store)
-        members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        members = store(members.withColumn("component", F.coalesce("component", "fingerprint")))
+        components = hamming_components(distinct, ProbePlan.fit(distinct, max_distance), store)
+        members = store(distinct.join(components, "fingerprint"))
         names = members.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
         named = materialize(lookup(members, names, ["component"], "size").drop("component", "first_id"))
     return lookup(fingerprinted, named, ["fingerprint"], "n_docs")

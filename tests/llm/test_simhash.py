@@ -5,11 +5,11 @@ import numpy as np
 import pytest
 import xxhash
 
-from skytally.llm import queries
-from skytally.llm.pigeonhole import ProbePlan, allocate_thresholds, bit_matrix, group_correlated_bits, hamming_links
+from skytally.llm import pigeonhole, queries
+from skytally.llm.pigeonhole import ProbePlan, allocate_thresholds, bit_matrix, group_correlated_bits
 from skytally.llm.simhash import near_duplicates
 from skytally.llm.tables import read_table
-from skytally.sources.workspace import small_table
+from skytally.sources.workspace import materialize, small_table
 from tests.helpers import rows
 from tests.llm.corpus import assert_same_bag, documents_table, lower_ascii, odd_documents, prose, words_of
 
@@ -54,6 +54,15 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert_same_bag(rows(queries.simhash_components(spark, sample_dir)), in_hexadecimal)
 
 
+def grouped(spark, values, distance, n_partitions, tile_side):
+    """Each fingerprint with the smallest one of its component."""
+    table = small_table(spark, np.array(values, np.uint64).view(np.int64)[:, None].tolist(), "fingerprint long")
+    plan, smallest = ProbePlan.fit(table, distance, n_partitions), {}
+    found = pigeonhole.hamming_components(table, plan, materialize, tile_side).select("fingerprint", "component")
+    ascending = sorted((value % 2**64, component) for value, component in rows(found))
+    return {value: smallest.setdefault(component, value) for value, component in ascending}
+
+
 @pytest.mark.parametrize(("distance", "n_partitions"), [(4, 5), (4, 2), (6, 3), (0, 2)])
 def test_no_link_is_lost_however_bits_are_partitioned_and_buckets_tiled(spark, distance, n_partitions):
     rng = random.Random(7)
@@ -61,12 +70,24 @@ def test_no_link_is_lost_however_bits_are_partitioned_and_buckets_tiled(spark, d
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(300)]
     scattered = {rng.choice(centres) ^ flipped for flipped in flips}
     values = sorted(scattered | {centres[0] ^ rng.getrandbits(14) << 20 for _ in range(150)})
-    signed = np.array(values, np.uint64).view(np.int64).tolist()
-    table = small_table(spark, enumerate(signed), "node long, fingerprint long")
-    links = rows(hamming_links(table, ProbePlan.fit(table, distance, n_partitions), tile_side=16))
-    nodes = range(len(values))
-    all_links = [(i, j) for i, j in product(nodes, nodes) if (values[i] ^ values[j]).bit_count() <= distance]
-    assert smallest_reachable(nodes, links) == smallest_reachable(nodes, all_links)
+    all_links = [(a, b) for a, b in product(values, values) if (a ^ b).bit_count() <= distance]
+    assert grouped(spark, values, distance, n_partitions, tile_side=8) == smallest_reachable(values, all_links)
+
+
+def test_doubling_a_crowd_of_near_copies_about_doubles_the_rows_in_tiles(spark, monkeypatch):
+    link, tiled_rows, totals = pigeonhole._links, [], []
+
+    def counting(tiled, distance):
+        tiled_rows.append(tiled.count())
+        return link(tiled, distance)
+
+    monkeypatch.setattr(pigeonhole, "_links", counting)
+    for n_fingerprints in (3000, 6000):
+        # Fourteen undecided bits, so all fingerprints share their buckets in most partitions.
+        crowd = random.Random(9).sample(range(2**14), n_fingerprints)
+        assert set(grouped(spark, crowd, 4, 5, tile_side=64).values()) == {min(crowd)}
+        totals.append(sum(tiled_rows) - sum(totals))
+    assert totals[1] < 2.5 * totals[0]
 
 
 def test_thresholds_are_the_cheapest_that_keep_the_guarantee():
