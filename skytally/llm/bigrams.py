@@ -69,7 +69,8 @@ class Layout:
             hashes, sizes = frequent.toArrow().sort_by([("n", "descending"), ("hash", "ascending")]).columns
         for_cores = math.ceil(n_tokens / texts.sparkSession.sparkContext.defaultParallelism)
         shard_tokens = min(shard_tokens, max(_SMALLEST_SHARD_TOKENS, for_cores))
-        spreads = np.append(np.ceil(8 * sizes.to_numpy() / shard_tokens), 1).astype(np.uint64)
+        spreads = np.ceil(8 * sizes.to_numpy() / shard_tokens)
+        spreads = np.append(spreads[spreads > 1], 1).astype(np.uint64)
         return cls(pd.Index(hashes.to_numpy()), spreads, max(1, math.ceil(n_tokens / shard_tokens)), shard_tokens)
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
@@ -83,7 +84,7 @@ class Layout:
         return hashes
 
     def shards(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        spreads = self.spreads[np.minimum(contexts.view(np.uint64), len(self.frequent)).view(np.int64)]
+        spreads = self.spreads[np.minimum(contexts.view(np.uint64), len(self.spreads) - 1).view(np.int64)]
         return self._narrow((mixed(contexts) + words.view(np.uint64) % spreads) % self.n_shards)
 
     def buckets(self, words: np.ndarray) -> np.ndarray:

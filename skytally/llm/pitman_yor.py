@@ -31,6 +31,7 @@ N_SAMPLES = 3
 COUNTS, _REPEATS, FIRST_SAMPLE = -1, -2, -3
 # The destination of a shard's or bucket's few totals.
 _TOTALS = -1
+_MAX_REPLICATED_SHARDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,8 @@ class PitmanYorModel:
     """Several sampled seatings of all restaurants, with the parent's totals in each.
 
     In ``parts``, a shard's sample is the tables of its repeated bigrams. A bucket's is, for each word, the tables of
-    its own restaurant and its customers and tables in the parent. ``loads`` names the shards that get several
-    shards' worth of tokens, because of a very common bigram.
+    its own restaurant and its customers and tables in the parent. ``loads`` names the heaviest of the shards that get
+    several shards' worth of tokens, because of a very common bigram.
     """
 
     context_prior: Prior
@@ -98,7 +99,7 @@ def _count_shard(layout: Layout, delivered: pa.Table) -> Iterator[pa.Table]:
     dishes = (_sums(places, None, len(ids)) for places in (as_context, as_word))
     yield send(layout.buckets(ids), shard, ids, _sums(as_word, counts, len(ids)), *dishes)
     if (load := round(counts.sum() / layout.shard_tokens)) > 1:
-        yield send(_TOTALS, shard, np.array([load]))
+        yield send(_TOTALS, shard, np.array([shard]), np.array([load]))
 
 
 def _count_bucket(delivered: pa.Table) -> Iterator[pa.Table]:
@@ -159,9 +160,18 @@ class _Sweep:
         yield send(shards, bucket, pulls[askers].view(np.int64), shares[askers].view(np.int64))
 
 
-def _totals(parcels: DataFrame, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most one row of totals per shard or bucket."""
-    return receive(parcels.where(F.col("destination") == _TOTALS).toArrow(), n_columns)
+def _totals(parcels: DataFrame, *names: str) -> DataFrame:
+    """The totals of all shards or buckets as ordinary rows."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*receive(pa.table(batch), len(names))[1]], [*names])
+
+    return parcels.where(F.col("destination") == _TOTALS).mapInArrow(unpack, ", ".join(f"{x} long" for x in names))
+
+
+def _grand_totals(parcels: DataFrame, *names: str) -> list[int]:
+    return [total or 0 for total in _totals(parcels, *names).groupBy().sum().first()]
 
 
 def fit(
@@ -186,7 +196,7 @@ def fit(
         shards = store(deliver(deal_bigrams(texts, layout), partial(_count_shard, layout)))
         release_shuffles(spark)
         buckets = store(deliver(shards.where(is_message), _count_bucket))
-        n_tokens, n_words = _totals(buckets, 2)[1].sum(axis=1).tolist()
+        n_tokens, n_words = _grand_totals(buckets, "tokens", "words")
         repeats, words = store(shards.where(sender == _REPEATS)), buckets.where(sender == COUNTS)
 
         totals, parts, to_shards = [(n_words, n_words)], [shards.where(sender == COUNTS), words], repeats
@@ -194,13 +204,13 @@ def fit(
             key = mixed(seed, number).item()
             sweep = _Sweep(context_prior, parent_prior, layout, key, 1 / (n_words + 1), *totals[-1])
             seated = store(deliver(deliver(to_shards, sweep.seat_contexts).union(words), sweep.seat_parent))
-            totals.append(_totals(seated, 2)[1].sum(axis=1))
+            totals.append(_grand_totals(seated, "customers", "tables"))
             to_shards = repeats.union(seated.where(is_message))
             if number >= burn_in:
                 parts.append(seated.where(sender == FIRST_SAMPLE).withColumn("sender", sender - (number - burn_in)))
 
-        crowded, (loads,) = _totals(shards, 1)
+        loads = dict(_totals(shards, "shard", "load").orderBy(F.desc("load")).take(_MAX_REPLICATED_SHARDS))
         stored = materialize(reduce(DataFrame.union, parts))
     release_shuffles(spark)
-    in_parent, loads = np.transpose(totals[-n_samples:]), dict(zip(crowded.tolist(), loads.tolist(), strict=True))
+    in_parent = np.transpose(totals[-n_samples:])
     return PitmanYorModel(context_prior, parent_prior, n_tokens, n_words, *in_parent, layout, loads, stored)
