@@ -14,18 +14,26 @@ class Location:
     """A file or folder, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(self._path).toString()
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._files.makeQualified(given)
+        self.path: str = self._path.toString()
+
+    def _at(self, path: str) -> "Location":
+        """Another place on the same file system, which need not be looked up again."""
+        other = object.__new__(Location)
+        other._make_path, other._files, other._path = self._make_path, self._files, self._make_path(path)
+        other.path = other._path.toString()
+        return other
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
 
     def beside(self, suffix: str) -> "Location":
         """A hidden neighbour named after this one, which readers of the enclosing folder skip."""
         folder, _, name = self.path.rpartition("/")
-        return Location(self._spark, f"{folder}/_{name}.{suffix}")
+        return self._at(f"{folder}/_{name}.{suffix}")
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
