@@ -6,13 +6,13 @@ found by zooming in on weighted histograms, so no node's rows are ever sorted or
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, NumericType
+from pyspark.sql.types import ArrayType, DataType, LongType, NumericType
 
 from skytally.functions.evaluation import computed_once
 from skytally.functions.literals import array_literal
@@ -23,13 +23,14 @@ from skytally.sources.workspace import materialize, scratch_tables
 TARGET_BYTES = 2**30
 MAX_SHARDS = 2**17
 
-# A sort key is a level of the dimension, then a hash of the text, then, in a large group of copies, one of the id.
+# A sort key is a level of the dimension, a hash of the text and, among copies that overfill a shard, one of the id.
 _LEVEL_BITS, _TEXT_BITS, _COPY_BITS = 16, 26, 20
 _TIE_BITS = _TEXT_BITS + _COPY_BITS
-# Copies of a text stay together unless they fill more than this share of a shard.
-_LARGEST_WHOLE_GROUP = 0.1
 # A cut is good enough once it misses the median by less than this share of a shard.
 _TOLERANCE = 0.001
+# A text or group that would make it miss by more than this is set aside for the right, and others fill up the left.
+_LARGE_MISS = 0.02
+_MAX_SET_ASIDE = 4
 _HISTOGRAM_CELLS = 2**18
 
 
@@ -37,30 +38,38 @@ _HISTOGRAM_CELLS = 2**18
 class _Node:
     """A cell of the tree that is to become ``n_shards`` shards, and the search for its cut.
 
-    The median lies among the keys ``low`` to ``high``, and ``missing`` bytes of them belong on the left.
+    The median lies among the keys ``low`` to ``high``, and ``missing`` bytes of them belong on the left. Keys from
+    ``cut`` to ``last``, and those ``set_aside``, go to the right, which has ``room`` for so many bytes.
     """
 
     n_shards: int
     dimension: int = 0
     low: int = 0
     high: int = -1
+    last: int = -1
     missing: float = 0.0
+    room: float = 0.0
     cut: int = 2**62
+    set_aside: list[int] = field(default_factory=list)
 
-    def zoom_in(self, bins: list[tuple[int, int, int]], tolerance: float) -> None:
+    def zoom_in(self, bins: list[tuple[int, int, int]], shard_bytes: float) -> None:
         """Narrow the search to one bin of (lowest key, highest key, bytes), or end it at that bin's nearer edge."""
         for low, high, size in sorted(bins):
             if self.missing <= size:
                 break
             self.missing -= size
-        if low == high or min(self.missing, size - self.missing) <= tolerance:
-            self.cut, self.high = low if 2 * self.missing <= size else high + 1, -1
-        else:
+        miss = min(self.missing, size - self.missing) / shard_bytes
+        if low < high and miss > _TOLERANCE:
             self.low, self.high = low, high
+        elif miss > _LARGE_MISS and size <= self.room and len(self.set_aside) < _MAX_SET_ASIDE:
+            self.set_aside.append(low)
+            self.low, self.high, self.room = low + 1, self.last, self.room - size
+        else:
+            self.cut, self.high = low if 2 * self.missing <= size else high + 1, -1
 
 
-def _per_node(values: Sequence[int]) -> Column:
-    return array_literal(list(values), LongType())[F.col("node").cast("int")]
+def _per_node(values: Iterable, kind: DataType | None = None) -> Column:
+    return array_literal(list(values), kind or LongType())[F.col("node").cast("int")]
 
 
 def _key(nodes: list[_Node]) -> Column:
@@ -79,10 +88,10 @@ def _level(docs: DataFrame, dimension: str) -> Column:
     return F.coalesce(level.cast("long"), F.lit(0))
 
 
-def _locate(rows: DataFrame, n_dimensions: int, shard_bytes: float, store) -> DataFrame:
+def _locate(rows: DataFrame, n_dimensions: int, shard_bytes: float, store: Callable) -> DataFrame:
     """Move the copies of a text to one point, the lowest of their levels, and give each row its tie-break."""
     lowest = F.array(*(F.min(F.col("levels")[dimension]) for dimension in range(n_dimensions)))
-    is_large = F.sum("size") > _LARGEST_WHOLE_GROUP * shard_bytes
+    is_large = F.sum("size") > shard_bytes
     groups = rows.groupBy("digest").agg(lowest.alias("lowest"), is_large.alias("is_large"), F.count("*").alias("n"))
     of_copy = f"if(is_large, pmod(xxhash64(doc_id), {2**_COPY_BITS}), 0)"
     return lookup(rows, store(groups.where("n > 1")), ["digest"], "n").selectExpr(
@@ -101,7 +110,7 @@ def _extents(points: DataFrame, n_dimensions: int) -> list:
     return points.groupBy("node").agg(F.sum("size"), *ends).collect()
 
 
-def _find_cuts(points: DataFrame, nodes: list[_Node], tolerance: float) -> None:
+def _find_cuts(points: DataFrame, nodes: list[_Node], shard_bytes: float) -> None:
     """Find the weighted medians of all nodes at once. Each pass narrows a search by the number of its bins."""
     n_bins = min(4096, max(4, _HISTOGRAM_CELLS // len(nodes)))
     keyed = points.select("node", "size", _key(nodes).alias("key"))
@@ -113,10 +122,10 @@ def _find_cuts(points: DataFrame, nodes: list[_Node], tolerance: float) -> None:
         for number, _, *content in binned.agg(F.min("key"), F.max("key"), F.sum("size")).collect():
             histograms[number].append(content)
         for number, bins in histograms.items():
-            nodes[number].zoom_in(bins, tolerance)
+            nodes[number].zoom_in(bins, shard_bytes)
 
 
-def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, tolerance: float) -> DataFrame:
+def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, shard_bytes: float) -> DataFrame:
     """Split level by level until every node is one shard. An odd number of shards is split in proportion."""
     nodes, full_widths = [_Node(n_shards)], None
     while len(nodes) < n_shards:
@@ -127,10 +136,12 @@ def _grow_tree(points: DataFrame, n_dimensions: int, n_shards: int, tolerance: f
                 node.dimension = max(range(n_dimensions), key=lambda index: widths[index] / max(1, full_widths[index]))
                 node.low, node.high = lows[node.dimension] << _TIE_BITS, (highs[node.dimension] + 1 << _TIE_BITS) - 1
                 node.missing = size * (node.n_shards // 2) / node.n_shards
-        _find_cuts(points, nodes, tolerance)
+                node.last, node.room = node.high, size - node.missing
+        _find_cuts(points, nodes, shard_bytes)
 
         shares = [[share for share in (node.n_shards // 2, math.ceil(node.n_shards / 2)) if share] for node in nodes]
-        goes_right = _key(nodes) >= _per_node([node.cut for node in nodes])
+        key, set_aside = _key(nodes), _per_node((node.set_aside for node in nodes), ArrayType(LongType()))
+        goes_right = (key >= _per_node(node.cut for node in nodes)) | F.array_contains(set_aside, key)
         child = _per_node(accumulate(map(len, shares), initial=0)) + goes_right.cast("long")
         points = points.select(*points.drop("node").columns, computed_once([child.alias("node")]))
         nodes = [_Node(share) for children in shares for share in children]
@@ -148,12 +159,12 @@ def assign_shards(
 
     A row's size is the UTF-8 bytes of its text plus one. Nodes are split at the median by size of the dimension in
     which they are widest, relative to the whole table, until they reach ``target_bytes``; ``n_shards`` sets that
-    target to an equal share. Equal texts share a shard, unless they exceed a tenth of one and a cut falls among them.
+    target to an equal share. Equal texts share a shard, unless together they exceed one.
 
-    A null or empty text has size 1. A text is never split, so a very long one unbalances its shard, and with few rows
-    a shard may stay empty. Null metadata is a value of its own, and ties in it are settled by a hash of the text.
-    Repeated rows and rows with a null id each get a slot. An empty table gives no rows. A carried column named like
-    a result column is replaced by it.
+    A null or empty text has size 1. A text is never split, so one longer than a shard overfills it, and with few
+    rows a shard may stay empty. Null metadata is a value of its own, and ties in it are settled by a hash of the
+    text. Repeated rows and rows with a null id each get a slot. An empty table gives no rows. A carried column named
+    like a result column is replaced by it.
     """
     narrow = docs.select(
         F.struct(*carry).alias("row"),
@@ -169,7 +180,7 @@ def assign_shards(
         if n_shards > MAX_SHARDS:
             raise ValueError(f"{n_shards} shards are more than the {MAX_SHARDS} supported; raise target_bytes")
         points = store(_locate(rows, len(dimensions), total / n_shards, store))
-        leaves = _grow_tree(points, len(dimensions), n_shards, _TOLERANCE * total / n_shards)
+        leaves = _grow_tree(points, len(dimensions), n_shards, total / n_shards)
         placed = materialize(leaves.drop("levels"))
 
     counts = dict(placed.groupBy("node").count().collect())

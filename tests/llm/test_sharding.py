@@ -48,6 +48,14 @@ def test_a_hot_source_and_a_crowd_of_copies_do_not_unbalance_five_shards(spark):
     assert_gapless_slots(placed)
 
 
+def test_a_large_group_at_the_median_stays_whole_without_unbalancing_the_shards(spark):
+    documents = [(i, f"{i:09d}", None, float(i)) for i in range(600)]
+    documents += [(600 + i, "same text", None, 300.0) for i in range(400)]
+    placed = frame(assign_shards(small_table(spark, documents, METADATA), ["year"], n_shards=2))
+    assert placed.groupby("shard")["size"].sum().tolist() == [5000, 5000]
+    assert placed.loc[placed["doc_id"] >= 600, "shard"].nunique() == 1
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     documents = odd_documents()
     docs = documents_table(spark, documents)
