@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.inverted_index import InvertedIndex, terms_of
+from skytally.operators.joins import broadcast_if_small
 from skytally.sources.workspace import materialize, scratch_path
 
 WINDOW_WORDS = 10
@@ -26,7 +27,7 @@ def find_matches(
     """The exact and proximity matches of all windows: document, ``item_id``, ``start``, ``end`` and ``exact``."""
     windows = materialize(benchmark_windows(benchmark, window_words))
     phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-    items = windows.join(phrases, "terms").select("phrase_id", "item_id")
+    items = broadcast_if_small(windows.join(phrases, "terms").select("phrase_id", "item_id"))
     return index.search(phrases, slop).join(items, "phrase_id").drop("phrase_id")
 
 

@@ -160,24 +160,20 @@ class InvertedIndex:
         There is one row for each occurrence of the phrase's rarest term that is part of a match, with the document,
         the ``phrase_id`` and the word range ``start`` to ``end``. Any number of phrases is handled, in blocks.
         """
-        n_terms = phrases.agg(F.sum(F.size("terms"))).first()[0] or 1
-        phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_id"), math.ceil(n_terms / terms_per_block)))
+        n_blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / terms_per_block)
+        phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_id"), n_blocks))
         uses = phrases.selectExpr("phrase_id", "block", "posexplode(terms) AS (offset, term)")
         wanted = materialize(uses.groupBy("term").agg(F.collect_set("block").alias("blocks")))
         lists = self.rows.join(broadcast_if_small(wanted), "term")
 
         presence = materialize(lists.select("term", "segment", "n_words"))
-        frequencies = presence.groupBy("term").agg(F.sum("n_words").alias("frequency"))
+        frequencies = broadcast_if_small(presence.groupBy("term").agg(F.sum("n_words").alias("frequency")))
         by_rarity = F.expr("sort_array(collect_list(struct(frequency, offset))).offset AS by_rarity")
-        ordered = uses.join(frequencies, "term").groupBy("phrase_id").agg(by_rarity)
-        routed = (
-            phrases.join(ordered, "phrase_id")
-            .where("size(by_rarity) = size(terms)")
-            .join(presence, F.expr("term = terms[by_rarity[0]]"))
-            .select("segment", "block", "phrase_id", "terms", "by_rarity")
-        )
-
-        every_block = F.sequence(F.lit(0), F.lit(math.ceil(n_terms / terms_per_block) - 1))
+        ordered = phrases.join(uses.join(frequencies, "term").groupBy("phrase_id").agg(by_rarity), "phrase_id")
+        possible = broadcast_if_small(materialize(ordered.where("size(by_rarity) = size(terms)")))
+        routed = presence.join(possible, F.expr("term = terms[by_rarity[0]]")).drop("term", "n_words")
+
+        every_block = F.sequence(F.lit(0), F.lit(n_blocks - 1))
         needed = lists.unionByName(self.rows.where("term IS NULL").withColumn("blocks", every_block))
         needed = needed.withColumn("block", F.explode("blocks")).drop("blocks")
         schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
