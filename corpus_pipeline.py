@@ -66,7 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null or empty text has no tokens.
     """
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(docs, vocabulary).selectExpr(
         "doc_id", "octet_length(packed_ids) div 4 AS n_tokens", "packed_ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -11,7 +11,7 @@ What a block sends to one bucket travels as one parcel, which keeps all shuffles
 import base64
 import math
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -23,6 +23,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skytally.llm import parcels
 from skytally.llm.arrays import MEGABYTE, as_lists, numbered_blocks, offsets_of, slices, text_blocks
@@ -147,12 +148,14 @@ def _reassemble(layout: pa.Table, answers: pa.Table) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(doc_ids[part], mask=lacks_id[part] > 0), token_ids], schema=_ENCODED_FIELDS)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Return ``doc_id`` and ``token_ids`` for every row. The strings of special tokens are ordinary text.
-
-    Null and empty texts have no tokens, and long texts are encoded whole. Repeated rows and rows with a null id each
-    get their own result. An empty table gives no rows.
-    """
+def _encoded(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    fields: pa.Schema,
+) -> DataFrame:
+    """Encode all rows, and let ``finish`` turn each batch of ids into ``fields`` in the task that reassembled it."""
     spark, texts, pattern = docs.sparkSession, ids_and_texts(docs), vocabulary.pattern
     ranks = spark.sparkContext.broadcast(vocabulary.ranks)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -169,13 +172,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     def reassemble(delivered: pa.Table, answers: pa.Table) -> pa.Table:
         batches = _reassemble(delivered, answers) if address_of(delivered) < 0 else []
-        return pa.Table.from_batches(batches, _ENCODED_FIELDS)
+        return pa.Table.from_batches(map(finish, batches), fields)
 
     # Sorted, so that a task that runs again forms the same blocks. Layouts and pre-tokens share one shuffle, which
     # both later steps read, so the text is split only once.
     exploded = texts.sortWithinPartitions("doc_id", "text").mapInArrow(explode_blocks, parcels.SCHEMA)
     joined = exploded.groupBy("destination").cogroup(deliver(exploded, encode_bucket).groupBy("destination"))
-    return joined.applyInArrow(reassemble, "doc_id long, token_ids array<int>")
+    return joined.applyInArrow(reassemble, from_arrow_schema(fields))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Return ``doc_id`` and ``token_ids`` for every row. The strings of special tokens are ordinary text.
+
+    Null and empty texts have no tokens, and long texts are encoded whole. Repeated rows and rows with a null id each
+    get their own result. An empty table gives no rows.
+    """
+    return _encoded(docs, vocabulary, block_bytes, lambda batch: batch, _ENCODED_FIELDS)
 
 
 def _joined_per_row(values: pa.Array, lists: pa.ListArray) -> pa.Array:
@@ -185,6 +197,18 @@ def _joined_per_row(values: pa.Array, lists: pa.ListArray) -> pa.Array:
     return from_raw_bytes(data, np.diff(ends), pa.large_binary()).cast(pa.binary())
 
 
+def _decoded(rows: pa.RecordBatch, carried: Sequence[str], token_bytes: pa.Array) -> pa.RecordBatch:
+    """Join a batch's ids to the token-byte table, whose row numbers they are."""
+    ids = rows["token_ids"].flatten()
+    pieces = pc.take(token_bytes, ids)
+    if pieces.null_count:
+        raise ValueError("A token id is null or not in the vocabulary")
+    packed = from_raw_bytes(ids.to_numpy().astype("<u4").view(np.uint8), np.full(len(ids), 4), pa.large_binary())
+    results = {"decoded": pieces, "packed_ids": packed}
+    joined = {name: _joined_per_row(values, rows["token_ids"]) for name, values in results.items()}
+    return pa.record_batch({name: rows[name] for name in carried} | joined)
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Join ``token_ids`` to the broadcast token-byte table, and return the ``carry`` columns and ``decoded`` bytes.
 
@@ -198,16 +222,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, carry: Sequence[str] = ("
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["token_ids"].value_lengths().fill_null(0).to_numpy(), _TOKENS_PER_BATCH):
-                rows = batch[part]
-                ids = rows["token_ids"].flatten()
-                pieces = pc.take(token_bytes.value, ids)
-                if pieces.null_count:
-                    raise ValueError("A token id is null or not in the vocabulary")
-                words = ids.to_numpy().astype("<u4").view(np.uint8)
-                packed = from_raw_bytes(words, np.full(len(ids), 4), pa.large_binary())
-                results = {"decoded": pieces, "packed_ids": packed}
-                joined = {name: _joined_per_row(values, rows["token_ids"]) for name, values in results.items()}
-                yield pa.record_batch({name: rows[name] for name in names} | joined)
+                yield _decoded(batch[part], names, token_bytes.value)
 
     schema = carried.selectExpr("*", "binary(null) AS decoded", "binary(null) AS packed_ids").schema
     return encoded.select(*dict.fromkeys([*names, "token_ids"])).mapInArrow(decode_batches, schema)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of :func:`decode` after :func:`encode`, with one Python worker per task instead of two."""
+    table = docs.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+    fields = pa.schema({"doc_id": pa.int64(), "decoded": pa.binary(), "packed_ids": pa.binary()})
+    return _encoded(docs, vocabulary, block_bytes, lambda batch: _decoded(batch, ["doc_id"], table.value), fields)

@@ -92,7 +92,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return its token count with digests of the ids and the decoded bytes."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).selectExpr(
+    return bpe.encode_and_decode(_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "octet_length(packed_ids) div 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
