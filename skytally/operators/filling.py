@@ -72,9 +72,9 @@ def fill_from_nearest(df: DataFrame, column: str, radius: float = 0.5) -> DataFr
     if not 0 <= radius < math.inf:
         raise ValueError("The radius must be finite and not negative")
     is_given = F.coalesce(F.trim(column) != "", F.lit(False))
-    located = df.where(has_position() & ((F.col("longitude") != 0) | (F.col("latitude") != 0)))
+    is_located = has_position() & ((F.col("longitude") != 0) | (F.col("latitude") != 0))
     with scratch_tables(df.sparkSession) as store:
-        counts = store(located.groupBy(*AXES, F.when(is_given, F.col(column)).alias("value")).count())
+        counts = store(df.where(is_located).groupBy(*AXES, F.when(is_given, F.col(column)).alias("value")).count())
         donors = counts.dropna().toDF("donor_x", "donor_y", "value", "count")
         needs = counts.where("value IS NULL").select(*AXES, F.col("count").alias("n_rows"))
         nearest = _nearest_donors(needs, store(counts.dropna().select(*AXES).distinct()), radius, store)
@@ -88,7 +88,7 @@ def fill_from_nearest(df: DataFrame, column: str, radius: float = 0.5) -> DataFr
         "distance": F.when(~is_given, F.col("_distance")),
     }
     # Rows that have a value, or no location, are kept out of the join: their positions may be any crowd.
-    in_need = ~is_given & has_position() & ((F.col("longitude") != 0) | (F.col("latitude") != 0))
+    in_need = ~is_given & is_located
     looked_up = lookup(df.where(in_need), fills, AXES, "_n_rows", fills.count())
     everything = df.where(~in_need).unionByName(looked_up, allowMissingColumns=True)
     return everything.withColumns(results).drop("_fill", "_distance")
