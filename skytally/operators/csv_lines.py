@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.evaluation import computed_once
 from skytally.functions.numbers import DECIMAL
-from skytally.functions.text import empty_to_null, matches
+from skytally.functions.text import matches
 
 HEADER = ("id", "datetime", "state", "shape", "duration", "latitude", "longitude", "note")
 
@@ -29,13 +29,9 @@ def with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # separate its groups: for each field the quoted and the plain reading, of which one is empty.
     groups = "\n".join(f"${number}" for number in range(1, 2 * len(names) + 2))
     parts = F.split(F.regexp_replace("line", rf"(?s)\A{_FIELD * len(names)}(.*+)", groups), "\n")
-
-    def part(position: int) -> Column:
-        return F.get("_parts", position)
-
-    fields = (F.concat(F.replace(part(2 * i), F.lit('""'), F.lit('"')), part(2 * i + 1)) for i in range(len(names)))
-    texts = dict(zip(names, fields, strict=True)) | {"surplus": part(2 * len(names))}
-    values = [empty_to_null(text).alias(name) for name, text in texts.items()]
+    texts = [f"""replace(get(_parts, {2 * i}), '""', '"') || get(_parts, {2 * i + 1})""" for i in range(len(names))]
+    named = zip([*texts, f"get(_parts, {2 * len(names)})"], [*names, "surplus"], strict=True)
+    values = [F.expr(f"nullif({text}, '') AS `{name}`") for text, name in named]
     return lines.select("*", computed_once([parts.alias("_parts")])).select(*lines.columns, computed_once(values))
 
 
