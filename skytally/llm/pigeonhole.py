@@ -272,11 +272,10 @@ def hamming_components(
 
     The input is read several times. Estimates and tiles decide the cost only.
     """
-    shared = fingerprints.sparkSession.sparkContext.broadcast(plan)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from shared.value.route(batch)
+            yield from plan.route(batch)
 
     def search(nodes: DataFrame, tile: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
         routed = nodes.mapInArrow(route, "node long, fingerprint long, bucket long, is_probe boolean")

@@ -162,11 +162,10 @@ class ToxicityModel:
         Null and empty texts have no terms and get the machine's base rate. Repeated rows and rows with a null id are
         scored like any other, and an empty table gives no rows.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, MEGABYTE):
-                scores = model.value._scores(block["text"])
+                scores = self._scores(block["text"])
                 yield from pa.table({"doc_id": block["doc_id"], "score": scores}).to_batches()
 
         scored = ids_and_texts(docs).mapInArrow(score_blocks, "doc_id long, score double")
