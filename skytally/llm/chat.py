@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skytally.functions.literals import array_literal
+from skytally.llm.arrays import run_starts
+from skytally.llm.words import raw_bytes
 from skytally.operators.ordering import BLOCK, cut_into_blocks
 
 TURNS_PER_EXAMPLE = 1024
 
 _START, _UNKNOWN = 0, -1
 _CARRY = StructType().add("conv_id", "long").add("state", "integer").add("n_turns", "long")
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
-    "n_illegal_turns long, complete boolean"
-)
+_HEAD = StructType().add("conv_id", "long")
+_CONTENTS = ("transcript", "loss")
+_TOTALS = ("n_turns", "loss_chars", "formatted_chars", "n_illegal_turns")
 
 
 @dataclass(frozen=True)
@@ -115,28 +117,49 @@ CHATML = Template(
 )
 
 
-def _carries(blocks: DataFrame, n_blocks: int) -> list[dict | None]:
-    """For each block, the conversation that was under way before it, with the machine's state and its turns so far."""
+def _block_edges(blocks: DataFrame, n_blocks: int) -> tuple[dict[int, dict], dict[int, dict]]:
+    """The first conversation of each block that has rows, and the last with its closing state and number of turns."""
     per_conversation = blocks.groupBy(BLOCK, "conv_id").agg(
         F.expr("max(struct(turn, role, state)).state AS state"), F.count("*").alias("n_turns")
     )
-    tails = dict(per_conversation.groupBy(BLOCK).agg(F.max(F.struct(*_CARRY.names))).collect()) if n_blocks > 1 else {}
+    per_block = per_conversation.groupBy(BLOCK).agg(F.min(F.struct(*_HEAD.names)), F.max(F.struct(*_CARRY.names)))
+    edges = per_block.collect() if n_blocks > 1 else []
+    return {block: head.asDict() for block, head, _ in edges}, {block: tail.asDict() for block, _, tail in edges}
+
+
+def _carries(tails: Mapping[int, dict], n_blocks: int) -> list[dict | None]:
+    """For each block, the conversation that was under way before it, with the machine's state and its turns so far."""
     carries = [None]
     for block in range(n_blocks - 1):
         carry = carries[-1]
         if tail := tails.get(block):
             earlier_turns = carry["n_turns"] if carry and carry["conv_id"] == tail["conv_id"] else 0
-            carry = tail.asDict() | {"n_turns": earlier_turns + tail["n_turns"]}
+            carry = tail | {"n_turns": earlier_turns + tail["n_turns"]}
         carries.append(carry)
     return carries
 
 
+def _sequels(heads: Mapping[int, dict], n_blocks: int) -> list[dict | None]:
+    """For each block, the conversation of the first turn after it."""
+    sequels = [None]
+    for block in range(n_blocks - 1, 0, -1):
+        sequels.append(heads.get(block, sequels[-1]))
+    return sequels[::-1]
+
+
+def _for_own_conversation(per_block: list[dict | None], kind: StructType) -> Column:
+    """The entry of a row's block if it is about the row's conversation, and else null."""
+    entry = array_literal(per_block, kind)[F.col(BLOCK)]
+    return F.when(entry["conv_id"].eqNullSafe(F.col("conv_id")), entry)
+
+
 def format_turns(conversations: DataFrame, template: Template = CHATML) -> DataFrame:
     """Run the template's machine over the rows (``conv_id``, ``turn``, ``role``, ``text``) of each conversation.
 
     Returns a row per turn: ``conv_id``, its ``position`` from 0, whether the step to its role was ``legal``, whether
-    the conversation may end there (``final``), and its ``segments`` of ``text`` and ``loss``. An illegal turn is
-    flagged and still formatted, and the machine goes on from its role. No role may follow an undeclared one.
+    the conversation may end there (``final``) and whether it does (``last``), and its ``segments`` of ``text`` and
+    ``loss``. An illegal turn is flagged and still formatted, and the machine goes on from its role. No role may follow
+    an undeclared one.
 
     A null text or role is empty, null turns come first, and the rows with a null id are one conversation. Rows that
     tie in their turn are all kept, in order of role and then of a hash of the text. Long texts are kept whole, other
@@ -146,8 +169,9 @@ def format_turns(conversations: DataFrame, template: Template = CHATML) -> DataF
         "bigint(conv_id) AS conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     ).withColumns({"tie": F.xxhash64("text"), "state": template.state_after(F.col("role"))})
     blocks, n_blocks = cut_into_blocks(rows, ["conv_id", "turn", "role", "tie"])
-    before_block = array_literal(_carries(blocks, n_blocks), _CARRY)[F.col(BLOCK)]
-    carry = F.when(before_block["conv_id"].eqNullSafe(F.col("conv_id")), before_block)
+    heads, tails = _block_edges(blocks, n_blocks)
+    carry = _for_own_conversation(_carries(tails, n_blocks), _CARRY)
+    sequel = _for_own_conversation(_sequels(heads, n_blocks), _HEAD)
 
     in_order, role = Window.partitionBy(BLOCK, "conv_id").orderBy("turn", "role", "tie"), F.col("role")
     state_before = F.coalesce(F.lag("state").over(in_order), carry["state"], F.lit(_START))
@@ -156,6 +180,7 @@ def format_turns(conversations: DataFrame, template: Template = CHATML) -> DataF
         (F.coalesce(carry["n_turns"], F.lit(0)) + F.row_number().over(in_order) - 1).alias("position"),
         template.allows(state_before, role).alias("legal"),
         role.isin([name for name, declared in template.roles.items() if declared.final]).alias("final"),
+        (F.lead("state").over(in_order).isNull() & sequel.isNull()).alias("last"),
         template.segments(role, F.col("text")).alias("segments"),
     )
 
@@ -169,22 +194,43 @@ def training_examples(turns: DataFrame, max_turns: int = TURNS_PER_EXAMPLE) -> D
     )
 
 
-def _digest_conversation(conv_id: int | None, turns: Iterator[dict]) -> dict:
-    totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_illegal_turns"], 0)
-    transcript, loss = hashlib.sha256(), hashlib.sha256()
+def _digest_whole_conversations(turns: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row for each conversation that lies in the batch from its first turn to its last, then all other turns."""
+    conv_ids = turns["conv_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    positions = turns["position"].to_numpy()
+    firsts = run_starts(conv_ids, positions - np.arange(len(turns)))
+    ends = firsts + np.diff(firsts, append=len(turns))
+    is_whole = (positions[firsts] == 0) & turns["last"].to_numpy(zero_copy_only=False)[ends - 1]
+
+    columns = {name: turns[name].take(ends[is_whole] - 1) for name in ("conv_id", "position", "final", "last")}
+    columns |= {name: np.add.reduceat(turns[name].to_numpy(), firsts)[is_whole] for name in _TOTALS}
+    for name in _CONTENTS:
+        data, offsets = raw_bytes(turns[name])
+        bounds = zip(offsets[firsts[is_whole]].tolist(), offsets[ends[is_whole]].tolist(), strict=True)
+        columns[name] = [hashlib.sha256(data[first:end]).digest() for first, end in bounds]
+    yield pa.RecordBatch.from_pydict(columns | {"digested": np.ones(is_whole.sum(), bool)}, turns.schema)
+    yield turns.filter(np.repeat(~is_whole, ends - firsts))
+
+
+def _digest_conversation(turns: Iterator[dict]) -> dict:
+    """The same row from a stream of turns, unless the conversation already is such a row."""
+    totals, digests = dict.fromkeys(_TOTALS, 0), {name: hashlib.sha256() for name in _CONTENTS}
     for turn in turns:
+        if turn["digested"]:
+            return turn
         totals = {name: total + turn[name] for name, total in totals.items()}
-        transcript.update(turn["transcript"])
-        loss.update(turn["loss"])
-    digests = {"turns_sha256": transcript.hexdigest(), "loss_sha256": loss.hexdigest()}
-    return {"conv_id": conv_id, "complete": turn["final"], **totals, **digests}
+        for name, digest in digests.items():
+            digest.update(turn[name])
+    return turn | totals | {name: digest.digest() for name, digest in digests.items()} | {"digested": True}
 
 
 def audit(turns: DataFrame, template: Template = CHATML) -> DataFrame:
     """Read formatted turns back by their markers, and digest what each conversation says and what it trains on.
 
     ``turns_sha256`` covers role, line feed, text, line feed for every turn, and ``loss_sha256`` the unescaped text
-    under the loss mask. SHA-256 is sequential, so one task reads a conversation, but only a batch of turns at a time.
+    under the loss mask. The turns may come in any order, but a conversation whose turns lie together, as
+    :func:`format_turns` leaves nearly all, is digested on the spot and its text is not shuffled. SHA-256 is
+    sequential, so one task reads each of the others, but only a batch of turns at a time.
     """
     formatted = F.array_join("segments.text", "")
     under_loss = template.unescape(F.expr("array_join(filter(segments, segment -> segment.loss).text, '')"))
@@ -193,18 +239,40 @@ def audit(turns: DataFrame, template: Template = CHATML) -> DataFrame:
         "conv_id",
         "position",
         "final",
+        "last",
+        "false AS digested",
         r"binary(array_join(transform(parsed, turn -> concat(turn.role, '\n', turn.text, '\n')), '')) AS transcript",
         "binary(loss) AS loss",
-        "size(parsed) AS n_turns",
-        "length(loss) AS loss_chars",
-        "n_chars AS formatted_chars",
-        "int(NOT legal) AS n_illegal_turns",
+        "bigint(size(parsed)) AS n_turns",
+        "bigint(length(loss)) AS loss_chars",
+        "bigint(n_chars) AS formatted_chars",
+        "bigint(NOT legal) AS n_illegal_turns",
     )
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    row_type = pieces.schema.toNullable()
+    arrow_schema = to_arrow_schema(row_type)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby((turn for batch in batches for turn in batch.to_pylist()), itemgetter("conv_id"))
-        for digests in batched((_digest_conversation(*conversation) for conversation in conversations), 1000):
-            yield pa.RecordBatch.from_pylist(digests, schema)
+    def digest_on_the_spot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _digest_whole_conversations(batch)
 
-    return pieces.repartition("conv_id").sortWithinPartitions("conv_id", "position").mapInArrow(digest, _DIGESTS)
+    def digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby((turn for batch in batches for turn in batch.to_pylist()), itemgetter("conv_id"))
+        for digests in batched((_digest_conversation(own_turns) for _, own_turns in conversations), 1000):
+            yield pa.RecordBatch.from_pylist(digests, arrow_schema)
+
+    return (
+        pieces.mapInArrow(digest_on_the_spot, row_type)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "position")
+        .mapInArrow(digest_the_rest, row_type)
+        .selectExpr(
+            "conv_id",
+            "n_turns",
+            "lower(hex(transcript)) AS turns_sha256",
+            "loss_chars",
+            "lower(hex(loss)) AS loss_sha256",
+            "formatted_chars",
+            "n_illegal_turns",
+            "final AS complete",
+        )
+    )

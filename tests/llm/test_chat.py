@@ -5,10 +5,11 @@ import hashlib
 import random
 from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm.chat import CHATML, audit, format_turns, training_examples
+from skytally.llm.chat import CHATML, _digest_whole_conversations, audit, format_turns, training_examples
 from skytally.llm.tables import SCHEMAS, read_table
 from skytally.sources.workspace import small_table
 from tests.helpers import rows
@@ -16,7 +17,7 @@ from tests.llm.corpus import assert_same_bag
 
 
 def conversations(spark, turns):
-    extras = dict.fromkeys(["segments", "state", "tie", "_block"], F.lit("extra"))
+    extras = dict.fromkeys(["segments", "state", "tie", "last", "digested", "_block"], F.lit("extra"))
     return small_table(spark, turns, SCHEMAS["conversations"]).withColumns(extras)
 
 
@@ -73,6 +74,28 @@ def test_the_machine_carries_its_state_through_a_conversation_of_many_blocks(spa
     assert training_examples(formatted, max_turns=1000).where("conv_id = 2").count() == 6
 
 
+def test_conversations_across_blocks_end_once_and_are_digested_in_any_order(spark):
+    lengths = {None: 2500, 1: 1, 2: 6000} | dict.fromkeys(range(3, 500), 3)
+    roles = ["user", "assistant"]
+    turns = [(i, place, roles[place % 2], f"{i} {place}") for i, length in lengths.items() for place in range(length)]
+    formatted = format_turns(conversations(spark, turns))
+    ends = [(conv_id, length - 1) for conv_id, length in lengths.items()]
+    assert_same_bag(rows(formatted.where("last").select("conv_id", "position")), ends)
+    for arranged in (formatted, formatted.repartition(3), formatted.orderBy("conv_id", F.desc("position"))):
+        assert_same_bag([row[:5] for row in rows(audit(arranged))], digests(turns))
+
+
+def test_only_conversations_that_a_batch_cuts_keep_their_text():
+    places = [(1, 1, True), (2, 0, False), (2, 1, True), (None, 0, True), (3, 0, False), (3, 2, True), (4, 0, False)]
+    same = {"final": True, "digested": False, "transcript": b"a", "loss": b""}
+    same |= dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_illegal_turns"], 1)
+    turns = [{"conv_id": conv_id, "position": position, "last": last} | same for conv_id, position, last in places]
+    whole, cut = _digest_whole_conversations(pa.RecordBatch.from_pylist(turns))
+    assert whole.select(["conv_id", "n_turns"]).to_pydict() == {"conv_id": [2, None], "n_turns": [2, 1]}
+    assert whole["transcript"].to_pylist() == [hashlib.sha256(said).digest() for said in (b"aa", b"a")]
+    assert cut["conv_id"].to_pylist() == [1, 3, 3, 4]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert audited(conversations(spark, [])) == []
 
