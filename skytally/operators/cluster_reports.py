@@ -10,6 +10,7 @@ from skytally.functions.text import empty_to_null
 from skytally.functions.times import utc_date
 from skytally.models.clustering import Clustering
 from skytally.operators.medians import exact_medians
+from skytally.sources.workspace import materialize
 
 _EXTENTS = {
     "min_longitude": (F.min, "longitude"),
@@ -27,13 +28,22 @@ def members(labeled: DataFrame, label: int) -> DataFrame:
 
 
 def profile(df: DataFrame, model: Clustering) -> DataFrame:
-    """One row per cluster, also an empty one: size, extent, time span, exact median duration, commonest shape."""
-    points = model.assign_points(df)
+    """One row per cluster, also an empty one: size, extent, time span, exact median duration, commonest shape.
+
+    The rows are read and labelled once, and counted per shape and per duration in the same aggregation.
+    """
     duration = F.col("duration")
-    durations = points.where(is_finite(duration) & (duration != 0)).groupBy("label", duration.alias("value")).count()
-    per_shape = points.groupBy("label", empty_to_null(F.col("shape")).alias("shape")).agg(
-        F.count("*").alias("count"), *(bound(source).alias(name) for name, (bound, source) in _EXTENTS.items())
+    points = model.assign_points(df).withColumns(
+        {"shape": empty_to_null(F.col("shape")), "value": F.when(is_finite(duration) & (duration != 0), duration)}
+    )
+    counts = materialize(
+        points.groupingSets([["label", "shape"], ["label", "value"]], "label", "shape", "value").agg(
+            (F.grouping("value") == 1).alias("of_shape"),
+            F.count("*").alias("count"),
+            *(bound(source).alias(name) for name, (bound, source) in _EXTENTS.items()),
+        )
     )
+    per_shape, durations = counts.where("of_shape"), counts.where("value IS NOT NULL").select("label", "value", "count")
     return (
         per_shape.unionByName(exact_medians(durations, "label"), allowMissingColumns=True)
         .unionByName(model.table(df.sparkSession).select("label"), allowMissingColumns=True)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.ordering import BLOCK, cut_into_blocks
-from skytally.sources.workspace import materialize
 
 
 def _counted_before(group: list[str], order: str) -> Column:
@@ -36,9 +35,10 @@ def median_of_ranked() -> Column:
 def exact_medians(counts: DataFrame, group: str) -> DataFrame:
     """The ``median`` of each group, however many distinct values it has.
 
-    Block totals show which one or two blocks hold a group's middle, and only those are sorted.
+    Block totals show which one or two blocks hold a group's middle, and only those are sorted. ``counts`` is read
+    several times, so it should be a stored table.
     """
-    blocks, _ = cut_into_blocks(materialize(counts), [group, "value"])
+    blocks, _ = cut_into_blocks(counts, [group, "value"])
     block_totals = blocks.groupBy(group, BLOCK).agg(F.sum("count").alias("count"))
     middle_blocks = with_ranks(block_totals, group, BLOCK).where(_holds_middle()).drop("count")
     return (

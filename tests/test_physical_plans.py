@@ -8,6 +8,7 @@ from skytally.operators.cleaning import clean
 from skytally.operators.csv_lines import split_lines
 from skytally.queries import cleaning, cluster_quality, cluster_reports, scoring, timeline
 from skytally.sources.tables import read_table
+from skytally.sources.workspace import materialize
 
 
 @pytest.fixture
@@ -73,6 +74,19 @@ def test_branching_plans_scan_the_table_once(spark, sample_dir, plan_of, query):
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
+def test_a_profile_reads_the_observations_once(spark, sample_dir, plan_of, monkeypatch):
+    plans = []
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return materialize(df)
+
+    monkeypatch.setattr("skytally.operators.cluster_reports.materialize", recording)
+    profile = cluster_reports.cluster_profile(spark, sample_dir)
+    assert [plan.count("FileScan") for plan in plans] == [1]
+    assert not any("typed_observations" in path for path in profile.inputFiles())
+
+
 @pytest.mark.parametrize(
     "query",
     [
