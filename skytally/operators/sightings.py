@@ -1,21 +1,25 @@
 """Sightings: reports joined by chains of links, where a link is closeness in both place and time.
 
-Time and place are cut into cells so small that all points of a cell are linked, so only cells need connecting. Two
-cells' bounding boxes nearly always decide whether they are linked. Where they do not, one cell's sites count the
-other's within reach, which joins no pairs of points.
+Time and place are cut into cells so small that all points of a cell are linked, so only cells need connecting. Cells
+are shuffled to slightly overlapping tiles, whose size the grid bounds, and joined there into parts by their first and
+last points. Pairs of cells never leave a task. Two parts are one sighting if they share a cell, or if their boxes leave
+a doubt and the sites of one count some of the other's within reach, which joins no pairs of points.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geometry import AXES, has_position, squared_length
+from skytally.functions.geometry import AXES, has_position
 from skytally.functions.times import MICROS_PER_MINUTE
-from skytally.kernels.range_tree import Reach
-from skytally.operators.components import connected_components
+from skytally.kernels.range_tree import Boxes, Reach
+from skytally.operators.components import connected_components, spanning_stars
 from skytally.operators.joins import lookup
 from skytally.operators.neighbours import weight_in_reach
 from skytally.operators.ordering import with_row_index
@@ -23,82 +27,165 @@ from skytally.sources.workspace import materialize, scratch_tables
 
 _SPOT = ("_micros", *AXES)
 _CELL = ("_slot", "_cell_x", "_cell_y")
+_TILE = ("tile_slot", "tile_x", "tile_y")
+_EXTENT = ("last", "low", "high")
 
+# In cells along each axis: the size of a tile, and how far apart linked cells can lie, by which tiles overlap.
+_TILE_SIZE = (32, 64, 64)
+_OVERLAP = (1, 3, 3)
+_PADDED_SIZE = tuple(size + 2 * overlap for size, overlap in zip(_TILE_SIZE, _OVERLAP, strict=True))
 
-def _tile(position: Column, side: float) -> Column:
-    return F.floor(F.greatest(F.least(position / side, F.lit(1e15)), F.lit(-1e15)))
+_PARTS = "_slot long, _cell_x double, _cell_y double, _n long, cell long, at_home boolean, part long, near array<long>"
 
 
-def _close_cells(cells: DataFrame, micros: int, radius: float, side: float) -> DataFrame:
-    """Pairs of cells whose boxes come within reach, each once, and whether all their points do (``is_sure``)."""
-    tile_side, margin = 4 * side, radius * 1.001
-    home = [_tile(F.col(f"low.{axis}"), tile_side).alias(axis) for axis in AXES]
-    visitors = cells.select(F.struct("*").alias("a"), F.explode(F.array("_slot", F.col("_slot") + 1)).alias("slot"))
-    for axis in AXES:
-        ends = _tile(F.col(f"a.low.{axis}") - margin, tile_side), _tile(F.col(f"a.high.{axis}") + margin, tile_side)
-        visitors = visitors.withColumn(axis, F.explode(F.sequence(*ends)))
+def _corner(position: Column, side: float) -> Column:
+    """Round down to a multiple of ``side``, a power of two. Very large numbers are such multiples already."""
+    return F.when(F.abs(position) < side * 2.0**52, F.floor(position / side) * side).otherwise(position)
 
-    def within_reach(distance: Callable[[Column, Column], Column]) -> Column:
-        time, *place = (distance(F.expr(f"a.low.{x} - b.high.{x}"), F.expr(f"b.low.{x} - a.high.{x}")) for x in _SPOT)
-        return (time <= micros) & (squared_length(*place) <= radius**2)
 
+def _cells(points: DataFrame) -> DataFrame:
+    """Each occupied cell with its first point, how many points it has, and their ``extent`` unless all coincide."""
+    spot = F.struct(*_SPOT)
+    low, high = (F.struct(*(end(axis).alias(axis) for axis in _SPOT)) for end in (F.min, F.max))
+    totals = F.min(spot).alias("first"), F.max(spot).alias("last"), low.alias("low"), high.alias("high")
+    cells = points.groupBy(*_CELL).agg(*totals, F.count("*").alias("_n"))
+    return cells.select(*_CELL, "first.*", "_n", F.when(F.expr("first != last"), F.struct(*_EXTENT)).alias("extent"))
+
+
+def _in_tiles(cells: DataFrame, side: float) -> DataFrame:
+    """Each cell with its ``place`` in the tile where it is ``at_home``, and in every tile that overlaps it."""
+    tiles, place, at_home = [], F.lit(0), F.lit(True)
+    axes = zip(_CELL, _TILE, (1, side, side), _TILE_SIZE, _OVERLAP, _PADDED_SIZE, strict=True)
+    for axis, tile, unit, size, overlap, padded in axes:
+        home, back = _corner(F.col(axis), size * unit), F.col(f"back{axis}")
+        offset = ((F.col(axis) - home) / unit).cast("int")
+        cells = cells.withColumn(f"back{axis}", F.explode(F.sequence(F.lit(0), (offset < overlap).cast("int"))))
+        tiles.append((home - back * size * unit).alias(tile))
+        place, at_home = place * padded + offset + back * size, at_home & (back == 0)
+    return cells.select(*tiles, place.alias("place"), at_home.alias("at_home"), *_CELL, "_n", "cell", *_SPOT, "extent")
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches that are sorted by tile so that no tile is divided, and number the tiles of each."""
+    unfinished = []
+    for batch in filter(len, batches):
+        cells = pa.concat_batches([*unfinished, batch])
+        corners = np.vstack([cells[name].to_numpy() for name in _TILE])
+        tiles = np.append(0, (corners[:, 1:] != corners[:, :-1]).any(axis=0).cumsum())
+        if n_finished := np.searchsorted(tiles, tiles[-1]):
+            yield cells[:n_finished], tiles[:n_finished]
+        unfinished = [cells[n_finished:]]
+    for cells in unfinished:
+        yield cells, np.zeros(len(cells), np.int64)
+
+
+def _boxes(cells: pa.RecordBatch, low: str, high: str) -> Boxes:
+    """For each cell, the box between two of its spots."""
+    ends = [[cells[end].field(axis).to_numpy() for axis in _SPOT] for end in (low, high)]
+    return Boxes(*(end[0][None] for end in ends), *(np.vstack(end[1:]) for end in ends), cells["_n"].to_numpy())
+
+
+def _neighbouring(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """For ascending places in padded tiles: the pairs that may be linked, one direction at a time, nearest first."""
+    _, width, height = _PADDED_SIZE
+    directions = product(*(range(-overlap, overlap + 1) for overlap in _OVERLAP))
+    for slots, right, up in sorted(directions, key=lambda direction: math.hypot(*direction)):
+        if (step := (slots * width + right) * height + up) > 0:
+            found = np.searchsorted(keys, keys + step)
+            asking = np.flatnonzero(keys.take(found, mode="clip") == keys + step)
+            yield np.vstack([asking, found[asking]])
+
+
+def _joined(cells: pa.RecordBatch, tiles: np.ndarray, reach: Reach) -> tuple[np.ndarray, np.ndarray]:
+    """The row that stands for each cell's part, and the pairs of rows in different parts that may yet be linked."""
+    boxes, ends = _boxes(cells, "low", "high"), [_boxes(cells, end, end) for end in ("first", "last")]
+    roots, doubtful = np.arange(len(cells)), []
+    for pairs in _neighbouring(tiles * math.prod(_PADDED_SIZE) + cells["place"].to_numpy()):
+        pairs = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+        pairs = pairs[:, boxes.take(pairs[0]).overlap(boxes.take(pairs[1]), reach)[1]]
+        tries = product(*([end.take(side) for end in ends] for side in pairs))
+        linked = np.any([one.overlap(other, reach)[0] for one, other in tries], axis=0)
+        merged, into = spanning_stars(*roots[pairs[:, linked]])
+        roots[merged] = into
+        roots = roots[roots]
+        doubtful.append(pairs[:, ~linked])
+    pairs = np.hstack(doubtful)
+    return roots, pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+
+
+def _join_in_tiles(reach: Reach, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cells, tiles in _whole_tiles(batches):
+        roots, doubtful = _joined(cells, tiles, reach)
+        smallest = cells["cell"].to_numpy().copy()
+        np.minimum.at(smallest, roots, cells["cell"].to_numpy())
+        parts = smallest[roots]
+        doubting, others = np.unique([doubtful.ravel(), parts[doubtful[::-1].ravel()]], axis=1)
+        starts = np.searchsorted(doubting, np.arange(len(cells) + 1))
+        found = {"part": parts, "near": pa.ListArray.from_arrays(starts.astype(np.int32), others)}
+        matters = np.asarray(cells["at_home"]) | (np.bincount(roots)[roots] > 1) | (np.diff(starts) > 0)
+        kept = {name: cells[name] for name in (*_CELL, "_n", "cell", "at_home")}
+        yield pa.record_batch(kept | found).filter(matters)
+
+
+def _parts(cells: DataFrame, side: float, reach: Reach) -> DataFrame:
+    """Per tile and cell: its ``part``, named by the smallest cell in it, and the other parts ``near`` its box."""
+    first = F.struct(*_SPOT)
+    extent = (F.coalesce(f"extent.{name}", first).alias(name) for name in _EXTENT)
     return (
-        visitors.join(cells.select(F.struct("*").alias("b"), F.col("_slot").alias("slot"), *home), ["slot", *AXES])
-        .where("a._slot < b._slot OR a.cell < b.cell")
-        .where(within_reach(lambda before, after: F.greatest(before, after, F.lit(0))))
-        .select(
-            F.col("a.cell").alias("cell"),
-            F.col("b.cell").alias("other"),
-            within_reach(lambda before, after: -F.least(before, after)).alias("is_sure"),
-        )
+        _in_tiles(cells, side)
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "place")
+        .select(*_TILE, "place", *_CELL, "_n", "cell", "at_home", first.alias("first"), *extent)
+        .mapInArrow(partial(_join_in_tiles, reach), _PARTS)
     )
 
 
-def _confirmed(doubtful: DataFrame, sites: DataFrame, reach: Reach, store: Callable) -> DataFrame:
-    """The doubtful pairs of cells in which some site of the one is within reach of some site of the other."""
-    pairs = store(doubtful.withColumn("id", F.monotonically_increasing_id()))
-    sides = pairs.selectExpr("id", "inline(array(struct(cell, 0L AS weight), struct(other AS cell, 1L AS weight)))")
-    scoped = sites.join(sides, "cell").selectExpr("1L AS per_id", "id", "_micros AS micros", *AXES, "weight")
-    found, _ = weight_in_reach(scoped, reach, store)
-    return pairs.join(found.where("weight = 0").select("id").distinct(), "id").drop("id")
+def _overlapping(parts: DataFrame) -> DataFrame:
+    """Links between parts of different tiles that share a cell."""
+    abroad = parts.where("NOT at_home").selectExpr("cell", "part AS other")
+    pairs = parts.where("at_home").join(abroad, "cell").where("part != other")
+    return pairs.selectExpr("greatest(part, other) AS node", "least(part, other) AS neighbour")
 
 
-def _cells(sites: DataFrame) -> DataFrame:
-    """Each occupied cell with a number, its box, its ``first`` point and how many points it has."""
-    low, high = (F.struct(*(end(axis).alias(axis) for axis in _SPOT)) for end in (F.min, F.max))
-    totals = low.alias("low"), high.alias("high"), F.min(F.struct(*_SPOT)).alias("first"), F.sum("count").alias("_n")
-    return sites.groupBy(*_CELL).agg(*totals).withColumn("cell", F.monotonically_increasing_id())
+def _confirmed(parts: DataFrame, points: DataFrame, reach: Reach, store: Callable) -> DataFrame:
+    """Links between near parts where some site of the one is within reach of some site of the other."""
+    sides = parts.select(*_CELL, "_n", "part", F.explode("near").alias("other"))
+    doubts = store(sides.groupBy(*_CELL, "_n").agg(F.collect_set(F.struct("part", "other")).alias("sides")))
+    sites = lookup(points.select(*_CELL, *_SPOT), doubts, _CELL, "_n", doubts.count()).select(*_SPOT, F.inline("sides"))
+    scope = "greatest(part, other) AS per_id", "least(part, other) AS id"
+    scoped = sites.selectExpr(*scope, "_micros AS micros", *AXES, "bigint(part < other) AS weight").distinct()
+    found, _ = weight_in_reach(scoped, reach, store)
+    return found.where("weight = 0").selectExpr("per_id AS node", "id AS neighbour")
 
 
-def _numbered(cells: DataFrame, n_cells: int, linked: DataFrame, store: Callable) -> DataFrame:
-    """Each cell with the ``sighting_no`` of its component."""
-    links = linked.selectExpr("greatest(cell, other) AS node", "least(cell, other) AS neighbour")
-    roots = connected_components(links, store).withColumnRenamed("node", "cell")
-    members = store(cells.join(roots, "cell", "left").withColumn("component", F.coalesce("component", "cell")))
-    sightings = members.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("size"))
-    numbers = with_row_index(store(sightings.select("component", "size", "first.*")), _SPOT, "sighting_no")
-    numbered = lookup(members, store(numbers.drop(*_SPOT)), ["component"], "size", n_cells)
-    return numbered.select(*_CELL, "_n", "sighting_no")
+def _numbered(cells: DataFrame, n_cells: int, links: DataFrame, store: Callable) -> DataFrame:
+    """Each cell with the ``sighting_no`` of its part's component, whose smallest cell holds its first point."""
+    joined = cells.join(connected_components(links, store).withColumnRenamed("node", "part"), "part", "left")
+    members = store(joined.select(*_CELL, "_n", F.coalesce("component", "part").alias("component")))
+    sightings = store(members.groupBy("component").agg(F.count("*").alias("size")))
+    numbers = store(with_row_index(sightings, ["component"], "sighting_no"))
+    return lookup(members, numbers, ["component"], "size", n_cells).select(*_CELL, "_n", "sighting_no")
 
 
 def with_sighting_numbers(df: DataFrame, minutes: int = 60, radius: float = 0.5) -> DataFrame:
     """For rows with a ``ts`` and a position, add ``sighting_no``: from 0, in the order of the first points."""
     if minutes <= 0 or radius <= 0:
         raise ValueError("Both the minutes and the radius must be positive")
-    # A power of two, so that the cell of a position is computed without rounding.
+    # A power of two, so that the cell of a position is computed without rounding. The radius is then longer than
+    # a cell's diagonal and shorter than three sides.
     micros, side = minutes * MICROS_PER_MINUTE, 2.0 ** math.floor(math.log2(radius / 1.5))
-    corners = [F.col(axis) - F.pmod(axis, side) for axis in AXES]
+    corners, reach = [_corner(F.col(axis), side) for axis in AXES], Reach(np.array([micros]), radius)
     points = df.where(F.col("ts").isNotNull() & has_position()).withColumn("_micros", F.unix_micros("ts"))
     slot = F.expr(f"(_micros - pmod(_micros, {micros})) div {micros}")
     points = points.withColumns(dict(zip(_CELL, [slot, *corners], strict=True)))
+    spots = points.select(*_CELL, "_micros", *(F.col(axis).cast("double") for axis in AXES))
 
     with scratch_tables(df.sparkSession) as store:
-        sites = store(points.groupBy(*_CELL, *_SPOT).count())
-        cells = store(_cells(sites))
-        n_cells, close = cells.count(), store(_close_cells(cells.drop("first"), micros, radius, side))
-        sites = lookup(sites, cells.select(*_CELL, "cell", "_n"), _CELL, "_n", n_cells)
-        confirmed = _confirmed(close.where("NOT is_sure"), sites, Reach(np.array([0, 0, micros]), radius), store)
-        numbers = materialize(_numbered(cells, n_cells, close.where("is_sure").unionByName(confirmed), store))
+        cells = store(_cells(spots))
+        n_cells, parts = cells.count(), store(_parts(with_row_index(cells, _SPOT, "cell"), side, reach))
+        confirmed = _confirmed(parts, spots, Reach(np.array([0, 0, micros]), radius), store)
+        links = _overlapping(parts).unionByName(confirmed)
+        numbers = materialize(_numbered(parts.where("at_home"), n_cells, links, store))
     return lookup(points, numbers, _CELL, "_n", n_cells).select(*df.columns, "sighting_no")
 
 

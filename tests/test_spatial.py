@@ -17,9 +17,11 @@ from skytally.operators.components import connected_components
 from skytally.operators.filling import fill_from_nearest
 from skytally.operators.hotspots import find_hotspots
 from skytally.operators.neighbours import with_nearby_counts
+from skytally.operators.sightings import with_sighting_numbers
 from skytally.queries import inputs
 from skytally.queries.cluster_reports import cluster_outlines
 from skytally.queries.timeline import group_sightings
+from skytally.sources import workspace
 from skytally.sources.workspace import materialize
 from tests.helpers import all_squared_distances, frame, places, points_in, rows
 
@@ -146,6 +148,58 @@ def test_sightings_equal_a_flood_fill_over_all_pairs(spark, request, tmp_path, f
     np.testing.assert_allclose(result.iloc[:, 5:], groups[["longitude", "latitude"]].mean(), atol=1e-9)
 
 
+def test_denser_reports_need_no_more_scratch_rows_each(spark, monkeypatch):
+    write, written = workspace._written, []
+
+    def counting(df, path):
+        table = write(df, path)
+        written[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(workspace, "_written", counting)
+    columns = "timestamp_seconds(int(36000 * rand(0))) AS ts", "5 * rand(9) AS longitude", "5 * rand(99) AS latitude"
+    for n in (1000, 8000):
+        written.append(0)
+        with_sighting_numbers(spark.range(0, n, 1, 1).selectExpr("id", *columns))
+    assert written[1] <= 8 * written[0]
+    assert written[1] <= 6 * 8000
+
+
+@pytest.fixture
+def small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 70)
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize(("minutes", "radius"), [(60, 0.5), (45, 0.74)])
+def test_sightings_cross_the_borders_of_tiles_and_batches(spark, small_batches, minutes, radius):
+    random = np.random.default_rng(8)
+    knots = np.repeat(random.uniform(-3, 3, (300, 3)) * [200, 1, 1], 8, axis=0)
+    knots += random.normal(0, [8, 0.05, 0.05], knots.shape)
+    chains = [(5000 + 40 * i, step * i, -step * i) for i in range(150) for step in (0.3, -0.3)]
+    just_in_reach = [(-3840 - minutes, -1e-20, 0.0), (-3840, radius, -0.0), (-3840 + minutes + 1, radius, 0.0)]
+    by_inner_points = [(-6000 + i, x, 5.0) for i, x in enumerate([5.01, 5.74, 5.24, 5.51, 5.0, 5.74])]
+    by_inner_points += [(-7200 + i, x, 5.0) for i, x in enumerate([5.01, 5.99, 5.24, 5.76, 5.0, 5.99])]
+    far_out = [(i, x, 0.4 * i) for x in (1e150, -1e150, 2.0**57, 2.0**57 + 32, 2.0**51 + 0.5, 2.0**51) for i in (-1, 0)]
+    spots = np.vstack([knots, knots[::50], chains, just_in_reach, by_inner_points, far_out])
+    reports = pd.DataFrame(spots, columns=["minute", "longitude", "latitude"]).astype({"minute": int})
+    df = spark.createDataFrame(reports).withColumn("ts", F.timestamp_seconds(F.col("minute") * 60))
+    points = frame(with_sighting_numbers(df, minutes, radius)).sort_values(["minute", "longitude", "latitude"])
+    assert len(points) == len(reports)
+
+    xy, times, numbers = places(points), points["minute"].to_numpy(), np.full(len(points), -1)
+    linked = (all_squared_distances(xy, xy) <= radius**2) & (abs(times[:, None] - times) <= minutes)
+    while (numbers < 0).any():
+        reached, number = [(numbers < 0).argmax()], numbers.max() + 1
+        while len(reached):
+            numbers[reached] = number
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (numbers < 0))
+    assert points["sighting_no"].tolist() == numbers.tolist()
+
+
 def test_filling_finds_all_nearest_donors_across_many_blocks(spark, monkeypatch):
     monkeypatch.setattr("skytally.operators.blocks._SITES_PER_BLOCK", 50)
     random = np.random.default_rng(7)
