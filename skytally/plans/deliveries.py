refresh_clustered_table: stop rereading rows that a merge has seen

Symptom: Every delivery, however small, was read three times and cost seven passes over the stored raw and clean tables.
Evidence: 1.22 million reports caused 41,865,150 rows read in 102 scans and 149 stages. The raw table was scanned again for the versions just merged, and the timeline was a union of three scans with a shuffle to drop their overlap.
Fix: Reuse what an earlier pass found. upsert_reports hands the delivered versions on through on_merged, the scan for replaced rows also finds the first survivor so that the timeline is one filtered scan, and a first delivery skips the merge steps.
Effect: at 1 GB of input CPU 1632 -> 1357 s, shuffle 3.76 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 5.65 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5597 -> 4388 s, shuffle 43.43 -> 28.16 GB, spill 0.00 -> 0.00 GB, read 46.93 -> 33.09 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 638 -> 604 MB; with hot keys, at 1 GB of input CPU 1489 -> 1404 s, shuffle 3.44 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 5.05 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -29,37 +29,63 @@ def latest_versions(reports: DataFrame) -> DataFrame:
     return latest.select("id", "latest.*").select(*reports.columns)
 
 
-def _newer_than_stored(versions: DataFrame, stored: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The versions that are new or beat the stored one, with that one's place.
+def _newer_than_stored(
+    versions: DataFrame, stored: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The versions that are new or beat the stored one, with that one's place, and the contested ids if there are any.
 
-    Arrival decides nearly always. Only where it ties are the other columns of the stored rows compared.
+    An id is contested if its version did not arrive after the stored one, which may therefore stay. Arrival decides
+    nearly always. Only where it ties are the other columns of the stored rows compared.
     """
     arrivals = versions.select("id", F.col("received_at").alias("new_arrival"))
     rivals = store(stored.select("id", "received_at", PLACE).join(broadcast_if_small(arrivals), "id"))
     verdicts = rivals.where("new_arrival != received_at").selectExpr("id", PLACE, "new_arrival > received_at AS wins")
     tied = rivals.where("new_arrival = received_at").select("id")
-    if not tied.isEmpty():
+    contested = rivals.where("(new_arrival > received_at) IS NOT TRUE").select("id")
+    if contested.isEmpty():
+        contested = None
+    elif not tied.isEmpty():
         whole, tied = F.struct(*_PRECEDENCE), broadcast_if_small(tied)
         old = stored.join(tied, "id", "left_semi").select("id", PLACE, whole.alias("old"))
         new = versions.join(tied, "id", "left_semi").select("id", whole.alias("new"))
         verdicts = verdicts.unionByName(store(old.join(new, "id").selectExpr("id", PLACE, "new > old AS wins")))
-    return versions.join(broadcast_if_small(verdicts), "id", "left").where("wins IS NOT FALSE").drop("wins")
+    return versions.join(broadcast_if_small(verdicts), "id", "left").where("wins IS NOT FALSE").drop("wins"), contested
 
 
-def upsert_reports(delivery: DataFrame, table_path: str, expected_rows: int | None = None) -> DataFrame:
+def _in_force(versions: DataFrame, contested: DataFrame | None, merged: DataFrame) -> DataFrame:
+    """The rows of the merged table for the ids of ``versions``. Only contested ids have to be looked up there."""
+    if contested is None:
+        return versions
+    contested = broadcast_if_small(contested)
+    return versions.join(contested, "id", "left_anti").unionByName(merged.join(contested, "id", "left_semi"))
+
+
+def upsert_reports(
+    delivery: DataFrame,
+    table_path: str,
+    expected_rows: int | None = None,
+    on_merged: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> DataFrame:
     """Merge a delivery of raw reports into a table keyed by id, and return that table.
 
     The latest version wins whenever it is merged, so deliveries may come again or in any order.
     ``expected_rows`` sizes the partitions of a new table; the default is the size of its first delivery.
+    ``on_merged`` is called with the delivered ids and the table's rows for them, which last only for that call.
     """
     partitioning = by_number("id", delivery.count() if expected_rows is None else expected_rows)
     table = StoredTable(delivery.sparkSession, table_path, SCHEMAS["raw_observations"], partitioning)
-    touched, changes = table.partitions_of(delivery), latest_versions(delivery)
+    is_first, contested = not table.partitions(), None
     with scratch_tables(delivery.sparkSession) as store:
+        changes = versions = latest_versions(delivery) if is_first else store(latest_versions(delivery))
+        touched = table.partitions_of(delivery if is_first else versions)
         if touched.intersection(table.partitions()):
-            changes = _newer_than_stored(store(changes), table.read_with_places(touched), store)
+            changes, contested = _newer_than_stored(versions, table.read_with_places(touched), store)
         table.revise(table.next_change("deliveries"), table.gathered(changes, touched))
-    return table.read()
+        merged = table.read()
+        if on_merged:
+            delivered = (merged if is_first else versions).where("id IS NOT NULL")
+            on_merged(delivered.select("id"), _in_force(delivered, contested, merged))
+    return merged
 
 
 def rows_around(table: StoredTable, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:

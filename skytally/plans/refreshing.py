@@ -1,8 +1,8 @@
 """Keeping a table of clean, labelled reports and their gaps current as raw deliveries arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skytally.models.clustering import Clustering
@@ -18,22 +18,59 @@ CARRIED = ("state", "note", "received_at")
 TIE_BREAK = ("received_at", "id")
 
 
-def _timeline(survivors: DataFrame, replaced: DataFrame, fresh: DataFrame, order: list[str]) -> DataFrame:
+def _replaced(
+    stored: DataFrame, ids: DataFrame, order: list[str], store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, int | None]:
+    """The times and places of the stored rows with these ``ids``, and from the same scan the first survivor's id."""
+    delivered = broadcast_if_small(ids.select(F.col("id").alias("delivered_id")))
+    survives, first = F.col("delivered_id").isNull(), Observation()
+    replaced = store(
+        stored.join(delivered, F.col("id") == F.col("delivered_id"), "left")
+        .observe(first, F.min_by("id", F.when(survives, F.struct(*order))).alias("id"))
+        .where(~survives)
+        .select("id", "ts", PLACE)
+    )
+    return replaced, first.get["id"]
+
+
+def _timeline(
+    stored: DataFrame, replaced: DataFrame, first_id: int | None, fresh: DataFrame, order: list[str]
+) -> DataFrame:
     """The order columns of the fresh rows, and those of the surviving rows that matter, with their ``old_gap``.
 
     Of the stored rows of one time only the first has a gap, so the others matter only where a row has left.
     """
-    survivors = survivors.select(*order, F.col("gap_minutes").alias("old_gap"))
-    vacated = broadcast_if_small(replaced.select("ts").distinct())
+    vacated = broadcast_if_small(replaced.select(F.col("ts").alias("vacated_ts")).distinct())
     in_play = (
-        survivors.where("old_gap > 0")
-        .union(survivors.orderBy(order).limit(1))
-        .union(survivors.join(vacated, "ts", "left_semi"))
-        .distinct()
+        stored.join(broadcast_if_small(replaced.select("id")), "id", "left_anti")
+        .join(vacated, F.col("ts") == F.col("vacated_ts"), "left")
+        .where((F.col("gap_minutes") > 0) | (F.col("id") == first_id) | F.col("vacated_ts").isNotNull())
+        .select(*order, F.col("gap_minutes").alias("old_gap"))
     )
     return in_play.unionByName(fresh.select(order), allowMissingColumns=True)
 
 
+def _merge(table: StoredTable, ids: DataFrame, labeled: DataFrame, order: list[str]) -> None:
+    """Put the ``labeled`` rows in place of the stored rows with these ``ids``, and correct the gaps around both."""
+    with scratch_tables(labeled.sparkSession) as store:
+        fresh = store(labeled)
+        if table.partitions():
+            stored = table.read_with_places()
+            replaced, first_id = _replaced(stored, ids, order, store)
+            timeline = store(_timeline(stored, replaced, first_id, fresh, order))
+            changed = with_gaps(timeline, tie_break=order[1:]).where("NOT gap_minutes <=> old_gap")
+            gaps = store(changed.select("id", "gap_minutes", "old_gap"))
+            corrections = broadcast_if_small(gaps.where("old_gap IS NOT NULL").select("id", "gap_minutes"))
+            edits = [stored.drop("gap_minutes").join(corrections, "id"), replaced.withColumn(IS_REMOVAL, F.lit(True))]
+        else:
+            gaps = store(with_gaps(fresh.select(order), tie_break=order[1:]).select("id", "gap_minutes"))
+            edits = []
+        revision = fresh.join(broadcast_if_small(gaps.select("id", "gap_minutes")), "id")
+        for rows in edits:
+            revision = revision.unionByName(rows, allowMissingColumns=True)
+        table.revise(table.next_change("deliveries"), table.gathered(revision, table.partitions_of(gaps)))
+
+
 def refresh_clustered(
     delivery: DataFrame,
     model: Clustering,
@@ -51,23 +88,12 @@ def refresh_clustered(
     """
     spark, order = delivery.sparkSession, list(dict.fromkeys(["ts", *tie_break, "id"]))
     expected_rows = delivery.count() if expected_rows is None else expected_rows
-    versions = upsert_reports(delivery, f"{table_path}/reports", expected_rows)
-    with scratch_tables(spark) as store:
-        ids = broadcast_if_small(store(delivery.select("id").distinct()))
-        cleaned = clean(versions.join(ids, "id", "left_semi"), required=[*{"datetime", *required}], keep=keep)
-        fresh = store(model.assign(cleaned))
+
+    def refresh(ids: DataFrame, versions: DataFrame) -> None:
+        cleaned = clean(versions, required=[*{"datetime", *required}], keep=keep)
         schema = ", ".join([*map(" ".join, cleaned.dtypes), "gap_minutes double", "label int"])
         table = StoredTable(spark, table_path, schema, by_number("id", expected_rows))
+        _merge(table, ids, model.assign(cleaned), order)
 
-        stored = table.read_with_places()
-        replaced = store(stored.join(ids, "id", "left_semi").select("id", "ts", PLACE))
-        timeline = store(_timeline(stored.join(ids, "id", "left_anti"), replaced, fresh, order))
-        gaps = store(with_gaps(timeline, tie_break=order[1:]).where("NOT gap_minutes <=> old_gap"))
-        corrections = broadcast_if_small(gaps.where("old_gap IS NOT NULL").select("id", "gap_minutes"))
-        revision = (
-            fresh.join(broadcast_if_small(gaps.select("id", "gap_minutes")), "id")
-            .unionByName(stored.drop("gap_minutes").join(corrections, "id"), allowMissingColumns=True)
-            .unionByName(replaced.withColumn(IS_REMOVAL, F.lit(True)), allowMissingColumns=True)
-        )
-        table.revise(table.next_change("deliveries"), table.gathered(revision, table.partitions_of(gaps)))
-    return table.read()
+    upsert_reports(delivery, f"{table_path}/reports", expected_rows, on_merged=refresh)
+    return StoredTable(spark, table_path).read()

@@ -1,5 +1,8 @@
 """Comparing results, and plain NumPy versions of what the library computes."""
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.models.network import Network
 from skytally.queries.common_sql import TYPED
@@ -40,6 +43,20 @@ def rows_on_disk(folder: Path) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that afterwards holds the ``rows_read`` and ``bytes_shuffled`` by the jobs of the block."""
+    context, tracker, work = spark._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = set(tracker.getJobIdsForGroup()) - earlier
+    for stage_id in {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

@@ -4,9 +4,11 @@ from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.models.clustering import Clustering
 from skytally.operators.gaps import with_gaps
 from skytally.plans.deliveries import merge_gaps, upsert_reports
 from skytally.plans.refreshing import refresh_clustered
@@ -14,8 +16,9 @@ from skytally.queries import inputs
 from skytally.queries.deliveries import REFRESH_CLUSTERED_TABLE_SQL, UPSERT_CORRECTIONS_SQL
 from skytally.sources.locations import Location, new_output
 from skytally.sources.stored_table import IS_REMOVAL, Change, ReusedNameError, StoredTable
-from skytally.sources.workspace import materialize, scratch_tables, shared_folder
-from tests.helpers import assert_same_rows, column, rows, rows_on_disk, run_sql, utc
+from skytally.sources.tables import SCHEMAS
+from skytally.sources.workspace import materialize, scratch_tables, shared_folder, small_table
+from tests.helpers import assert_same_rows, column, rows, rows_on_disk, run_sql, utc, work_done
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -175,3 +178,52 @@ def test_refreshing_ignores_order_and_repeats_and_finishes_after_a_stop(spark, a
     for _ in range(2):
         table = refresh_clustered(others, model, str(tmp_path))
         assert_same_rows(table, run_sql(REFRESH_CLUSTERED_TABLE_SQL, awkward_dir))
+
+
+ONE_CENTRE = Clustering(np.zeros((1, 2)))
+
+
+def raw_reports(spark, *versions):
+    """Reports made up for the test, each from its id, its minute of one hour and its year of arrival."""
+    reports = [
+        (report_id, minute and f"1/1/2020 0:{minute}", None, "disk", "5", "1", "2", "", year and utc(f"{year}-01-01"))
+        for report_id, minute, year in versions
+    ]
+    return small_table(spark, reports, SCHEMAS["raw_observations"])
+
+
+def test_a_small_delivery_costs_few_passes_over_the_refreshed_table(spark, tmp_path):
+    n_stored = 5000
+    refresh_clustered(raw_reports(spark, *[(i, 10 + i % 20, 2021) for i in range(n_stored)]), ONE_CENTRE, str(tmp_path))
+    with work_done(spark) as work:
+        refresh_clustered(raw_reports(spark, (1, 40, 2022), (-1, 50, 2022)), ONE_CENTRE, str(tmp_path))
+    # The raw versions are read once, and the clean rows for what leaves, for the timeline and for the corrections.
+    assert work["rows_read"] // n_stored == 4
+    with work_done(spark) as work:
+        refresh_clustered(raw_reports(spark, (2, 40, 2020), (-2, 45, 2022)), ONE_CENTRE, str(tmp_path))
+    # An outdated version takes one more pass, to look up the one that stays.
+    assert work["rows_read"] // n_stored <= 5
+
+
+def test_a_later_delivery_is_read_once(spark, tmp_path):
+    n_copies = 5000
+    refresh_clustered(raw_reports(spark, (1, 10, 2021)), ONE_CENTRE, str(tmp_path))
+    delivery = materialize(raw_reports(spark, *[(2, 20, 2022)] * n_copies))
+    with work_done(spark) as work:
+        refresh_clustered(delivery, ONE_CENTRE, str(tmp_path), expected_rows=n_copies)
+    assert work["rows_read"] // n_copies == 1
+
+
+def test_refreshing_copes_with_nulls_repeated_ids_and_empty_deliveries(spark, tmp_path):
+    def gaps_after(*versions):
+        table = refresh_clustered(raw_reports(spark, *versions), ONE_CENTRE, str(tmp_path))
+        return sorted(rows(table.select("id", "gap_minutes")))
+
+    first = [(None, 10, 2021), (1, 20, 2022), (1, 20, 2022), (2, 20, 2021), (3, 30, 2021), (4, 30, 2022)]
+    assert gaps_after() == []
+    assert gaps_after(*first) == gaps_after() == [(1, 0), (2, 0), (3, 10), (4, 0)]
+    # A report comes before the first one, the first of a later time loses its time, and an outdated version arrives.
+    second = [(None, 11, 2023), (5, 15, 2023), (3, None, 2023), (4, 59, 2020)]
+    assert gaps_after(*second) == [(1, 0), (2, 5), (4, 10), (5, 0)]
+    assert gaps_after(*[(report_id, None, 2024) for report_id in range(6)]) == []
+    assert gaps_after((1, 10, 2025), (2, 40, 2025), (7, 40, None)) == [(1, 0), (2, 0), (7, 30)]
