benchmark_contamination: search index segments where they are read

Symptom: Searching the stored index shuffled 0.69 GB for every GB of documents.
Evidence: Of 353 MB shuffled over 0.51 GB, 295 MB were posting lists regrouped by the segment they are already stored in, and 46 MB were copies of the phrases for each segment.
Fix: Phrases within a fixed bound of 500,000 terms and 8 MB go to the tasks that scan the index. A closing row shows when a task holds a whole segment, and only segments cut by a file split are shuffled. Larger benchmarks keep the shuffled search, and older indexes stay readable.
Effect: at 0.6 GB of input CPU 364 -> 379 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 1048 -> 1110 s, shuffle 2.17 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 20.24 -> 16.20 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 282 -> 235 s, shuffle 0.16 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.52 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -1,13 +1,18 @@
 """A positional inverted index over a corpus, stored as Parquet, with phrase and proximity search.
 
 The index is partitioned by document into segments of bounded size, so no posting list grows with the corpus,
-however common its term, and building it needs no shuffle. A search joins each phrase to the segments that hold its
+however common its term, and building it needs no shuffle. A search tries each phrase in the segments that hold its
 rarest term, and intersects offset-adjusted posting lists there, from the rarest term to the commonest.
+
+One block of phrases travels to the tasks that read the index, so that only the segments cut by a file split are
+shuffled. More phrases than that meet the segments in a shuffle.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skytally.llm.arrays import MEGABYTE, numbered_blocks, offsets_of, owners_of, ranges, slices
+from skytally.llm.arrays import MEGABYTE, numbered_blocks, offsets_of, owners_of, ranges, run_starts, slices
 from skytally.llm.tables import ids_and_texts
 from skytally.llm.words import NOT_ALPHANUMERIC, from_raw_bytes, raw_bytes, split_words
 from skytally.operators.joins import broadcast_if_small
@@ -28,8 +33,13 @@ SEGMENT_BYTES = 8 * MEGABYTE
 # A row with a term is a posting list: 32-bit word positions within the segment. A row without one is a document.
 _SCHEMA = "segment long, term string, positions binary, n_words int, doc_id long, first_word int"
 _MATCH_SCHEMA = "segment long, first_word int, doc_id long, phrase_id long, start int, end int, exact boolean"
+_MATCH_OR_ROW_SCHEMA = f"{_MATCH_SCHEMA}, term string, positions binary, n_words int"
+
+# A segment is stored as its documents, its posting lists, and an empty list for this term, which is no word.
+_CLOSING_TERM = ""
 
 _PHRASE_TERMS_PER_BLOCK = 500_000
+_MAX_SENT_PHRASE_BYTES = 8 * MEGABYTE
 _CANDIDATES_PER_STEP = 1_000_000
 
 
@@ -39,8 +49,15 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), 0)
 
 
+def _padded(columns: dict | pa.Table, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Rows of a schema, with nulls in the columns that are not given."""
+    given = pa.table(columns)
+    filled = [given[name] if name in given.column_names else pa.nulls(given.num_rows) for name in schema.names]
+    return pa.table(filled, schema.names).cast(schema).to_batches()
+
+
 def _invert(block: pa.Table) -> list[dict]:
-    """The columns of a segment's document rows and of its posting lists."""
+    """The columns of a segment's document rows, of its posting lists and of its closing row."""
     words = split_words(block["text"], NOT_ALPHANUMERIC, fold_case=True)
     term_ids, terms = words.numbered()
     lengths = np.bincount(term_ids, minlength=len(terms))
@@ -49,6 +66,7 @@ def _invert(block: pa.Table) -> list[dict]:
     return [
         {"n_words": words.counts, "doc_id": block["doc_id"], "first_word": offsets_of(words.counts)[:-1]},
         {"term": terms, "positions": lists, "n_words": lengths},
+        {"term": [_CLOSING_TERM], "n_words": [0]},
     ]
 
 
@@ -99,7 +117,7 @@ def _intersect(segment: _Segment, terms: np.ndarray, by_rarity: np.ndarray, slop
 
 
 def _search_segment(index_rows: pa.Table, phrases: pa.Table, slop: int) -> Iterator[pa.Table]:
-    """The matches of the phrases routed to one segment."""
+    """The matches of some phrases in one segment."""
     segment, widths = _Segment(index_rows), pc.list_value_length(phrases["terms"]).to_numpy()
     document_starts = segment.documents["first_word"].to_numpy()
     for width in np.unique(widths).tolist():
@@ -123,6 +141,54 @@ def _search_segment(index_rows: pa.Table, phrases: pa.Table, slop: int) -> Itera
             yield matches.filter(pc.field("start") >= 0)
 
 
+def _all_matches(index_rows: pa.Table, phrases: pa.Table, slop: int, schema: pa.Schema) -> pa.Table:
+    """The matches in one segment, as one table."""
+    found = _search_segment(index_rows, phrases, slop) if phrases.num_rows else []
+    return pa.concat_tables([schema.empty_table(), *(matches.cast(schema) for matches in found)])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup index rows, as a scan gives them, into one table for each segment and file ``split``."""
+
+    def runs() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            segments, splits = batch["segment"].to_numpy(), batch["split"].to_numpy()
+            for first, end in pairwise([*run_starts(segments, splits), batch.num_rows]):
+                yield (segments[first], splits[first]), batch[first:end]
+
+    for _, parts in groupby(runs(), itemgetter(0)):
+        yield pa.Table.from_batches(part for _, part in parts)
+
+
+def _is_whole(piece: pa.Table) -> bool:
+    """Whether a piece reaches from the document with its segment's first word to the closing row."""
+    return piece["first_word"][0].as_py() == 0 and piece["term"][-1].as_py() == _CLOSING_TERM
+
+
+def _search_in_place(index: DataFrame, wanted: DataFrame, phrases: pa.Table, slop: int) -> DataFrame:
+    """Search each segment in the task that reads it. Segments that a file split cuts are set aside and gathered."""
+    # The wanted terms are those of the phrases, so they are bounded too. A broadcast join keeps the rows in order.
+    needed = (
+        index.select("*", "_metadata.file_path", "_metadata.file_block_start")
+        .join(F.broadcast(wanted), "term", "left")
+        .where(F.col("blocks").isNotNull() | F.col("term").isNull() | (F.col("term") == _CLOSING_TERM))
+        .select(*index.columns, F.xxhash64("file_path", "file_block_start").alias("split"))
+    )
+    schema, either = (to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (_MATCH_SCHEMA, _MATCH_OR_ROW_SCHEMA))
+
+    def search_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in _pieces(batches):
+            for rows in _search_segment(piece, phrases, slop) if _is_whole(piece) else [piece]:
+                yield from _padded(rows, either)
+
+    def search_gathered(index_rows: pa.Table) -> pa.Table:
+        return _all_matches(index_rows, phrases, slop, schema)
+
+    searched = materialize(needed.mapInArrow(search_whole, _MATCH_OR_ROW_SCHEMA))
+    found, cut = searched.where("phrase_id IS NOT NULL"), searched.where("phrase_id IS NULL").select(index.columns)
+    return found.select(schema.names).union(cut.groupBy("segment").applyInArrow(search_gathered, _MATCH_SCHEMA))
+
+
 @dataclass(frozen=True)
 class InvertedIndex:
     """A stored index. Build it once, and search it for as many sets of phrases as needed."""
@@ -137,9 +203,7 @@ class InvertedIndex:
         def invert_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment, block in numbered_blocks(batches, segment_bytes):
                 for columns in _invert(block):
-                    n_rows = len(columns["n_words"])
-                    blank = {name: pa.nulls(n_rows) for name in schema.names} | {"segment": np.full(n_rows, segment)}
-                    yield from pa.table(blank | columns).cast(schema).to_batches()
+                    yield from _padded(columns | {"segment": np.full(len(columns["n_words"]), segment)}, schema)
 
         inverted = ids_and_texts(docs).mapInArrow(invert_segments, _SCHEMA)
         inverted.write.option("parquet.block.size", 16 * MEGABYTE).parquet(path)
@@ -160,7 +224,8 @@ class InvertedIndex:
         There is one row for each occurrence of the phrase's rarest term that is part of a match, with the document,
         the ``phrase_id`` and the word range ``start`` to ``end``. Any number of phrases is handled, in blocks.
         """
-        n_blocks = math.ceil((phrases.agg(F.sum(F.size("terms"))).first()[0] or 1) / terms_per_block)
+        n_terms, n_bytes = phrases.selectExpr("sum(size(terms))", "sum(octet_length(array_join(terms, '')))").first()
+        n_blocks = math.ceil((n_terms or 1) / terms_per_block)
         phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_id"), n_blocks))
         uses = phrases.selectExpr("phrase_id", "block", "posexplode(terms) AS (offset, term)")
         wanted = materialize(uses.groupBy("term").agg(F.collect_set("block").alias("blocks")))
@@ -170,17 +235,19 @@ class InvertedIndex:
         frequencies = broadcast_if_small(presence.groupBy("term").agg(F.sum("n_words").alias("frequency")))
         by_rarity = F.expr("sort_array(collect_list(struct(frequency, offset))).offset AS by_rarity")
         ordered = phrases.join(uses.join(frequencies, "term").groupBy("phrase_id").agg(by_rarity), "phrase_id")
-        possible = broadcast_if_small(materialize(ordered.where("size(by_rarity) = size(terms)")))
-        routed = presence.join(possible, F.expr("term = terms[by_rarity[0]]")).drop("term", "n_words")
+        possible = materialize(ordered.where("size(by_rarity) = size(terms)"))
+        if n_blocks == 1 and (n_bytes or 0) <= _MAX_SENT_PHRASE_BYTES:
+            return _search_in_place(self.rows, wanted, possible.toArrow(), slop)
 
+        possible = broadcast_if_small(possible)
+        routed = presence.join(possible, F.expr("term = terms[by_rarity[0]]")).drop("term", "n_words")
         every_block = F.sequence(F.lit(0), F.lit(n_blocks - 1))
         needed = lists.unionByName(self.rows.where("term IS NULL").withColumn("blocks", every_block))
         needed = needed.withColumn("block", F.explode("blocks")).drop("blocks")
         schema = to_arrow_schema(StructType.fromDDL(_MATCH_SCHEMA))
 
         def search_segment(index_rows: pa.Table, routed_phrases: pa.Table) -> pa.Table:
-            found = _search_segment(index_rows, routed_phrases, slop) if routed_phrases.num_rows else []
-            return pa.concat_tables([schema.empty_table(), *(matches.cast(schema) for matches in found)])
+            return _all_matches(index_rows, routed_phrases, slop, schema)
 
         together = needed.groupBy("segment", "block").cogroup(routed.groupBy("segment", "block"))
         return together.applyInArrow(search_segment, _MATCH_SCHEMA)

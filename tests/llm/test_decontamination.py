@@ -3,15 +3,20 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+import pytest
+
 from skytally.llm import queries
 from skytally.llm.decontamination import contamination
 from skytally.llm.inverted_index import InvertedIndex
 from skytally.llm.tables import read_table
 from skytally.sources.workspace import small_table
-from tests.helpers import rows
+from tests.helpers import rows, work_done
 from tests.llm.corpus import assert_same_bag, documents_table, lower_ascii, odd_documents
 
 ITEMS = "item_id long, text string"
+PHRASES = "phrase_id long, terms array<string>"
 
 
 def terms_of(text):
@@ -79,6 +84,55 @@ def test_a_stored_index_finds_proximity_matches_across_segments_and_blocks(spark
         assert exact == (texts[i][start:end] == phrases[j])
 
 
+def test_posting_lists_are_shuffled_only_for_phrases_too_large_to_send(spark, tmp_path, monkeypatch):
+    rng, vocabulary = random.Random(13), [f"w{i}" for i in range(20)]
+    texts = [rng.choices(vocabulary, k=2000) for _ in range(100)]
+    documents = documents_table(spark, [(i, " ".join(text)) for i, text in enumerate(texts)])
+    index = InvertedIndex.build(documents, str(tmp_path / "index"), segment_bytes=50_000)
+    phrases = small_table(spark, [(1, texts[7][30:40]), (2, vocabulary)], PHRASES)
+
+    def bytes_shuffled_per_word(**options):
+        with work_done(spark) as work:
+            assert rows(index.search(phrases, **options).select("doc_id", "phrase_id", "start")) == [(7, 1, 30)]
+        return work["bytes_shuffled"] / sum(map(len, texts))
+
+    assert bytes_shuffled_per_word() < 0.1
+    assert bytes_shuffled_per_word(terms_per_block=20) > 2
+    monkeypatch.setattr("skytally.llm.inverted_index._MAX_SENT_PHRASE_BYTES", 20)
+    assert bytes_shuffled_per_word() > 2
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("layout", ["one file", "small splits", "small files", "no closing rows"])
+def test_matches_do_not_depend_on_where_the_stored_index_is_cut(spark, tmp_path, request, layout):
+    rng = random.Random(14)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randrange(30))) for _ in range(60)]
+    odd = [(None, texts[0]), (1, texts[1]), (1, texts[2]), (70, None), (71, ""), (72, "unsought " * 50), (73, "?")]
+    documents = documents_table(spark, [*odd, *enumerate(texts), *odd])
+    index = InvertedIndex.build(documents, str(tmp_path / "index"), segment_bytes=100)
+    sought = [["a", ""], [""], ["absent"], *(rng.choices("abcdefgh", k=rng.randrange(1, 5)) for _ in range(20))]
+    phrases = small_table(spark, enumerate(sought), PHRASES)
+    expected = rows(index.search(phrases, slop=2, terms_per_block=30))
+
+    stored, copy = pq.read_table(tmp_path / "index"), tmp_path / "copy"
+    copy.mkdir()
+    if layout == "small splits":
+        request.getfixturevalue("small_splits")
+    if layout == "no closing rows":
+        stored = stored.filter(pc.field("term").is_null() | (pc.field("term") != ""))
+    rows_per_file = 5 if layout == "small files" else stored.num_rows
+    for first in range(0, stored.num_rows, rows_per_file):
+        pq.write_table(stored.slice(first, rows_per_file), copy / f"{first}.parquet", row_group_size=3)
+    assert expected
+    assert_same_bag(rows(InvertedIndex.load(spark, str(copy)).search(phrases, slop=2)), expected)
+
+
 def test_an_inserted_word_makes_a_near_item_but_no_contamination(spark):
     documents = documents_table(spark, [(1, "a b c d e EXTRA f g h i j")])
     result = contamination(documents, small_table(spark, [(7, "a b c d e f g h i j")], ITEMS))
